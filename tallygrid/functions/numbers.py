@@ -41,6 +41,12 @@ def truncate(value: Column) -> Column:
     return value.try_cast("int")
 
 
+def to_float32(value: Column) -> Column:
+    """The nearest 32-bit float. Catalyst takes a direct cast from an integer for lossless, and
+    would optimise the rounding away."""
+    return value.cast("double").cast("float")
+
+
 def int_div(dividend: Column, divisor: Column | int) -> Column:
     """Integer division toward zero, without a detour through floating point."""
     return F.call_function("div", dividend, F.lit(divisor))

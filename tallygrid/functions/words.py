@@ -33,8 +33,13 @@ def split_spellings(text: Column) -> Column:
 
 
 def lower_case(text: Column) -> Column:
-    """Unicode default lower case. The collation keeps an executor's locale out of the result."""
-    return F.lower(F.collate(text, "UNICODE")).cast("string")
+    """Unicode default lower case. The collation keeps an executor's locale out of the result.
+
+    It is slow, so ASCII text, which Spark lowers without a locale anyway, goes around it.
+    """
+    is_ascii = F.length(text) == F.octet_length(text)
+    by_unicode_rules = F.lower(F.collate(text, "UNICODE")).cast("string")
+    return F.when(is_ascii, F.lower(text)).otherwise(by_unicode_rules)
 
 
 def _split(text: Column, delimiters: str) -> Column:

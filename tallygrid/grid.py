@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column
@@ -16,31 +17,35 @@ class Grid:
 
     Cell ids start at 1 in the top left corner and run row by row. The y axis points up, so the
     row number grows as y falls. Rows and columns count from 0. The edges do not wrap around.
+
+    ``cell_size`` may be a column, so that one table can hold the cells of several sizes.
     """
 
     width: int = 10_000
     height: int = 10_000
-    cell_size: int = 20
+    cell_size: int | Column = 20
 
     def __post_init__(self) -> None:
+        if isinstance(self.cell_size, Column):
+            return
         if min(self.width, self.height, self.cell_size) < 1:
             raise ValueError(f"extents and cell size must be positive: {self}")
         if self.width % self.cell_size or self.height % self.cell_size:
             raise ValueError(f"extents must be multiples of the cell size: {self}")
 
     @property
-    def cols(self) -> int:
-        return self.width // self.cell_size
+    def cols(self) -> int | Column:
+        return _quotient(self.width, self.cell_size)
 
     @property
-    def rows(self) -> int:
-        return self.height // self.cell_size
+    def rows(self) -> int | Column:
+        return _quotient(self.height, self.cell_size)
 
     @property
-    def cell_count(self) -> int:
+    def cell_count(self) -> int | Column:
         return self.rows * self.cols
 
-    def with_cell_size(self, cell_size: int) -> Grid:
+    def with_cell_size(self, cell_size: int | Column) -> Grid:
         """The same area cut into cells of another size."""
         return replace(self, cell_size=cell_size)
 
@@ -83,13 +88,23 @@ class Grid:
         box = span(self.row_of(cell_id), self.rows) * span(self.col_of(cell_id), self.cols)
         return (box - 1).cast("int")
 
-    def parent_id(self, cell_id: Column, parent_size: int) -> Column:
+    def parent_id(self, cell_id: Column, parent_size: int | Column) -> Column:
         """The id of the cell of size ``parent_size`` that holds the given cell."""
-        if parent_size % self.cell_size:
-            raise ValueError(f"cells of size {self.cell_size} do not nest in size {parent_size}")
-        ratio = parent_size // self.cell_size
+        ratio = _quotient(parent_size, self.cell_size)
         row, col = int_div(self.row_of(cell_id), ratio), int_div(self.col_of(cell_id), ratio)
         return self.with_cell_size(parent_size).cell_id(row, col)
 
+    def require_nesting(self, parent_sizes: Iterable[int]) -> None:
+        """Fail unless each size makes a grid of this area whose cells consist of whole cells."""
+        for size in parent_sizes:
+            if self.with_cell_size(size).cell_size % self.cell_size:
+                raise ValueError(f"cells of size {self.cell_size} do not nest in size {size}")
+
+
+def _quotient(dividend: int | Column, divisor: int | Column) -> int | Column:
+    if isinstance(dividend, Column) or isinstance(divisor, Column):
+        return int_div(F.lit(dividend), divisor)
+    return dividend // divisor
+
 
 DEFAULT_GRID = Grid()

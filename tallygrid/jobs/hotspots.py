@@ -1,14 +1,14 @@
 """From point text files to two report folders: the hotspots, and their neighbours' scores."""
 
-import time
 from dataclasses import dataclass
+from time import sleep, strftime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.jobs.errors import report_skipped
-from tallygrid.operators.spatial.cells import cell_or_null
+from tallygrid.operators.spatial.cells import cell_or_null, total_points
 from tallygrid.operators.spatial.neighbors import neighborhood_totals, relative_density
 from tallygrid.operators.spatial.ranking import (
     TOP_CELLS,
@@ -62,7 +62,7 @@ def run_hotspot_job(
     points = parse_points(read_lines(spark, input_path))
     tally = materialize(points.groupBy(cell_or_null(grid)).agg(F.count("*").alias("point_count")))
     is_skipped = F.col("cell_id").isNull()
-    skipped = tally.where(is_skipped).agg(F.zeroifnull(F.sum("point_count"))).first()[0]
+    skipped = total_points(tally.where(is_skipped))
     report_skipped(skipped, strict=strict)
 
     totals = neighborhood_totals(tally.where(~is_skipped), grid)
@@ -102,7 +102,7 @@ def read_hotspot_reports(
 def _unused_stamp(spark: SparkSession, output_path: str) -> str:
     """The current time; a run that starts in the same second as another waits for the next."""
     while True:
-        stamp = time.strftime(STAMP_FORMAT)
+        stamp = strftime(STAMP_FORMAT)
         if not filesystem.exists(spark, f"{output_path}/{stamp}"):
             return stamp
-        time.sleep(0.2)
+        sleep(0.2)

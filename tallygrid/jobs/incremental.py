@@ -16,6 +16,7 @@ from tallygrid.plans.scratch import materialize
 from tallygrid.sources.points import parse_points
 from tallygrid.sources.store import MergeTable
 from tallygrid.sources.tables import SCHEMAS
+from tallygrid.sources.text import list_files, read_lines
 
 
 class CellCountTable:
@@ -27,9 +28,16 @@ class CellCountTable:
 
     def __init__(self, spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID) -> None:
         schema = "cell_id BIGINT, file_name STRING, point_count BIGINT"
+        self._spark = spark
         self._table = MergeTable(spark, path, schema, combine=_sum_counts)
         self._grid = grid
 
+    def merge_folder(self, folder: str) -> int:
+        """Add the files of a folder whose names are new, without opening the others."""
+        unseen = list_files(self._spark, folder).join(self.files(), "file_name", "left_anti")
+        paths = [file.path for file in unseen.collect()]
+        return self.merge(read_lines(self._spark, paths)) if paths else 0
+
     def merge(self, lines: DataFrame) -> int:
         """Add whole files, given as ``file_name`` and ``line``; return how many were new."""
         offered = materialize(

@@ -1 +1 @@
-"""Models learnt from points, transactions and text. All of them train on every row."""
+"""Models learnt from points, transactions and text."""

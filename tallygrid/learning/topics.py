@@ -15,6 +15,11 @@ from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.ranking import top_k
 from tallygrid.plans.scratch import materialize
 
+# The counts of a longer file are scaled down to this sum, keeping their proportions. A giant file
+# would otherwise claim all topics for itself, and its task would take far longer to converge.
+_MAX_FILE_WEIGHT = 1000
+_MIN_BATCH_FILES = 1000
+
 
 @dataclass(frozen=True)
 class Topics:
@@ -40,7 +45,7 @@ def learn_topics(
     leading: int = 10,
     max_vocabulary: int = 50_000,
     max_file_share: float = 0.5,
-    passes: int = 20,
+    updates: int = 20,
     seed: int = 0,
 ) -> Topics:
     """Learn topics from the lower-cased words of each file, and give every file its mix.
@@ -49,17 +54,21 @@ def learn_topics(
     apart. The model covers the ``max_vocabulary`` most frequent others. A file without any of them
     gets equal shares.
     """
-    spellings = F.explode_outer(split_spellings(lower_case(F.col("line"))))
-    counts = materialize(word_counts(lines.withColumn("word", spellings), "file_name"))
-    files = counts.select("file_name").distinct()
-    vocabulary = _telling_words(counts, max(2, files.count() * max_file_share), max_vocabulary)
+    spellings = lines.withColumn("word", F.explode(split_spellings(F.col("line"))))
+    words = spellings.withColumn("word", lower_case(F.col("word")))
+    counts = materialize(word_counts(words, "file_name"))
+    files = materialize(lines.select("file_name").distinct())
+    file_count = files.count()
+    vocabulary = _telling_words(counts, max(2, file_count * max_file_share), max_vocabulary)
     size = vocabulary.count()
     equal_shares = F.array_repeat(F.lit(1 / topics), topics)
     if size == 0:
         return Topics([[] for _ in range(topics)], files.withColumn("shares", equal_shares))
 
     vectors = _count_vectors(counts.join(broadcast_if_small(vocabulary, size), "word"), size)
-    lda = LDA(k=topics, maxIter=passes, subsamplingRate=1.0, learningOffset=1.0, seed=seed)
+    # Every update learns from a batch of files; together the batches cover the collection twice.
+    batch_share = min(1.0, max(_MIN_BATCH_FILES / file_count, 2 / updates))
+    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
     model = lda.fit(vectors)
 
     words = dict(vocabulary.select("slot", "word").collect())
@@ -90,13 +99,15 @@ def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
     vectors, but it can read their stored form from JSON, which keeps the rows out of Python.
     """
     entries = F.sort_array(F.collect_list(F.struct("slot", "word_count")))
+    scale = F.least(_MAX_FILE_WEIGHT / F.sum("word_count"), F.lit(1.0))
+    files = counts.groupBy("file_name").agg(entries.alias("entries"), scale.alias("scale"))
     stored_form = F.struct(
         F.lit(0).alias("type"),
         F.lit(size).alias("size"),
-        entries["slot"].alias("indices"),
-        entries["word_count"].alias("values"),
+        F.col("entries.slot").alias("indices"),
+        F.transform("entries.word_count", lambda count: count * F.col("scale")).alias("values"),
     )
     holder = F.from_json(
         F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT())
     )
-    return materialize(counts.groupBy("file_name").agg(holder["vector"].alias("features")))
+    return materialize(files.select("file_name", holder["vector"].alias("features")))

@@ -4,6 +4,7 @@ Coordinates are truncated toward zero. Points that are then off the grid are ski
 job if it is ``strict``. Repeated points all count.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -61,14 +62,22 @@ def location_counts(points: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     )
 
 
-def coarsen_counts(counts: DataFrame, grid: Grid, cell_size: int) -> DataFrame:
-    """Sum the counts of ``grid`` into larger cells, without going back to the points."""
-    if cell_size == grid.cell_size:
-        return counts
-    parent = grid.parent_id(F.col("cell_id"), cell_size).alias("cell_id")
-    return counts.groupBy(parent).agg(F.sum("point_count").alias("point_count"))
+def cell_counts_by_size(points: DataFrame, grid: Grid, cell_sizes: Sequence[int]) -> DataFrame:
+    """``point_count`` of the occupied cells at every ``cell_size``.
+
+    The points are counted once, in the largest cells that nest in all the sizes. Every size is
+    summed from those counts.
+    """
+    base = grid.with_cell_size(math.gcd(*cell_sizes))
+    base.require_nesting(cell_sizes)
+    return (
+        cell_counts(points, base)
+        .withColumn("cell_size", F.explode(F.lit(sorted(set(cell_sizes)))))
+        .groupBy("cell_size", base.parent_id(F.col("cell_id"), F.col("cell_size")).alias("cell_id"))
+        .agg(F.sum("point_count").alias("point_count"))
+    )
 
 
-def total_points(counts: DataFrame) -> Column:
-    """The sum of ``point_count``, as a value that any expression can use."""
-    return counts.agg(F.sum("point_count")).scalar()
+def total_points(counts: DataFrame) -> int:
+    """The sum of ``point_count``. This runs a job, so ``counts`` should be materialized."""
+    return counts.agg(F.zeroifnull(F.sum("point_count"))).first()[0]

@@ -15,14 +15,17 @@ from tallygrid.operators.spatial.cells import total_points
 from tallygrid.plans.graphs import connected_components
 from tallygrid.plans.scratch import materialize
 
+# Blocks are numbered row by row, with room in a row for any 32-bit coordinate.
+_BLOCK_ROW = 1 << 31
+
 
 def location_density(locations: DataFrame, radius: int = 5) -> DataFrame:
     """Add ``nearby_count``: the points within ``radius`` of the location, its own included."""
     return (
         _join_nearby(locations, locations, radius)
-        .groupBy("block_x", "block_y", "x", "y", "point_count")
-        .agg(F.sum("near.point_count").alias("nearby_count"))
-        .drop("block_x", "block_y")
+        .groupBy("block", "x", "y", "point_count")
+        .agg(F.sum("near_point_count").alias("nearby_count"))
+        .drop("block")
     )
 
 
@@ -40,7 +43,7 @@ def location_clusters(
     lowest id that its cores have on a grid of cell size 1. Another location near a core is a
     ``border`` of the lowest cluster in reach. The rest is ``noise`` and has no cluster.
     """
-    nearby = F.col("nearby_count")
+    locations, nearby = materialize(locations), F.col("nearby_count")
     is_core = (nearby >= min_points) & (nearby >= total_points(locations) / one_in)
     rated = materialize(
         location_density(locations, radius).select("x", "y", "point_count", is_core.alias("core"))
@@ -48,8 +51,8 @@ def location_clusters(
     cores = _cluster_cores(rated.where("core").drop("core"), grid, radius)
     others = (
         _join_nearby(rated.where(~F.col("core")), cores.drop("point_count"), radius, "left")
-        .groupBy("block_x", "block_y", "x", "y", "point_count")
-        .agg(F.min("near.cluster_id").alias("cluster_id"))
+        .groupBy("block", "x", "y", "point_count")
+        .agg(F.min("near_cluster_id").alias("cluster_id"))
         .withColumn("kind", F.when(F.col("cluster_id").isNull(), "noise").otherwise("border"))
     )
     columns = ["x", "y", "point_count", "kind", "cluster_id"]
@@ -69,37 +72,33 @@ def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
         cores.withColumn("node", F.min(grid.with_cell_size(1).cell_at(x, y)).over(patch))
     )
     nodes = patched.select("x", "y", "node")
-    contacts = _join_nearby(nodes, nodes, radius).where(F.col("near.node") < F.col("node"))
-    roots = connected_components(contacts, "node", "near.node")
+    contacts = _join_nearby(nodes, nodes, radius).where(F.col("near_node") < F.col("node"))
+    roots = connected_components(contacts, "node", "near_node")
     return patched.join(roots, "node", "left").select(
         *cores.columns, F.coalesce("root", "node").alias("cluster_id")
     )
 
 
 def _join_nearby(left: DataFrame, right: DataFrame, radius: int, how: str = "inner") -> DataFrame:
-    """Join each left location to the right ones within ``radius``, given as the struct ``near``.
+    """Join each left location to the right ones within ``radius``, prefixed with ``near_``.
 
     This is an equi-join on square blocks as wide as the circle, so a right location is sent to four
     blocks and the number of locations in a block is fixed by the radius. The result is still
-    partitioned by ``block_x`` and ``block_y``: grouping by them too saves a shuffle.
+    partitioned by ``block``: grouping by that too saves a shuffle.
     """
     if radius < 1:
         raise ValueError(f"radius must be positive, got {radius}")
+    x, y = F.col("x"), F.col("y")
 
-    def block(coordinate: Column) -> Column:
-        return int_div(coordinate + radius, 2 * radius).cast("int")
-
-    def blocks_reached(name: str) -> Column:
-        first = block(F.col(name) - radius)
-        return F.explode(F.array(first, first + 1))
+    def block(shift: int) -> Column:
+        return int_div(y + shift, 2 * radius) * _BLOCK_ROW + int_div(x + shift, 2 * radius)
 
-    homes = left.withColumns({"block_x": block(F.col("x")), "block_y": block(F.col("y"))})
-    visitors = (
-        right.withColumn("block_x", blocks_reached("x"))
-        .withColumn("block_y", blocks_reached("y"))
-        .select("block_x", "block_y", F.struct(*right.columns).alias("near"))
+    homes = left.withColumn("block", block(radius))
+    visitors = right.withColumn("step", F.explode(F.lit([0, 1, _BLOCK_ROW, _BLOCK_ROW + 1]))).select(
+        (block(0) + F.col("step")).alias("near_block"),
+        *(F.col(name).alias(f"near_{name}") for name in right.columns),
     )
-    dx, dy = F.col("x") - F.col("near.x"), F.col("y") - F.col("near.y")
-    same_block = [homes[name] == visitors[name] for name in ("block_x", "block_y")]
-    joined = homes.join(visitors, [*same_block, dx * dx + dy * dy <= radius * radius], how)
-    return joined.select(homes["*"], "near")
+    dx, dy = x - F.col("near_x"), y - F.col("near_y")
+    is_near = (F.col("block") == F.col("near_block")) & (dx * dx + dy * dy <= radius * radius)
+    # Spark's size estimates miss the fourfold copies, and would have it broadcast millions of rows.
+    return homes.join(visitors.hint("merge"), is_near, how)

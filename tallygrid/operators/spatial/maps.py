@@ -1,13 +1,14 @@
 """Count maps prepared for display."""
 
 from collections.abc import Sequence
-from itertools import zip_longest
+from itertools import chain, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.grid import DEFAULT_GRID, Grid
-from tallygrid.operators.spatial.cells import cell_counts
+from tallygrid.operators.spatial.bands import Bands
+from tallygrid.operators.spatial.cells import cell_counts_by_size
 from tallygrid.operators.spatial.neighbors import cells_in_reach
 
 ZOOM_LEVELS = (5, 10, 20, 100, 500, 2500, 10_000)
@@ -18,27 +19,18 @@ def density_pyramid(
 ) -> DataFrame:
     """``point_count`` of the occupied cells at every ``cell_size``, each of which divides the next.
 
-    ``parent_id`` is the enclosing cell of the next size, null at the largest. The points are
-    counted once, at the smallest size, and every level is summed from those counts.
+    ``parent_id`` is the enclosing cell of the next size, null at the largest.
     """
     sizes = sorted(set(cell_sizes))
-    finest = grid.with_cell_size(sizes[0])
-
-    def level(size: int, parent_size: int | None) -> Column:
-        cell_id = finest.parent_id(F.col("cell_id"), size)
-        parent_id = F.lit(None).cast("long")
-        if parent_size:
-            parent_id = grid.with_cell_size(size).parent_id(cell_id, parent_size)
-        return F.struct(
-            F.lit(size).alias("cell_size"), cell_id.alias("cell_id"), parent_id.alias("parent_id")
-        )
-
-    levels = F.array(*(level(size, parent) for size, parent in zip_longest(sizes, sizes[1:])))
+    for size, parent_size in pairwise(sizes):
+        grid.with_cell_size(size).require_nesting([parent_size])
+    size = F.col("cell_size")
+    next_size = F.create_map(*map(F.lit, chain(*pairwise([*sizes, None]))))[size]
+    parent_id = grid.with_cell_size(size).parent_id(F.col("cell_id"), F.col("next_size"))
     return (
-        cell_counts(points, finest)
-        .select(F.inline(levels), "point_count")
-        .groupBy("cell_size", "cell_id", "parent_id")
-        .agg(F.sum("point_count").alias("point_count"))
+        cell_counts_by_size(points, grid, sizes)
+        .withColumn("next_size", next_size)
+        .select("cell_size", "cell_id", parent_id.alias("parent_id"), "point_count")
     )
 
 
@@ -48,14 +40,21 @@ def smoothed_density(counts: DataFrame, grid: Grid = DEFAULT_GRID, steps: int =
     In each step every cell keeps half of its value and shares the rest equally among its
     neighbours. Cells that nothing has reached have no row.
     """
-    cell_id, half = F.col("cell_id"), F.col("density") / 2
-    cells = counts.select("cell_id", F.col("point_count").cast("double").alias("density"))
-    for _ in range(steps):
-        shares = cells.withColumn("share", half / grid.neighbor_count(cell_id))
-        received = F.when(F.col("neighbor_id") == cell_id, half).otherwise(F.col("share"))
+    if steps < 0:
+        raise ValueError(f"steps must not be negative, got {steps}")
+    start = counts.select("cell_id", F.col("point_count").cast("double").alias("density"))
+    if grid.cell_count == 1:
+        return start
+    bands = Bands(grid, margin=steps)
+    cell_id, neighbor_id, half = F.col("cell_id"), F.col("neighbor_id"), F.col("density") / 2
+    share = half / grid.neighbor_count(cell_id)
+    received = F.when(neighbor_id == cell_id, half).otherwise(F.col("share"))
+    cells = bands.split(start)
+    for steps_left in reversed(range(steps)):
         cells = (
-            cells_in_reach(shares, grid)
-            .groupBy(F.col("neighbor_id").alias("cell_id"))
+            cells_in_reach(cells.withColumn("share", share), grid)
+            .where(bands.holds(neighbor_id, margin=steps_left))
+            .groupBy(*bands.keys, neighbor_id.alias("cell_id"))
             .agg(F.sum(received).alias("density"))
         )
-    return cells
+    return bands.join(cells)

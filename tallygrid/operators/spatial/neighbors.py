@@ -8,7 +8,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numbers import to_float32
 from tallygrid.grid import DEFAULT_GRID, Grid
+from tallygrid.operators.spatial.bands import Bands
 
 
 def cells_in_reach(cells: DataFrame, grid: Grid, rows: int = 1, cols: int = 1) -> DataFrame:
@@ -72,19 +74,21 @@ def neighborhood_totals(
     A wide square is summed along the rows and then along the columns, so the fan-out grows with
     the radius and not with its square.
     """
+    if radius < 1:
+        raise ValueError(f"radius must be positive, got {radius}")
+    bands = Bands(grid, radius, by)
 
     def gather(scattered: DataFrame) -> DataFrame:
-        return scattered.groupBy(*by, "cell_id").agg(
+        return scattered.groupBy(*bands.keys, "cell_id").agg(
             F.sum("own").alias("point_count"), F.sum("other").alias("neighbor_sum")
         )
 
-    if radius < 1:
-        raise ValueError(f"radius must be positive, got {radius}")
+    cells = bands.split(counts)
     if radius == 1:
-        return gather(scatter_counts(counts, grid, by))
-    strips = gather(scatter_counts(counts, grid, by, rows=0, cols=radius))
-    stacked = scatter_counts(strips, grid, [*by, "neighbor_sum"], rows=radius, cols=0)
-    return gather(stacked.withColumn("other", F.col("other") + F.col("neighbor_sum")))
+        return bands.join(gather(scatter_counts(cells, grid, bands.keys)))
+    strips = gather(scatter_counts(cells, grid, bands.keys, rows=0, cols=radius))
+    stacked = scatter_counts(strips, grid, [*bands.keys, "neighbor_sum"], rows=radius, cols=0)
+    return bands.join(gather(stacked.withColumn("other", F.col("other") + F.col("neighbor_sum"))))
 
 
 def count_neighbors(cells: DataFrame, grid: Grid = DEFAULT_GRID, radius: int = 1) -> DataFrame:
@@ -113,8 +117,8 @@ def relative_density(
     """
     own, around, neighbors = F.col("point_count"), F.col("neighbor_sum"), F.col("neighbor_count")
     if float32:
-        mean = (around.cast("float") / neighbors).cast("float")
-        score = F.try_divide(own.cast("float"), mean).cast("float")
+        mean = to_float32(to_float32(around) / neighbors)
+        score = to_float32(F.try_divide(to_float32(own), mean))
     else:
         score = F.try_divide(own * neighbors, around)
     return count_neighbors(drop_isolated_cells(totals), grid, radius).withColumn("score", score)

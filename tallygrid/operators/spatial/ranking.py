@@ -1,8 +1,6 @@
 """The cells that are densest relative to their neighbours, and what surrounds them."""
 
-import math
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +10,7 @@ from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.cells import (
     assign_cells,
     cell_counts,
-    coarsen_counts,
+    cell_counts_by_size,
     location_counts,
 )
 from tallygrid.operators.spatial.neighbors import (
@@ -22,6 +20,7 @@ from tallygrid.operators.spatial.neighbors import (
 )
 from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.ranking import top_k
+from tallygrid.plans.scratch import materialize
 
 TOP_CELLS = 100
 
@@ -106,18 +105,10 @@ def hotspots_by_cell_size(
     cell_sizes: Sequence[int] = (10, 20, 50, 100, 500),
     k: int = TOP_CELLS,
 ) -> DataFrame:
-    """The hotspots at each ``cell_size``, to show which of them depend on the grid chosen.
-
-    The points are read once, into the largest cells that nest in all the sizes.
-    """
-    base = grid.with_cell_size(math.gcd(*cell_sizes))
-    counts = cell_counts(points, base)
-
-    def ranking(size: int) -> DataFrame:
-        scores = score_cells(coarsen_counts(counts, base, size), grid.with_cell_size(size))
-        return top_cells(scores, k).withColumn("cell_size", F.lit(size))
-
-    return reduce(DataFrame.unionByName, map(ranking, sorted(set(cell_sizes))))
+    """The hotspots at each ``cell_size``, to show which of them depend on the grid chosen."""
+    counts = cell_counts_by_size(points, grid, cell_sizes)
+    scores = score_cells(counts, grid.with_cell_size(F.col("cell_size")), by=["cell_size"])
+    return top_cells(scores, k, by=["cell_size"])
 
 
 def hotspots_per_block(
@@ -127,7 +118,9 @@ def hotspots_per_block(
 
     ``block_id`` runs row by row like the cell ids. Scores look across block borders.
     """
-    block_id = grid.parent_id(F.col("cell_id"), grid.cell_size * block_cells).cast("int")
+    block_size = grid.cell_size * block_cells
+    grid.require_nesting([block_size])
+    block_id = grid.parent_id(F.col("cell_id"), block_size).cast("int")
     scores = score_cells(cell_counts(points, grid), grid).withColumn("block_id", block_id)
     return top_cells(scores, k, by=["block_id"])
 
@@ -163,7 +156,7 @@ def hotspot_significance(
     """
     if min_z < 0:
         raise ValueError(f"min_z must not be negative, got {min_z}")
-    n = grid.cell_count
+    counts, n = materialize(counts), grid.cell_count
     # Decimals keep the variance exact where squared counts would overflow 64 bits.
     count = F.col("point_count").cast("decimal(19, 0)")
     spread = (F.sum(count * count) * n - F.sum(count) * F.sum(count)).cast("double")

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.grid import DEFAULT_GRID, Grid
+from tallygrid.operators.spatial.bands import Bands
 from tallygrid.operators.spatial.cells import total_points
 from tallygrid.operators.spatial.neighbors import cells_in_reach
 from tallygrid.plans.graphs import connected_components, follow_to_roots
@@ -17,8 +18,8 @@ def dense_regions(counts: DataFrame, grid: Grid = DEFAULT_GRID, factor: float =
     One row per dense cell, with ``region_id`` (the region's lowest cell id), ``region_cells`` and
     ``region_points``.
     """
-    threshold = total_points(counts) * factor / grid.cell_count
-    dense = materialize(counts.where(F.col("point_count") >= threshold))
+    counts = materialize(counts)
+    dense = counts.where(F.col("point_count") >= total_points(counts) * factor / grid.cell_count)
     touching = (
         cells_in_reach(dense, grid)
         .where(F.col("neighbor_id") < F.col("cell_id"))
@@ -44,11 +45,12 @@ def density_basins(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """
     fullest = F.min(F.struct((-F.col("point_count")).alias("rank"), "cell_id"))["cell_id"]
     own_count = F.max(F.when(F.col("neighbor_id") == F.col("cell_id"), F.col("point_count")))
-    moves = (
-        cells_in_reach(counts, grid)
-        .groupBy("neighbor_id")
-        .agg(fullest, own_count)
-        .toDF("cell_id", "next_id", "point_count")
+    bands = Bands(grid, margin=1)
+    moves = bands.join(
+        cells_in_reach(bands.split(counts), grid)
+        .groupBy("neighbor_id", *bands.keys)
+        .agg(fullest.alias("next_id"), own_count.alias("point_count"))
+        .withColumnRenamed("neighbor_id", "cell_id")
         .where(F.col("point_count").isNotNull())
     )
     climbs = follow_to_roots(moves, "cell_id", "next_id").withColumnsRenamed(

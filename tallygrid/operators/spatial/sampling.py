@@ -5,7 +5,12 @@ from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import truncate
 from tallygrid.grid import DEFAULT_GRID, Grid
-from tallygrid.operators.spatial.cells import assign_cells, cell_counts, points_on_grid
+from tallygrid.operators.spatial.cells import (
+    assign_cells,
+    cell_counts,
+    points_on_grid,
+    total_points,
+)
 from tallygrid.plans.ranking import top_k
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.points import generate_points
@@ -57,6 +62,6 @@ def uniform_baseline(points: DataFrame, grid: Grid = DEFAULT_GRID, seed: int = 0
     Scoring the generated counts shows how high a hotspot gets by chance at this volume.
     """
     observed = materialize(cell_counts(points, grid))
-    volume = observed.agg(F.sum("point_count")).first()[0] or 0
-    generated = cell_counts(generate_points(points.sparkSession, volume, grid, seed), grid)
-    return observed.join(generated.toDF("cell_id", "uniform_count"), "cell_id", "full").fillna(0)
+    generated = generate_points(points.sparkSession, total_points(observed), grid, seed)
+    uniform = cell_counts(generated, grid).withColumnRenamed("point_count", "uniform_count")
+    return observed.join(uniform, "cell_id", "full").fillna(0)

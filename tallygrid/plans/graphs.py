@@ -5,6 +5,10 @@ from pyspark.sql import functions as F
 
 from tallygrid.plans.scratch import materialize
 
+# Pointers are followed this many times per pass, which shortens every chain to a quarter. The joins
+# share one side, so this is cheaper than twice as many passes.
+_JUMPS = 3
+
 
 def connected_components(edges: DataFrame, source: str, target: str) -> DataFrame:
     """Map each ``node`` of an undirected graph to ``root``, the lowest node of its component.
@@ -26,8 +30,8 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
 def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
     """Walk a forest upward: add each node's ``root`` and the number of ``hops`` to it.
 
-    Roots are their own parents and there must be no other cycles. Each pass doubles the
-    distance that a node has covered, and nodes that have arrived leave the join.
+    Roots are their own parents and there must be no other cycles. Each pass multiplies the
+    distance that a node has covered, and nodes that have arrived take no further part.
     """
     is_root = F.col(node) == F.col(parent)
     walks = materialize(
@@ -39,13 +43,14 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
         ahead = walks.select(
             F.col(node).alias("root"), F.struct("root", "hops", "_arrived").alias("_ahead")
         )
-        advanced = under_way.join(ahead, "root").select(
-            *pointers.columns,
-            "_ahead.root",
-            (F.col("hops") + F.col("_ahead.hops")).alias("hops"),
-            "_ahead._arrived",
-        )
-        walks = materialize(walks.where("_arrived").unionByName(advanced).hint("rebalance"))
+        for _ in range(_JUMPS):
+            under_way = under_way.join(ahead, "root").select(
+                *pointers.columns,
+                "_ahead.root",
+                (F.col("hops") + F.col("_ahead.hops")).alias("hops"),
+                "_ahead._arrived",
+            )
+        walks = materialize(walks.where("_arrived").unionByName(under_way))
     return walks.drop("_arrived")
 
 
@@ -54,11 +59,12 @@ def _lowest_neighbors(links: DataFrame) -> DataFrame:
 
 
 def _large_star(links: DataFrame) -> DataFrame:
-    """Move the low end of every link on to that end's own lowest neighbour."""
+    """Move the low end of every link onward, from lowest neighbour to lowest neighbour."""
     onward = _lowest_neighbors(links).withColumnRenamed("high", "low")
-    return links.join(onward, "low", "left").select(
-        "high", F.coalesce("lowest", "low").alias("low")
-    )
+    moved = F.coalesce("lowest", "low").alias("low")
+    for _ in range(_JUMPS):
+        links = links.join(onward, "low", "left").select("high", moved)
+    return links
 
 
 def _small_star(links: DataFrame) -> DataFrame:

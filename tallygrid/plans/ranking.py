@@ -6,11 +6,9 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tallygrid.functions.partitions import position_in_partition
 from tallygrid.plans.scratch import materialize
 
-# monotonically_increasing_id keeps a row's position within its partition in the lower 33 bits.
-_POSITION_RANGE = 1 << 33
-
 
 def top_k(
     df: DataFrame, k: int, order: Sequence[Column | str], by: Sequence[str] = ()
@@ -43,4 +41,4 @@ def number_rows(df: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = accumulate((sizes.get(p, 0) for p in range(max(sizes, default=0))), initial=1)
     start = F.expr(f"array({', '.join(f'{n}L' for n in starts)})")[F.spark_partition_id()]
-    return ordered.withColumn("place", start + F.monotonically_increasing_id() % _POSITION_RANGE)
+    return ordered.withColumn("place", start + position_in_partition())

@@ -56,8 +56,9 @@ def vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text files and count the lines of each, to confirm that a delivery is complete."""
-    source, _ = _job_folders(spark, data_dir, "text_lines", by_file=True)
-    return file_summary(text.read_lines(spark, source))
+    path = f"{scratch_folder(spark, 'delivery')}/files"
+    text.write_files(read_table(spark, data_dir, "text_lines"), path)
+    return file_summary(text.read_lines(spark, path))
 
 
 def ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,10 +106,8 @@ def write_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return text.read_lines(spark, path).select("line")
 
 
-def _job_folders(
-    spark: SparkSession, data_dir: str, table: str, *, by_file: bool = False
-) -> tuple[str, str]:
+def _job_folders(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str]:
     """A folder that holds a line table as text, and an unused path for a job's output."""
     folder = scratch_folder(spark, "job")
-    text.write_lines(read_table(spark, data_dir, table), f"{folder}/input", by_file=by_file)
+    text.write_lines(read_table(spark, data_dir, table), f"{folder}/input")
     return f"{folder}/input", f"{folder}/output"

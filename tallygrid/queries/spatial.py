@@ -14,7 +14,7 @@ from tallygrid.operators.spatial import (
     sampling,
     timeline,
 )
-from tallygrid.plans.scratch import materialize, scratch_folder
+from tallygrid.plans.scratch import scratch_folder
 from tallygrid.sources.tables import read_table
 
 _RANKING = ("cell_id", "place", "point_count", "score")
@@ -186,7 +186,7 @@ def _points(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _locations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(cells.location_counts(_points(spark, data_dir)))
+    return cells.location_counts(_points(spark, data_dir))
 
 
 def _totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,17 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.jobs.words import publish_listing
 from tallygrid.operators.text import counts, sketches, tokens
 from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources.tables import read_table
+from tallygrid.sources.tables import read_table, read_table_on_all_cores
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of lines, blank ones included."""
-    return counts.line_count(_lines(spark, data_dir))
+    return counts.line_count(read_table(spark, data_dir, "text_lines"))
 
 
 def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token with its line and position, so that any occurrence can be looked up."""
-    return tokens.tokenize(_lines(spark, data_dir).drop("file_name"))
+    return tokens.tokenize(read_table(spark, data_dir, "text_lines").drop("file_name"))
 
 
 def word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +60,7 @@ def folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and document counts per language."""
-    return counts.document_word_counts(read_table(spark, data_dir, "documents"))
+    return counts.document_word_counts(read_table_on_all_cores(spark, data_dir, "documents"))
 
 
 def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,4 +77,4 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "text_lines")
+    return read_table_on_all_cores(spark, data_dir, "text_lines")

@@ -62,23 +62,19 @@ def generate_points(
 ) -> DataFrame:
     """``count`` independent, uniform whole-number points of the grid; some may coincide.
 
-    Each point is a digest of the seed and its row number. Unlike ``rand``, that gives the same
+    Each point is a hash of the seed and its row number. Unlike ``rand``, that gives the same
     points on any cluster and when a lost task is run again.
     """
     if count < 0:
         raise ValueError(f"count must not be negative, got {count}")
 
-    def coordinate(first_digit: int, extent: int) -> Column:
-        draw = F.conv(F.substring("digest", first_digit, 15), 16, 10).cast("long")
-        return (draw % extent + 1).cast("int")
+    def coordinate(axis: str, extent: int) -> Column:
+        draw = F.xxhash64(F.lit(seed).cast("long"), "id", F.lit(axis))
+        return (F.pmod(draw, F.lit(extent)) + 1).cast("int").alias(axis)
 
     tasks = max(spark.sparkContext.defaultParallelism, count // points_per_task)
-    digest = F.md5(F.concat(F.lit(f"{seed}:"), F.col("id").cast("string")))
-    return (
-        spark.range(count, numPartitions=tasks)
-        .select(digest.alias("digest"))
-        .select(coordinate(1, grid.width).alias("x"), coordinate(17, grid.height).alias("y"))
-    )
+    numbers = spark.range(count, numPartitions=tasks)
+    return numbers.select(coordinate("x", grid.width), coordinate("y", grid.height))
 
 
 def write_points(

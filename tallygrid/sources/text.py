@@ -1,35 +1,59 @@
 """Text files as tables of lines, and back."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.partitions import position_in_partition
+
+_BYTE_ORDER_MARK = "\ufeff"
+# Spark names the folder of an empty partition value with a placeholder.
+_FILE_FOLDER = "/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*$"
+_GLOB_CHARACTERS = r"[\\*?\[\]{}]"
+
 
 def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line, blank ones included: ``line`` and the ``file_name`` it came from.
 
-    Lines may end in a line feed, a carriage return or both. A file may also come in parts, as a
-    folder ``file_name=<name>``; that is how :func:`write_lines` writes it.
+    Lines may end in a line feed, a carriage return or both, and a byte order mark at the start of
+    a file is dropped. A file may also come in parts, as :func:`write_files` writes it.
     """
     lines = spark.read.schema("line STRING").text(path)
-    # The path is a URI, in which a plus sign stands for itself and not for a space.
-    file_path = _percent_decode(F.col("_metadata.file_path"))
+    uri = F.col("_metadata.file_path")
     if "file_name" in lines.columns:
-        folder = F.regexp_extract(file_path, "/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/", 1)
-        return lines.select("line", _percent_decode(folder).alias("file_name"))
-    return lines.select("line", F.substring_index(file_path, "/", -1).alias("file_name"))
+        # The partition column itself will not do: type inference turns a name like 007 into 7.
+        name = _percent_decode(F.regexp_extract(_percent_decode(uri), _FILE_FOLDER, 1))
+    else:
+        name = _percent_decode(F.substring_index(uri, "/", -1))
+    return lines.select("line", name.alias("file_name"))
+
 
+def list_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ``file_name`` of a folder with a ``path`` for :func:`read_lines`. No file is opened."""
+    literal_path = F.regexp_replace("path", _GLOB_CHARACTERS, r"\\$0").alias("path")
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(F.substring_index("path", "/", -1).alias("file_name"), literal_path)
 
-def write_lines(lines: DataFrame, path: str, *, by_file: bool = False) -> None:
-    """Write the ``line`` column to a new folder of text files.
 
-    With ``by_file``, each ``file_name`` gets a folder of parts, so that no file has to pass
-    through one task however large it is.
+def write_lines(lines: DataFrame, path: str) -> None:
+    """Write the ``line`` column to a new folder of text files that read back exactly."""
+    line = F.col("line")
+    # Readers drop one mark from the start of a file, so a line that has its own needs a second.
+    needs_mark = (position_in_partition() == 0) & line.startswith(_BYTE_ORDER_MARK)
+    guarded = F.when(needs_mark, F.concat(F.lit(_BYTE_ORDER_MARK), line)).otherwise(line)
+    lines.select(guarded).write.option("maxRecordsPerFile", 0).text(path)
+
+
+def write_files(lines: DataFrame, path: str) -> None:
+    """Restore the files of a line table, each as a folder ``file_name=<name>`` of parts.
+
+    In name order, the parts hold the file's lines by ``line_id``. Most files have a single part,
+    and a large one is shared among tasks.
     """
-    if by_file:
-        lines.select("line", "file_name").write.partitionBy("file_name").text(path)
-    else:
-        lines.select("line").write.text(path)
+    order = ("file_name", "line_id")
+    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
+    ordered.select("line", "file_name").write.partitionBy("file_name").text(path)
 
 
-def _percent_decode(text):
+def _percent_decode(text: Column) -> Column:
+    """Undo percent escapes. In a path, a plus sign stands for itself and not for a space."""
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

@@ -1,7 +1,5 @@
 """Folders and tables as streams."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.plans.scratch import scratch_folder
@@ -14,7 +12,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
 
 
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
-    """A whole table as a stream of about so many batches, for example to backfill a new job.
+    """A whole table as a stream of so many batches or more, for example to backfill a new job.
 
     A batch is made of whole files. A table with enough of them is streamed where it lies; any
     other is first cut into more files.
@@ -23,7 +21,7 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
     file_count = len(table.inputFiles())
     if file_count < batches:
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
-        file_count = batches * max(1, math.ceil(table.rdd.getNumPartitions() / batches))
+        file_count = batches * max(1, table.rdd.getNumPartitions())
         table.repartition(file_count).write.parquet(folder)
     reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", math.ceil(file_count / batches)).parquet(folder)
+    return reader.option("maxFilesPerTrigger", max(1, file_count // batches)).parquet(folder)

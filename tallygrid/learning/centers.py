@@ -2,6 +2,7 @@
 
 import math
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,8 +11,6 @@ from tallygrid.learning.kmeans import fit_clusters
 from tallygrid.operators.spatial.cells import location_counts
 from tallygrid.plans.scratch import materialize
 
-_SCHEMA = "center_no INT, center_x DOUBLE, center_y DOUBLE, point_count BIGINT, squared_error DOUBLE"
-
 
 def point_centers(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 16) -> DataFrame:
     """Learn ``k`` centres by k-means, numbered from west to east, with their points and error.
@@ -23,6 +22,13 @@ def point_centers(points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = 16) ->
     middles = [(i + 0.5) / side for i in range(side)]
     lattice = [(x * grid.width, y * grid.height) for x in middles for y in middles]
     locations = materialize(location_counts(points, grid))
-    clusters = fit_clusters(locations, ["x", "y"], F.col("point_count"), k, lattice)
-    rows = [(no, *c.center, c.weight, c.squared_error) for no, c in enumerate(clusters, start=1)]
-    return points.sparkSession.createDataFrame(rows, _SCHEMA)
+    count, location = F.col("point_count"), F.struct("x", "y")
+    clusters = fit_clusters(locations, ["x", "y"], count, location, k, lattice)
+    report = {
+        "center_no": pa.array(range(1, len(clusters) + 1), pa.int32()),
+        "center_x": pa.array([cluster.center[0] for cluster in clusters], pa.float64()),
+        "center_y": pa.array([cluster.center[1] for cluster in clusters], pa.float64()),
+        "point_count": pa.array([cluster.weight for cluster in clusters], pa.int64()),
+        "squared_error": pa.array([cluster.squared_error for cluster in clusters], pa.float64()),
+    }
+    return points.sparkSession.createDataFrame(pa.table(report))

@@ -34,6 +34,7 @@ def fit_clusters(
     rows: DataFrame,
     features: Sequence[str],
     weight: Column,
+    row_id: Column,
     k: int,
     start: Sequence[Center],
     min_gain: float = 0.005,
@@ -45,11 +46,12 @@ def fit_clusters(
     There are fewer only if there are fewer distinct rows. The fit has settled when moving the
     centres to their means would save at most ``min_gain`` of the error and reassign at most
     ``max_moved`` of the weight. No pass raises the error. ``rows`` is read on every pass, so it
-    should be materialized.
+    should be materialized. Missing centres are drawn by a hash of ``row_id``, which makes the fit
+    independent of the partitioning.
     """
     if not 1 <= len(start) <= k:
         raise ValueError(f"expected 1 to {k} centres to start from, got {len(start)}")
-    rows = rows.select(*features, weight.alias("weight"))
+    rows = rows.select(*features, weight.alias("weight"), row_id.alias("row_id"))
     centers, previous = sorted(start), []
     for seed in range(max_passes):
         clusters, moved = _assign(rows, features, centers, previous)
@@ -112,7 +114,8 @@ def _draw_centers(
     if count == 0:
         return []
     error = F.col("weight") * F.array_min(_squared_distances(features, centers))
-    draws = rows.where(error > 0).orderBy(-F.log1p(-F.rand(seed)) / error).limit(count)
+    uniform = F.pmod(F.xxhash64("row_id", F.lit(seed)), F.lit(2**53)) / 2**53
+    draws = rows.where(error > 0).orderBy(-F.log1p(-uniform) / error).limit(count)
     return list({tuple(map(float, row)) for row in draws.select(*features).collect()})
 
 

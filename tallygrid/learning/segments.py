@@ -41,6 +41,6 @@ def customer_segments(
         }
     )
     start = [(0.0,) * len(features)]
-    clusters = fit_clusters(scaled, list(features), F.lit(1), k, start)
+    clusters = fit_clusters(scaled, list(features), F.lit(1), F.col("cust_id"), k, start)
     segment = nearest_center(list(features), [cluster.center for cluster in clusters] or start)
     return scaled.select(*customers.columns, segment.alias("segment"))

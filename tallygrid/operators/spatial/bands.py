@@ -5,6 +5,7 @@ for every further step. Instead the map is cut into bands of rows, and a band al
 rows just outside it. After that one shuffle, all steps run where the rows already are.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -36,8 +37,10 @@ class Bands:
         row, height = self.grid.row_of(F.col("cell_id")), self._height
         first = int_div(F.greatest(row - self.margin, F.lit(0)), height)
         last = int_div(F.least(row + self.margin, F.lit(self.grid.rows - 1)), height)
+        tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        if not self.by:
+            tasks = min(tasks, math.ceil(self.grid.rows / height))
         # Bands are dealt out in turn, because hashing a few dozen of them would be uneven.
-        tasks = cells.sparkSession.sparkContext.defaultParallelism
         turn = F.col("_band") + (F.hash(*self.by) if self.by else 0)
         return (
             cells.withColumn("_band", F.explode(F.sequence(first, last)))

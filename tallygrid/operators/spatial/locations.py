@@ -21,12 +21,7 @@ _BLOCK_ROW = 1 << 31
 
 def location_density(locations: DataFrame, radius: int = 5) -> DataFrame:
     """Add ``nearby_count``: the points within ``radius`` of the location, its own included."""
-    return (
-        _join_nearby(locations, locations, radius)
-        .groupBy("block", "x", "y", "point_count")
-        .agg(F.sum("near_point_count").alias("nearby_count"))
-        .drop("block")
-    )
+    return _count_nearby(materialize(locations), radius)
 
 
 def location_clusters(
@@ -46,7 +41,7 @@ def location_clusters(
     locations, nearby = materialize(locations), F.col("nearby_count")
     is_core = (nearby >= min_points) & (nearby >= total_points(locations) / one_in)
     rated = materialize(
-        location_density(locations, radius).select("x", "y", "point_count", is_core.alias("core"))
+        _count_nearby(locations, radius).select("x", "y", "point_count", is_core.alias("core"))
     )
     cores = _cluster_cores(rated.where("core").drop("core"), grid, radius)
     others = (
@@ -59,6 +54,15 @@ def location_clusters(
     return others.select(columns).unionByName(cores.withColumn("kind", F.lit("core")))
 
 
+def _count_nearby(locations: DataFrame, radius: int) -> DataFrame:
+    return (
+        _join_nearby(locations, locations, radius)
+        .groupBy("block", "x", "y", "point_count")
+        .agg(F.sum("near_point_count").alias("nearby_count"))
+        .drop("block")
+    )
+
+
 def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
     """Add ``cluster_id`` to the core locations.
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import to_float32
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.bands import Bands
+from tallygrid.plans.scratch import materialize
 
 
 def cells_in_reach(cells: DataFrame, grid: Grid, rows: int = 1, cols: int = 1) -> DataFrame:
@@ -42,6 +43,7 @@ def expand_neighbors(
 
 def neighbor_edges(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     """One row per occupied cell and neighbour, with ``neighbor_points``, 0 for an empty one."""
+    counts = materialize(counts.select("cell_id", "point_count"))
     return (
         expand_neighbors(counts, grid)
         .join(counts.toDF("neighbor_id", "neighbor_points"), "neighbor_id", "left")

@@ -11,6 +11,7 @@ from tallygrid.operators.spatial.cells import (
     points_on_grid,
     total_points,
 )
+from tallygrid.plans.joins import BROADCAST_ROW_LIMIT
 from tallygrid.plans.ranking import top_k
 from tallygrid.plans.scratch import materialize
 from tallygrid.sources.points import generate_points
@@ -35,25 +36,37 @@ def sampled_cell_counts(
 
 
 def sample_points_per_cell(
-    points: DataFrame, grid: Grid = DEFAULT_GRID, per_cell: int = 5, seed: int = 0
+    points: DataFrame,
+    grid: Grid = DEFAULT_GRID,
+    per_cell: int = 5,
+    seed: int = 0,
+    shortlist: float | None = None,
 ) -> DataFrame:
     """Draw up to ``per_cell`` points from each cell, uniformly and without replacement.
 
     The ``weight`` of a cell's draws sums to its count. Every point gets a random ticket and the
-    lowest tickets win, so each task passes on only its own few best for a busy cell.
+    lowest tickets win. Where the counts fit a broadcast, only about ``shortlist`` tickets per cell
+    are low enough to be ranked at all. Should that leave a cell short, all tickets are ranked.
     """
+    counts, n = materialize(cell_counts(points, grid)), F.col("point_count")
+    due = F.least(n, F.lit(per_cell))
     tickets = assign_cells(points, grid).select(
         "cell_id",
         truncate(F.col("x")).alias("x"),
         truncate(F.col("y")).alias("y"),
         F.rand(seed).alias("ticket"),
     )
-    weight = F.col("point_count") / F.least("point_count", F.lit(per_cell))
-    return (
-        top_k(tickets, per_cell, ["ticket"], by=["cell_id"])
-        .join(cell_counts(points, grid), "cell_id")
-        .select("cell_id", F.col("place").alias("draw_no"), "x", "y", weight.alias("weight"))
-    )
+
+    def winners(entrants: DataFrame) -> DataFrame:
+        return top_k(entrants, per_cell, ["ticket"], by=["cell_id"])
+
+    columns = ["cell_id", F.col("place").alias("draw_no"), "x", "y", (n / due).alias("weight")]
+    if grid.cell_count <= BROADCAST_ROW_LIMIT:
+        is_low = F.col("ticket") * n <= (shortlist or 2 * per_cell + 30)
+        draws = materialize(winners(tickets.join(F.broadcast(counts), "cell_id").where(is_low)))
+        if draws.count() == counts.agg(F.zeroifnull(F.sum(due))).first()[0]:
+            return draws.select(columns)
+    return winners(tickets).join(counts, "cell_id").select(columns)
 
 
 def uniform_baseline(points: DataFrame, grid: Grid = DEFAULT_GRID, seed: int = 0) -> DataFrame:

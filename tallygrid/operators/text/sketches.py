@@ -50,12 +50,11 @@ def approx_frequent_words(lines: DataFrame, one_in: int = 1000) -> DataFrame:
             F.call_function("approx_top_k_accumulate", F.col("word"), tracked).alias("sketch"),
         )
     )
-    overall = groups.agg(
+    # Grouping by a constant gives no row for text without words; combining no sketches would fail.
+    overall = groups.groupBy(F.lit("all")).agg(
         F.sum("total_words").alias("total_words"),
         F.call_function("approx_top_k_combine", F.col("sketch"), tracked).alias("sketch"),
     )
     leaders = F.call_function("approx_top_k_estimate", F.col("sketch"), F.lit(2 * one_in))
-    return (
-        overall.select(F.inline(leaders).alias("word", "count_estimate"), "total_words")
-        .where(F.col("count_estimate") >= F.col("total_words") * 0.75 / one_in)
-    )
+    candidates = overall.select(F.inline(leaders).alias("word", "count_estimate"), "total_words")
+    return candidates.where(F.col("count_estimate") >= F.col("total_words") * 0.75 / one_in)

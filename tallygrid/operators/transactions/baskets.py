@@ -145,7 +145,7 @@ def basket_quantiles(
 def approx_basket_quantiles(
     transactions: DataFrame,
     percents: Sequence[int] = (10, 25, 50, 75, 90, 99),
-    accuracy: int = 2000,
+    accuracy: int = 1000,
 ) -> DataFrame:
     """Estimated percentiles of all finite totals per item count, a guide to setting thresholds.
 

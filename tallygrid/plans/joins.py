@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-BROADCAST_ROW_LIMIT = 100_000
+BROADCAST_ROW_LIMIT = 500_000
+FREQUENT_KEY_LIMIT = 10_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
@@ -22,7 +23,7 @@ def salted_join(
     A key with more than ``rows_per_salt`` rows is cut into pieces of about that size, and its
     lookup row is repeated for each. Adaptive execution cannot do this when a side ends in an
     aggregate. Keys that do not fit the broadcast list of frequent ones are joined uncut; each of
-    them holds less than ``1 / BROADCAST_ROW_LIMIT`` of the rows.
+    them holds less than ``1 / FREQUENT_KEY_LIMIT`` of the rows.
 
     ``rows`` is read twice, so it should come from a shuffle or a checkpoint.
     """
@@ -31,7 +32,7 @@ def salted_join(
         .agg(F.ceil(F.count("*") / rows_per_salt).alias("_salts"))
         .where(F.col("_salts") > 1)
         .orderBy(F.desc("_salts"), key)
-        .limit(BROADCAST_ROW_LIMIT)
+        .limit(FREQUENT_KEY_LIMIT)
     )
     salts = F.coalesce("_salts", F.lit(1))
     one_salt = F.pmod(F.xxhash64(*rows.columns), salts)

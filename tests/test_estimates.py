@@ -8,10 +8,12 @@ from datetime import timedelta
 import pytest
 from pyspark.sql import functions as F
 
+from tallygrid import Grid
 from tallygrid.operators.spatial.sampling import sample_points_per_cell
 from tallygrid.operators.text.sketches import approx_frequent_words, vocabulary_sketches
 from tallygrid.queries import spatial, spatial_sql, text, text_sql, transactions
 from tallygrid.sources.points import generate_points
+from tallygrid.sources.tables import read_table
 from tests.helpers import points_frame, rows_of, sql_rows
 
 
@@ -132,6 +134,18 @@ def test_every_point_of_a_cell_is_equally_likely_to_be_drawn(spark):
     assert drawn == pytest.approx({o: 125 * offsets.count(o) for o in offsets}, rel=0.08, abs=40)
 
 
+@pytest.mark.parametrize("shortlist", [0.5, None])
+def test_the_shortlist_does_not_change_who_is_drawn(spark, awkward_dir, shortlist):
+    points = read_table(spark, awkward_dir, "points")
+    from_all_tickets = rows_of(sample_points_per_cell(points, shortlist=math.inf))
+    assert rows_of(sample_points_per_cell(points, shortlist=shortlist)) == from_all_tickets
+
+
+def test_a_grid_too_large_to_broadcast_is_thinned_too(spark):
+    draws = sample_points_per_cell(points_frame(spark, [(1, 10_000)] * 3), Grid(cell_size=1), 2)
+    assert rows_of(draws) == [(1, 1, 1, 10_000, 1.5), (1, 2, 1, 10_000, 1.5)]
+
+
 def test_the_baseline_counts_as_many_generated_points_as_were_observed(spark, data_dir):
     observed = Counter(map(cell_of, kept_points(data_dir)))
     uniform = Counter(map(cell_of, generate_points(spark, observed.total()).collect()))

@@ -12,18 +12,17 @@ from tests.helpers import executed_plan
 
 pytestmark = pytest.mark.usefixtures("no_automatic_broadcast")
 
+UNWANTED = "Python|InPandas|InArrow|CartesianProduct|NestedLoop"
 # The text queries include one shuffle that spreads the small sample table over the cores.
 SHUFFLES = {
     spatial.assign_cells: 0,
     spatial.cell_counts: 1,
-    spatial.expand_neighbors: 2,
     spatial.hotspots: 2,
     spatial.hotspots_fine_grid: 2,
     spatial.hotspots_wide_neighborhood: 2,
     spatial.smoothed_density: 2,
     spatial.hotspot_neighbors: 3,
     spatial.hotspots_per_block: 3,
-    spatial.location_density: 3,
     spatial.hotspots_by_cell_size: 4,
     spatial.hotspot_persistence: 4,
     transactions.basket_report: 1,
@@ -51,8 +50,23 @@ SHUFFLES = {
 def test_one_scan_few_shuffles_and_no_python_or_cross_join(spark, sample_dir, query):
     plan = executed_plan(query(spark, sample_dir))
     assert plan.count("FileScan") == 1
-    assert len(re.findall(r"\bExchange ", plan)) <= SHUFFLES[query]
-    assert not re.search("Python|InPandas|InArrow|CartesianProduct|NestedLoop", plan)
+    assert plan.count("- Exchange ") <= SHUFFLES[query]
+    assert not re.search(UNWANTED, plan)
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        spatial.expand_neighbors,
+        spatial.location_density,
+        spatial.hotspot_significance,
+        transactions.top_customers,
+        text.word_pair_counts,
+    ],
+)
+def test_an_aggregate_that_is_read_twice_is_not_scanned_for_again(spark, sample_dir, query):
+    plan = executed_plan(query(spark, sample_dir))
+    assert not re.search(f"FileScan|{UNWANTED}", plan)
 
 
 def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
@@ -64,9 +78,7 @@ def test_filters_and_column_choices_reach_the_scan(spark, sample_dir):
     assert "ReadSchema: struct<cust_id:bigint,trans_total:double>" in records
 
 
-@pytest.mark.parametrize(
-    "query", [spatial.hotspot_persistence, spatial.sample_points_per_cell, text.top_words_per_file]
-)
+@pytest.mark.parametrize("query", [spatial.hotspot_persistence, text.top_words_per_file])
 def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_dir, query):
     assert re.search(r"WindowGroupLimit .* Partial", executed_plan(query(spark, sample_dir)))
 

@@ -48,7 +48,7 @@ def test_only_a_table_of_few_files_is_shuffled_on_reading(spark, tmp_path):
     cores = spark.sparkContext.defaultParallelism
     for file_count in {1, cores}:
         folder = f"{tmp_path}/{file_count}"
-        lines = lines_frame(spark, ["a"] * cores).coalesce(1).repartition(file_count)
+        lines = lines_frame(spark, ["a"] * cores**2).repartition(file_count)
         lines.write.parquet(tables.table_path(folder, "text_lines"))
         plan = executed_plan(tables.read_table_on_all_cores(spark, folder, "text_lines"))
         assert ("Exchange" in plan) == (file_count < cores)

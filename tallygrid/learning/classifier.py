@@ -16,7 +16,7 @@ _ITEM_STEPS = (1, 2, 3, 4, 5, 6, 8, 10, 15, 25)
 
 
 def split_by_time(transactions: DataFrame, test_days: int = 7) -> tuple[DataFrame, DataFrame]:
-    """The dated rows with a finite total as training and test set; the test set is the last days."""
+    """Split the dated rows with a finite total into the earlier ones and the last days' ones."""
     usable = known(transactions, "trans_at").where(is_finite(F.col("trans_total")))
     last_day = usable.agg(F.to_date(F.max("trans_at"))).first()[0]
     is_test = F.to_date("trans_at") > F.date_sub(F.lit(last_day), test_days)
@@ -61,7 +61,7 @@ def backtest_classifier(
 
 
 def _with_features(transactions: DataFrame, slots: int) -> DataFrame:
-    """Hash the words, the first word and the item steps. The added terms, unlike words, hold spaces."""
+    """Hash the words, the first word and the item steps; spaces keep the added terms distinct."""
     items = F.col("trans_num_items")
     added = F.array(
         F.concat_ws(" ", F.lit("starts with"), F.get("_words", 0)),

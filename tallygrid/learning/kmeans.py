@@ -72,12 +72,11 @@ def _assign(
     rows: DataFrame, features: Sequence[str], centers: list[Center], previous: list[Cluster]
 ) -> tuple[list[Cluster], float]:
     """The non-empty clusters, and the share of the weight that has left its previous cluster."""
-    weight, number = F.col("weight"), F.col("number")
-    earlier_number = number
+    weight, has_moved = F.col("weight"), F.lit(False)
     if previous:
         renumbered = F.lit([centers.index(cluster.mean) + 1 for cluster in previous])
-        earlier_centers = [cluster.center for cluster in previous]
-        earlier_number = F.element_at(renumbered, nearest_center(features, earlier_centers))
+        earlier_number = nearest_center(features, [cluster.center for cluster in previous])
+        has_moved = F.col("number") != F.element_at(renumbered, earlier_number)
     groups = (
         rows.select(
             "*",
@@ -89,7 +88,7 @@ def _assign(
             F.sum(weight).alias("weight"),
             F.array(*(F.sum(weight * F.col(f)) / F.sum(weight) for f in features)).alias("mean"),
             F.sum(weight * F.col("distance")).alias("error"),
-            F.sum(F.when(number != earlier_number, weight).otherwise(0)).alias("moved"),
+            F.sum(F.when(has_moved, weight).otherwise(0)).alias("moved"),
         )
         .collect()
     )

@@ -33,7 +33,8 @@ def customer_segments(
         "size": F.ln("avg_total"),
         "high_share": F.col("high_count") / F.col("base_count"),
     }
-    moments = customers.agg(*(F.array(F.avg(f), F.stddev_pop(f)) for f in features.values())).first()
+    mean_and_deviation = (F.array(F.avg(f), F.stddev_pop(f)) for f in features.values())
+    moments = customers.agg(*mean_and_deviation).first()
     scaled = customers.withColumns(
         {
             name: (feature - mean) / deviation if deviation else F.lit(0.0)

@@ -19,6 +19,7 @@ from tallygrid.plans.scratch import materialize
 # would otherwise claim all topics for itself, and its task would take far longer to converge.
 _MAX_FILE_WEIGHT = 1000
 _MIN_BATCH_FILES = 1000
+_FILES_PER_TASK = 10_000
 
 
 @dataclass(frozen=True)
@@ -31,7 +32,8 @@ class Topics:
     def report(self) -> DataFrame:
         """One row per file and ``topic_no``, with its ``share`` and the topic's leading words."""
         labels = F.lit([" ".join(words) for words in self.leading_words])
-        return self.mixes.select("file_name", F.posexplode("shares").alias("topic", "share")).select(
+        shares = self.mixes.select("file_name", F.posexplode("shares").alias("topic", "share"))
+        return shares.select(
             "file_name",
             (F.col("topic") + 1).alias("topic_no"),
             "share",
@@ -50,9 +52,9 @@ def learn_topics(
 ) -> Topics:
     """Learn topics from the lower-cased words of each file, and give every file its mix.
 
-    Words that occur in one file only, or in more than ``max_file_share`` of them, cannot tell topics
-    apart. The model covers the ``max_vocabulary`` most frequent others. A file without any of them
-    gets equal shares.
+    Words that occur in one file only, or in more than ``max_file_share`` of them, cannot tell
+    topics apart. The model covers the ``max_vocabulary`` most frequent others. A file without any
+    of them gets equal shares.
     """
     spellings = lines.withColumn("word", F.explode(split_spellings(F.col("line"))))
     words = spellings.withColumn("word", lower_case(F.col("word")))
@@ -65,7 +67,10 @@ def learn_topics(
     if size == 0:
         return Topics([[] for _ in range(topics)], files.withColumn("shares", equal_shares))
 
-    vectors = _count_vectors(counts.join(broadcast_if_small(vocabulary, size), "word"), size)
+    # Inference costs much per file, so tasks are sized by files and not by bytes.
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, file_count // _FILES_PER_TASK)
+    slots = counts.join(broadcast_if_small(vocabulary, size), "word")
+    vectors = _count_vectors(slots.repartition(tasks, "file_name"), size)
     # Every update learns from a batch of files; together the batches cover the collection twice.
     batch_share = min(1.0, max(_MIN_BATCH_FILES / file_count, 2 / updates))
     lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
@@ -83,8 +88,7 @@ def learn_topics(
 def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame:
     """The model's vocabulary: each ``word`` with its ``slot`` from 0."""
     words = (
-        counts.where(F.col("word").isNotNull())
-        .groupBy("word")
+        counts.groupBy("word")
         .agg(F.sum("word_count").alias("word_count"), F.count("*").alias("files"))
         .where(F.col("files").between(2, max_files))
     )
@@ -95,8 +99,8 @@ def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame
 def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
     """One sparse vector per file, with at most ``size`` entries however long the file is.
 
-    ``CountVectorizer`` would need all of a file's words in one row. SQL has no constructor for sparse
-    vectors, but it can read their stored form from JSON, which keeps the rows out of Python.
+    ``CountVectorizer`` would need all of a file's words in one row. SQL has no constructor for
+    sparse vectors, but it can read their stored form from JSON, which keeps rows out of Python.
     """
     entries = F.sort_array(F.collect_list(F.struct("slot", "word_count")))
     scale = F.least(_MAX_FILE_WEIGHT / F.sum("word_count"), F.lit(1.0))

@@ -1,8 +1,8 @@
 """Keeping neighbouring cells in the same task.
 
 Sending every cell to its neighbours through a shuffle would move each cell nine times, and again
-for every further step. Instead the map is cut into bands of rows, and a band also gets copies of the
-rows just outside it. After that one shuffle, all steps run where the rows already are.
+for every further step. Instead the map is cut into bands of rows, and a band also gets copies of
+the rows just outside it. After that one shuffle, all steps run where the rows already are.
 """
 
 import math

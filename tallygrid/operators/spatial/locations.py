@@ -94,11 +94,13 @@ def _join_nearby(left: DataFrame, right: DataFrame, radius: int, how: str = "inn
         raise ValueError(f"radius must be positive, got {radius}")
     x, y = F.col("x"), F.col("y")
 
+    # Coordinates are shifted by the radius, so that a circle's lower left corner stays positive.
     def block(shift: int) -> Column:
         return int_div(y + shift, 2 * radius) * _BLOCK_ROW + int_div(x + shift, 2 * radius)
 
     homes = left.withColumn("block", block(radius))
-    visitors = right.withColumn("step", F.explode(F.lit([0, 1, _BLOCK_ROW, _BLOCK_ROW + 1]))).select(
+    steps = F.lit([0, 1, _BLOCK_ROW, _BLOCK_ROW + 1])
+    visitors = right.withColumn("step", F.explode(steps)).select(
         (block(0) + F.col("step")).alias("near_block"),
         *(F.col(name).alias(f"near_{name}") for name in right.columns),
     )

@@ -102,7 +102,7 @@ def word_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def folded_word_counts(lines: DataFrame) -> DataFrame:
-    """Count words as a reader sees them: in lower case, and split at anything but letters or digits.
+    """Count words as a reader sees them: in lower case and without punctuation.
 
     ``spelling_count`` is the number of spellings behind a word. Case is folded once per distinct
     spelling rather than once per occurrence.

@@ -14,11 +14,8 @@ def vocabulary_sketches(lines: DataFrame, sketch_bits: int = 14) -> DataFrame:
 
     A sketch takes at most about ``2**sketch_bits`` bytes; the default has a standard error of 0.8%.
     """
-    return (
-        words_of(lines)
-        .groupBy("file_name")
-        .agg(F.count("*").alias("word_count"), F.hll_sketch_agg("word", sketch_bits).alias("sketch"))
-    )
+    sketch = F.hll_sketch_agg("word", sketch_bits).alias("sketch")
+    return words_of(lines).groupBy("file_name").agg(F.count("*").alias("word_count"), sketch)
 
 
 def approx_vocabulary_size(sketches: DataFrame) -> DataFrame:

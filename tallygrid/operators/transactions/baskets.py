@@ -64,7 +64,7 @@ def basket_report_by_day(transactions: DataFrame, rule: ValueRule = DEFAULT_RULE
     ``grain`` is ``day_items``, ``day``, ``items`` or ``all``, and tells a subtotal from the group
     of null item counts.
     """
-    grain = F.elt(F.grouping_id().cast("int") + 1, *map(F.lit, ("day_items", "day", "items", "all")))
+    grain = F.lit(["day_items", "day", "items", "all"])[F.grouping_id()]
     cube = daily_baskets(transactions, rule).cube("trans_on", "trans_num_items")
     report = cube.agg(grain.alias("grain"), *_summed_statistics())
     return report.select("grain", *report.drop("grain").columns)

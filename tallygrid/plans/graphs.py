@@ -1,8 +1,13 @@
-"""Graph walks that need a logarithmic number of passes, each ending in a checkpoint."""
+"""Graph walks that need a logarithmic number of passes, each ending in a checkpoint.
+
+Many nodes may point to one root. A join on such pointers is either a broadcast of counted size or
+has no aggregate on either side, which is the shape in which adaptive execution splits a skewed key.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import materialize
 
 # Pointers are followed this many times per pass, which shortens every chain to a quarter. The joins
@@ -22,9 +27,13 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    while not _are_stars(links):
-        links = materialize(_small_star(_large_star(links)))
-    return links.toDF("node", "root")
+    while True:
+        followers = materialize(_followers(links))
+        # The graph is a set of stars once every node with a lower neighbour has no other link.
+        count, unsettled = followers.agg(F.count("*"), F.count_if(F.col("degree") > 1)).first()
+        if not unsettled:
+            return links.toDF("node", "root")
+        links = materialize(_small_star(_large_star(links, followers, count), count))
 
 
 def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
@@ -54,31 +63,28 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
     return walks.drop("_arrived")
 
 
-def _lowest_neighbors(links: DataFrame) -> DataFrame:
-    return links.groupBy("high").agg(F.min("low").alias("lowest"))
+def _followers(links: DataFrame) -> DataFrame:
+    """Each ``node`` that has a lower neighbour, with the ``lowest`` one and its own ``degree``."""
+    ends = links.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    return (
+        ends.groupBy("node")
+        .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
+        .where(F.col("lowest") < F.col("node"))
+    )
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, followers: DataFrame, follower_count: int) -> DataFrame:
     """Move the low end of every link onward, from lowest neighbour to lowest neighbour."""
-    onward = _lowest_neighbors(links).withColumnRenamed("high", "low")
-    moved = F.coalesce("lowest", "low").alias("low")
+    onward = followers.select(F.col("node").alias("low"), "lowest")
     for _ in range(_JUMPS):
-        links = links.join(onward, "low", "left").select("high", moved)
+        links = links.join(broadcast_if_small(onward, follower_count), "low", "left")
+        links = links.select("high", F.coalesce("lowest", "low").alias("low"))
     return links
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, follower_count: int) -> DataFrame:
     """Tie every node and all its lower neighbours to the lowest of them."""
+    lowest = links.groupBy("high").agg(F.min("low").alias("lowest"))
     high = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
-    return (
-        links.join(_lowest_neighbors(links), "high")
-        .select(high.alias("high"), F.col("lowest").alias("low"))
-        .distinct()
-    )
-
-
-def _are_stars(links: DataFrame) -> bool:
-    """Whether each node that links to a lower one has no other link."""
-    ends = links.select(F.posexplode(F.array("low", "high")).alias("is_high", "node"))
-    degrees = ends.groupBy("node").agg(F.max("is_high").alias("is_high"), F.count("*").alias("n"))
-    return degrees.where((F.col("is_high") == 1) & (F.col("n") > 1)).isEmpty()
+    tied = links.join(broadcast_if_small(lowest, follower_count), "high")
+    return tied.select(high.alias("high"), F.col("lowest").alias("low")).distinct()

@@ -14,8 +14,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` now and cut its lineage with a reliable checkpoint.
 
-    Use it on an aggregate that is read more than once. Spark shares the work only while both readers'
-    plans are identical, and one inferred null filter is enough to have the input scanned twice.
+    Use it on an aggregate that is read more than once. Spark shares the work only while the
+    readers' plans are identical; one inferred null filter is enough to scan the input twice.
     """
     _checkpoint_folder(df.sparkSession)
     return df.checkpoint()

@@ -1,7 +1,7 @@
 """Queries that take in or put out text files.
 
-The line tables hold text files line by line. A job that reads files is given those lines, unchanged,
-as a folder of text, and its result is read back from the reports that it wrote.
+The line tables hold text files line by line. A job that reads files is given those lines,
+unchanged, as a folder of text, and its result is read back from the reports that it wrote.
 """
 
 from pyspark.sql import DataFrame, SparkSession

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.learning import centers, classifier, segments, topics
 from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources.tables import read_table
+from tallygrid.sources.tables import read_table, read_table_on_all_cores
 
 
 def point_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,7 +18,7 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The last week's transactions, scored by a saved model that was trained on all earlier ones."""
+    """The last week's transactions, scored by a saved model trained on all earlier ones."""
     records = read_table(spark, data_dir, "transaction_records")
     scored = classifier.backtest_classifier(records, f"{scratch_folder(spark, 'classifier')}/model")
     return scored.select("trans_id", "trans_num_items", "trans_desc", "is_high", "probability")
@@ -26,4 +26,4 @@ def high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's share of twelve topics, with every topic's ten leading words."""
-    return topics.learn_topics(read_table(spark, data_dir, "text_lines")).report()
+    return topics.learn_topics(read_table_on_all_cores(spark, data_dir, "text_lines")).report()

@@ -57,7 +57,7 @@ def grid_tables(
         ),
         top_pairs AS (
             SELECT t.cell_id, t.score, neighbor_id, s.score AS neighbor_score,
-                s.point_count * s.neighbor_count * 10000 // s.neighbor_sum AS ten_thousandths
+                s.point_count * s.neighbor_count * 10000 // s.neighbor_sum AS scaled_score
             FROM ({around("top")}) t JOIN scores s ON s.part = t.part AND s.cell_id = neighbor_id
         )
     """
@@ -114,7 +114,7 @@ NEIGHBOR_SCORES = f"{_GRID} SELECT cell_id, neighbor_id, neighbor_score FROM top
 HOTSPOT_NEIGHBORS = f"""{_GRID}
     SELECT cell_id, count(*)::INT AS scored_neighbors,
         string_agg(
-            printf('{{%d:%d.%04d}}', neighbor_id, ten_thousandths // 10000, ten_thousandths % 10000),
+            printf('{{%d:%d.%04d}}', neighbor_id, scaled_score // 10000, scaled_score % 10000),
             ';' ORDER BY neighbor_id
         ) AS report
     FROM top_pairs
@@ -281,7 +281,8 @@ LOCATION_DENSITY = f"""{_LOCATIONS}
 LOCATION_CLUSTERS = f"""{_LOCATIONS},
     cores AS (
         SELECT id FROM densities
-        WHERE nearby_count >= 5 AND nearby_count * 100000 >= (SELECT sum(point_count) FROM locations)
+        WHERE nearby_count >= 5
+            AND nearby_count * 100000 >= (SELECT sum(point_count) FROM locations)
     ),
     near_cores AS (SELECT id, other FROM near WHERE other IN (FROM cores)),
     floods AS (

@@ -75,8 +75,8 @@ WORD_PAIR_COUNTS = f"""
     GROUP BY first_word, second_word
 """
 
-# DuckDB lowers letter by letter, so the two special cases of Unicode lower case are spelled out: the
-# dotted capital I, and a sigma at the end of a word.
+# DuckDB lowers letter by letter, so the two special cases of Unicode lower case are spelled out:
+# the dotted capital I, and a sigma at the end of a word.
 FOLDED_WORD_COUNTS = r"""
     SELECT
         lower(regexp_replace(
@@ -85,7 +85,9 @@ FOLDED_WORD_COUNTS = r"""
             '\1ς\2', 'g'
         )) AS word,
         count(*) AS word_count, count(DISTINCT spelling) AS spelling_count
-    FROM (SELECT unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+')) AS spelling FROM text_lines)
+    FROM (
+        SELECT unnest(regexp_extract_all(line, '[\p{L}\p{M}\p{Nd}]+')) AS spelling FROM text_lines
+    )
     GROUP BY ALL
 """
 

@@ -93,6 +93,14 @@ BASKET_QUANTILES = f"""
     )
 """
 
+# The exact rows against which the two estimating queries are measured.
+FINITE_TOTALS = f"SELECT trans_num_items, trans_total FROM {_CLEANED} WHERE trans_total IS NOT NULL"
+
+DATED_BUYERS = f"""
+    SELECT trans_at::DATE AS trans_on, cust_id FROM {_QUALIFYING}
+    WHERE cust_id IS NOT NULL AND trans_at IS NOT NULL
+"""
+
 TOTAL_BY_ITEMS_FIT = f"""
     WITH used AS (
         SELECT trans_total AS y, trans_num_items AS x FROM {_QUALIFYING} WHERE x IS NOT NULL

@@ -1,4 +1,7 @@
-"""A Spark session for the command line. Library functions work with any session."""
+"""Session settings. The library works with any session and leaves its settings as it found them."""
+
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -12,3 +15,19 @@ def session_builder(app_name: str = "tallygrid") -> SparkSession.Builder:
         # Recording the Python call site of every expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
+
+
+@contextmanager
+def temporary_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block. A stream that starts inside keeps its own copy."""
+    earlier = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in earlier.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -80,7 +80,8 @@ class MergeTable:
     ) -> None:
         self._spark = spark
         self._log = CommitLog(spark, path)
-        self._schema = schema
+        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._schema = declared.toNullable()
         self._combine = combine
         self._min_pending = min_pending
 
@@ -96,7 +97,7 @@ class MergeTable:
         """Add a batch of changes, unless its label is known."""
         if self.has(label):
             return
-        live = self._live_commits()
+        changes, live = changes.to(self._schema), self._live_commits()
         pending = [commit.size for commit in live if not commit.is_snapshot]
         settled = sum(commit.size for commit in live if commit.is_snapshot)
         if len(pending) >= self._min_pending and sum(pending) >= settled:
@@ -109,7 +110,7 @@ class MergeTable:
         """Make ``rows`` the whole table, unless the label is known."""
         if not self.has(label):
             with self._log.commit(label, snapshot=True) as folder:
-                rows.write.parquet(folder)
+                rows.to(self._schema).write.parquet(folder)
 
     def obsolete_folders(self) -> list[str]:
         """Folders that new reads no longer need, for a retention job to clear."""

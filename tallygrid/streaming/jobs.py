@@ -1,7 +1,7 @@
 """The streaming jobs.
 
-Each takes a stream, the ``path`` of its table and optionally the interval ``every`` at which to look
-for new input. Without an interval it works off what has arrived and ends.
+Each takes a stream, the ``path`` of its table and optionally the interval ``every`` at which to
+look for new input. Without an interval it works off what has arrived and ends.
 """
 
 from pyspark.sql import DataFrame

@@ -1,13 +1,13 @@
 """Exactly-once delivery of a streaming aggregation into a stored table."""
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager, nullcontext
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tallygrid.session import temporary_settings
 from tallygrid.sources.store import MergeTable
 
 _BATCH = "batch_id"
@@ -115,21 +115,11 @@ def _start(
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
         .foreachBatch(write_once)
     )
-    with _state_on_disk(stream.sparkSession) if mode == "update" else nullcontext():
+    spark = stream.sparkSession
+    with temporary_settings(spark, _disk_state_settings(spark) if mode == "update" else {}):
         return LiveTable(writer.start(), table)
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Let a stream started inside keep its state in RocksDB, unless the session says otherwise.
-
-    State that never expires would outgrow the heap. A stream copies the settings as it starts.
-    """
-    unset = [key for key in _DISK_STATE if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, _DISK_STATE[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+def _disk_state_settings(spark: SparkSession) -> dict[str, str]:
+    """RocksDB for state that would outgrow the heap, unless the session has made its own choice."""
+    return {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}

@@ -32,8 +32,8 @@ _NUMBERS = "|+7|007|7.|.5|4e1|40.9999999|-3|0| 12\t|\x0b9|\x019|1e39|1e999|NaN|I
 _NUMBERS = [*_NUMBERS.split("|"), "１２", "\xa05", "1_0", '"3"', ".", "+", "1e", "2147483648", "null"]
 _WORDS = [
     *("va", "va", "va", "Va", "VA", "zha", "zha,", "a,b", ",", "(x,1)", "k:2", "null", "", "", "7"),
-    *("é", "é", "ΟΔΟΣ", "οδος", "İz", "ß", "ぬヌ", "～", "🧭", "a\tb", "a\xa0b", " "),
-    *("\x01", '"', "\\", "﻿va"),
+    *("é", "e\u0301", "ΟΔΟΣ", "οδος", "İz", "ß", "ぬヌ", "～", "🧭", "a\tb", "a\xa0b", "\u2028"),
+    *("\x01", '"', "\\", "\ufeffva"),
 ]
 
 
@@ -92,7 +92,7 @@ def _point_lines(rng, points):
     forms = ["{},{}", "({},{})", "({}, {})", "(({}),{},extra", "{},{},"]
     plain = [rng.choice(forms).format(x, y) for x, y in points]
     odd = [line for number in _NUMBERS for line in (f"{number},9", f"9,{number}")]
-    return ["﻿1,1", *plain, *odd, "", "  ", "()", "5", "x,y", "1;2", "1(2),3)4", "9" * 5000]
+    return ["\ufeff1,1", *plain, *odd, "", "  ", "()", "5", "x,y", "1;2", "1(2),3)4", "9" * 5000]
 
 
 def _records(rng):
@@ -126,7 +126,7 @@ def _transaction_lines(rng):
 
 
 def _text_lines(rng):
-    edge_cases = ["﻿va", "", " ", ",", " , ", "  va", "va  ", " ".join(["va", "zha"] * 3000)]
+    edge_cases = ["\ufeffva", "", " ", ",", " , ", "  va", "va  ", " ".join(["va", "zha"] * 3000)]
     return [*edge_cases, *(_sentence(rng) for _ in range(500))]
 
 

@@ -1,6 +1,6 @@
 """Small inputs whose results were worked out by hand."""
 
-# A 2 by 2 cluster with repeats in one corner, the other three corners, and the middle of each border.
+# A 2 by 2 cluster with repeats in one corner, the other corners, and the middle of each border.
 POINTS = [
     *((1, 1), (1, 1), (1, 21), (1, 21), (21, 1), (21, 21)),
     *((1, 9999), (9999, 9999), (9999, 1)),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tallygrid import Grid
 from tallygrid.operators.spatial.sampling import sample_points_per_cell
 from tallygrid.operators.text.sketches import approx_frequent_words, vocabulary_sketches
-from tallygrid.queries import spatial, spatial_sql, text, text_sql, transactions
+from tallygrid.queries import spatial, spatial_sql, text, text_sql, transactions, transactions_sql
 from tallygrid.sources.points import generate_points
 from tallygrid.sources.tables import read_table
 from tests.helpers import points_frame, rows_of, sql_rows
@@ -74,9 +74,8 @@ def test_frequent_words_are_found_among_far_more_words_than_are_tracked(spark, t
 
 
 def test_quantile_estimates_are_within_half_a_percentile(spark, data_dir):
-    sql = "SELECT trans_num_items, trans_total FROM transaction_records WHERE isfinite(trans_total)"
     groups = defaultdict(list)
-    for items, total in sql_rows(data_dir, sql):
+    for items, total in sql_rows(data_dir, transactions_sql.FINITE_TOTALS):
         groups[items].append(total)
     rows = rows_of(transactions.approx_basket_quantiles(spark, data_dir))
     assert [row[:2] for row in rows] == [(g, p) for g in groups for p in (10, 25, 50, 75, 90, 99)]
@@ -89,13 +88,8 @@ def test_quantile_estimates_are_within_half_a_percentile(spark, data_dir):
 
 
 def test_active_customer_estimates(spark, data_dir):
-    sql = """
-        SELECT trans_at::DATE, cust_id FROM transaction_records
-        WHERE isfinite(trans_total) AND trans_total >= 200
-            AND cust_id IS NOT NULL AND trans_at IS NOT NULL
-    """
     buyers = defaultdict(list)
-    for day, customer in sql_rows(data_dir, sql):
+    for day, customer in sql_rows(data_dir, transactions_sql.DATED_BUYERS):
         buyers[day].append(customer)
 
     def distinct(last_day, days):
@@ -129,7 +123,7 @@ def test_thinned_points_are_real_points_and_keep_the_cell_counts(spark, data_dir
 
 def test_every_point_of_a_cell_is_equally_likely_to_be_drawn(spark):
     offsets = [1] * 10 + list(range(2, 12))
-    points = points_frame(spark, [(x + offset, 1) for offset in offsets for x in range(0, 9999, 20)])
+    points = points_frame(spark, [(20 * col + x, 1) for x in offsets for col in range(500)])
     drawn = Counter(row.x % 20 for row in sample_points_per_cell(points).collect())
     assert drawn == pytest.approx({o: 125 * offsets.count(o) for o in offsets}, rel=0.08, abs=40)
 

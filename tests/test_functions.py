@@ -31,8 +31,8 @@ def test_decimals_are_read(spark):
 
 
 def test_lookalikes_of_decimals_are_null(spark):
-    texts = ["", ".", "+", "1e", "NaN", "inf", "1e999", "-1e999", "1f", "0x1p3", "１", "\xa01", "1 2"]
-    assert_maps(spark, parse_decimal, dict.fromkeys([*texts, None]))
+    texts = ["", ".", "+", "1e", "NaN", "inf", "1e999", "-1e999", "1f", "0x1p3", "１", "\xa01"]
+    assert_maps(spark, parse_decimal, dict.fromkeys([*texts, "1 2", None]))
 
 
 def test_floats_round_to_32_bits_and_must_fit_them(spark):
@@ -77,7 +77,7 @@ def test_padding_includes_controls_but_not_no_break_spaces(spark):
 
 
 def test_spellings_are_runs_of_letters_marks_and_digits(spark):
-    cases = {"It's été_42🧭ぬ": ["It", "s", "été", "42", "ぬ"], "½ — ": []}
+    cases = {"It's e\u0301té_42🧭ぬ": ["It", "s", "e\u0301té", "42", "ぬ"], "½ — ": []}
     assert_maps(spark, split_spellings, cases)
 
 

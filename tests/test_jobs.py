@@ -150,7 +150,8 @@ def test_each_zoom_level_can_be_loaded_on_its_own(spark, output):
 @pytest.mark.parametrize("command", ["hotspots", "transactions", "words", "vocabulary"])
 def test_a_job_without_both_paths_prints_its_usage(command):
     arguments = [sys.executable, "-m", "tallygrid", command, "only-one-path"]
-    result = subprocess.run(arguments, capture_output=True, text=True, cwd=Path(__file__).parents[1])
+    root = Path(__file__).parents[1]
+    result = subprocess.run(arguments, capture_output=True, text=True, cwd=root, check=False)
     assert result.returncode == 2
     assert result.stderr.startswith(f"usage: tallygrid {command}")
 

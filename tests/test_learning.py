@@ -11,23 +11,10 @@ from tallygrid.learning.classifier import backtest_classifier, score_transaction
 from tallygrid.learning.segments import customer_segments
 from tallygrid.learning.topics import learn_topics
 from tallygrid.queries import models, spatial_sql, text_sql
+from tallygrid.queries.models_sql import LAST_WEEK, SEGMENTED_CUSTOMERS
 from tallygrid.sources.tables import read_table
 from tests.helpers import assert_matches_sql, lines_frame, points_frame, rows_of, sql_rows
 
-SEGMENTED_CUSTOMERS = """
-    SELECT cust_id, count(*) AS base_count, count(*) FILTER (trans_total > 600) AS high_count,
-        avg(trans_total) AS avg_total
-    FROM transaction_records
-    WHERE isfinite(trans_total) AND trans_total >= 200 AND cust_id IS NOT NULL
-    GROUP BY cust_id
-"""
-LAST_WEEK = """
-    SELECT trans_id, trans_num_items, trans_desc, trans_total > 600 AS is_high
-    FROM transaction_records
-    WHERE isfinite(trans_total)
-    QUALIFY trans_at::DATE > max(trans_at::DATE) OVER () - 7
-"""
-
 
 def squared_distances(rows, centers):
     return ((np.array(rows, float)[:, None] - np.array(centers, float)) ** 2).sum(axis=2)
@@ -113,7 +100,7 @@ def test_held_out_totals_do_not_reach_the_model(spark, awkward_dir, tmp_path):
 def test_a_saved_model_scores_rows_without_totals_even_if_it_saw_none(spark, empty_dir, tmp_path):
     path, history = str(tmp_path / "model"), read_table(spark, empty_dir, "transaction_records")
     train_classifier(history, path)
-    later = spark.createDataFrame([(None, None), (3, "a")], "trans_num_items INT, trans_desc STRING")
+    later = spark.createDataFrame([(None, None), (3, "a")], ["trans_num_items", "trans_desc"])
     assert rows_of(score_transactions(later, path)) == [(None, None, 0.5), (3, "a", 0.5)]
     with pytest.raises(FileExistsError):
         train_classifier(history, path)

@@ -30,7 +30,7 @@ def test_lines_are_read_with_their_file_name(spark, tmp_path, ending):
 
 
 def test_written_lines_read_back_exactly(spark, tmp_path):
-    lines = ["﻿marked", "﻿", *TEXT_LINES, '"quoted"', "\x00"]
+    lines = ["\ufeffmarked", "\ufeff", *TEXT_LINES, '"quoted"', "\x00"]
     text.write_lines(lines_frame(spark, lines).coalesce(1), str(tmp_path / "out"))
     assert [row.line for row in text.read_lines(spark, str(tmp_path / "out")).collect()] == lines
 
@@ -92,7 +92,8 @@ def test_generated_points_depend_only_on_seed_and_row_number(spark):
 
     expected = [(coordinate(n, b"x", 300), coordinate(n, b"y", 70)) for n in range(200)]
     for per_task in (3, 1000):
-        assert points.generate_points(spark, 200, Grid(300, 70, 1), 5, per_task).collect() == expected
+        generated = points.generate_points(spark, 200, Grid(300, 70, 1), 5, per_task)
+        assert generated.collect() == expected
 
 
 def test_generated_points_fill_the_grid_evenly(spark):

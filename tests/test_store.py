@@ -1,6 +1,7 @@
 from datetime import date
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from tallygrid.sources.store import CommitLog, DailyTable, MergeTable
@@ -46,6 +47,15 @@ def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_pa
     assert table.has("1")
 
 
+def test_changes_are_fitted_to_the_schema_before_they_are_stored(spark, tmp_path):
+    table = sum_table(spark, tmp_path, min_pending=1)
+    for label in "ab":
+        table.merge(spark.sql("SELECT 1 AS n, 'unused' AS note, 'a' AS key"), label)
+    with pytest.raises(AnalysisException):
+        table.merge(spark.sql("SELECT 'a' AS key, 'one' AS n"), "c")
+    assert rows_of(table.read()) == [("a", 2)]
+
+
 def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     table = sum_table(spark, tmp_path, min_pending=1)
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), "all")

@@ -21,7 +21,7 @@ JOBS = {
 
 
 @pytest.mark.parametrize("job", JOBS)
-def test_crashes_before_and_after_a_write_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job):
+def test_crashes_around_a_write_lose_and_repeat_nothing(spark, awkward_dir, tmp_path, job):
     table, sql = JOBS[job]
     stream, path = replay_table(spark, awkward_dir, table, batches=4), str(tmp_path)
     for after in (False, True):
@@ -31,6 +31,16 @@ def test_crashes_before_and_after_a_write_lose_and_repeat_nothing(spark, awkward
     assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 4
 
 
+@pytest.mark.parametrize(
+    "job", [jobs.stream_high_value_customers, jobs.stream_distinct_transactions]
+)
+def test_a_long_stream_is_folded_into_snapshots(spark, awkward_dir, tmp_path, job):
+    table, sql = JOBS[job]
+    live = job(replay_table(spark, awkward_dir, table, batches=11), str(tmp_path))
+    assert_matches_sql(live.result(), awkward_dir, sql)
+    assert live.table.obsolete_folders()
+
+
 def test_customers_are_added_updated_removed_and_added_again(spark, tmp_path):
     inbox, schema = str(tmp_path / "inbox"), SCHEMAS[RECORDS]
     listed = []
@@ -38,7 +48,8 @@ def test_customers_are_added_updated_removed_and_added_again(spark, tmp_path):
         row = (1, 9, total, 1, "", None, datetime(2025, 3, 3))
         spark.createDataFrame([row], schema).write.mode("append").parquet(inbox)
         stream = spark.readStream.schema(schema).parquet(inbox)
-        listed.append(rows_of(jobs.stream_high_value_customers(stream, f"{tmp_path}/list").result()))
+        live = jobs.stream_high_value_customers(stream, f"{tmp_path}/list")
+        listed.append(rows_of(live.result()))
     assert listed == [[(9, 1, 1)], [(9, 2, 1)], [], [(9, 4, 2)]]
 
 

@@ -18,7 +18,7 @@ RULES = [ValueRule(), ValueRule().without_thresholds(), ValueRule(700, 100, 1)]
 
 @pytest.fixture(scope="module")
 def sample(spark):
-    return ingest_transactions(lines_frame(spark, TRANSACTION_LINES), strict=True)
+    return ingest_transactions(lines_frame(spark, TRANSACTION_LINES).select("line"), strict=True)
 
 
 @pytest.fixture(scope="module")
@@ -36,8 +36,8 @@ def purchases(spark, rows):
 
 
 def test_200_qualifies_and_600_is_not_high(sample):
-    assert [row.trans_id for row in rule.qualifying_transactions(sample).collect()] == list("124678")
-    assert [row.trans_id for row in rule.high_value_transactions(sample).collect()] == list("16")
+    assert [row[0] for row in rows_of(rule.qualifying_transactions(sample))] == list("124678")
+    assert [row[0] for row in rows_of(rule.high_value_transactions(sample))] == list("16")
 
 
 def test_basket_report(sample):

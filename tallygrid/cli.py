@@ -6,6 +6,7 @@ import random
 import sys
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.grid import DEFAULT_GRID, Grid
@@ -32,7 +33,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = _parser().parse_args(argv)
     try:
         args.run(session_builder(f"tallygrid {args.command}").getOrCreate(), args)
-    except (BadLinesError, FileExistsError) as error:
+    except (AnalysisException, BadLinesError, FileExistsError) as error:
         print(f"tallygrid {args.command}: {error}", file=sys.stderr)
         return 1
     return 0

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from tallygrid.functions.words import lower_case, split_spellings
 from tallygrid.operators.text.counts import word_counts
 from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.ranking import top_k
+from tallygrid.plans.ranking import number_rows
 from tallygrid.plans.scratch import materialize
 
 # The counts of a longer file are scaled down to this sum, keeping their proportions. A giant file
@@ -92,7 +92,7 @@ def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame
         .agg(F.sum("word_count").alias("word_count"), F.count("*").alias("files"))
         .where(F.col("files").between(2, max_files))
     )
-    ranked = top_k(words, limit, [F.desc("word_count"), "word"])
+    ranked = number_rows(words, [F.desc("word_count"), "word"]).where(F.col("place") <= limit)
     return materialize(ranked.select("word", (F.col("place") - 1).alias("slot")))
 
 

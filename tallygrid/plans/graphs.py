@@ -4,11 +4,13 @@ Many nodes may point to one root. A join on such pointers is either a broadcast
 has no aggregate on either side, which is the shape in which adaptive execution splits a skewed key.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize, materialize_pass
 
 # Pointers are followed this many times per pass, which shortens every chain to a quarter. The joins
 # share one side, so this is cheaper than twice as many passes.
@@ -27,13 +29,14 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
-    while True:
+    for pass_no in itertools.count(1):
         followers = materialize(_followers(links))
         # The graph is a set of stars once every node with a lower neighbour has no other link.
         count, unsettled = followers.agg(F.count("*"), F.count_if(F.col("degree") > 1)).first()
         if not unsettled:
-            return links.toDF("node", "root")
-        links = materialize(_small_star(_large_star(links, followers, count), count))
+            break
+        links = materialize_pass(_small_star(_large_star(links, followers, count), count), pass_no)
+    return links.toDF("node", "root")
 
 
 def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
@@ -48,7 +51,10 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
             {"root": F.col(parent), "hops": (~is_root).cast("int"), "_arrived": is_root}
         )
     )
-    while not (under_way := walks.where(~F.col("_arrived"))).isEmpty():
+    for pass_no in itertools.count(1):
+        under_way = walks.where(~F.col("_arrived"))
+        if under_way.isEmpty():
+            break
         ahead = walks.select(
             F.col(node).alias("root"), F.struct("root", "hops", "_arrived").alias("_ahead")
         )
@@ -59,7 +65,7 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
                 (F.col("hops") + F.col("_ahead.hops")).alias("hops"),
                 "_ahead._arrived",
             )
-        walks = materialize(walks.where("_arrived").unionByName(under_way))
+        walks = materialize_pass(walks.where("_arrived").unionByName(under_way), pass_no)
     return walks.drop("_arrived")
 
 

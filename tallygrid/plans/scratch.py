@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_PASSES_PER_TABLE = 4
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -21,6 +22,20 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_pass(df: DataFrame, pass_no: int) -> DataFrame:
+    """Like :func:`materialize`, for the result of a loop's pass, counted from 1.
+
+    A checkpoint inherits its plan's size estimate. A loop of self-joins raises that to a power on
+    every pass, until planning spends minutes on arithmetic. So every few passes the result goes
+    through a Parquet table instead, from which Spark learns the true size.
+    """
+    if pass_no % _PASSES_PER_TABLE:
+        return materialize(df)
+    path = f"{scratch_folder(df.sparkSession, 'pass')}/rows"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
     folder = f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
@@ -31,8 +46,12 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(spark))
+    current = context.getCheckpointDir() or ""
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None):
+        if not current.startswith(filesystem.qualified(spark, shared).rstrip("/") + "/"):
+            context.setCheckpointDir(shared)
+    elif not current:
+        context.setCheckpointDir(_local_folder(spark))
     return context.getCheckpointDir()
 
 

@@ -12,6 +12,8 @@ def session_builder(app_name: str = "tallygrid") -> SparkSession.Builder:
         SparkSession.builder.appName(app_name)
         .config("spark.ui.enabled", "false")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # Room for all cells of the default grid in an aggregation's fast first-level table.
+        .config("spark.sql.codegen.aggregate.fastHashMap.capacityBit", "18")
         # Recording the Python call site of every expression makes plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

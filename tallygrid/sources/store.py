@@ -38,12 +38,23 @@ class CommitLog:
 
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
-        markers = filesystem.list_names(self._spark, f"{self._path}/_commits")
+        names = filesystem.list_names(self._spark, f"{self._path}/_commits")
+        markers = (name.split("_", 3) for name in names if name[0].isdigit())
         return [
             Commit(f"{self._path}/commit={name}", kind == "snapshot", int(size), unquote(label))
-            for name, kind, size, label in (marker.split("_", 3) for marker in markers)
+            for name, kind, size, label in markers
         ]
 
+    def live_commits(self) -> list[Commit]:
+        """The last snapshot, if any, and the commits after it."""
+        commits = self.commits()
+        return commits[_last_snapshot(commits) :]
+
+    def obsolete_folders(self) -> list[str]:
+        """Folders that new reads no longer need, for a retention job to clear."""
+        commits = self.commits()
+        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
+
     @contextmanager
     def commit(self, label: str = "", *, snapshot: bool = False) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block ends without an error."""
@@ -87,7 +98,9 @@ class MergeTable:
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
-        return self._combine(self._rows(self._live_commits()))
+        live = self._log.live_commits()
+        rows = self._rows(live)
+        return rows if all(commit.is_snapshot for commit in live) else self._combine(rows)
 
     def has(self, label: str) -> bool:
         """Whether a batch with this label has been written."""
@@ -97,7 +110,7 @@ class MergeTable:
         """Add a batch of changes, unless its label is known."""
         if self.has(label):
             return
-        changes, live = changes.to(self._schema), self._live_commits()
+        changes, live = changes.to(self._schema), self._log.live_commits()
         pending = [commit.size for commit in live if not commit.is_snapshot]
         settled = sum(commit.size for commit in live if commit.is_snapshot)
         if len(pending) >= self._min_pending and sum(pending) >= settled:
@@ -112,15 +125,6 @@ class MergeTable:
             with self._log.commit(label, snapshot=True) as folder:
                 rows.to(self._schema).write.parquet(folder)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders that new reads no longer need, for a retention job to clear."""
-        commits = self._log.commits()
-        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
-
-    def _live_commits(self) -> list[Commit]:
-        commits = self._log.commits()
-        return commits[_last_snapshot(commits) :]
-
     def _rows(self, commits: list[Commit]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(c.folder for c in commits))
 

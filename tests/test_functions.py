@@ -35,6 +35,20 @@ def test_lookalikes_of_decimals_are_null(spark):
     assert_maps(spark, parse_decimal, dict.fromkeys([*texts, "1 2", None]))
 
 
+def test_numbers_agree_with_python_on_every_short_text(spark):
+    texts = ["".join(chars) for n in range(6) for chars in product("+-.e09 ", repeat=n)]
+
+    def value(convert, text):
+        try:
+            number = convert(text)
+        except ValueError:
+            return None
+        return number if abs(number) < inf else None
+
+    assert apply(spark, parse_decimal, texts) == [value(float, text) for text in texts]
+    assert apply(spark, parse_int, texts) == [value(int, text) for text in texts]
+
+
 def test_floats_round_to_32_bits_and_must_fit_them(spark):
     cases = {"40.9999999": 41.0, "1e39": None, "-1e39": None}
     assert_maps(spark, lambda text: parse_decimal(text, "float"), cases)

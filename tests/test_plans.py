@@ -1,4 +1,5 @@
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import pairwise
 from pathlib import Path
@@ -11,7 +12,7 @@ from tallygrid.plans.graphs import connected_components, follow_to_roots
 from tallygrid.plans.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, salted_join
 from tallygrid.plans.ranking import number_rows, top_k
 from tallygrid.plans.running import running_totals
-from tallygrid.plans.scratch import materialize, scratch_folder
+from tallygrid.plans.scratch import materialize, materialize_pass, scratch_folder
 from tests.helpers import rows_of
 
 pytestmark = pytest.mark.usefixtures("many_partitions")
@@ -120,6 +121,15 @@ def test_intermediate_results_lie_in_the_configured_folder(spark):
     assert scratch_folder(spark, "trial") != scratch_folder(spark, "trial")
 
 
+def test_size_estimates_do_not_run_away_in_a_loop_of_self_joins(spark, capsys):
+    table = spark.range(100)
+    for pass_no in range(1, 9):
+        table = materialize_pass(table.join(table, "id"), pass_no)
+    table.explain("cost")
+    assert re.search(r"sizeInBytes=[\d.]+ (B|KiB)", capsys.readouterr().out)
+    assert table.count() == 100
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=print)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -42,7 +42,7 @@ def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_pa
         table.merge(changes(spark, a=n), str(n))
         assert rows_of(table.read()) == [("a", n * (n + 1) // 2)]
     assert len(table.read().inputFiles()) == 2
-    assert len(table.obsolete_folders()) == 5
+    assert len(CommitLog(spark, str(tmp_path)).obsolete_folders()) == 5
     assert len(list(tmp_path.glob("commit=*"))) == 7
     assert table.has("1")
 
@@ -61,7 +61,7 @@ def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), "all")
     for label in "abc":
         table.merge(changes(spark, a=1), label)
-    assert table.obsolete_folders() == []
+    assert CommitLog(spark, str(tmp_path)).obsolete_folders() == []
 
 
 def test_a_write_that_fails_stays_invisible(spark, tmp_path):

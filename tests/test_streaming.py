@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygrid.queries import files_sql, spatial_sql, text_sql, transactions_sql
+from tallygrid.sources.store import CommitLog
 from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 from tallygrid.streaming import jobs
 from tallygrid.streaming.sources import replay_table, stream_lines
@@ -38,7 +39,7 @@ def test_a_long_stream_is_folded_into_snapshots(spark, awkward_dir, tmp_path, jo
     table, sql = JOBS[job]
     live = job(replay_table(spark, awkward_dir, table, batches=11), str(tmp_path))
     assert_matches_sql(live.result(), awkward_dir, sql)
-    assert live.table.obsolete_folders()
+    assert CommitLog(spark, str(tmp_path)).obsolete_folders()
 
 
 def test_customers_are_added_updated_removed_and_added_again(spark, tmp_path):

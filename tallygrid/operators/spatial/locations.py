@@ -2,6 +2,9 @@
 
 The input is a table of distinct whole-number locations with ``x``, ``y`` and ``point_count``, as
 made by ``location_counts``. However many points there are, only so many locations fit in a circle.
+
+Nearby locations meet in an equi-join on square blocks as wide as the circle. A location is at home
+in one block and visits the four that its circle touches, so the radius fixes the size of a block.
 """
 
 import math
@@ -13,6 +16,7 @@ from tallygrid.functions.numbers import int_div
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.cells import total_points
 from tallygrid.plans.graphs import connected_components
+from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import materialize
 
 # Blocks are numbered row by row, with room in a row for any 32-bit coordinate.
@@ -21,7 +25,8 @@ _BLOCK_ROW = 1 << 31
 
 def location_density(locations: DataFrame, radius: int = 5) -> DataFrame:
     """Add ``nearby_count``: the points within ``radius`` of the location, its own included."""
-    return _count_nearby(materialize(locations), radius)
+    locations = materialize(locations)
+    return _count_nearby(_homes(locations, radius), _visitors(locations, radius), radius)
 
 
 def location_clusters(
@@ -38,29 +43,45 @@ def location_clusters(
     lowest id that its cores have on a grid of cell size 1. Another location near a core is a
     ``border`` of the lowest cluster in reach. The rest is ``noise`` and has no cluster.
     """
-    locations, nearby = materialize(locations), F.col("nearby_count")
-    is_core = (nearby >= min_points) & (nearby >= total_points(locations) / one_in)
-    rated = materialize(
-        _count_nearby(locations, radius).select("x", "y", "point_count", is_core.alias("core"))
+    locations = materialize(locations)
+    cores = _cluster_cores(_find_cores(locations, radius, min_points, one_in), grid, radius)
+    cluster_id = F.min("near_cluster_id")
+    kind = (
+        F.when(F.min(_squared_distance()) == 0, "core")
+        .when(cluster_id.isNotNull(), "border")
+        .otherwise("noise")
     )
-    cores = _cluster_cores(rated.where("core").drop("core"), grid, radius)
-    others = (
-        _join_nearby(rated.where(~F.col("core")), cores.drop("point_count"), radius, "left")
+    return (
+        _join_nearby(_homes(locations, radius), _visitors(cores, radius), radius, "left")
         .groupBy("block", "x", "y", "point_count")
-        .agg(F.min("near_cluster_id").alias("cluster_id"))
-        .withColumn("kind", F.when(F.col("cluster_id").isNull(), "noise").otherwise("border"))
+        .agg(kind.alias("kind"), cluster_id.alias("cluster_id"))
+        .drop("block")
     )
-    columns = ["x", "y", "point_count", "kind", "cluster_id"]
-    return others.select(columns).unionByName(cores.withColumn("kind", F.lit("core")))
 
 
-def _count_nearby(locations: DataFrame, radius: int) -> DataFrame:
-    return (
-        _join_nearby(locations, locations, radius)
-        .groupBy("block", "x", "y", "point_count")
-        .agg(F.sum("near_point_count").alias("nearby_count"))
-        .drop("block")
+def _find_cores(locations: DataFrame, radius: int, min_points: int, one_in: int) -> DataFrame:
+    """``x`` and ``y`` of the core locations.
+
+    Only a block whose visitors together reach the threshold can hold a core, which spares the
+    sparse rest of the map the join. As every point visits four blocks, at most ``4 * one_in`` do.
+    """
+    # All locations of such a tile visit the same blocks, so its corner can stand in for them.
+    corner = [(F.col(name) - F.col(name) % (2 * radius)).alias(name) for name in ("x", "y")]
+    tiles = materialize(locations.groupBy(corner).agg(F.sum("point_count").alias("point_count")))
+    threshold = max(min_points, total_points(tiles) / one_in)
+    crowded = broadcast_if_small(
+        _visitors(tiles, radius)
+        .groupBy(F.col("near_block").alias("id"))
+        .agg(F.sum("near_point_count").alias("points"))
+        .where(F.col("points") >= threshold),
+        max_rows=4 * one_in,
+    )
+    densities = _count_nearby(
+        _homes(locations, radius).join(crowded, F.col("block") == F.col("id"), "semi"),
+        _visitors(locations, radius).join(crowded, F.col("near_block") == F.col("id"), "semi"),
+        radius,
     )
+    return densities.where(F.col("nearby_count") >= threshold).select("x", "y")
 
 
 def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
@@ -72,39 +93,55 @@ def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
     x, y = F.col("x"), F.col("y")
     side = math.isqrt(radius * radius // 2) + 1
     patch = Window.partitionBy(int_div(x, side), int_div(y, side))
-    patched = materialize(
-        cores.withColumn("node", F.min(grid.with_cell_size(1).cell_at(x, y)).over(patch))
+    node = F.min(grid.with_cell_size(1).cell_at(x, y)).over(patch)
+    cores = materialize(cores.withColumn("node", node))
+    contacts = _join_nearby(_homes(cores, radius), _visitors(cores, radius), radius)
+    edges = contacts.where(F.col("near_node") < F.col("node"))
+    return cores.join(connected_components(edges, "node", "near_node"), "node", "left").select(
+        x, y, F.coalesce("root", "node").alias("cluster_id")
     )
-    nodes = patched.select("x", "y", "node")
-    contacts = _join_nearby(nodes, nodes, radius).where(F.col("near_node") < F.col("node"))
-    roots = connected_components(contacts, "node", "near_node")
-    return patched.join(roots, "node", "left").select(
-        *cores.columns, F.coalesce("root", "node").alias("cluster_id")
+
+
+def _count_nearby(homes: DataFrame, visitors: DataFrame, radius: int) -> DataFrame:
+    # The join leaves its rows partitioned by block, so grouping by that too saves a shuffle.
+    return (
+        _join_nearby(homes, visitors, radius)
+        .groupBy("block", "x", "y", "point_count")
+        .agg(F.sum("near_point_count").alias("nearby_count"))
+        .drop("block")
     )
 
 
-def _join_nearby(left: DataFrame, right: DataFrame, radius: int, how: str = "inner") -> DataFrame:
-    """Join each left location to the right ones within ``radius``, prefixed with ``near_``.
+def _join_nearby(
+    homes: DataFrame, visitors: DataFrame, radius: int, how: str = "inner"
+) -> DataFrame:
+    is_near = (F.col("block") == F.col("near_block")) & (_squared_distance() <= radius * radius)
+    # Spark's size estimates miss the fourfold copies, and would have it broadcast millions of rows.
+    return homes.join(visitors.hint("merge"), is_near, how)
 
-    This is an equi-join on square blocks as wide as the circle, so a right location is sent to four
-    blocks and the number of locations in a block is fixed by the radius. The result is still
-    partitioned by ``block``: grouping by that too saves a shuffle.
-    """
-    if radius < 1:
-        raise ValueError(f"radius must be positive, got {radius}")
-    x, y = F.col("x"), F.col("y")
 
-    # Coordinates are shifted by the radius, so that a circle's lower left corner stays positive.
-    def block(shift: int) -> Column:
-        return int_div(y + shift, 2 * radius) * _BLOCK_ROW + int_div(x + shift, 2 * radius)
+def _homes(locations: DataFrame, radius: int) -> DataFrame:
+    """Add each location's own ``block``."""
+    return locations.withColumn("block", _block(F.col("x"), F.col("y"), radius))
+
 
-    homes = left.withColumn("block", block(radius))
+def _visitors(locations: DataFrame, radius: int) -> DataFrame:
+    """Repeat each location for every ``near_block`` it visits, prefixing its columns likewise."""
+    lower_left = _block(F.col("x") - radius, F.col("y") - radius, radius)
     steps = F.lit([0, 1, _BLOCK_ROW, _BLOCK_ROW + 1])
-    visitors = right.withColumn("step", F.explode(steps)).select(
-        (block(0) + F.col("step")).alias("near_block"),
-        *(F.col(name).alias(f"near_{name}") for name in right.columns),
+    return locations.withColumn("step", F.explode(steps)).select(
+        (lower_left + F.col("step")).alias("near_block"),
+        *(F.col(name).alias(f"near_{name}") for name in locations.columns),
     )
-    dx, dy = x - F.col("near_x"), y - F.col("near_y")
-    is_near = (F.col("block") == F.col("near_block")) & (dx * dx + dy * dy <= radius * radius)
-    # Spark's size estimates miss the fourfold copies, and would have it broadcast millions of rows.
-    return homes.join(visitors.hint("merge"), is_near, how)
+
+
+def _block(x: Column, y: Column, radius: int) -> Column:
+    """The block of a position that lies on the grid or up to ``radius`` outside it."""
+    if radius < 1:
+        raise ValueError(f"radius must be positive, got {radius}")
+    return int_div(y + radius, 2 * radius) * _BLOCK_ROW + int_div(x + radius, 2 * radius)
+
+
+def _squared_distance() -> Column:
+    dx, dy = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
+    return dx * dx + dy * dy

@@ -53,8 +53,8 @@ class Bands:
         offset = self.grid.row_of(cell_id) - F.col("_band") * self._height
         return offset.between(-margin, self._height - 1 + margin)
 
-    def join(self, cells: DataFrame) -> DataFrame:
-        """Put the bands together again, without their margins."""
+    def trim(self, cells: DataFrame) -> DataFrame:
+        """Drop the margins and the band columns, which leaves every cell once."""
         return cells.where(self.holds(F.col("cell_id"))).drop("_band", "_task")
 
     @property

@@ -57,4 +57,4 @@ def smoothed_density(counts: DataFrame, grid: Grid = DEFAULT_GRID, steps: int =
             .groupBy(*bands.keys, neighbor_id.alias("cell_id"))
             .agg(F.sum(received).alias("density"))
         )
-    return bands.join(cells)
+    return bands.trim(cells)

@@ -87,10 +87,10 @@ def neighborhood_totals(
 
     cells = bands.split(counts)
     if radius == 1:
-        return bands.join(gather(scatter_counts(cells, grid, bands.keys)))
+        return bands.trim(gather(scatter_counts(cells, grid, bands.keys)))
     strips = gather(scatter_counts(cells, grid, bands.keys, rows=0, cols=radius))
     stacked = scatter_counts(strips, grid, [*bands.keys, "neighbor_sum"], rows=radius, cols=0)
-    return bands.join(gather(stacked.withColumn("other", F.col("other") + F.col("neighbor_sum"))))
+    return bands.trim(gather(stacked.withColumn("other", F.col("other") + F.col("neighbor_sum"))))
 
 
 def count_neighbors(cells: DataFrame, grid: Grid = DEFAULT_GRID, radius: int = 1) -> DataFrame:

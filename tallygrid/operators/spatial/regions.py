@@ -46,7 +46,7 @@ def density_basins(counts: DataFrame, grid: Grid = DEFAULT_GRID) -> DataFrame:
     fullest = F.min(F.struct((-F.col("point_count")).alias("rank"), "cell_id"))["cell_id"]
     own_count = F.max(F.when(F.col("neighbor_id") == F.col("cell_id"), F.col("point_count")))
     bands = Bands(grid, margin=1)
-    moves = bands.join(
+    moves = bands.trim(
         cells_in_reach(bands.split(counts), grid)
         .groupBy("neighbor_id", *bands.keys)
         .agg(fullest.alias("next_id"), own_count.alias("point_count"))

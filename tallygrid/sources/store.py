@@ -75,6 +75,7 @@ class MergeTable:
 
     ``combine`` folds stored rows and changes into the table's rows, for example by summing per
     key. Applying it to its own result plus later changes must equal applying it to all at once.
+    ``schema`` may be ``None`` for a table that has been written to.
 
     A merge writes only its changes. They are folded into a new snapshot once there are
     ``min_pending`` batches that together outweigh the last snapshot, so the cost of writing follows
@@ -85,12 +86,14 @@ class MergeTable:
         self,
         spark: SparkSession,
         path: str,
-        schema: StructType | str,
+        schema: StructType | str | None,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         min_pending: int = 8,
     ) -> None:
         self._spark = spark
         self._log = CommitLog(spark, path)
+        if schema is None:
+            schema = self._stored_schema(path)
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schema = declared.toNullable()
         self._combine = combine
@@ -125,6 +128,12 @@ class MergeTable:
             with self._log.commit(label, snapshot=True) as folder:
                 rows.to(self._schema).write.parquet(folder)
 
+    def _stored_schema(self, path: str) -> StructType:
+        commits = self._log.commits()
+        if not commits:
+            raise FileNotFoundError(f"nothing has been written to {path} yet")
+        return self._spark.read.parquet(commits[-1].folder).schema
+
     def _rows(self, commits: list[Commit]) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*(c.folder for c in commits))
 

@@ -10,7 +10,9 @@ from pyspark.sql.streaming import StreamingQuery
 from tallygrid.session import temporary_settings
 from tallygrid.sources.store import MergeTable
 
-_BATCH = "batch_id"
+# An updated row is stored as its keys, then these two columns, then its values.
+_BATCH = "_batch_id"
+_PRESENT = "_present"
 _STATE_STORE = "spark.sql.streaming.stateStore"
 _DISK_STATE = {
     f"{_STATE_STORE}.providerClass": (
@@ -30,7 +32,7 @@ class LiveTable:
 
     def read(self) -> DataFrame:
         """The table as of the last finished batch."""
-        return self.table.read().drop(_BATCH)
+        return self.table.read().drop(_BATCH, _PRESENT)
 
     def result(self) -> DataFrame:
         """Wait for the stream to end, and return the table."""
@@ -38,6 +40,11 @@ class LiveTable:
         return self.read()
 
 
+def read_live_table(spark: SparkSession, path: str) -> DataFrame:
+    """A stream's table as of its last finished batch, for readers in any application."""
+    return MergeTable(spark, path, None, _current_rows).read().drop(_BATCH, _PRESENT)
+
+
 def publish_to_table(
     state: DataFrame, report: Callable[[DataFrame], DataFrame], path: str, every: str | None = None
 ) -> LiveTable:
@@ -67,19 +74,15 @@ def upsert_into_table(
     A key is removed from the table for as long as its latest row fails ``keep``.
     """
     values = [name for name in updates.columns if name not in keys]
+    present = (F.lit(True) if keep is None else keep).alias(_PRESENT)
 
     def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
-        return batch.withColumn(_BATCH, F.lit(batch_id).cast("long"))
-
-    def latest(rows: DataFrame) -> DataFrame:
-        newest = (F.max_by(name, _BATCH).alias(name) for name in values)
-        current = rows.groupBy(*keys).agg(*newest, F.max(_BATCH).alias(_BATCH))
-        return current if keep is None else current.where(keep)
+        return batch.select(*keys, F.lit(batch_id).cast("long").alias(_BATCH), present, *values)
 
     def write(batch: DataFrame, batch_id: int) -> None:
         table.merge(stamped(batch, batch_id), str(batch_id))
 
-    table = MergeTable(updates.sparkSession, path, stamped(updates, 0).schema, latest)
+    table = MergeTable(updates.sparkSession, path, stamped(updates, 0).schema, _current_rows)
     return _start(updates, "update", table, write, path, every)
 
 
@@ -120,6 +123,15 @@ def _start(
         return LiveTable(writer.start(), table)
 
 
+def _current_rows(rows: DataFrame) -> DataFrame:
+    """Each key's latest row, unless that removed it. Rows that are not updates stay as they are."""
+    if _BATCH not in rows.columns:
+        return rows
+    keys = rows.columns[: rows.columns.index(_BATCH)]
+    latest = (F.max_by(name, _BATCH).alias(name) for name in rows.columns[len(keys) :])
+    return rows.groupBy(*keys).agg(*latest).where(_PRESENT)
+
+
 def _disk_state_settings(spark: SparkSession) -> dict[str, str]:
     """RocksDB for state that would outgrow the heap, unless the session has made its own choice."""
     return {key: value for key, value in _DISK_STATE.items() if spark.conf.get(key, None) is None}

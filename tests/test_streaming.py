@@ -7,6 +7,7 @@ from tallygrid.queries import files_sql, spatial_sql, text_sql, transactions_sql
 from tallygrid.sources.store import CommitLog
 from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 from tallygrid.streaming import jobs
+from tallygrid.streaming.sinks import read_live_table
 from tallygrid.streaming.sources import replay_table, stream_lines
 from tests.helpers import assert_matches_sql, crash_at_commit, rows_of, write_text
 
@@ -29,6 +30,7 @@ def test_crashes_around_a_write_lose_and_repeat_nothing(spark, awkward_dir, tmp_
         with crash_at_commit(2, after=after), pytest.raises(StreamingQueryException, match="crash"):
             job(stream, path).result()
     assert_matches_sql(job(stream, path).result(), awkward_dir, sql)
+    assert_matches_sql(read_live_table(spark.newSession(), path), awkward_dir, sql)
     assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 4
 
 
@@ -39,9 +41,15 @@ def test_a_long_stream_is_folded_into_snapshots(spark, awkward_dir, tmp_path, jo
     table, sql = JOBS[job]
     live = job(replay_table(spark, awkward_dir, table, batches=11), str(tmp_path))
     assert_matches_sql(live.result(), awkward_dir, sql)
+    assert_matches_sql(read_live_table(spark, str(tmp_path)), awkward_dir, sql)
     assert CommitLog(spark, str(tmp_path)).obsolete_folders()
 
 
+def test_a_table_that_no_stream_has_written_cannot_be_read(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        read_live_table(spark, str(tmp_path))
+
+
 def test_customers_are_added_updated_removed_and_added_again(spark, tmp_path):
     inbox, schema = str(tmp_path / "inbox"), SCHEMAS[RECORDS]
     listed = []

@@ -30,23 +30,25 @@ class Bands:
     @property
     def keys(self) -> list[str]:
         """The columns to add to a grouping so that it needs no shuffle."""
-        return [*self.by, "_band", "_task"]
+        return [*self.by, "_band", "_turn"] if self.by else ["_band"]
 
     def split(self, cells: DataFrame) -> DataFrame:
-        """Send each cell to its own band and to any other whose margin it lies in."""
+        """Send each cell to its own band and to any other whose margin it lies in.
+
+        Bands are dealt to the tasks in turn, because hashing a few dozen of them would be uneven.
+        Sorting keeps the sums that neighbouring cells add to in the processor's cache.
+        """
         row, height = self.grid.row_of(F.col("cell_id")), self._height
-        first = int_div(F.greatest(row - self.margin, F.lit(0)), height)
-        last = int_div(F.least(row + self.margin, F.lit(self.grid.rows - 1)), height)
+        first = int_div(F.greatest(row - self.margin, F.lit(0)), height).cast("int")
+        last = int_div(F.least(row + self.margin, F.lit(self.grid.rows - 1)), height).cast("int")
+        copies = cells.withColumn("_band", F.explode(F.sequence(first, last)))
         tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        if not self.by:
-            tasks = min(tasks, math.ceil(self.grid.rows / height))
-        # Bands are dealt out in turn, because hashing a few dozen of them would be uneven.
-        turn = F.col("_band") + (F.hash(*self.by) if self.by else 0)
-        return (
-            cells.withColumn("_band", F.explode(F.sequence(first, last)))
-            .withColumn("_task", F.pmod(turn, F.lit(tasks)).cast("int"))
-            .repartitionById(tasks, "_task")
-        )
+        if self.by:
+            turn = F.col("_band") + F.pmod(F.hash(*self.by), F.lit(tasks))
+            dealt = copies.withColumn("_turn", turn).repartitionById(tasks, "_turn")
+        else:
+            dealt = copies.repartitionById(min(tasks, math.ceil(self.grid.rows / height)), "_band")
+        return dealt.sortWithinPartitions(*self.by, "cell_id")
 
     def holds(self, cell_id: Column, margin: int = 0) -> Column:
         """Whether a cell lies in the row's band, widened by ``margin`` rows."""
@@ -55,7 +57,7 @@ class Bands:
 
     def trim(self, cells: DataFrame) -> DataFrame:
         """Drop the margins and the band columns, which leaves every cell once."""
-        return cells.where(self.holds(F.col("cell_id"))).drop("_band", "_task")
+        return cells.where(self.holds(F.col("cell_id"))).drop("_band", "_turn")
 
     @property
     def _height(self) -> int:

@@ -20,7 +20,7 @@ from tallygrid.sources.text import list_files, read_lines
 
 
 class CellCountTable:
-    """Point counts per cell over all files merged so far, each file counted once.
+    """Point counts per cell over all files merged so far, each file name counted once.
 
     Next to a row per cell, the stored table has a row per merged file. Both kinds are written in
     one commit, so the counts and the record of files can never disagree.

@@ -62,12 +62,10 @@ def backtest_classifier(
 
 def _with_features(transactions: DataFrame, slots: int) -> DataFrame:
     """Hash the words, the first word and the item steps; spaces keep the added terms distinct."""
-    items = F.col("trans_num_items")
-    added = F.array(
-        F.concat_ws(" ", F.lit("starts with"), F.get("_words", 0)),
-        *(F.when(items >= step, f"at least {step} items") for step in _ITEM_STEPS),
-    )
+    step_terms = F.lit([f"at least {step} items" for step in _ITEM_STEPS])
+    steps_reached = sum(F.when(F.col("trans_num_items") >= s, 1).otherwise(0) for s in _ITEM_STEPS)
+    first_word = F.array(F.concat_ws(" ", F.lit("starts with"), F.get("_words", 0)))
     terms = transactions.withColumn("_words", description_words()).withColumn(
-        "_terms", F.concat("_words", F.array_compact(added))
+        "_terms", F.concat("_words", first_word, F.slice(step_terms, 1, steps_reached))
     )
     return HashingTF(inputCol="_terms", outputCol="features", numFeatures=slots).transform(terms)

@@ -1,8 +1,9 @@
 """Topics of text files, by latent Dirichlet allocation over their word counts."""
 
 from dataclasses import dataclass
+from itertools import chain
 
-from pyspark.ml.clustering import LDA
+from pyspark.ml.clustering import LDA, LDAModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import DataFrame
@@ -76,13 +77,18 @@ def learn_topics(
     lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
     model = lda.fit(vectors)
 
-    words = dict(vocabulary.select("slot", "word").collect())
-    leaders = sorted(model.describeTopics(leading).collect())
     learnt = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
     mixes = files.join(learnt, "file_name", "left").select(
         "file_name", F.coalesce("shares", equal_shares).alias("shares")
     )
-    return Topics([[words[slot] for slot in topic.termIndices] for topic in leaders], mixes)
+    return Topics(_leading_words(model, vocabulary, leading), mixes)
+
+
+def _leading_words(model: LDAModel, vocabulary: DataFrame, count: int) -> list[list[str]]:
+    topics = [topic.termIndices for topic in sorted(model.describeTopics(count).collect())]
+    leaders = vocabulary.where(F.col("slot").isin(*chain(*topics)))
+    words = {row.slot: row.word for row in leaders.collect()}
+    return [[words[slot] for slot in slots] for slots in topics]
 
 
 def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame:

@@ -58,7 +58,7 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text files and count the lines of each, to confirm that a delivery is complete."""
     path = f"{scratch_folder(spark, 'delivery')}/files"
     text.write_files(read_table(spark, data_dir, "text_lines"), path)
-    return file_summary(text.read_lines(spark, path))
+    return file_summary(text.read_lines(spark, path, in_parts=True))
 
 
 def ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def any_match(spark: SparkSession, glob: str) -> bool:
+    system, pattern = _resolve(spark, glob)
+    return bool(system.globStatus(pattern))
+
+
 def require_absent(spark: SparkSession, *paths: str) -> None:
     """Fail before any work is done if a result would land on an existing path."""
     for path in paths:

@@ -1,30 +1,30 @@
 """Text files as tables of lines, and back."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.functions.partitions import position_in_partition
+from tallygrid.sources import filesystem
 
 _BYTE_ORDER_MARK = "\ufeff"
-# Spark names the folder of an empty partition value with a placeholder.
-_FILE_FOLDER = "/file_name=(?:__HIVE_DEFAULT_PARTITION__|([^/]*))/[^/]*$"
 _GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
 
-def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str], *, in_parts: bool = False) -> DataFrame:
     """One row per line, blank ones included: ``line`` and the ``file_name`` it came from.
 
     Lines may end in a line feed, a carriage return or both, and a byte order mark at the start of
-    a file is dropped. A file may also come in parts, as :func:`write_files` writes it.
+    a file is dropped. ``in_parts`` reads one folder in the layout of :func:`write_files`.
     """
-    lines = spark.read.schema("line STRING").text(path)
-    uri = F.col("_metadata.file_path")
-    if "file_name" in lines.columns:
-        # The partition column itself will not do: type inference turns a name like 007 into 7.
-        name = _percent_decode(F.regexp_extract(_percent_decode(uri), _FILE_FOLDER, 1))
-    else:
-        name = _percent_decode(F.substring_index(uri, "/", -1))
-    return lines.select("line", name.alias("file_name"))
+    if in_parts and filesystem.any_match(spark, f"{path}/file_name=*"):
+        lines = spark.read.schema("line STRING, file_name STRING").text(path)
+        # Spark reads an empty partition value back as null.
+        return lines.fillna("", "file_name")
+    # The name comes percent-encoded, with a plus sign standing for itself and not for a space.
+    encoded = F.col("_metadata.file_name")
+    decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
+    name = F.when(encoded.contains("%"), decoded).otherwise(encoded)
+    return spark.read.schema("line STRING").text(path).select("line", name.alias("file_name"))
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,8 +52,3 @@ def write_files(lines: DataFrame, path: str) -> None:
     order = ("file_name", "line_id")
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
     ordered.select("line", "file_name").write.partitionBy("file_name").text(path)
-
-
-def _percent_decode(text: Column) -> Column:
-    """Undo percent escapes. In a path, a plus sign stands for itself and not for a space."""
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))

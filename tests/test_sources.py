@@ -41,7 +41,7 @@ def test_a_large_file_is_restored_in_ordered_parts(spark, tmp_path):
     text.write_files(lines_frame(spark, lines, "007").repartition(5), str(tmp_path / "out"))
     assert len(part_files(tmp_path / "out/file_name=007")) > 1
     assert written_lines(tmp_path / "out/file_name=007") == lines
-    assert text.read_lines(spark, str(tmp_path / "out")).first().file_name == "007"
+    assert text.read_lines(spark, str(tmp_path / "out"), in_parts=True).first().file_name == "007"
 
 
 def test_only_a_table_of_few_files_is_shuffled_on_reading(spark, tmp_path):

@@ -1,4 +1,4 @@
-"""Run the file jobs and the ready-made queries from the command line."""
+"""Run the batch jobs, the streaming jobs and the ready-made queries."""
 
 import argparse
 import inspect
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.jobs.errors import BadLinesError
 from tallygrid.jobs.hotspots import run_hotspot_job
+from tallygrid.jobs.incremental import CellCountTable
 from tallygrid.jobs.transactions import run_transaction_job
 from tallygrid.jobs.words import SPACES_AND_COMMAS, run_word_count_job
 from tallygrid.operators.spatial.ranking import TOP_CELLS
@@ -19,7 +20,18 @@ from tallygrid.operators.transactions.rule import DEFAULT_RULE, ValueRule
 from tallygrid.queries import files, models, spatial, streams, text, transactions
 from tallygrid.session import session_builder
 from tallygrid.sources.points import generate_points, write_points
-
+from tallygrid.streaming import jobs as stream_jobs
+from tallygrid.streaming.sources import stream_lines, stream_rows
+
+# Each streaming job with the table whose schema its Parquet input has, or None if it reads text.
+_STREAMS = {
+    "hotspots": (stream_jobs.stream_hotspots, None),
+    "words": (stream_jobs.stream_word_counts, None),
+    "daily-cell-counts": (stream_jobs.stream_daily_cell_counts, "points"),
+    "baskets": (stream_jobs.stream_basket_report, "transaction_records"),
+    "high-value-customers": (stream_jobs.stream_high_value_customers, "transaction_records"),
+    "distinct-transactions": (stream_jobs.stream_distinct_transactions, "transaction_records"),
+}
 _QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     name: function
     for module in (spatial, transactions, text, files, streams, models)
@@ -52,6 +64,8 @@ def _parser() -> argparse.ArgumentParser:
     reports = command("transactions", _transactions)
     word_jobs = [command("words", _words), command("vocabulary", _vocabulary)]
     generate = command("generate-points", _generate_points)
+    merge = command("merge-points", _merge_points)
+    stream = command("stream", _stream)
     query = command(
         "query",
         _query,
@@ -67,7 +81,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--as-written", action="store_true", help="reproduce legacy reports")
     for job in word_jobs:
         job.add_argument("--style", choices=["tuple", "colon"], default="tuple", help="line format")
-    for job in (hotspots, generate):
+    for job in (hotspots, generate, merge):
         job.add_argument("--grid", type=_grid, default=DEFAULT_GRID, metavar="WIDTH,HEIGHT,CELL")
 
     hotspots.add_argument("-k", type=_positive, default=TOP_CELLS, help="number of hotspots")
@@ -78,6 +92,11 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("output", help="folder to append to")
     generate.add_argument("--count", type=_positive, default=11_000_000, help="default: 100 MiB")
     generate.add_argument("--seed", type=int, help="default: a new one for each run")
+    stream.add_argument("job", choices=_STREAMS, help="the first two read text, the rest Parquet")
+    stream.add_argument("--every", help='keep running and look for input, e.g. every "1 minute"')
+    for job in (merge, stream):
+        job.add_argument("input", help="folder in which files arrive")
+        job.add_argument("table", help="folder of the stored table")
     query.add_argument("name", choices=_QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder that holds the tables")
     query.add_argument("--output", help="write the result there as Parquet instead of showing it")
@@ -141,6 +160,18 @@ def _generate_points(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Wrote {args.count} points with seed {seed}")
 
 
+def _merge_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add new point files to a stored table of cell counts."""
+    print(f"New files: {CellCountTable(spark, args.table, args.grid).merge_folder(args.input)}")
+
+
+def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Bring a stored table up to date with a folder, resuming where the last run stopped."""
+    job, table = _STREAMS[args.job]
+    arrivals = stream_rows(spark, args.input, table) if table else stream_lines(spark, args.input)
+    job(arrivals, args.table, every=args.every).result().show()
+
+
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
     result = _QUERIES[args.name](spark, args.data_dir)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources.tables import read_table, table_path
+from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000) -> DataFrame:
@@ -11,6 +11,14 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int = 1000)
     return spark.readStream.option("maxFilesPerTrigger", files_per_batch).text(folder).toDF("line")
 
 
+def stream_rows(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000
+) -> DataFrame:
+    """The rows of every Parquet file that is in a folder or arrives there, in a table's schema."""
+    reader = spark.readStream.schema(SCHEMAS[table])
+    return reader.option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+
+
 def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3) -> DataFrame:
     """A whole table as a stream of so many batches or more, for example to backfill a new job.
 
@@ -23,5 +31,4 @@ def replay_table(spark: SparkSession, data_dir: str, name: str, batches: int = 3
         folder = f"{scratch_folder(spark, 'replay')}/{name}"
         file_count = batches * max(1, table.rdd.getNumPartitions())
         table.repartition(file_count).write.parquet(folder)
-    reader = spark.readStream.schema(table.schema)
-    return reader.option("maxFilesPerTrigger", max(1, file_count // batches)).parquet(folder)
+    return stream_rows(spark, folder, name, files_per_batch=file_count // batches)

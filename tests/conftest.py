@@ -41,6 +41,12 @@ def no_automatic_broadcast(spark):
     spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
+@pytest.fixture
+def output(tmp_path):
+    """A path that does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")

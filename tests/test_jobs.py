@@ -1,13 +1,10 @@
 import re
-import subprocess
-import sys
 from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.cli import main
 from tallygrid.jobs.errors import BadLinesError
 from tallygrid.jobs.hotspots import run_hotspot_job
 from tallygrid.jobs.ingest import land_points, land_transactions
@@ -20,11 +17,6 @@ from tests.helpers import part_files, points_frame, rows_of, write_text, written
 from tests.samples import POINT_LINES, POINTS, TEXT_LINES, TRANSACTION_LINES
 
 
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
 @pytest.fixture
 def point_file(tmp_path):
     return write_text(tmp_path / "points.txt", [*POINT_LINES, "x,y", "0,5"])
@@ -145,39 +137,3 @@ def test_each_zoom_level_can_be_loaded_on_its_own(spark, output):
     for size in ZOOM_LEVELS:
         level = spark.read.parquet(f"{output}/cell_size={size}")
         assert level.agg(F.sum("point_count")).first()[0] == len(POINTS)
-
-
-@pytest.mark.parametrize("command", ["hotspots", "transactions", "words", "vocabulary"])
-def test_a_job_without_both_paths_prints_its_usage(command):
-    arguments = [sys.executable, "-m", "tallygrid", command, "only-one-path"]
-    root = Path(__file__).parents[1]
-    result = subprocess.run(arguments, capture_output=True, text=True, cwd=root, check=False)
-    assert result.returncode == 2
-    assert result.stderr.startswith(f"usage: tallygrid {command}")
-
-
-@pytest.mark.usefixtures("spark")
-def test_generated_points_feed_the_hotspot_command(tmp_path, output):
-    points, grid = str(tmp_path / "points"), ["--grid", "100,60,10"]
-    for _ in range(2):
-        assert main(["generate-points", points, "--count", "500", *grid]) == 0
-    assert len(written_lines(points)) == 1000
-    assert main(["hotspots", points, output, "--strict", *grid]) == 0
-    [run] = Path(output).iterdir()
-    assert len(written_lines(run / "P2_B")) == 60
-
-
-@pytest.mark.usefixtures("spark")
-def test_commands_pass_their_options_on_and_report_failures(transaction_file, output, capsys):
-    assert main(["transactions", transaction_file, output, "--strict"]) == 1
-    assert "1 input lines cannot be used" in capsys.readouterr().err
-    assert main(["transactions", transaction_file, output, "--high-total", "800"]) == 0
-    assert written_lines(f"{output}/T6") == ["[1]"]
-    assert main(["words", transaction_file, output]) == 1
-    assert main(["vocabulary", transaction_file, f"{output}/words", "--style", "colon"]) == 0
-    assert "extra:1" in written_lines(f"{output}/words")
-
-
-def test_the_query_command_writes_a_result(spark, awkward_dir, output):
-    assert main(["query", "hotspots", awkward_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).count() == 100

@@ -3,10 +3,11 @@
 from dataclasses import dataclass
 from itertools import chain
 
-from pyspark.ml.clustering import LDA, LDAModel
+import numpy as np
+from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.linalg import VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,6 +22,7 @@ from tallygrid.plans.scratch import materialize
 _MAX_FILE_WEIGHT = 1000
 _MIN_BATCH_FILES = 1000
 _FILES_PER_TASK = 10_000
+_MIN_ALIKE_COSINE = 0.5
 
 
 @dataclass(frozen=True)
@@ -44,7 +46,7 @@ class Topics:
 
 def learn_topics(
     lines: DataFrame,
-    topics: int = 12,
+    max_topics: int = 24,
     leading: int = 10,
     max_vocabulary: int = 50_000,
     max_file_share: float = 0.5,
@@ -53,6 +55,9 @@ def learn_topics(
 ) -> Topics:
     """Learn topics from the lower-cased words of each file, and give every file its mix.
 
+    Set ``max_topics`` well above the number expected: a model without spare topics tends to merge
+    real ones. Afterwards, topics that lead in no file are dropped and near copies are joined.
+
     Words that occur in one file only, or in more than ``max_file_share`` of them, cannot tell
     topics apart. The model covers the ``max_vocabulary`` most frequent others. A file without any
     of them gets equal shares.
@@ -64,31 +69,66 @@ def learn_topics(
     file_count = files.count()
     vocabulary = _telling_words(counts, max(2, file_count * max_file_share), max_vocabulary)
     size = vocabulary.count()
-    equal_shares = F.array_repeat(F.lit(1 / topics), topics)
     if size == 0:
-        return Topics([[] for _ in range(topics)], files.withColumn("shares", equal_shares))
+        return Topics([[]], files.withColumn("shares", F.lit([1.0])))
 
     # Inference costs much per file, so tasks are sized by files and not by bytes.
     tasks = max(lines.sparkSession.sparkContext.defaultParallelism, file_count // _FILES_PER_TASK)
     slots = counts.join(broadcast_if_small(vocabulary, size), "word")
     vectors = _count_vectors(slots.repartition(tasks, "file_name"), size)
-    # Every update learns from a batch of files; together the batches cover the collection twice.
-    batch_share = min(1.0, max(_MIN_BATCH_FILES / file_count, 2 / updates))
-    lda = LDA(k=topics, maxIter=updates, subsamplingRate=batch_share, learningOffset=1.0, seed=seed)
-    model = lda.fit(vectors)
-
-    learnt = model.transform(vectors).withColumn("shares", vector_to_array("topicDistribution"))
-    mixes = files.join(learnt, "file_name", "left").select(
-        "file_name", F.coalesce("shares", equal_shares).alias("shares")
+    model = _estimator(max_topics, updates, file_count, seed).fit(vectors)
+
+    weights = vector_to_array("topicDistribution").alias("weights")
+    learnt = materialize(model.transform(vectors).select("file_name", weights))
+    word_weights = model.topicsMatrix().toArray().T
+    groups = _group_alike(_used_topics(learnt), word_weights)
+    mixes = files.join(learnt, "file_name", "left").select("file_name", _shares_among(groups))
+    merged = [word_weights[group].sum(axis=0) for group in groups]
+    return Topics(_leading_words(merged, vocabulary, leading), mixes)
+
+
+def _estimator(topics: int, updates: int, file_count: int, seed: int) -> LDA:
+    return LDA(
+        k=topics,
+        maxIter=updates,
+        # Every update learns from a batch of files; together they cover the collection twice.
+        subsamplingRate=min(1.0, max(_MIN_BATCH_FILES / file_count, 2 / updates)),
+        learningOffset=1.0,
+        # With the default, far sparser prior, each short file gets a private topic.
+        topicConcentration=0.3,
+        seed=seed,
     )
-    return Topics(_leading_words(model, vocabulary, leading), mixes)
 
 
-def _leading_words(model: LDAModel, vocabulary: DataFrame, count: int) -> list[list[str]]:
-    topics = [topic.termIndices for topic in sorted(model.describeTopics(count).collect())]
-    leaders = vocabulary.where(F.col("slot").isin(*chain(*topics)))
+def _used_topics(learnt: DataFrame) -> list[int]:
+    """The topics with the greatest weight in some file, by falling number of such files."""
+    leader = (F.array_position("weights", F.array_max("weights")) - 1).alias("topic")
+    leaders = learnt.groupBy(leader).agg(F.count("*").alias("files")).collect()
+    return [row.topic for row in sorted(leaders, key=lambda row: (-row.files, row.topic))]
+
+
+def _group_alike(topics: list[int], word_weights: np.ndarray) -> list[list[int]]:
+    """Put each topic with the first earlier one that has much the same words, if there is one."""
+    unit = word_weights / np.linalg.norm(word_weights, axis=1, keepdims=True)
+    groups: dict[int, list[int]] = {}
+    for topic in topics:
+        alike = (first for first in groups if unit[first] @ unit[topic] >= _MIN_ALIKE_COSINE)
+        groups.setdefault(next(alike, topic), []).append(topic)
+    return list(groups.values())
+
+
+def _shares_among(groups: list[list[int]]) -> Column:
+    """The summed ``weights`` of each group, scaled to add up to 1; equal where there are none."""
+    sums = [F.coalesce(sum(F.get("weights", t) for t in group), F.lit(1.0)) for group in groups]
+    total = sum(sums)
+    return F.array(*(weight / total for weight in sums)).alias("shares")
+
+
+def _leading_words(topics: list[np.ndarray], vocabulary: DataFrame, count: int) -> list[list[str]]:
+    best_slots = [np.argsort(-word_weights)[:count].tolist() for word_weights in topics]
+    leaders = vocabulary.where(F.col("slot").isin(*chain(*best_slots)))
     words = {row.slot: row.word for row in leaders.collect()}
-    return [[words[slot] for slot in slots] for slots in topics]
+    return [[words[slot] for slot in slots] for slots in best_slots]
 
 
 def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame:

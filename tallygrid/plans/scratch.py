@@ -1,7 +1,6 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
-import uuid
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -38,9 +37,7 @@ def materialize_pass(df: DataFrame, pass_no: int) -> DataFrame:
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new, empty folder that all executors can reach. It is removed when the application ends."""
-    folder = f"{_checkpoint_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    return filesystem.make_temporary_folder(spark, _checkpoint_folder(spark), purpose)
 
 
 def _checkpoint_folder(spark: SparkSession) -> str:
@@ -59,6 +56,5 @@ def _local_folder(spark: SparkSession) -> str:
     """A stand-in for the setting, allowed only where all executors run on this machine."""
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
-    folder = f"file:{Path(tempfile.gettempdir()).resolve()}/tallygrid-{uuid.uuid4().hex}"
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    parent = f"file:{Path(tempfile.gettempdir()).resolve()}"
+    return filesystem.make_temporary_folder(spark, parent, "tallygrid")

@@ -25,5 +25,5 @@ def high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file's share of twelve topics, with every topic's ten leading words."""
+    """Each file's share of the topics found, with every topic's ten leading words."""
     return topics.learn_topics(read_table_on_all_cores(spark, data_dir, "text_lines")).report()

@@ -3,6 +3,8 @@
 They go through Hadoop's file system layer, so any path that Spark can write to will do.
 """
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -13,11 +15,13 @@ def qualified(spark: SparkSession, path: str) -> str:
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at the path."""
     system, location = _resolve(spark, path)
     return system.exists(location)
 
 
 def any_match(spark: SparkSession, glob: str) -> bool:
+    """Whether any file or folder matches the pattern."""
     system, pattern = _resolve(spark, glob)
     return bool(system.globStatus(pattern))
 
@@ -49,12 +53,13 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that must be new, to be removed when the application ends."""
-    require_absent(spark, path)
-    system, location = _resolve(spark, path)
+def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
+    """Create a folder of a new, random name. It alone is removed when the application ends."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    system, location = _resolve(spark, folder)
     system.mkdirs(location)
     system.deleteOnExit(location)
+    return folder
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -114,7 +114,7 @@ def test_planted_topics_are_recovered_next_to_a_giant_file(spark):
 
     rows = [(f"{t}-{n}", line(t)) for t in themes for n in range(15) for _ in range(10)]
     rows += [("sea-giant", line("sea")) for _ in range(3000)]
-    report = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]), topics=6).report()
+    report = learn_topics(spark.createDataFrame(rows, ["file_name", "line"])).report()
     own_share = defaultdict(float)
     for name, _, share, leading_words in report.collect():
         if all(word.startswith(name.split("-")[0]) for word in leading_words.split()):
@@ -124,12 +124,29 @@ def test_planted_topics_are_recovered_next_to_a_giant_file(spark):
 
 
 def test_every_file_gets_a_full_topic_mix(spark, data_dir):
-    mixes = models.text_topics(spark, data_dir).groupBy("file_name")
+    report = models.text_topics(spark, data_dir)
+    mixes, topic_count = report.groupBy("file_name"), report.agg(F.max("topic_no")).first()[0]
     files = [row[0] for row in sql_rows(data_dir, text_sql.FILE_SUMMARY)]
     totals = rows_of(mixes.agg(F.count_distinct("topic_no"), F.sum("share")))
-    assert totals == [(name, 12, pytest.approx(1)) for name in files]
+    assert totals == [(name, topic_count, pytest.approx(1)) for name in files]
+
+
+def test_the_two_halves_of_a_file_get_the_same_topic(spark, sample_dir):
+    half = F.concat("file_name", F.pmod(F.hash("line_id"), F.lit(2)).cast("string"))
+    halves = read_table(spark, sample_dir, "text_lines").withColumn("file_name", half)
+    topics = np.array([np.argmax(shares) for _, shares in rows_of(learn_topics(halves).mixes)])
+    first, second = topics[0::2], topics[1::2]
+    assert np.mean(first == second) >= 0.8
+    assert np.mean(first[:, None] == second) <= 0.2
 
 
 def test_a_file_without_telling_words_gets_equal_shares(spark):
-    report = learn_topics(lines_frame(spark, ["...", "alone"]), topics=2).report()
-    assert rows_of(report) == [("a.txt", 1, 0.5, ""), ("a.txt", 2, 0.5, "")]
+    texts = ["sea " * 50, "sea " * 50, "farm " * 50, "farm " * 50, "... alone"]
+    topics = learn_topics(spark.createDataFrame(enumerate(texts), ["file_name", "line"]))
+    assert sorted(words[0] for words in topics.leading_words) == ["farm", "sea"]
+    assert rows_of(topics.mixes)[-1] == (4, [0.5, 0.5])
+
+
+def test_text_without_telling_words_is_one_topic(spark):
+    report = learn_topics(lines_frame(spark, ["...", "alone"])).report()
+    assert rows_of(report) == [("a.txt", 1, 1.0, "")]

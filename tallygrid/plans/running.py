@@ -49,8 +49,10 @@ def running_totals(
         running = F.coalesce(f"_before_{name}", F.lit(0)) + F.sum(amount).over(so_far)
         overall = F.coalesce(f"_overall_{name}", F.sum(amount).over(whole))
         totals += [running.alias(f"running_{name}"), overall.alias(f"overall_{name}")]
+    # The slices are even, so each gets its own task; hashing could pile up a group's pieces.
     return (
-        sliced.select("*", piece_key)
+        sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+        .select("*", piece_key)
         .join(F.broadcast(cut_groups), "_piece", "left")
         .select(*df.columns, *totals)
     )

@@ -23,6 +23,7 @@ from tallygrid.sources import filesystem
 class Commit(NamedTuple):
     """One finished write. A snapshot holds the whole table; any other commit holds changes."""
 
+    number: int
     folder: str
     is_snapshot: bool
     size: int
@@ -39,11 +40,7 @@ class CommitLog:
     def commits(self) -> list[Commit]:
         """All commits, oldest first."""
         names = filesystem.list_names(self._spark, f"{self._path}/_commits")
-        markers = (name.split("_", 3) for name in names if name[0].isdigit())
-        return [
-            Commit(f"{self._path}/commit={name}", kind == "snapshot", int(size), unquote(label))
-            for name, kind, size, label in markers
-        ]
+        return [self._parse(marker) for marker in names if marker[0].isdigit()]
 
     def live_commits(self) -> list[Commit]:
         """The last snapshot, if any, and the commits after it."""
@@ -51,7 +48,10 @@ class CommitLog:
         return commits[_last_snapshot(commits) :]
 
     def obsolete_folders(self) -> list[str]:
-        """Folders that new reads no longer need, for a retention job to clear."""
+        """Folders that new reads no longer need, for a retention job to clear.
+
+        Their markers may go as well once their labels will not be offered again.
+        """
         commits = self.commits()
         return [commit.folder for commit in commits[: _last_snapshot(commits)]]
 
@@ -59,7 +59,7 @@ class CommitLog:
     def commit(self, label: str = "", *, snapshot: bool = False) -> Iterator[str]:
         """Yield a new folder to write to, and publish it if the block ends without an error."""
         earlier = self.commits()
-        name = f"{len(earlier):09d}-{uuid.uuid4().hex}"
+        name = f"{earlier[-1].number + 1 if earlier else 0:09d}-{uuid.uuid4().hex}"
         folder = f"{self._path}/commit={name}"
         yield folder
         if self.commits() != earlier:
@@ -69,6 +69,11 @@ class CommitLog:
         marker = f"{name}_{kind}_{size}_{quote(label, safe='')}"
         filesystem.make_empty_file(self._spark, f"{self._path}/_commits/{marker}")
 
+    def _parse(self, marker: str) -> Commit:
+        name, kind, size, label = marker.split("_", 3)
+        number, folder = int(name.partition("-")[0]), f"{self._path}/commit={name}"
+        return Commit(number, folder, kind == "snapshot", int(size), unquote(label))
+
 
 class MergeTable:
     """A table that takes labelled batches of changes, each exactly once.
@@ -79,7 +84,8 @@ class MergeTable:
 
     A merge writes only its changes. They are folded into a new snapshot once there are
     ``min_pending`` batches that together outweigh the last snapshot, so the cost of writing follows
-    the size of the changes and not that of the table.
+    the size of the changes and not that of the table. At ``max_pending`` batches they are folded
+    however small they are, so that a read never has to open more folders than that.
     """
 
     def __init__(
@@ -89,6 +95,7 @@ class MergeTable:
         schema: StructType | str | None,
         combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
         min_pending: int = 8,
+        max_pending: int = 1000,
     ) -> None:
         self._spark = spark
         self._log = CommitLog(spark, path)
@@ -98,6 +105,7 @@ class MergeTable:
         self._schema = declared.toNullable()
         self._combine = combine
         self._min_pending = min_pending
+        self._max_pending = max_pending
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
@@ -116,7 +124,7 @@ class MergeTable:
         changes, live = changes.to(self._schema), self._log.live_commits()
         pending = [commit.size for commit in live if not commit.is_snapshot]
         settled = sum(commit.size for commit in live if commit.is_snapshot)
-        if len(pending) >= self._min_pending and sum(pending) >= settled:
+        if len(pending) >= (self._min_pending if sum(pending) >= settled else self._max_pending):
             self.replace(self._combine(self._rows(live).unionByName(changes)), label)
         else:
             with self._log.commit(label) as folder:

@@ -1,3 +1,4 @@
+import shutil
 from datetime import date
 
 import pytest
@@ -47,6 +48,17 @@ def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_pa
     assert table.has("1")
 
 
+def test_a_table_outlives_the_clearing_of_its_obsolete_commits(spark, tmp_path):
+    table = sum_table(spark, tmp_path)
+    for n in range(3):
+        table.replace(changes(spark, a=n), str(n))
+    for folder in CommitLog(spark, str(tmp_path)).obsolete_folders():
+        shutil.rmtree(folder)
+        next(tmp_path.glob(f"_commits/{folder.rpartition('=')[2]}_*")).unlink()
+    table.merge(changes(spark, a=10), "later")
+    assert rows_of(table.read()) == [("a", 12)]
+
+
 def test_changes_are_fitted_to_the_schema_before_they_are_stored(spark, tmp_path):
     table = sum_table(spark, tmp_path, min_pending=1)
     for label in "ab":
@@ -56,12 +68,14 @@ def test_changes_are_fitted_to_the_schema_before_they_are_stored(spark, tmp_path
     assert rows_of(table.read()) == [("a", 2)]
 
 
-def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
-    table = sum_table(spark, tmp_path, min_pending=1)
+def test_small_changes_rewrite_a_large_table_only_once_they_are_many(spark, tmp_path):
+    table = sum_table(spark, tmp_path, min_pending=1, max_pending=3)
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), "all")
-    for label in "abc":
+    for label in "abcd":
         table.merge(changes(spark, a=1), label)
-    assert CommitLog(spark, str(tmp_path)).obsolete_folders() == []
+    snapshots = [c.label for c in CommitLog(spark, str(tmp_path)).commits() if c.is_snapshot]
+    assert snapshots == ["all", "d"]
+    assert rows_of(table.read().where("key IN ('7', 'a')")) == [("7", 7), ("a", 4)]
 
 
 def test_a_write_that_fails_stays_invisible(spark, tmp_path):

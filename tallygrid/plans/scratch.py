@@ -1,13 +1,16 @@
 """Intermediate results on storage that outlives any executor."""
 
 import tempfile
+from contextlib import AbstractContextManager
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.session import temporary_settings
 from tallygrid.sources import filesystem
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 _PASSES_PER_TABLE = 4
 
 
@@ -28,11 +31,20 @@ def materialize_pass(df: DataFrame, pass_no: int) -> DataFrame:
     every pass, until planning spends minutes on arithmetic. So every few passes the result goes
     through a Parquet table instead, from which Spark learns the true size.
     """
-    if pass_no % _PASSES_PER_TABLE:
-        return materialize(df)
-    path = f"{scratch_folder(df.sparkSession, 'pass')}/rows"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return materialize(df) if pass_no % _PASSES_PER_TABLE else write_table(df)
+
+
+def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet to a new ``path``, or to a scratch folder, and read it back.
+
+    Unlike a checkpoint, the table is compact, can be read by column and tells the planner its true
+    size. The shuffle files that led to it are released at once, as nothing can need them again.
+    """
+    spark = df.sparkSession
+    path = path or f"{scratch_folder(spark, 'table')}/rows"
+    with temporary_settings(spark, _RELEASE_SHUFFLES):
+        df.write.parquet(path, compression="zstd")
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -40,6 +52,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, _checkpoint_folder(spark), purpose)
 
 
+def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
+    """Like :func:`scratch_folder`, but removed as soon as the ``with`` block ends."""
+    return filesystem.temporary_folder(spark, _checkpoint_folder(spark), purpose)
+
+
 def _checkpoint_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``."""
     context = spark.sparkContext

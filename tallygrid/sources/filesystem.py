@@ -4,6 +4,8 @@ They go through Hadoop's file system layer, so any path that Spark can write to
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -56,6 +58,13 @@ def make_empty_file(spark: SparkSession, path: str) -> None:
     system.create(location, False).close()
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Create a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(content)
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new, random name. It alone is removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -65,6 +74,17 @@ def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     return folder
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[str]:
+    """Create a folder of a new, random name for the length of a ``with`` block."""
+    folder = make_temporary_folder(spark, parent, prefix)
+    system, location = _resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -3,7 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.llm.embeddings.dedup import near_duplicate_vectors
+from tallygrid.llm.katz.model import score_documents
 from tallygrid.llm.merge_dropout import decode_pieces, encode_pieces
+from tallygrid.llm.minhash.dedup import near_duplicates
+from tallygrid.llm.minhash.sketches import Similarity
 from tallygrid.llm.quality.rules import score_quality
 from tallygrid.llm.token_files import read_token_files, write_token_files
 from tallygrid.llm.tokenizing import tokenizer_file
@@ -45,6 +49,21 @@ def token_file_digests(spark: SparkSession, sf_dir: str) -> DataFrame:
     return stored.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's group of texts that share at least 80% of their four-word shingles."""
+    docs = read_table(spark, sf_dir, "documents")
+    return near_duplicates(docs, Similarity(shingle_words=4, threshold=0.8))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
+    scores = score_documents(read_table(spark, sf_dir, "documents"), ~is_held_out(folds=7))
+    held_out = (~F.col("is_training")).alias("held_out")
+    return scores.select(
+        "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score"
+    )
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and the probability that it is good."""
     return score_quality(read_table(spark, sf_dir, "documents")).select(
@@ -58,3 +77,8 @@ def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
         "kept",
         "quality",
     )
+
+
+def embedding_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of links at a cosine of 0.9 or more, and the group that they form."""
+    return near_duplicate_vectors(read_table(spark, sf_dir, "embeddings"), threshold=0.9)

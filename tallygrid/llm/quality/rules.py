@@ -7,10 +7,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.batches import document_texts, text_or_empty
+from tallygrid.llm.batches import document_texts
+from tallygrid.llm.filtering import without_rejected
 from tallygrid.llm.quality.label_model import ABSTAIN, BAD, GOOD, LabelModel, fit_label_model
 from tallygrid.llm.quality.measures import measure_texts
-from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import write_table
 
 MIN_WORDS = 50
@@ -73,15 +73,10 @@ def score_quality(
 def keep_good_documents(
     docs: DataFrame, rules: Sequence[Rule] = RULES, min_probability: float = 0.5
 ) -> DataFrame:
-    """The rows of ``docs``, with all their columns, that :func:`score_quality` keeps.
-
-    Each row is judged by its own text, also where ids are null or repeated.
-    """
-    key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("h"))
-    verdicts = _judge(docs.select(key.alias("key"), text_or_empty()), rules, min_probability)
-    rejected = write_table(verdicts.where(~F.col("kept")).select("key").distinct())
-    keyed = docs.select(key.alias("key"), F.struct("*").alias("row"))
-    return keyed.join(broadcast_if_small(rejected, rejected.count()), "key", "anti").select("row.*")
+    """The rows of ``docs``, with all their columns, that :func:`score_quality` keeps."""
+    return without_rejected(
+        docs, lambda texts: _judge(texts, rules, min_probability).where(~F.col("kept"))
+    )
 
 
 def fit_votes(voted: DataFrame, n_rules: int) -> LabelModel:

@@ -8,14 +8,18 @@ from tallygrid.llm.katz.model import score_documents
 from tallygrid.llm.merge_dropout import decode_pieces, encode_pieces
 from tallygrid.llm.minhash.dedup import near_duplicates
 from tallygrid.llm.minhash.sketches import Similarity
+from tallygrid.llm.packing.sequences import cut_pieces, place_pieces
 from tallygrid.llm.quality.rules import score_quality
 from tallygrid.llm.token_files import read_token_files, write_token_files
 from tallygrid.llm.tokenizing import tokenizer_file
+from tallygrid.llm.toxicity.model import ToxicityModel
+from tallygrid.llm.webtext.extraction import extract_main_text
 from tallygrid.plans.scratch import scratch_folder
 from tallygrid.sources.tables import table_path
 
 WORD_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+SEQUENCE_TOKENS = 2048
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -64,6 +68,36 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, sf_dir, "pages"))
+
+
+def toxicity_model(spark: SparkSession, sf_dir: str) -> ToxicityModel:
+    """The model that three quarters of the labels give."""
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out(folds=4))
+    return ToxicityModel.fit(read_table(spark, sf_dir, "documents"), labels)
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How likely each document is to be toxic, and the clause that weighs most."""
+    scores = toxicity_model(spark, sf_dir).score(read_table(spark, sf_dir, "documents"))
+    held_out = is_held_out(folds=4).alias("held_out")
+    return scores.select("doc_id", held_out, "score", "predicted", "n_clauses", "worst_clause")
+
+
+def packed_digests(docs: DataFrame) -> DataFrame:
+    """Pack documents, and report each piece's place with a checksum instead of its ids."""
+    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
+    return place_pieces(digests, SEQUENCE_TOKENS)
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies once all are packed into 2,048-token sequences."""
+    return packed_digests(read_table(spark, sf_dir, "documents"))
+
+
 def quality_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's basic counts, whether it is kept, and the probability that it is good."""
     return score_quality(read_table(spark, sf_dir, "documents")).select(

@@ -6,7 +6,7 @@ has no aggregate on either side, which is the shape in which adaptive execution
 
 import itertools
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallygrid.plans.joins import broadcast_if_small
@@ -24,19 +24,23 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     "Connected Components in MapReduce and Beyond" (2014). The number of edges never grows, and
     neighbourhoods are only ever aggregated, never gathered.
     """
-    links = materialize(
+    links = (
         edges.select(F.greatest(source, target).alias("high"), F.least(source, target).alias("low"))
         .where(F.col("high") != F.col("low"))
         .distinct()
     )
     for pass_no in itertools.count(1):
-        followers = materialize(_followers(links))
+        # The links and their summary share one shuffle and one checkpoint, which also counts them.
+        degree, tally = F.col("degree"), Observation()
+        state = links.unionByName(_followers(links), allowMissingColumns=True)
+        counted = state.observe(tally, F.count(degree), F.count_if(degree > 1))
+        state = materialize_pass(counted, pass_no)
+        links = state.where(degree.isNull()).drop("degree")
+        count, unsettled = tally.get.values()
         # The graph is a set of stars once every node with a lower neighbour has no other link.
-        count, unsettled = followers.agg(F.count("*"), F.count_if(F.col("degree") > 1)).first()
         if not unsettled:
-            break
-        links = materialize_pass(_small_star(_large_star(links, followers, count), count), pass_no)
-    return links.toDF("node", "root")
+            return links.toDF("node", "root")
+        links = _small_star(_large_star(links, state.where(degree.isNotNull()), count), count)
 
 
 def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
@@ -70,18 +74,18 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def _followers(links: DataFrame) -> DataFrame:
-    """Each ``node`` that has a lower neighbour, with the ``lowest`` one and its own ``degree``."""
-    ends = links.select(F.explode(F.array("low", "high")).alias("node"), "low")
+    """Each node that has a lower neighbour as ``high``, the lowest as ``low``, and its ``degree``."""
+    ends = links.select(F.explode(F.array("low", "high")).alias("high"), "low")
     return (
-        ends.groupBy("node")
-        .agg(F.min("low").alias("lowest"), F.count("*").alias("degree"))
-        .where(F.col("lowest") < F.col("node"))
+        ends.groupBy("high")
+        .agg(F.min("low").alias("low"), F.count("*").alias("degree"))
+        .where(F.col("low") < F.col("high"))
     )
 
 
 def _large_star(links: DataFrame, followers: DataFrame, follower_count: int) -> DataFrame:
     """Move the low end of every link onward, from lowest neighbour to lowest neighbour."""
-    onward = followers.select(F.col("node").alias("low"), "lowest")
+    onward = followers.select("high", "low").toDF("low", "lowest")
     for _ in range(_JUMPS):
         links = links.join(broadcast_if_small(onward, follower_count), "low", "left")
         links = links.select("high", F.coalesce("lowest", "low").alias("low"))

@@ -132,7 +132,7 @@ def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) ->
 
     texts = suspects.select("doc_id", "text")
     both = pairs.join(texts, "doc_id").join(texts.toDF("other_id", "other_text"), "other_id")
-    return map_batches(both, confirm, "doc_id LONG, other_id LONG")
+    return write_table(map_batches(both, confirm, "doc_id LONG, other_id LONG"))
 
 
 def _with_root(rows: DataFrame, components: DataFrame, node: str, name: str) -> DataFrame:

@@ -48,7 +48,7 @@ class Similarity:
     def hashed_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts and the sorted 64-bit hashes of each one's distinct shingles."""
         words, gap = split_words(pc.ascii_lower(texts)), self.shingle_words - 1
-        spellings = words.distinct.cast(pa.binary()).to_pylist()
+        spellings = words.distinct.cast(pa.binary()).to_numpy(zero_copy_only=False)
         word_hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64)
         # Zeros after each text complete the one shingle of a text that is too short.
         padded = np.insert(word_hashes[words.codes], np.repeat(words.offsets[1:], gap), 0)

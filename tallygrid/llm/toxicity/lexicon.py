@@ -109,4 +109,4 @@ class ClauseScorer:
 
 def _without_clitic(token: str) -> str:
     """The word in "idiot's" or "l'idiot"."""
-    return max(token.split("'"), key=len)
+    return max(token.split("'"), key=len) if "'" in token else token

@@ -26,6 +26,8 @@ _ENDED_BY = {
     "tr": {"td", "th", "tr"},
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
+# Python refuses numbers of thousands of digits. Eight are enough to be no character either.
+_LONG_NUMBER = re.compile("&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -61,7 +63,7 @@ class Block:
 def flatten(html: str) -> tuple[list[Block], list[Element]]:
     """The blocks and the elements of a page in page order, however broken its markup is."""
     flattener = _Flattener()
-    flattener.feed(html.removeprefix("\ufeff"))
+    flattener.feed(_LONG_NUMBER.sub(r"&#\1", html).removeprefix("\ufeff"))
     flattener.close()
     flattener.end_block()
     return flattener.blocks, flattener.elements

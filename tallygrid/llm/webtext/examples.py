@@ -18,6 +18,7 @@ _PARTS = {
         "<p>{main:25-150}</p>",
         '<p>{main:5-60} <a href="/">{main:1-6}</a> {main:1-30}</p>',
         '<p>{main:2-6} <a href="/">{main:1-5}</a></p>',
+        '<p>{main:8-60}</p><p><a href="/">{main:2-12}</a></p><p>{main:8-60}</p>',
         "<h2>{main:1-8}</h2><p>{main:10-80}</p>",
         "<ul><li>{main:1-12}</li><li>{main:1-12}</li></ul>",
         "<blockquote>{main:5-40}</blockquote>",
@@ -33,6 +34,8 @@ _PARTS = {
         '<div class="share">[bar]</div>',
         "<div>[bar]</div>",
         "<ul>[links]</ul>",
+        "<h3>{other:1-3}</h3><ul>[links]</ul>",
+        '<p><a href="/">{other:3-9}</a></p><p><a href="/">{other:3-9}</a></p>',
         "<form><p>{other:4-25}</p></form>",
     ],
     "remarks": ['<div><div><a href="/">{other:1-2}</a> {other:1-3}</div><p>{other:3-70}</p></div>'],
@@ -58,13 +61,16 @@ _LAYOUTS = [
     [loose][loose]</td><td>{other:2-15}</td></tr><tr><td>{other:3-12} [bar]</td></tr></table>""",
     """<div>[bar]</div><div><h1>{main:2-12}</h1></div><div>[boxed][boxed][boxed]</div>
     <div><ul>[links]</ul><p>{other:3-15}</p></div>""",
-    """<ul>[links]</ul><h1>{main:2-12}</h1><p>{main:20-90}</p>[story]<p>[bar]</p>""",
+    """<ul>[links]</ul><h1>{main:2-12}</h1><p>{main:20-90}</p>[story]<p>[bar]</p>
+    <div>{other:3-12}</div>""",
+    """<div><h1>{other:1-4}</h1><ul>[links]</ul></div><div class="story"><h1>{main:2-12}</h1>
+    [boxed]<div>{main:1-5}</div>[inset][boxed]<div>{main:1-9}</div></div><div>[bar]</div>""",
 ]
 
 MAIN_WORD = "main"
 
 
-def example_pages(pages_per_layout: int = 20, seed: int = 0) -> Iterator[str]:
+def example_pages(pages_per_layout: int = 15, seed: int = 0) -> Iterator[str]:
     """Pages in which exactly the blocks of main text start with :data:`MAIN_WORD`."""
     chance = random.Random(seed)
 

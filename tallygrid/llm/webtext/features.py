@@ -7,6 +7,7 @@ paragraph from a button or a long comment from the article, so a few hints from
 
 import re
 from collections import Counter
+from collections.abc import Iterable
 from enum import IntEnum
 from functools import lru_cache
 
@@ -60,14 +61,10 @@ def block_features(blocks: list[Block], elements: list[Element]) -> np.ndarray:
     ``heading``: 2 for a headline, 1 for a lower heading.
     """
     furniture = _furniture(blocks, elements)
-    claims = {None: _Claim.NONE}
-    for element in elements:
-        own = _Claim.NONE if element in furniture else _hints(element.tag, element.names)[1]
-        claims[element] = max(own, claims[element.parent])
     free_blocks = [block for block in blocks if block.element not in furniture]
-    firmest = max((claims[block.element] for block in free_blocks), default=_Claim.NONE)
-    article = {element for element in elements if firmest and claims[element] == firmest}
-    body = article or _densest(free_blocks, elements)
+    densest = _densest(free_blocks, elements)
+    article = _article(free_blocks, elements, furniture, densest)
+    body = article or densest
 
     own_features = np.zeros((len(blocks) + 2, len(FEATURES) - 2 * len(_SHALLOW)))
     for row, block in zip(own_features[1:], blocks):
@@ -83,40 +80,66 @@ def _furniture(blocks: list[Block], elements: list[Element]) -> set[Element]:
     """The marked elements and all inside them.
 
     Wrappers of the whole page have names such as "has-sidebar", or are forms. They are told by
-    holding the headline and most of the prose.
+    holding most of the prose and a headline, or on a page without one, the first article.
     """
-    prose, headlines = Counter(), Counter()
-    for block in blocks:
-        prose[block.element] += _prose(block)
-        headlines[block.element] += block.element.tag == "h1"
-    for element in reversed(elements):
-        prose[element.parent] += prose[element]
-        headlines[element.parent] += headlines[element]
-    marked = set()
-    for element in elements:
-        is_wrapper = headlines[element] and 2 * prose[element] > prose[None]
+    headlines = [element for element in elements if element.tag == "h1"]
+    articles = [element for element in elements if element.tag in ("article", "main")]
+    anchors = _totals(((anchor, 1) for anchor in headlines or articles[:1]), elements)
+    prose = _totals(((block.element, _prose(block)) for block in blocks), elements)
+
+    def is_marked(element: Element) -> bool:
+        is_wrapper = anchors[element] and 2 * prose[element] > prose[None]
         is_named = _hints(element.tag, element.names)[0] and not is_wrapper
-        if is_named or element.tag in _FURNITURE_TAGS or element.parent in marked:
-            marked.add(element)
-    return marked
+        return is_named or element.tag in _FURNITURE_TAGS
+
+    return _with_all_inside(filter(is_marked, elements), elements)
 
 
 def _densest(blocks: list[Block], elements: list[Element]) -> set[Element]:
-    """The element whose own paragraphs have the most prose, and all inside it."""
+    """The element whose own blocks have the most prose, and all inside it. A headline helps."""
+    n_blocks = _totals(((block.element, 1) for block in blocks), elements)
     prose, headed = Counter(), set()
     for block in blocks:
-        is_container = block.element.tag in ("", "body", "div", "section", "td")
-        holder = block.element if is_container else block.element.parent
+        holder = block.element
+        while holder.parent and (n_blocks[holder] == 1 or holder.tag == "p"):
+            holder = holder.parent
         prose[holder] += _prose(block)
-        if is_container and holder.parent:
-            prose[holder.parent] += _prose(block) / 2
         if block.element.tag == "h1":
             headed.add(holder)
-    inside = {max(prose, key=lambda e: prose[e] * (3 if e in headed else 1), default=elements[0])}
+    best = max(prose, key=lambda e: prose[e] * (3 if e in headed else 1), default=elements[0])
+    return _with_all_inside([best], elements)
+
+
+def _article(
+    blocks: list[Block], elements: list[Element], furniture: set[Element], densest: set[Element]
+) -> set[Element]:
+    """What the firmest mark for content covers, unless that is a mere teaser beside more prose."""
+    claims = {e: _hints(e.tag, e.names)[1] for e in elements if e not in furniture}
+    enough = sum(_prose(block) for block in blocks if block.element in densest) / 3
+    for claim in sorted(set(claims.values()) - {_Claim.NONE}, reverse=True):
+        region = _with_all_inside((e for e in claims if claims[e] == claim), elements)
+        inside = [block for block in blocks if block.element in region]
+        if sum(map(_prose, inside)) > enough or any(b.element.tag == "h1" for b in inside[:-1]):
+            return region
+    return set()
+
+
+def _totals(amounts: Iterable[tuple[Element, float]], elements: list[Element]) -> Counter:
+    """The sum of the amounts within each element, and under None that of the page."""
+    totals = Counter()
+    for element, amount in amounts:
+        totals[element] += amount
+    for element in reversed(elements):
+        totals[element.parent] += totals[element]
+    return totals
+
+
+def _with_all_inside(outer: Iterable[Element], elements: list[Element]) -> set[Element]:
+    region = set(outer)
     for element in elements:
-        if element.parent in inside:
-            inside.add(element)
-    return inside
+        if element.parent in region:
+            region.add(element)
+    return region
 
 
 def _prose(block: Block) -> float:

@@ -5,7 +5,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns, chunks, map_batches, map_column
@@ -19,13 +19,14 @@ from tallygrid.llm.toxicity.lexicon import (
 from tallygrid.plans.scratch import write_table
 
 # A candidate closes this share of the gap between the precision of any word and certainty.
-_MIN_LIFT = 0.75
+_MIN_LIFT = 0.7
 # The least log likelihood ratio of a candidate against a word that ignores the labels.
 _MIN_SIGNIFICANCE = 8.0
 _MIN_DOCUMENTS = 2
-# In the noisy-or model, the chance of a toxic label without any term, and of one term causing it.
-_LEAK, _CAUSE = 0.01, 0.4
-_MIN_GAIN = 1.0
+_MIN_WORDS_PER_STEM = 3
+# In the noisy-or model, the chance of a toxic label without any insult, and of one causing it.
+_LEAK, _CAUSE = 0.01, 0.25
+_MIN_GAIN = 0.7
 
 
 def learn_insults(labelled: DataFrame, max_terms: int) -> dict[str, float]:
@@ -34,23 +35,25 @@ def learn_insults(labelled: DataFrame, max_terms: int) -> dict[str, float]:
     ``labelled`` is a bounded table of ``text`` and a boolean ``toxic``. Candidates are the words
     and stems that lean to toxic documents beyond chance. So do the rare words of a toxic document
     that was copied often, so a candidate must also explain labels that the terms chosen before it
-    do not.
+    do not. A word of a chosen stem that clean documents use too gets a weight of its own.
     """
     words = write_table(
         map_batches(labelled, _count_documents, "word STRING, toxic LONG, clean LONG")
         .groupBy("word")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     )
-    seeds = SEED_INSULTS.split()
-    counts = dict.fromkeys(seeds, (0, 0))
-    counts |= {word: rest for word, *rest in words.where(F.col("word").isin(seeds)).collect()}
+    seeds, learnt = SEED_INSULTS.split(), {}
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
-    terms = seeds
     if all_toxic and all_clean:
         leaning = _candidates(words, all_toxic / (all_toxic + all_clean)).limit(max_terms)
-        counts |= {term: rest for term, *rest in leaning.collect()}
-        terms = _explaining_terms(labelled, counts, len(seeds))
-    return {term: (counts[term][0] + 1) / (sum(counts[term]) + 1) for term in terms}
+        counts = {term: rest for term, *rest in leaning.collect() if term not in seeds}
+        learnt = {term: counts[term] for term in _explaining_terms(labelled, seeds, counts)}
+    has_learnt_stem = F.arrays_overlap(_terms(), F.lit(list(learnt)).cast("array<string>"))
+    ambiguous = words.where("clean > 0").where(F.col("word").isin(seeds) | has_learnt_stem)
+    ambiguous = ambiguous.orderBy(F.desc("clean"), "word").limit(max_terms)
+    learnt |= {word: rest for word, *rest in ambiguous.collect()}
+    weights = {term: (toxic + 1) / (toxic + clean + 1) for term, (toxic, clean) in learnt.items()}
+    return dict.fromkeys(seeds, 1.0) | weights
 
 
 def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -62,63 +65,71 @@ def _count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         yield list(clean), [0] * len(clean), list(clean.values())
 
 
+def _terms() -> Column:
+    """The terms that match ``word``, and nulls."""
+    word = F.col("word")
+    stems = (F.concat(word.substr(1, n), F.lit(WILDCARD)) for n in STEM_LENGTHS)
+    return F.array(word, *(F.when(F.length(word) > n, s) for n, s in zip(STEM_LENGTHS, stems)))
+
+
 def _candidates(words: DataFrame, base_rate: float) -> DataFrame:
     """``term, toxic, clean``, the most significant first. A stem sums the counts of its words."""
-    word, toxic, clean = F.col("word"), F.col("toxic"), F.col("clean")
-    stems = (
-        F.when(F.length(word) > n, F.concat(word.substr(1, n), F.lit(WILDCARD)))
-        for n in STEM_LENGTHS
-    )
+    toxic, clean = F.col("toxic"), F.col("clean")
     precision = toxic / (toxic + clean)
     against = F.when(clean > 0, clean * F.log((1 - precision) / (1 - base_rate))).otherwise(0)
     significance = toxic * F.log(precision / base_rate) + against
+    forms = F.count_if(toxic > 0).alias("forms")
     return (
-        words.select(F.explode(F.array(word, *stems)).alias("term"), toxic, clean)
+        words.select(F.explode(_terms()).alias("term"), toxic, clean)
         .where("term IS NOT NULL")
         .groupBy("term")
-        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
+        .agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"), forms)
+        .where(~F.col("term").endswith(WILDCARD) | (F.col("forms") >= _MIN_WORDS_PER_STEM))
         .where(precision >= base_rate + _MIN_LIFT * (1 - base_rate))
         .where(significance >= _MIN_SIGNIFICANCE)
+        .drop("forms")
         .orderBy(significance.desc(), F.length("term").desc(), "term")
     )
 
 
 def _explaining_terms(
-    labelled: DataFrame, counts: dict[str, tuple[int, int]], n_seeds: int
-) -> list[str]:
+    labelled: DataFrame, seeds: list[str], counts: dict[str, list[int]]
+) -> Iterator[str]:
     """Starting from the seeds, add the term that most raises the likelihood of a noisy-or model."""
-    terms = list(counts)
-    numbers = {term: number for number, term in enumerate(terms)}
-
-    def find_terms(texts: pa.Array) -> Columns:
-        found = (
-            sorted(numbers[t] for w in distinct_words(text) for t in terms_for(w) if t in numbers)
-            for text in texts.to_pylist()
-        )
-        return [list(found)]
-
-    toxic_texts = labelled.where("toxic").select("text")
-    lists = map_column(toxic_texts, "text", find_terms, "terms ARRAY<INT>").toArrow()["terms"]
-    lists = lists.combine_chunks()
-    cells = lists.value_parent_indices().to_numpy() * len(terms) + lists.flatten().to_numpy()
-    cells, hits = np.unique(cells, return_counts=True)
-    document, term = np.divmod(cells, len(terms))
-
-    spared = (1 - _CAUSE) ** hits
-    costs = -np.log(1 - _CAUSE) * np.array([clean for _, clean in counts.values()])
-    costs[np.bincount(term, minlength=len(terms)) < _MIN_DOCUMENTS] = np.inf
-    unexplained, chosen = np.full(len(lists), 1 - _LEAK), []
-
-    def choose(number: int) -> None:
-        chosen.append(terms[number])
-        costs[number] = np.inf
-        unexplained[document[term == number]] *= spared[term == number]
-
-    for seed in range(n_seeds):
-        choose(seed)
+    terms = [*seeds, *counts]
+    document, word, term = _occurrences(labelled.where("toxic").select("text"), terms)
+    cells, cell = np.unique(document * len(terms) + term, return_inverse=True)
+    cell_document, cell_term = np.divmod(cells, len(terms))
+    costs = -np.log(1 - _CAUSE) * np.array([np.inf] * len(seeds) + [c for _, c in counts.values()])
+    costs[np.bincount(cell_term, minlength=len(terms)) < _MIN_DOCUMENTS] = np.inf
+
+    # A word counts once, however many of the chosen terms match it.
+    is_counted = np.isin(word, word[term < len(seeds)])
+    is_first = np.diff(word, prepend=-1) > 0
     while True:
-        lifts = np.log1p(-unexplained[document] * spared) - np.log1p(-unexplained[document])
-        gains = np.bincount(term, lifts, len(terms)) - costs
+        hits = np.bincount(document, is_counted & is_first)[cell_document]
+        unexplained = (1 - _LEAK) * (1 - _CAUSE) ** hits
+        with_term = unexplained * (1 - _CAUSE) ** np.bincount(cell, ~is_counted)
+        lifts = np.log1p(-with_term) - np.log1p(-unexplained)
+        gains = np.bincount(cell_term, lifts, len(terms)) - costs
         if gains.max() < _MIN_GAIN:
-            return chosen
-        choose(gains.argmax())
+            return
+        is_counted |= np.isin(word, word[term == gains.argmax()])
+        yield terms[gains.argmax()]
+
+
+def _occurrences(texts: DataFrame, terms: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each match of a term with a distinct word of a text, numbers for text, word and term."""
+    numbers = {term: number for number, term in enumerate(terms)}
+
+    def find(text: str) -> list[list[int]]:
+        matches = ([numbers[t] for t in terms_for(w) if t in numbers] for w in distinct_words(text))
+        return sorted(filter(None, matches))
+
+    found = map_column(
+        texts, "text", lambda chunk: [list(map(find, chunk.to_pylist()))], "words ARRAY<ARRAY<INT>>"
+    )
+    of_texts = found.toArrow()["words"].combine_chunks()
+    of_words = of_texts.flatten()
+    word = of_words.value_parent_indices().to_numpy()
+    return of_texts.value_parent_indices().to_numpy()[word], word, of_words.flatten().to_numpy()

@@ -65,12 +65,12 @@ def distinct_words(text: str) -> set[str]:
 
 
 def terms_for(word: str) -> list[str]:
-    """All terms that match a word."""
-    return [word, *(word[:n] + WILDCARD for n in STEM_LENGTHS if n < len(word))]
+    """All terms that match a word, the most specific first."""
+    return [word, *(word[:n] + WILDCARD for n in reversed(STEM_LENGTHS) if n < len(word))]
 
 
 class ClauseScorer:
-    """Applies the grammar, with a weight from 0 to 1 for each insulting term."""
+    """Applies the grammar, with a weight from 0 to 1 per insult; a word has its most specific."""
 
     def __init__(self, insults: Mapping[str, float]):
         self._insults = insults
@@ -103,7 +103,8 @@ class ClauseScorer:
         if tag not in (Tag.INSULT, Tag.HARM):
             return [(tag, weight)]
         if tag == Tag.INSULT:
-            weight = max(self._insults.get(term, 0.0) for term in terms_for(_without_clitic(token)))
+            known = filter(self._insults.__contains__, terms_for(_without_clitic(token)))
+            weight = self._insults.get(next(known, None), 0.0)
         return [(Tag.OTHER, 1.0), (tag, weight)] if weight else [(Tag.OTHER, 1.0)]
 
 

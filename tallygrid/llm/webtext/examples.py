@@ -1,13 +1,14 @@
 """The small labelled table on which the default tree is trained.
 
-Its pages are common layouts, filled with made-up text of varying length. In a layout, ``{main:3-9}``
-stands for 3 to 9 words of main text and ``{other:3-9}`` for as many of anything else, which is what
-labels the blocks. ``[name]`` stands for a few of the parts of that name, chosen at random.
+Its pages combine common openings, middles and closings, filled with made-up text of varying length.
+``{main:3-9}`` stands for 3 to 9 words of main text and ``{other:3-9}`` for as many of anything
+else, which labels the blocks. ``[name]`` stands for a few parts of that name, chosen at random.
 """
 
 import random
 import re
 from collections.abc import Iterator
+from itertools import product
 
 _PARTS = {
     "links": ['<li><a href="/">{other:1-3}</a></li>', '<li><a href="/">{other:3-9}</a></li>'],
@@ -41,41 +42,47 @@ _PARTS = {
     "remarks": ['<div><div><a href="/">{other:1-2}</a> {other:1-3}</div><p>{other:3-70}</p></div>'],
 }
 
-_LAYOUTS = [
-    """<header><h1>{other:1-4}</h1><p>{other:3-12}</p></header><nav><ul>[links]</ul></nav>
-    <main><article><h1>{main:1-14}</h1>[story][inset][story]</article>
-    <section id="comments"><h2>{other:1-2}</h2>[remarks]</section></main>
-    <aside><h3>{other:1-3}</h3><p>{other:10-60}</p></aside><footer>{other:3-40}</footer>""",
-    """<div class="cookie-banner"><p>{other:10-50}</p></div><nav>[bar]</nav><div>{other:2-30}</div>
-    <article><header><h1>{main:1-14}</h1><p>{other:2-8}</p></header>[story]
-    <footer>{other:2-12}</footer></article><div>[remarks]</div><p>{other:3-60}</p>""",
-    """<div id="masthead"><h1><a href="/">{other:1-3}</a></h1></div><ul class="menu">[links]</ul>
-    <div id="content"><h1>{main:2-12}</h1><div class="entry">[story][inset][story]</div>
-    <div class="comments">[remarks]</div></div>
-    <div class="sidebar"><p>{other:10-70}</p><ul>[links]</ul></div><div>{other:3-20}</div>""",
-    """<div>[bar]</div><div class="notice">{other:5-40}</div><div id="main"><h2>{main:2-12}</h2>
-    [story][story]</div><div><h3>{other:1-3}</h3><ul>[links]</ul></div><p>{other:3-30}</p>""",
-    """<div>{other:1-6}</div><div><ul>[links]</ul></div><div><h1>{main:2-12}</h1>
-    <p>{main:40-120}</p>[story][inset][story]</div><div>[remarks]</div><div>{other:3-20}</div>""",
-    """<table><tr><td>[bar]</td></tr><tr><td><ul>[links]</ul></td><td><h1>{main:2-10}</h1>
-    [loose][loose]</td><td>{other:2-15}</td></tr><tr><td>{other:3-12} [bar]</td></tr></table>""",
-    """<div>[bar]</div><div><h1>{main:2-12}</h1></div><div>[boxed][boxed][boxed]</div>
-    <div><ul>[links]</ul><p>{other:3-15}</p></div>""",
-    """<ul>[links]</ul><h1>{main:2-12}</h1><p>{main:20-90}</p>[story]<p>[bar]</p>
-    <div>{other:3-12}</div>""",
-    """<div><h1>{other:1-4}</h1><ul>[links]</ul></div><div class="story"><h1>{main:2-12}</h1>
-    [boxed]<div>{main:1-5}</div>[inset][boxed]<div>{main:1-9}</div></div><div>[bar]</div>""",
+_OPENINGS = [
+    "",
+    "<header><h1>{other:1-4}</h1><p>{other:3-12}</p></header><nav><ul>[links]</ul></nav>",
+    '<div class="cookie-banner"><p>{other:10-50}</p></div><nav>[bar]</nav><div>{other:2-30}</div>',
+    '<ul class="menu">[links]</ul><div id="masthead"><h1>{other:1-8}</h1></div>',
+    "<div>{other:1-20}</div><div><h1>{other:1-8}</h1><ul>[links]</ul></div>",
+    '<div>[bar]</div><div class="notice">{other:5-40}</div>',
+]
+
+_MIDDLES = [
+    """<main><article><h1>{main:1-14}</h1>[story][inset][story]</article>
+    <div><h2>{other:1-2}</h2>[remarks]</div></main>""",
+    """<article><header><h1>{main:1-14}</h1><p>{other:2-8}</p></header>[story][inset]
+    <footer>{other:2-12}</footer><div class="comments">[remarks]</div></article>""",
+    '<div id="content"><h1>{main:1-12}</h1><div class="entry">[story][inset][story]</div></div>',
+    '<div id="main"><h2>{main:1-12}</h2>[story][story]</div>',
+    """<div class="story"><h1>{main:1-12}</h1>[inset][boxed]<div>{main:1-5}</div>[inset][boxed]
+    <div>{main:1-9}</div></div>""",
+    "<div><h1>{main:1-12}</h1><p>{main:40-120}</p>[story][inset][story]</div>",
+    """<table><tr><td><ul>[links]</ul></td><td><h1>{main:1-10}</h1>[loose][loose]</td>
+    <td>{other:2-15}</td></tr></table>""",
+    "<div><div><h1>{main:1-12}</h1></div><div>[boxed][boxed][boxed]</div></div>",
+]
+
+_CLOSINGS = [
+    "",
+    "<aside><h3>{other:1-3}</h3><p>{other:10-60}</p></aside><footer>{other:3-40}</footer>",
+    '<section id="comments"><h2>{other:1-2}</h2>[remarks]</section><p>{other:3-60}</p>',
+    '<div class="sidebar"><p>{other:10-70}</p><ul>[links]</ul></div><div>{other:3-20}</div>',
+    "<div>[remarks]</div><div><h3>{other:1-3}</h3><ul>[links]</ul></div><p>{other:3-12} [bar]</p>",
 ]
 
 MAIN_WORD = "main"
 
 
-def example_pages(pages_per_layout: int = 15, seed: int = 0) -> Iterator[str]:
+def example_pages(seed: int = 0) -> Iterator[str]:
     """Pages in which exactly the blocks of main text start with :data:`MAIN_WORD`."""
     chance = random.Random(seed)
 
     def parts(slot: re.Match) -> str:
-        return expand("".join(chance.choices(_PARTS[slot[1]], k=chance.randint(1, 4))))
+        return expand("".join(chance.choices(_PARTS[slot[1]], k=chance.randint(1, 3))))
 
     def words(slot: re.Match) -> str:
         return " ".join([slot[1]] * chance.randint(int(slot[2]), int(slot[3])))
@@ -83,4 +90,4 @@ def example_pages(pages_per_layout: int = 15, seed: int = 0) -> Iterator[str]:
     def expand(layout: str) -> str:
         return re.sub(r"\{(\w+):(\d+)-(\d+)\}", words, re.sub(r"\[(\w+)\]", parts, layout))
 
-    return (expand(layout) for layout in _LAYOUTS for _ in range(pages_per_layout))
+    return (expand("".join(layout)) for layout in product(_OPENINGS, _MIDDLES, _CLOSINGS))

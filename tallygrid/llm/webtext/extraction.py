@@ -15,7 +15,7 @@ from tallygrid.llm.webtext.features import FEATURES, block_features
 from tallygrid.llm.webtext.tree import Tree, fit_tree, predict
 
 _MAX_DEPTH = 7
-_MIN_LEAF = 4
+_MIN_LEAF = 8
 
 
 def extract_main_text(pages: DataFrame, tree: Tree | None = None) -> DataFrame:

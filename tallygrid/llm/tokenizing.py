@@ -2,6 +2,8 @@
 
 import json
 import os
+import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from pathlib import Path
@@ -16,9 +18,11 @@ from tallygrid.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 500_000
+_REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_LENGTH = 40
-_TEXTS_PER_CALL = 2_000
+# Latin-1 letters are normalised one by one and split from the marks after them, so a run of them can
+# go straight to the tokenizer's model.
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 # Normalisers that never look across white space, and a split pattern that never matches any.
 _WORD_LOCAL_NORMALIZERS = [
@@ -50,41 +54,45 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._is_word_local = _is_word_local(json.loads(definition))
-        self._remembered: dict[str, bytes] = {}
+        self._words = _WordIds(self._tokenizer) if _is_word_local(json.loads(definition)) else None
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The offsets of the texts and all their ids in a row, with ``end_id`` after each text."""
-        if self._is_word_local:
+        if self._words is None:
+            ids = _id_lists([_library_ids(self._tokenizer, text) for text in texts.to_pylist()])
+            offsets = ids.offsets.to_numpy()
+        else:
             words = split_words(texts)
-            ids = _id_lists(self._encode_words(words.distinct.to_pylist())).take(words.codes)
+            known = [self._words[word] for word in words.distinct.to_numpy(zero_copy_only=False)]
+            ids = _id_lists(known).take(words.codes)
             offsets = ids.offsets.to_numpy()[words.offsets]
-        else:
-            ids = _id_lists(self._ask_library(texts.to_pylist()))
-            offsets = ids.offsets.to_numpy()
         ended = np.insert(ids.values.to_numpy(), offsets[1:], end_id)
         return offsets + np.arange(len(offsets)), ended
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
-        if len(self._remembered) > _REMEMBERED_WORDS:
-            self._remembered.clear()
-        encoded = list(map(self._remembered.get, words))
-        unknown = [i for i, ids in enumerate(encoded) if ids is None]
-        for i, ids in zip(unknown, self._ask_library([words[i] for i in unknown])):
-            encoded[i] = ids
-            if len(words[i]) <= _REMEMBERED_WORD_LENGTH:
-                self._remembered[words[i]] = ids
-        return encoded
-
-    def _ask_library(self, texts: list[str]) -> list[bytes]:
-        return [
-            np.array(encoding.ids, TOKEN).tobytes()
-            for start in range(0, len(texts), _TEXTS_PER_CALL)
-            for encoding in self._tokenizer.encode_batch_fast(
-                texts[start : start + _TEXTS_PER_CALL], add_special_tokens=False
-            )
-        ]
+
+class _WordIds(dict[str, bytes]):
+    """The ids of single words, remembered up to a fixed number of them."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer, self._model = tokenizer, tokenizer.model
+        normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+        self._spelling = {
+            ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
+            for letter in filter(_PLAIN_WORD.fullmatch, map(chr, range(256)))
+        }
+
+    def __missing__(self, word: str) -> bytes:
+        if plain := _PLAIN_WORD.fullmatch(word):
+            tokens = self._model.tokenize(plain[1].translate(self._spelling))
+            ids = array("I", [token.id for token in tokens]).tobytes() + self[plain[2]]
+        else:
+            ids = _library_ids(self._tokenizer, word)
+        if len(self) >= _REMEMBERED_WORDS:
+            self.clear()
+        if len(word) <= _REMEMBERED_WORD_LENGTH:
+            self[word] = ids
+        return ids
 
 
 def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
@@ -100,6 +108,11 @@ def _worker_encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:
+    (encoding,) = tokenizer.encode_batch_fast([text], add_special_tokens=False)
+    return array("I", encoding.ids).tobytes()
+
+
 def _id_lists(encoded: list[bytes]) -> pa.ListArray:
     sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
     return list_array(offsets_of(sizes // TOKEN.itemsize), np.frombuffer(b"".join(encoded), TOKEN))
@@ -112,7 +125,7 @@ def _is_word_local(definition: dict) -> bool:
     return (
         all(step in _WORD_LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and first == _WORD_LOCAL_SPLIT
-        and all(step["type"] == "ByteLevel" for step in later)
+        and all(step["type"] == "ByteLevel" and not step["add_prefix_space"] for step in later)
         and not definition["model"].get("dropout")
         and not any(c.isspace() for token in definition["added_tokens"] for c in token["content"])
     )

@@ -3,8 +3,8 @@
     frame of document 0 | frame of document 1 | ... | directory | seek table
 
 Each document is an independent frame of little-endian ids. The directory is a skippable frame with
-the width of an id and the document ids. The seek table gives every frame's two sizes and checksum.
-Any Zstandard decoder turns the whole file into the plain sequence of ids.
+the width of an id, the document ids and a checksum of all that describes the frames. The seek table
+gives every frame's two sizes and checksum. Any Zstandard decoder turns the file into the plain ids.
 """
 
 import struct
@@ -54,8 +54,8 @@ class SeekableWriter:
     def finish(self) -> None:
         """Write the directory and the seek table."""
         names = np.array([(i or 0, i is None) for i in self.doc_ids], _DIRECTORY_ENTRY).tobytes()
-        id_bytes = self._id_type.itemsize
-        header = _DIRECTORY_HEADER.pack(id_bytes, _checksum(names, seed=id_bytes))
+        id_bytes, frames = self._id_type.itemsize, np.array(self._entries, _SEEK_ENTRY).tobytes()
+        header = _DIRECTORY_HEADER.pack(id_bytes, _checksum(names + frames, seed=id_bytes))
         self._write_frame(_skippable(_DIRECTORY_MAGIC, header + names), b"")
         table = np.array(self._entries, _SEEK_ENTRY).tobytes()
         footer = _FOOTER.pack(len(self._entries), _HAS_CHECKSUMS, _FOOTER_MAGIC)
@@ -84,8 +84,8 @@ class SeekableReader:
         directory = self._read(*self._positions[-2:])[_SKIPPABLE_HEADER.size :]
         id_bytes, checksum = _DIRECTORY_HEADER.unpack_from(directory)
         names = directory[_DIRECTORY_HEADER.size :]
-        if _checksum(names, seed=id_bytes) != checksum:
-            raise CorruptFileError("the directory does not match its checksum")
+        if _checksum(names + self._entries[:-1].tobytes(), seed=id_bytes) != checksum:
+            raise CorruptFileError("the directory or the seek table does not match its checksum")
         self._id_type = np.dtype(f"<u{id_bytes}")
         entries = np.frombuffer(names, _DIRECTORY_ENTRY).tolist()
         self.doc_ids = [None if is_null else doc_id for doc_id, is_null in entries]

@@ -16,7 +16,7 @@ BAD, ABSTAIN, GOOD = -1, 0, 1
 # corpus. It keeps the two classes from changing their meaning in a corpus that lacks one of them.
 _PRIOR_GOOD_SHARE = 0.8
 _PRIOR_ACCURACY = np.array([[0.5], [0.99]])
-_PRIOR_WEIGHT = 0.1
+_PRIOR_WEIGHT = 0.02
 
 
 @dataclass(frozen=True)

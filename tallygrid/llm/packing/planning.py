@@ -6,7 +6,8 @@ every length. Its size depends on the capacity alone, not on the number of docum
 """
 
 import math
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Sequence
 
 import numpy as np
 
@@ -18,10 +19,10 @@ Configuration = tuple[tuple[int, int], ...]
 # A price falls by this share while its demand is covered once, and a configuration is used as long
 # as its value is within this share of the best.
 _EPSILON = 0.02
-# Long pieces are harder to place, so they start at a slightly higher price per token.
-_FIRST_PRICE_EXPONENT = 1.05
+# Long pieces are harder to place, so they start at a higher price per token.
+_FIRST_PRICE_EXPONENT = 1.25
 _LEARNING_RATE = 0.3
-_MAX_PASSES = 12
+_MAX_PASSES, _PATIENCE = 16, 4
 _GAP = 1e-4
 _DUST = 1e-6
 
@@ -31,7 +32,8 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
     The capacity is the last index of ``demand``. The fractional solution is rounded down, then up
     where at least half a sequence is asked for and the pieces are still there. What remains, at
-    most one sequence's worth per length, is solved and rounded again.
+    most one sequence's worth per length, goes by best fit into the room that is left, or else is
+    solved and rounded again.
     """
     remaining, plan = demand.astype(np.int64), Counter()
 
@@ -48,6 +50,7 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
         for configuration in sorted(amounts, key=lambda c: -((amounts[c] + _DUST) % 1)):
             if (amounts[configuration] + _DUST) % 1 >= 0.5 or not taken:
                 taken += take(configuration, 1)
+        _fill_rooms(plan, remaining)
     return +plan
 
 
@@ -57,13 +60,14 @@ def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
     Each length has a price, its weight. A pass covers the demand once with the most valuable
     configurations. At the optimum every configuration in use is worth the same, so the price of a
     length that ended up in cheap ones is then multiplied up, and the next pass serves it earlier.
-    The best pass is returned, as soon as it comes close enough to :func:`lower_bound`.
+    The best pass is returned once it comes close to :func:`lower_bound` or several have not beaten it.
     """
     prices = np.linspace(0, 1, len(demand)) ** _FIRST_PRICE_EXPONENT
-    good_enough, passes = lower_bound(demand) * (1 + _GAP) + 1, []
+    good_enough, passes = lower_bound(demand) * (1 + _GAP) + _DUST, []
     while len(passes) < _MAX_PASSES:
         passes.append(_cover_once(demand, prices))
-        if passes[-1].total() <= good_enough:
+        totals = [amounts.total() for amounts in passes]
+        if totals[-1] <= good_enough or np.argmin(totals) < len(passes) - _PATIENCE:
             break
         cost = np.zeros(len(demand))
         for configuration, amount in passes[-1].items():
@@ -86,6 +90,23 @@ def lower_bound(demand: np.ndarray) -> int:
     return -(-int(filling.max()) // capacity)
 
 
+def _fill_rooms(plan: Counter[Configuration], remaining: np.ndarray) -> None:
+    """Move remaining pieces, longest first, into the tightest planned sequences that have room."""
+    capacity, by_room = len(remaining) - 1, defaultdict(list)
+    for configuration in +plan:
+        by_room[capacity - sum(map(math.prod, configuration))].append(configuration)
+    for length in np.flatnonzero(remaining)[::-1].tolist():
+        while remaining[length] and (rooms := [r for r in by_room if r >= length and by_room[r]]):
+            host = by_room[min(rooms)][-1]
+            count = min(plan[host], int(remaining[length]))
+            if count == plan[host]:
+                by_room[min(rooms)].pop()
+            fuller = _as_configuration(*zip(*host, (length, 1)))
+            plan.update({host: -count, fuller: count})
+            by_room[min(rooms) - length].append(fuller)
+            remaining[length] -= count
+
+
 def _cover_once(demand: np.ndarray, first_prices: np.ndarray) -> Counter[Configuration]:
     """Cover the demand in the manner of Garg and Könemann, using each pricing for many steps."""
     uncovered, prices, amounts = demand.astype(float).tolist(), first_prices.tolist(), Counter()
@@ -111,7 +132,7 @@ def _cover_once(demand: np.ndarray, first_prices: np.ndarray) -> Counter[Configu
     return amounts
 
 
-def _as_configuration(lengths: list[int], copies: list[int]) -> Configuration:
+def _as_configuration(lengths: Sequence[int], copies: Sequence[int]) -> Configuration:
     merged = Counter()
     for length, count in zip(lengths, copies):
         merged[length] += count

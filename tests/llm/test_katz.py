@@ -2,6 +2,7 @@ import math
 import random
 import zlib
 from collections import Counter, defaultdict
+from functools import cache
 
 import numpy as np
 import pytest
@@ -41,18 +42,21 @@ class PlainKatz:
         padded = [END] * (self.order - 1) + tokens(text)
         return [(tuple(padded[i : i + self.order - 1]), w) for i, w in enumerate(tokens(text))]
 
+    @cache
+    def total_and_backoff(self, context):
+        counts, losses = self.followers[context], self.losses[len(context)]
+        freed = sum(losses[min(count, 6)] for count in counts.values())
+        total = counts.total() + (not freed)
+        rest = 1 - sum(self.probability(context[1:], seen) for seen in counts if context)
+        return total, (freed or 1) / total / rest
+
     def probability(self, context, word):
         if context not in self.followers:
             return self.probability(context[1:], word)
-        counts, losses = self.followers[context], self.losses[len(context)]
-        freed = sum(losses[min(count, 6)] for count in counts.values())
-        total, freed = counts.total() + (not freed), freed or 1
-        if word in counts:
-            return (counts[word] - losses[min(counts[word], 6)]) / total
-        if not context:
-            return freed / total
-        rest = 1 - sum(self.probability(context[1:], seen) for seen in counts)
-        return freed / total / rest * self.probability(context[1:], word)
+        total, backoff = self.total_and_backoff(context)
+        if count := self.followers[context][word]:
+            return (count - self.losses[len(context)][min(count, 6)]) / total
+        return backoff * self.probability(context[1:], word) if context else backoff
 
     def score(self, text):
         return sum(math.log10(self.probability(*window)) for window in self.windows(text))
@@ -97,10 +101,9 @@ def test_a_stored_model_is_exactly_normalised_and_scores_new_texts(spark, output
     assert table.min() > 0
 
     texts = ["hot pair never seen w3", "hot " * 20_000]
-    scores = rows_of(model.score(documents(spark, enumerate(texts))).select("doc_id", "n_known", "score"))
-    repeat = math.log10(plain.probability((b"hot", b"hot"), b"hot"))
-    long_score = plain.score("hot hot") + 19_998 * repeat
-    assert scores == [(0, 4, pytest.approx(plain.score(texts[0]))), (1, 20_001, pytest.approx(long_score))]
+    scores = model.score(documents(spark, enumerate(texts))).sort("doc_id").collect()
+    assert [row.n_known for row in scores] == [4, 20_001]
+    assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
 def test_no_training_rows_and_no_rows_at_all(spark):
@@ -120,7 +123,10 @@ def test_the_query_learns_from_all_but_one_fold(spark, sample_dir):
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 7 == 2) for row in rows)
     learnt = [row for row in rows if not row.held_out]
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in learnt)}
-    assert all(row.n_known == row.n_tokens and row.base_score < row.score < 0 for row in learnt)
+    assert all(row.n_known == row.n_tokens for row in learnt)
+    texts = dict(rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")))
+    plain = PlainKatz([texts[row.doc_id] for row in learnt], order=2)
+    assert [row.score for row in rows] == pytest.approx([plain.score(texts[r.doc_id]) for r in rows])
 
 
 def test_discounts_follow_katz_and_free_the_mass_of_the_singletons():

@@ -97,4 +97,9 @@ def test_parity_maps_never_overstate_a_difference():
     maps = np.array([parity_map(one) for one in np.split(hashes, offsets[1:-1])], object)
     true = np.array([[len(shingles(a) ^ shingles(b)) for b in texts] for a in texts])
     assert (least_differences(maps, maps) <= true).all()
-    assert least_differences(maps, maps)[true < 30].sum() > 0.7 * true[true < 30].sum()
+
+
+def test_parity_maps_rule_out_a_pair_just_below_the_threshold():
+    offsets, hashes = Similarity(1).hashed_sets(pa.array([numbers(0, 400), numbers(0, 300)]))
+    maps = np.array([parity_map(one) for one in np.split(hashes, offsets[1:-1])], object)
+    assert not Similarity().allows(least_differences(maps, maps)[0, 1], 700)

@@ -19,8 +19,9 @@ Configuration = tuple[tuple[int, int], ...]
 # A price falls by this share while its demand is covered once, and a configuration is used as long
 # as its value is within this share of the best.
 _EPSILON = 0.02
-# Long pieces are harder to place, so they start at a higher price per token.
-_FIRST_PRICE_EXPONENT = 1.25
+# Long pieces are harder to place, so they start at a higher price per token: slightly higher at
+# first, and much higher if that has not worked out.
+_FIRST_PRICE_EXPONENTS = (1.05, 1.3)
 _LEARNING_RATE = 0.3
 _MAX_PASSES, _PATIENCE = 16, 4
 _GAP = 1e-4
@@ -60,20 +61,16 @@ def solve_relaxation(demand: np.ndarray) -> Counter[Configuration]:
     Each length has a price, its weight. A pass covers the demand once with the most valuable
     configurations. At the optimum every configuration in use is worth the same, so the price of a
     length that ended up in cheap ones is then multiplied up, and the next pass serves it earlier.
-    The best pass is returned once it comes close to :func:`lower_bound` or several have not beaten it.
+    The best pass is returned once it comes close to :func:`lower_bound` or stops being beaten.
     """
-    prices = np.linspace(0, 1, len(demand)) ** _FIRST_PRICE_EXPONENT
-    good_enough, passes = lower_bound(demand) * (1 + _GAP) + _DUST, []
+    starts = [np.linspace(0, 1, len(demand)) ** exponent for exponent in _FIRST_PRICE_EXPONENTS]
+    good_enough, passes, prices = lower_bound(demand) * (1 + _GAP) + 0.25, [], None
     while len(passes) < _MAX_PASSES:
+        prices = starts.pop(0) if starts else _reweighted(prices, passes[-1], demand)
         passes.append(_cover_once(demand, prices))
         totals = [amounts.total() for amounts in passes]
         if totals[-1] <= good_enough or np.argmin(totals) < len(passes) - _PATIENCE:
             break
-        cost = np.zeros(len(demand))
-        for configuration, amount in passes[-1].items():
-            for length, copies in configuration:
-                cost[length] += amount * copies / demand[length] / _value(configuration, prices)
-        prices *= cost.clip(0.8, 1.25) ** _LEARNING_RATE
     return min(passes, key=Counter.total)
 
 
@@ -107,6 +104,17 @@ def _fill_rooms(plan: Counter[Configuration], remaining: np.ndarray) -> None:
             remaining[length] -= count
 
 
+def _reweighted(
+    prices: np.ndarray, amounts: Counter[Configuration], demand: np.ndarray
+) -> np.ndarray:
+    """Multiply each price by a power of what its pieces cost in sequences, relative to the price."""
+    cost = np.zeros(len(demand))
+    for configuration, amount in amounts.items():
+        for length, copies in configuration:
+            cost[length] += amount * copies / demand[length] / _value(configuration, prices)
+    return prices * cost.clip(0.8, 1.25) ** _LEARNING_RATE
+
+
 def _cover_once(demand: np.ndarray, first_prices: np.ndarray) -> Counter[Configuration]:
     """Cover the demand in the manner of Garg and Könemann, using each pricing for many steps."""
     uncovered, prices, amounts = demand.astype(float).tolist(), first_prices.tolist(), Counter()

@@ -8,7 +8,7 @@ that could still join two components come out.
 from functools import partial
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns
@@ -20,32 +20,40 @@ _PARTNERS_PER_DIRECTION = 2
 
 
 def bucket_members(sets: DataFrame) -> DataFrame:
-    """``bucket, size, doc_id`` for all table keys that several of the distinct sets have.
+    """``bucket, doc_id, size, table`` for all table keys that several of the distinct sets have.
 
     A table key can only be shared if both its halves are, so the pairs are formed from shared half
-    keys alone. Of the buckets that have exactly the same members, one is kept.
+    keys alone. Of the buckets that have exactly the same members, that of the first table is kept.
     """
-    halves = sets.select("doc_id", "fingerprint", F.explode("half_keys").alias("half"))
-    shared = write_table(halves.groupBy("half").count().where("count > 1").select("half"))
+    # The variant tells apart the sets of an id that has several texts.
+    halves = sets.select(
+        "doc_id", F.hash("fingerprint").alias("variant"), F.posexplode("half_keys").alias("n", "key")
+    )
+    shared = write_table(halves.groupBy("key").count().where("count > 1").select("key"))
     table_keys = write_table(
-        halves.join(shared, "half", "semi")
-        .groupBy("doc_id", "fingerprint")
-        .agg(F.collect_list("half").alias("halves"))
+        halves.join(shared, "key", "semi")
+        .groupBy("doc_id", "variant")
+        .agg(F.collect_list(F.struct("n", "key")).alias("halves"))
         .withColumn("first", F.explode("halves"))
         .withColumn("second", F.explode("halves"))
-        .where(F.col("first") < F.col("second"))
-        .select(F.xxhash64("first", "second").alias("bucket"), "doc_id")
+        .where(F.col("first.n") < F.col("second.n"))
+        .select(
+            F.xxhash64("first.key", "second.key").alias("bucket"),
+            _table_number(F.col("first.n"), F.col("second.n")).alias("table"),
+            "doc_id",
+            "variant",
+        )
     )
-    roster = F.sum(F.xxhash64("doc_id").cast("decimal(28, 0)")).alias("roster")
+    roster = F.sum(F.xxhash64("doc_id", "variant").cast("decimal(28, 0)")).alias("roster")
     buckets = write_table(
-        table_keys.groupBy("bucket")
+        table_keys.groupBy("bucket", "table")
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest"), roster)
         .where("size > 1")
         .groupBy("size", "lowest", "roster")
-        .agg(F.min("bucket").alias("bucket"))
-        .select("bucket", "size")
+        .agg(F.min_by("bucket", "table").alias("bucket"), F.min("table").alias("table"))
+        .select("bucket", "size", "table")
     )
-    return write_table(table_keys.join(buckets, "bucket"))
+    return write_table(table_keys.select("bucket", "doc_id").join(buckets, "bucket"))
 
 
 def nearest_partners(
@@ -57,8 +65,9 @@ def nearest_partners(
     and is enough to tie most of a group of copies together.
     """
     block = F.pmod(F.xxhash64("bucket", "doc_id"), block_count(F.col("size"), tile_rows))
+    blocks = members.select("bucket", block.alias("tile"), "doc_id")
     proposals = map_tiles(
-        members.select("bucket", block.alias("tile"), "doc_id").join(maps, "doc_id"),
+        blocks.join(maps.drop("half_keys"), "doc_id"),
         partial(_nearest_in_block, similarity),
         "doc_id LONG, other_id LONG, distance DOUBLE",
     )
@@ -74,7 +83,7 @@ def pairs_across_components(
     """``doc_id, other_id``: every pair of a bucket that may be linked and differs in ``component``.
 
     The members of a bucket's largest component need not meet each other, so only the others are
-    compared with the whole bucket.
+    compared with the whole bucket. A pair comes out only in the first table that it shares.
     """
     open_buckets = write_table(
         members.groupBy("bucket", "size", "component")
@@ -101,6 +110,11 @@ def pairs_across_components(
     return _distinct_pairs(pairs)
 
 
+def _table_number(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
+    """Orders the tables by their later collection, and then by their earlier one."""
+    return second * second + first
+
+
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
     ids = ("doc_id", "other_id")
     return pairs.select(F.greatest(*ids), F.least(*ids)).toDF(*ids).distinct()
@@ -126,4 +140,7 @@ def _across_in_tile(similarity: Similarity, tile: Tile) -> Columns:
     left, right = sides(tile)
     is_across = left["component"][:, None] != right["component"]
     rows, columns = np.nonzero(is_across & (_distances(similarity, left, right) < np.inf))
-    return left["doc_id"][rows], right["doc_id"][columns]
+    halves = np.stack(tile["half_keys"])
+    agreed = (halves[tile["is_left"]][rows] == halves[~tile["is_left"]][columns]).cumsum(axis=1)
+    is_first = _table_number(*((agreed < n).sum(axis=1) for n in (1, 2))) == tile["table"][0]
+    return left["doc_id"][rows[is_first]], right["doc_id"][columns[is_first]]

@@ -30,7 +30,7 @@ def near_duplicates(
     docs: DataFrame,
     similarity: Similarity = Similarity(),
     banding: Banding = Banding(),
-    tile_rows: int = 1024,
+    tile_rows: int = 512,
 ) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for every row.
 
@@ -62,9 +62,9 @@ def near_duplicates(
     copies = linkable.join(originals, "fingerprint").select("doc_id", "other_id")
 
     members = candidates.bucket_members(sets)
-    suspects = _fetch_suspects(texts, members, similarity)
+    suspects = _fetch_suspects(texts, members, similarity, banding)
     maps = suspects.drop("text")
-    likely = candidates.nearest_partners(members, maps, similarity, max(2, tile_rows // 8))
+    likely = candidates.nearest_partners(members, maps, similarity, max(2, tile_rows // 4))
     links = _verified(likely, suspects, similarity).union(copies)
     parts = connected_components(links, "doc_id", "other_id")
 
@@ -101,17 +101,20 @@ def _sketch(similarity: Similarity, banding: Banding, texts: pa.Array) -> Column
     return np.diff(offsets), fingerprints, banding.half_keys(offsets, hashes)
 
 
-def _fetch_suspects(texts: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The texts and parity maps of the documents that share a bucket with another."""
+def _fetch_suspects(
+    texts: DataFrame, members: DataFrame, similarity: Similarity, banding: Banding
+) -> DataFrame:
+    """The texts, parity maps and half keys of the documents that share a bucket with another."""
 
     def with_maps(chunk: pa.Array) -> Columns:
         offsets, hashes = similarity.hashed_sets(chunk)
-        return chunk, np.diff(offsets), [parity_map(one) for one in np.split(hashes, offsets[1:-1])]
+        maps = [parity_map(one) for one in np.split(hashes, offsets[1:-1])]
+        return chunk, np.diff(offsets), maps, banding.half_keys(offsets, hashes)
 
     ids = write_table(members.select("doc_id").distinct())
     wanted = texts.join(broadcast_if_small(ids, ids.count()), "doc_id", "semi").distinct()
-    mapped = map_column(wanted, "text", with_maps, "text STRING, n_shingles LONG, parity BINARY")
-    return write_table(mapped.where("n_shingles > 0"))
+    schema = "text STRING, n_shingles LONG, parity BINARY, half_keys ARRAY<LONG>"
+    return write_table(map_column(wanted, "text", with_maps, schema).where("n_shingles > 0"))
 
 
 def _verified(pairs: DataFrame, suspects: DataFrame, similarity: Similarity) -> DataFrame:

@@ -76,7 +76,7 @@ def word_frequency_spectrum(lines: DataFrame) -> DataFrame:
     )
     occurrences = {"words": F.col("word_count") * F.col("distinct_words")}
     coverage = F.col("running_words") / F.col("overall_words")
-    return running_totals(spectrum, occurrences, order=[F.desc("word_count")]).select(
+    return running_totals(spectrum, occurrences, order=[-F.col("word_count")]).select(
         "word_count", "distinct_words", coverage.alias("coverage")
     )
 

@@ -6,11 +6,11 @@ has no aggregate on either side, which is the shape in which adaptive execution
 
 import itertools
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.scratch import materialize, materialize_pass
+from tallygrid.plans.scratch import materialize, materialize_pass, materialize_with
 
 # Pointers are followed this many times per pass, which shortens every chain to a quarter. The joins
 # share one side, so this is cheaper than twice as many passes.
@@ -31,12 +31,14 @@ def connected_components(edges: DataFrame, source: str, target: str) -> DataFram
     )
     for pass_no in itertools.count(1):
         # The links and their summary share one shuffle and one checkpoint, which also counts them.
-        degree, tally = F.col("degree"), Observation()
-        state = links.unionByName(_followers(links), allowMissingColumns=True)
-        counted = state.observe(tally, F.count(degree), F.count_if(degree > 1))
-        state = materialize_pass(counted, pass_no)
+        degree = F.col("degree")
+        state, (count, unsettled) = materialize_with(
+            links.unionByName(_followers(links), allowMissingColumns=True),
+            F.count(degree),
+            F.count_if(degree > 1),
+            pass_no=pass_no,
+        )
         links = state.where(degree.isNull()).drop("degree")
-        count, unsettled = tally.get.values()
         # The graph is a set of stars once every node with a lower neighbour has no other link.
         if not unsettled:
             return links.toDF("node", "root")

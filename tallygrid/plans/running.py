@@ -4,8 +4,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.barriers import evaluate_once
+from tallygrid.plans.scratch import materialize_with
+
+_SAMPLES_PER_SLICE = 20
 
 
 def running_totals(
@@ -17,28 +21,29 @@ def running_totals(
     """Add ``running_<name>`` and ``overall_<name>`` for each named, non-null amount.
 
     The first sums the amount over the row's ``by`` group up to and including the row, the second
-    over the whole group. Null keys form a group. Rows must be unique in ``by`` and ``order``.
+    over the whole group. ``order`` is ascending, and ties are summed in any order. Null keys form
+    a group.
 
-    A plain window would hand each group to one task. Here a range partitioning cuts large groups
-    into pieces, each piece is summed on its own, and the sums of earlier pieces are added.
+    A plain window would hand each group to one task. Here the rows are cut into even slices at
+    sampled keys and shuffled once. Each slice is summed on its own, and for the few groups that are
+    cut, the sums of their earlier pieces are added.
     """
-    sliced = materialize(
-        df.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id())
-    )
+    sliced, n_slices = _cut_into_slices(df, order, by)
     piece_key = F.struct("_slice", *by).alias("_piece")
     group = Window.partitionBy(*by)
     earlier_pieces = group.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     # Only the first and the last group of a slice can reach into another: two rows per slice.
     cut_groups = (
-        sliced.groupBy("_slice", *by)
+        evaluate_once(sliced, "_is_cut")
+        .where("_is_cut")
+        .groupBy("_slice", *by)
         .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .coalesce(1)
         .select(
             piece_key,
-            F.count("*").over(group).alias("_pieces"),
             *(F.sum(name).over(earlier_pieces).alias(f"_before_{name}") for name in amounts),
             *(F.sum(name).over(group).alias(f"_overall_{name}") for name in amounts),
         )
-        .where(F.col("_pieces") > 1)
     )
 
     piece = Window.partitionBy(*by, "_slice").orderBy(*order)
@@ -51,8 +56,32 @@ def running_totals(
         totals += [running.alias(f"running_{name}"), overall.alias(f"overall_{name}")]
     # The slices are even, so each gets its own task; hashing could pile up a group's pieces.
     return (
-        sliced.repartitionById(max(1, sliced.rdd.getNumPartitions()), "_slice")
+        sliced.repartitionById(n_slices, "_slice")
         .select("*", piece_key)
         .join(F.broadcast(cut_groups), "_piece", "left")
         .select(*df.columns, *totals)
     )
+
+
+def _cut_into_slices(
+    df: DataFrame, order: Sequence[Column | str], by: Sequence[str]
+) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice`` and whether their group ``_is_cut``, and the slice count."""
+    rows, (n_rows,) = materialize_with(df, F.count("*"))
+    group = F.struct(F.lit(0).alias("_all"), *by)
+    key = F.struct(group.alias("group"), F.struct(*order).alias("place"))
+
+    wanted = _SAMPLES_PER_SLICE * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = rows.select(key.alias("key")).sample(min(1.0, wanted / max(1, n_rows)), 0)
+    sample = keys.orderBy("key").limit(2 * wanted).select(F.to_json("key")).collect()
+    texts = [text for (text,) in sample[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
+    as_array = ArrayType(keys.schema["key"].dataType)
+    borders = F.sort_array(F.from_json(F.lit(f"[{','.join(texts)}]"), as_array))
+
+    # A binary search for the number of borders at or below the key.
+    rows, number = rows.withColumns({"_key": key, "_slice": F.lit(0)}), F.col("_slice")
+    for step in (1 << bit for bit in reversed(range(len(texts).bit_length()))):
+        is_beyond = F.get(borders, number + step - 1) <= F.col("_key")
+        rows = rows.withColumn("_slice", F.when(is_beyond, number + step).otherwise(number))
+    is_cut = group.isin(*(F.get(borders, side)["group"] for side in (number - 1, number)))
+    return rows.withColumn("_is_cut", is_cut).drop("_key"), len(texts) + 1

@@ -4,7 +4,7 @@ import tempfile
 from contextlib import AbstractContextManager
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from tallygrid.session import temporary_settings
 from tallygrid.sources import filesystem
@@ -24,6 +24,17 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def materialize_with(
+    df: DataFrame, *aggregates: Column, pass_no: int = 1
+) -> tuple[DataFrame, list]:
+    """Materialize ``df``, and take some aggregates of all its rows in the same Spark job."""
+    observation = Observation()
+    named = (aggregate.alias(f"value_{i}") for i, aggregate in enumerate(aggregates))
+    stored = materialize_pass(df.observe(observation, *named), pass_no)
+    values = observation.get
+    return stored, [values[f"value_{i}"] for i in range(len(aggregates))]
+
+
 def materialize_pass(df: DataFrame, pass_no: int) -> DataFrame:
     """Like :func:`materialize`, for the result of a loop's pass, counted from 1.
 
@@ -41,7 +52,7 @@ def write_table(df: DataFrame, path: str | None = None) -> DataFrame:
     size. The shuffle files that led to it are released at once, as nothing can need them again.
     """
     spark = df.sparkSession
-    path = path or f"{scratch_folder(spark, 'table')}/rows"
+    path = kept_or_scratch(spark, path)
     with temporary_settings(spark, _RELEASE_SHUFFLES):
         df.write.parquet(path, compression="zstd")
     return spark.read.schema(df.schema).parquet(path)
@@ -52,6 +63,11 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return filesystem.make_temporary_folder(spark, _checkpoint_folder(spark), purpose)
 
 
+def kept_or_scratch(spark: SparkSession, path: str | None) -> str:
+    """The given path, or else an unused one that lasts as long as the application."""
+    return path or f"{scratch_folder(spark, 'table')}/rows"
+
+
 def working_folder(spark: SparkSession, purpose: str) -> AbstractContextManager[str]:
     """Like :func:`scratch_folder`, but removed as soon as the ``with`` block ends."""
     return filesystem.temporary_folder(spark, _checkpoint_folder(spark), purpose)

@@ -12,7 +12,7 @@ import duckdb
 import pyarrow as pa
 
 from tallygrid.sources import filesystem
-from tallygrid.sources.tables import SCHEMAS, table_path
+from tallygrid.sources.tables import SCHEMAS
 
 
 def rows_of(df):
@@ -28,6 +28,21 @@ def executed_plan(df):
     return re.split(r"^\+- == Initial Plan", explained.getvalue(), flags=re.MULTILINE)[0]
 
 
+@contextmanager
+def recorded_plans(spark):
+    """A list that holds, after the block, the physical plan of every query that ran in it."""
+    store, plans = spark._jsparkSession.sharedState().statusStore(), []
+
+    def last_id():
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        return store.executionsList().last().executionId() if store.executionsCount() else -1
+
+    before = last_id()
+    yield plans
+    for execution_id in range(before + 1, last_id() + 1):
+        plans.append(store.execution(execution_id).get().physicalPlanDescription())
+
+
 def points_frame(spark, points):
     return spark.createDataFrame([(float(x), float(y)) for x, y in points], "x FLOAT, y FLOAT")
 
@@ -71,8 +86,8 @@ def crash_at_commit(commit_no, *, after=False):
 def run_sql(data_dir, sql):
     """The result of DuckDB SQL over the tables of a folder, as an Arrow table."""
     with duckdb.connect() as db:
-        for name in SCHEMAS:
-            db.read_parquet(table_path(data_dir, name)).create_view(name)
+        for table in Path(data_dir).glob("*.parquet"):
+            db.read_parquet(str(table)).create_view(table.stem)
         return pa.table(db.sql(sql))
 
 

@@ -1,36 +1,40 @@
-"""Topics of text files, by latent Dirichlet allocation over their word counts."""
+"""Topics of text files, by expectation-maximisation over all their word counts.
 
+This is probabilistic latent semantic analysis: each pass shares every (file, word) cell among the
+topics, and sums the shares per file and per word. Both sums are rows of one DataFrame, the model.
+Only figures per topic or per pair of topics are ever collected.
+"""
+
+import itertools
 from dataclasses import dataclass
-from itertools import chain
 
 import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tallygrid.functions.words import lower_case, split_spellings
 from tallygrid.operators.text.counts import word_counts
-from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.ranking import number_rows
-from tallygrid.plans.scratch import materialize
-
-# The counts of a longer file are scaled down to this sum, keeping their proportions. A giant file
-# would otherwise claim all topics for itself, and its task would take far longer to converge.
-_MAX_FILE_WEIGHT = 1000
-_MIN_BATCH_FILES = 1000
-_FILES_PER_TASK = 10_000
+from tallygrid.plans.joins import broadcast_if_small, salted_join
+from tallygrid.plans.ranking import top_k
+from tallygrid.plans.scratch import materialize, materialize_with
+
+_CELLS_PER_SALT = 100_000
+# The weight of a word that is spread over the files as if by chance.
+_LEAST_WORD_WEIGHT = 0.002
+# What lets a file take up a topic in which it has no share yet.
+_OPENNESS = 0.003
 _MIN_ALIKE_COSINE = 0.5
+_FAINT_SHARE = 0.1
+_SETTLING_PASSES = 3
 
 
 @dataclass(frozen=True)
 class Topics:
-    """Each topic's leading words, and per ``file_name`` the ``shares`` of the topics."""
+    """Each topic's leading words, each file's ``shares`` of them and each word's ``weights``."""
 
     leading_words: list[list[str]]
     mixes: DataFrame
+    words: DataFrame
 
     def report(self) -> DataFrame:
         """One row per file and ``topic_no``, with its ``share`` and the topic's leading words."""
@@ -44,120 +48,186 @@ class Topics:
         )
 
 
+@dataclass(frozen=True)
+class _Model:
+    """A row per file and a row per word, each with its weight in the topics ``t0``, ``t1``, ..."""
+
+    rows: DataFrame
+    totals: list[float]
+    n_files: int
+    n_words: int
+
+    @property
+    def topics(self) -> list[str]:
+        return [f"t{i}" for i in range(len(self.totals))]
+
+    @property
+    def files(self) -> DataFrame:
+        size = f"{' + '.join(self.topics)} AS size"
+        return self.rows.where("word IS NULL").drop("word", "word_salts").selectExpr("*", size)
+
+    @property
+    def words(self) -> DataFrame:
+        return self.rows.where("word IS NOT NULL").drop("file_name", "file_name_salts")
+
+
 def learn_topics(
-    lines: DataFrame,
-    max_topics: int = 24,
-    leading: int = 10,
-    max_vocabulary: int = 50_000,
-    max_file_share: float = 0.5,
-    updates: int = 20,
-    seed: int = 0,
+    lines: DataFrame, max_topics: int = 24, leading: int = 10, passes: int = 5, seed: int = 0
 ) -> Topics:
-    """Learn topics from the lower-cased words of each file, and give every file its mix.
+    """Learn topics from all lower-cased words of all files, and give every file its mix.
 
-    Set ``max_topics`` well above the number expected: a model without spare topics tends to merge
-    real ones. Afterwards, topics that lead in no file are dropped and near copies are joined.
-
-    Words that occur in one file only, or in more than ``max_file_share`` of them, cannot tell
-    topics apart. The model covers the ``max_vocabulary`` most frequent others. A file without any
-    of them gets equal shares.
+    Set ``max_topics`` well above the number expected. Each topic starts from one file. After
+    ``passes`` passes, topics with much the same words are joined, and a faint one joins its nearest;
+    no weight is lost. A file without words gets equal shares, and text without any is one topic.
+    """
+    cells, smoothing = _weighted_cells(lines)
+    seeds = _draw_seed_files(cells, max_topics, seed)
+    starts = (F.when(F.col("file_name") == name, 1.0).otherwise(1e-12) for name in seeds or [None])
+    first_shares = {f"t{i}": F.col("weight") * start for i, start in enumerate(starts)}
+    model = _sum_shares(cells.withColumns(first_shares), list(first_shares), pass_no=1)
+    pass_numbers = itertools.count(2)
+    for n_passes in (passes, _SETTLING_PASSES):
+        if len(model.totals) > 1:
+            for pass_no in itertools.islice(pass_numbers, n_passes):
+                model = _sum_shares(_share_out(cells, model, smoothing), model.topics, pass_no)
+            model = _join_alike(model)
+
+    shares = F.array(*(F.col(topic) / F.col("size") for topic in model.topics))
+    equal_shares = F.lit([1 / len(model.totals)] * len(model.totals))
+    files = lines.select("file_name").distinct().join(model.files, "file_name", "left")
+    mix = F.when(F.col("size").isNotNull(), shares).otherwise(equal_shares).alias("shares")
+    words = model.words.select("word", F.array(*model.topics).alias("weights"))
+    leaders = _leading_words(words, len(model.totals), leading)
+    return Topics(leaders, files.select("file_name", mix), words)
+
+
+def _weighted_cells(lines: DataFrame) -> tuple[DataFrame, float]:
+    """Each file's words with their ``weight`` and salts, and the mean weight of a token.
+
+    A word weighs by how much likelier than by chance two of its occurrences share a file, and less
+    if only one file has it. Common words thus weigh little, but no word is left out.
     """
     spellings = lines.withColumn("word", F.explode(split_spellings(F.col("line"))))
-    words = spellings.withColumn("word", lower_case(F.col("word")))
-    counts = materialize(word_counts(words, "file_name"))
-    files = materialize(lines.select("file_name").distinct())
-    file_count = files.count()
-    vocabulary = _telling_words(counts, max(2, file_count * max_file_share), max_vocabulary)
-    size = vocabulary.count()
-    if size == 0:
-        return Topics([[]], files.withColumn("shares", F.lit([1.0])))
-
-    # Inference costs much per file, so tasks are sized by files and not by bytes.
-    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, file_count // _FILES_PER_TASK)
-    slots = counts.join(broadcast_if_small(vocabulary, size), "word")
-    vectors = _count_vectors(slots.repartition(tasks, "file_name"), size)
-    model = _estimator(max_topics, updates, file_count, seed).fit(vectors)
-
-    weights = vector_to_array("topicDistribution").alias("weights")
-    learnt = materialize(model.transform(vectors).select("file_name", weights))
-    word_weights = model.topicsMatrix().toArray().T
-    groups = _group_alike(_used_topics(learnt), word_weights)
-    mixes = files.join(learnt, "file_name", "left").select("file_name", _shares_among(groups))
-    merged = [word_weights[group].sum(axis=0) for group in groups]
-    return Topics(_leading_words(merged, vocabulary, leading), mixes)
-
-
-def _estimator(topics: int, updates: int, file_count: int, seed: int) -> LDA:
-    return LDA(
-        k=topics,
-        maxIter=updates,
-        # Every update learns from a batch of files; together they cover the collection twice.
-        subsamplingRate=min(1.0, max(_MIN_BATCH_FILES / file_count, 2 / updates)),
-        learningOffset=1.0,
-        # With the default, far sparser prior, each short file gets a private topic.
-        topicConcentration=0.3,
-        seed=seed,
+    count, salts = F.col("word_count"), F.ceil(F.count("*") / _CELLS_PER_SALT)
+    counts, (n_tokens,) = materialize_with(
+        word_counts(spellings.withColumn("word", lower_case(F.col("word"))), "file_name"),
+        F.zeroifnull(F.sum(count)),
     )
+    files = materialize(
+        counts.groupBy("file_name").agg(F.sum(count).alias("size"), salts.alias("file_name_salts"))
+    )
+    counts = materialize(salted_join(counts, files, "file_name", _CELLS_PER_SALT))
+
+    pairs_in_files = F.sum(count / F.col("size") * (count - 1)) * n_tokens
+    all_pairs = F.sum(count) * (F.sum(count) - 1.0) + 1
+    clumping = F.log(F.greatest(pairs_in_files / all_pairs, F.lit(1.0)))
+    factor = clumping * (1 - 0.9 / F.count("*")) + _LEAST_WORD_WEIGHT
+    words = counts.groupBy("word").agg(factor.alias("factor"), salts.alias("word_salts"))
+    cells = salted_join(counts, words, "word", _CELLS_PER_SALT).selectExpr(
+        "file_name", "word", "file_name_salts", "word_salts", "word_count * factor AS weight"
+    )
+    cells, (weight,) = materialize_with(cells, F.zeroifnull(F.sum("weight")))
+    return cells, weight / max(1, n_tokens)
 
 
-def _used_topics(learnt: DataFrame) -> list[int]:
-    """The topics with the greatest weight in some file, by falling number of such files."""
-    leader = (F.array_position("weights", F.array_max("weights")) - 1).alias("topic")
-    leaders = learnt.groupBy(leader).agg(F.count("*").alias("files")).collect()
-    return [row.topic for row in sorted(leaders, key=lambda row: (-row.files, row.topic))]
-
-
-def _group_alike(topics: list[int], word_weights: np.ndarray) -> list[list[int]]:
-    """Put each topic with the first earlier one that has much the same words, if there is one."""
-    unit = word_weights / np.linalg.norm(word_weights, axis=1, keepdims=True)
-    groups: dict[int, list[int]] = {}
-    for topic in topics:
-        alike = (first for first in groups if unit[first] @ unit[topic] >= _MIN_ALIKE_COSINE)
-        groups.setdefault(next(alike, topic), []).append(topic)
-    return list(groups.values())
-
+def _draw_seed_files(cells: DataFrame, count: int, seed: int) -> list:
+    """Half are drawn by size, and the rest by how much they have that the first half lacks."""
 
-def _shares_among(groups: list[list[int]]) -> Column:
-    """The summed ``weights`` of each group, scaled to add up to 1; equal where there are none."""
-    sums = [F.coalesce(sum(F.get("weights", t) for t in group), F.lit(1.0)) for group in groups]
-    total = sum(sums)
-    return F.array(*(weight / total for weight in sums)).alias("shares")
+    def draw(rows: DataFrame, appeal: Column, n: int, half: int) -> list:
+        ticket = F.xxhash64("file_name", F.lit(seed), F.lit(half))
+        chance = (F.pmod(ticket, F.lit(1 << 40)) + 1) / (1 << 40)
+        files = rows.groupBy("file_name").agg((appeal + 1e-12).alias("appeal"))
+        drawn = files.orderBy(-F.log(chance) / F.col("appeal"), "file_name").limit(n)
+        return [file.file_name for file in drawn.collect()]
 
+    first = draw(cells, F.count("*"), count - count // 2, half=1)
+    is_first = F.col("file_name").isin(first)
+    covered = cells.groupBy("word", "word_salts").agg(F.bool_or(is_first).alias("is_covered"))
+    covered, (n_words,) = materialize_with(covered, F.count("*"))
+    others = _attach(cells.where(~is_first), covered, n_words, "word", salt_by="file_name")
+    novel = F.sum(F.when(F.col("is_covered"), 0.0).otherwise(F.col("weight")))
+    return first + draw(others, novel**3 / F.sum("weight") ** 2, count // 2, half=2)
 
-def _leading_words(topics: list[np.ndarray], vocabulary: DataFrame, count: int) -> list[list[str]]:
-    best_slots = [np.argsort(-word_weights)[:count].tolist() for word_weights in topics]
-    leaders = vocabulary.where(F.col("slot").isin(*chain(*best_slots)))
-    words = {row.slot: row.word for row in leaders.collect()}
-    return [[words[slot] for slot in slots] for slots in best_slots]
 
+def _share_out(cells: DataFrame, model: _Model, smoothing: float) -> DataFrame:
+    """The expectation step: divide each cell's weight among the topics.
 
-def _telling_words(counts: DataFrame, max_files: float, limit: int) -> DataFrame:
-    """The model's vocabulary: each ``word`` with its ``slot`` from 0."""
-    words = (
-        counts.groupBy("word")
-        .agg(F.sum("word_count").alias("word_count"), F.count("*").alias("files"))
-        .where(F.col("files").between(2, max_files))
+    A file's own part is taken out of a topic before the topic is asked about the file's words, or
+    every file would cling to the topic that has memorised it. Squared shares keep mixes sparse.
+    """
+    topics, all_smoothing = model.topics, smoothing * model.n_words
+    files = model.files.withColumn("peak", F.greatest(*topics)).selectExpr(
+        "file_name",
+        "file_name_salts",
+        *(f"{t} / size AS share_{t}" for t in topics),
+        *(
+            f"(pow({t} / peak, 2) + {_OPENNESS}D) / ({total + all_smoothing}D - {t}) AS pull_{t}"
+            for t, total in zip(topics, model.totals)
+        ),
+    )
+    joined = _attach(cells, files, model.n_files, "file_name", salt_by="word")
+    joined = _attach(joined, model.words, model.n_words, "word", salt_by="file_name")
+    claims = (
+        f"pull_{t} * (greatest({t} - weight * share_{t}, 0) + {smoothing}D) AS {t}" for t in topics
+    )
+    return (
+        joined.selectExpr(*cells.columns, *claims)
+        .selectExpr("*", f"weight / ({' + '.join(topics)}) AS scale")
+        .selectExpr(*cells.columns, *(f"{t} * scale AS {t}" for t in topics))
     )
-    ranked = number_rows(words, [F.desc("word_count"), "word"]).where(F.col("place") <= limit)
-    return materialize(ranked.select("word", (F.col("place") - 1).alias("slot")))
 
 
-def _count_vectors(counts: DataFrame, size: int) -> DataFrame:
-    """One sparse vector per file, with at most ``size`` entries however long the file is.
+def _attach(cells: DataFrame, side: DataFrame, n_rows: int, key: str, salt_by: str) -> DataFrame:
+    """Join one side of the model, whose row for a large file or a common word is repeated."""
+    salts, salt = F.col(f"{key}_salts"), f"{key}_salt"
+    repeated = side.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(salts)
+    salted = cells.withColumn(salt, F.pmod(F.xxhash64(salt_by), salts))
+    return salted.join(broadcast_if_small(repeated, n_rows * len(side.columns) // 4), [key, salt])
 
-    ``CountVectorizer`` would need all of a file's words in one row. SQL has no constructor for
-    sparse vectors, but it can read their stored form from JSON, which keeps rows out of Python.
-    """
-    entries = F.sort_array(F.collect_list(F.struct("slot", "word_count")))
-    scale = F.least(_MAX_FILE_WEIGHT / F.sum("word_count"), F.lit(1.0))
-    files = counts.groupBy("file_name").agg(entries.alias("entries"), scale.alias("scale"))
-    stored_form = F.struct(
-        F.lit(0).alias("type"),
-        F.lit(size).alias("size"),
-        F.col("entries.slot").alias("indices"),
-        F.transform("entries.word_count", lambda count: count * F.col("scale")).alias("values"),
+
+def _sum_shares(shares: DataFrame, topics: list[str], pass_no: int) -> _Model:
+    """The maximisation step."""
+    by_file, by_word = ["file_name", "file_name_salts"], ["word", "word_salts"]
+    sums = shares.groupingSets([by_file, by_word], *by_file, *by_word).agg(
+        *(F.sum(topic).alias(topic) for topic in topics)
     )
-    holder = F.from_json(
-        F.to_json(F.struct(stored_form.alias("vector"))), StructType().add("vector", VectorUDT())
+    # Every share is in one file's row and in one word's.
+    halves = (F.expr(f"coalesce(sum({topic}), 0) / 2") for topic in topics)
+    rows, (n_files, n_words, *totals) = materialize_with(
+        sums, F.count("file_name"), F.count("word"), *halves, pass_no=pass_no
     )
-    return materialize(files.select("file_name", holder["vector"].alias("features")))
+    return _Model(rows, totals, n_files, n_words)
+
+
+def _join_alike(model: _Model) -> _Model:
+    """Join topics, the most alike first, and order what remains by falling weight."""
+    topics = model.topics
+    spread = model.words.select("*", F.posexplode(F.array(*topics)).alias("topic", "own"))
+    products = spread.groupBy("topic").agg(*(F.sum(F.col("own") * F.col(t)) for t in topics))
+    gram = np.array(sorted(products.collect()))[:, 1:]
+    peaks = np.array(model.files.selectExpr(*(f"max({t} / size)" for t in topics)).first())
+
+    groups = np.eye(len(topics))
+    while len(groups) > 1:
+        merged, is_faint = groups @ gram @ groups.T, groups @ peaks < _FAINT_SHARE
+        norms = np.sqrt(np.diag(merged))
+        urge = np.triu(merged / norms / norms[:, None] + (is_faint | is_faint[:, None]), 1)
+        if urge.max() < _MIN_ALIKE_COSINE:
+            break
+        first, second = np.unravel_index(urge.argmax(), urge.shape)
+        groups[first] += groups[second]
+        groups = np.delete(groups, second, axis=0)
+
+    groups = groups[np.argsort(-groups @ model.totals, kind="stable")]
+    sums = (f"{' + '.join(np.compress(group, topics))} AS t{i}" for i, group in enumerate(groups))
+    rows = model.rows.selectExpr(*model.rows.drop(*topics).columns, *sums)
+    return _Model(rows, (groups @ model.totals).tolist(), model.n_files, model.n_words)
+
+
+def _leading_words(words: DataFrame, n_topics: int, count: int) -> list[list[str]]:
+    entries = words.select("word", F.posexplode("weights").alias("topic", "weight"))
+    best = top_k(entries, count, [F.desc("weight"), "word"], by=["topic"])
+    leaders = [[] for _ in range(n_topics)]
+    for topic, _, word in sorted(best.select("topic", "place", "word").collect()):
+        leaders[topic].append(word)
+    return leaders

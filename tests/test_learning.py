@@ -140,13 +140,55 @@ def test_the_two_halves_of_a_file_get_the_same_topic(spark, sample_dir):
     assert np.mean(first[:, None] == second) <= 0.2
 
 
-def test_a_file_without_telling_words_gets_equal_shares(spark):
-    texts = ["sea " * 50, "sea " * 50, "farm " * 50, "farm " * 50, "... alone"]
-    topics = learn_topics(spark.createDataFrame(enumerate(texts), ["file_name", "line"]))
+def themed_lines(names, lines_per_file, n_words=30):
+    """Made-up files whose words are the part of their name before a dash, plus a number."""
+    rng = random.Random(0)
+
+    def line(theme):
+        return " ".join(["the", *(f"{theme}{rng.randrange(n_words)}" for _ in range(10))])
+
+    return [(name, line(name.split("-")[0])) for name in names for _ in range(lines_per_file)]
+
+
+def leading_theme_of_each_file(topics):
+    themes = [{word.rstrip("0123456789") for word in words} for words in topics.leading_words]
+    return {name: themes[np.argmax(shares)] for name, shares in topics.mixes.collect()}
+
+
+@pytest.mark.parametrize(
+    ("names", "lines_per_file"),
+    [
+        (["sea", "farm", "city"], 20),
+        ([f"{theme}-{n}" for theme in ("sea", "farm", "city") for n in range(400)], 2),
+    ],
+    ids=["three files", "1200 files"],
+)
+def test_each_theme_gets_a_topic_however_many_files_there_are(spark, names, lines_per_file):
+    rows = themed_lines(names, lines_per_file)
+    topics = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]), max_topics=12)
+    assert len(topics.leading_words) == 3
+    assert leading_theme_of_each_file(topics) == {name: {name.split("-")[0]} for name in names}
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_a_theme_of_the_rarest_words_is_found_with_salted_joins(spark, monkeypatch):
+    monkeypatch.setattr("tallygrid.plans.joins.BROADCAST_ROW_LIMIT", 0)
+    monkeypatch.setattr("tallygrid.learning.topics._CELLS_PER_SALT", 10_000)
+    common = " ".join(f"common{n}" for n in range(51_000))
+    rare = " ".join(f"rare{n}" for n in range(2_000))
+    rows = [("common-1", common), ("common-2", common)] * 3 + [("rare-1", rare), ("rare-2", rare)] * 2
+    topics = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]), passes=2)
+    assert topics.words.count() == 53_000
+    assert leading_theme_of_each_file(topics) == {name: {name[:-2]} for name, _ in rows}
+
+
+def test_a_file_without_words_gets_equal_shares(spark):
+    texts = ["sea " * 50, "sea " * 50, "farm " * 50, "farm " * 50, "... !"]
+    topics = learn_topics(spark.createDataFrame(enumerate(texts), ["file_name", "line"]), passes=1)
     assert sorted(words[0] for words in topics.leading_words) == ["farm", "sea"]
     assert rows_of(topics.mixes)[-1] == (4, [0.5, 0.5])
 
 
-def test_text_without_telling_words_is_one_topic(spark):
-    report = learn_topics(lines_frame(spark, ["...", "alone"])).report()
-    assert rows_of(report) == [("a.txt", 1, 1.0, "")]
+def test_a_single_file_is_one_topic_of_its_most_frequent_words(spark):
+    report = learn_topics(lines_frame(spark, ["b a b", "c B a"] * 1500), leading=2).report()
+    assert rows_of(report) == [("a.txt", 1, 1.0, "b a")]

@@ -14,6 +14,7 @@ from tallygrid.operators.transactions.rule import (
     qualifying_transactions,
 )
 from tallygrid.plans.running import running_totals
+from tallygrid.plans.scratch import materialize_with
 
 
 def item_count_stats(transactions: DataFrame) -> DataFrame:
@@ -166,19 +167,35 @@ def approx_basket_quantiles(
 def total_by_items_fit(transactions: DataFrame, rule: ValueRule = DEFAULT_RULE) -> DataFrame:
     """The least-squares line ``total = intercept + slope * items`` through the qualifying rows.
 
-    One row, from one pass. With fewer than two distinct item counts there is no line, and
-    ``intercept``, ``slope`` and ``rmse`` are null.
+    One row, from one pass over the input. With fewer than two distinct item counts there is no
+    line, and ``intercept``, ``slope`` and ``rmse`` are null. Residuals are summed per item count,
+    as taking the explained variance from the whole would lose them next to one extreme row.
     """
-    total, items = F.col("trans_total"), F.col("trans_num_items")
-    has_line = F.min(items) < F.max(items)
-    slope = F.regr_slope(total, items)
-    unexplained = F.var_pop(total) - slope * F.covar_pop(total, items)
-    return known(qualifying_transactions(transactions, rule), "trans_num_items").agg(
-        F.count("*").alias("transaction_count"),
-        F.when(has_line, F.regr_intercept(total, items)).alias("intercept"),
-        F.when(has_line, slope).alias("slope"),
-        F.when(has_line, F.sqrt(F.greatest(unexplained, F.lit(0.0)))).alias("rmse"),
+    n, items, mean = F.col("n"), F.col("trans_num_items").cast("double"), F.col("mean")
+
+    def average(value: Column) -> Column:
+        return F.sum(n * value) / F.sum(n)
+
+    per_count = (
+        known(qualifying_transactions(transactions, rule), "trans_num_items")
+        .groupBy("trans_num_items")
+        .agg(
+            F.count("*").alias("n"),
+            F.avg("trans_total").alias("mean"),
+            F.var_pop("trans_total").alias("variance"),
+        )
+    )
+    groups, (n_groups, mean_items, mean_total) = materialize_with(
+        per_count, F.count(n), average(items), average(mean)
     )
+    line = dict.fromkeys(("intercept", "slope", "rmse"), F.lit(None).cast("double"))
+    if n_groups > 1:
+        dx, dy = items - mean_items, mean - mean_total
+        slope = groups.agg(average(dx * dy) / average(dx * dx)).first()[0]
+        rmse = F.sqrt(average(F.col("variance") + (dy - slope * dx) ** 2))
+        line.update(intercept=F.lit(mean_total - slope * mean_items), slope=F.lit(slope), rmse=rmse)
+    count = F.zeroifnull(F.sum(n)).alias("transaction_count")
+    return groups.agg(count, *(value.alias(name) for name, value in line.items()))
 
 
 def _summed_statistics() -> list[Column]:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.jobs.errors import report_skipped
-from tallygrid.operators.spatial.cells import cell_or_null, total_points
+from tallygrid.operators.spatial.cells import cell_or_null
 from tallygrid.operators.spatial.neighbors import neighborhood_totals, relative_density
 from tallygrid.operators.spatial.ranking import (
     TOP_CELLS,
@@ -16,7 +16,7 @@ from tallygrid.operators.spatial.ranking import (
     neighbor_scores,
     top_cells,
 )
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize, materialize_with
 from tallygrid.sources import filesystem
 from tallygrid.sources.points import parse_points
 from tallygrid.sources.reports import parse_pairs, write_pairs
@@ -60,20 +60,23 @@ def run_hotspot_job(
 
     # The only pass over the input. Skipped lines gather under a null cell.
     points = parse_points(read_lines(spark, input_path))
-    tally = materialize(points.groupBy(cell_or_null(grid)).agg(F.count("*").alias("point_count")))
     is_skipped = F.col("cell_id").isNull()
-    skipped = total_points(tally.where(is_skipped))
+    tally, (skipped,) = materialize_with(
+        points.groupBy(cell_or_null(grid)).agg(F.count("*").alias("point_count")),
+        F.zeroifnull(F.sum(F.when(is_skipped, F.col("point_count")))),
+    )
     report_skipped(skipped, strict=strict)
 
     totals = neighborhood_totals(tally.where(~is_skipped), grid)
     scores = materialize(relative_density(totals, grid, float32=as_written))
+    top = materialize(top_cells(scores, k).select("cell_id", "score"))
     write_pairs(
-        top_cells(scores, k).select("cell_id", "score"),
+        top,
         f"{folder}/{RANKING_FOLDER}",
         single_file=True,
         order_by=[F.desc("score"), "cell_id"],
     )
-    pairs = neighbor_scores(scores, grid, k, LEGACY_SOUTH_CUTOFF if as_written else None)
+    pairs = neighbor_scores(top, scores, grid, k, LEGACY_SOUTH_CUTOFF if as_written else None)
     write_pairs(
         collect_neighbors(pairs).select("cell_id", "report"),
         f"{folder}/{NEIGHBORS_FOLDER}",

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.functions.numbers import parse_decimal
 from tallygrid.jobs.errors import report_skipped
-from tallygrid.operators.transactions.baskets import basket_report
 from tallygrid.operators.transactions.rule import (
     DEFAULT_RULE,
     ValueRule,
     high_value_transactions,
     qualifying_transactions,
 )
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize, materialize_with
 from tallygrid.sources import filesystem
 from tallygrid.sources.reports import parse_rows, preview, write_rows
 from tallygrid.sources.text import read_lines
@@ -48,14 +48,18 @@ def run_transaction_job(
     typed = read_amounts(as_text)
     rows, applied = (as_text, rule.without_thresholds()) if as_written else (typed, rule)
 
-    # Only skipped lines lack a customer, so the pass that counts per customer counts them too.
-    tally = materialize(rows.groupBy("cust_id").agg(F.count("*").alias("lines"), *applied.counts()))
+    # The only full pass over the input. Skipped lines are those without a customer.
     is_skipped = F.col("cust_id").isNull()
-    skipped = tally.where(is_skipped).agg(F.zeroifnull(F.sum("lines"))).first()[0]
+    tally, (skipped,) = materialize_with(
+        _tally(rows, applied, totals_are_text=as_written),
+        F.zeroifnull(F.sum(F.when(is_skipped, F.col("lines")))),
+    )
     report_skipped(skipped, strict=strict)
 
-    transactions, counts = typed.where("accepted").select(*FIELDS), tally.where(~is_skipped)
-    baskets = materialize(basket_report(rows.where("accepted"), applied))
+    transactions, tally = typed.where("accepted").select(*FIELDS), tally.where(~is_skipped)
+    sums = (F.sum(name).alias(name) for name in ("base_count", "high_count"))
+    counts = materialize(tally.groupBy("cust_id").agg(*sums))
+    baskets = materialize(_basket_report(tally))
     customers = counts.where(applied.flags()).select("cust_id")
     stages = {
         "T1: qualifying transactions": qualifying_transactions(transactions, rule),
@@ -97,5 +101,35 @@ def read_transaction_reports(
     )
 
 
+def _tally(rows: DataFrame, rule: ValueRule, *, totals_are_text: bool) -> DataFrame:
+    """Per customer and item count, all that either report needs."""
+    total = F.when(rule.qualifies(), F.col("trans_total"))
+    return (
+        rows.withColumn("amount", parse_decimal(total) if totals_are_text else total)
+        .groupBy("cust_id", "trans_num_items")
+        .agg(
+            F.count("*").alias("lines"),
+            *rule.counts(),
+            F.count("amount").alias("amounts"),
+            F.sum("amount").alias("sum_total"),
+            F.min(total).alias("min_total"),
+            F.max(total).alias("max_total"),
+        )
+    )
+
+
+def _basket_report(tally: DataFrame) -> DataFrame:
+    return (
+        tally.where(F.col("base_count") > 0)
+        .groupBy("trans_num_items")
+        .agg(
+            F.sum("sum_total").alias("sum_total"),
+            F.try_divide(F.sum("sum_total"), F.sum("amounts")).alias("avg_total"),
+            F.min("min_total").alias("min_total"),
+            F.max("max_total").alias("max_total"),
+        )
+    )
+
+
 def _positive(counts: DataFrame, name: str) -> DataFrame:
     return counts.select("cust_id", name).where(F.col(name) > 0)

@@ -49,17 +49,18 @@ def hotspots(
 
 
 def neighbor_scores(
+    top: DataFrame,
     scores: DataFrame,
     grid: Grid = DEFAULT_GRID,
     k: int = TOP_CELLS,
     south_cutoff: int | None = None,
 ) -> DataFrame:
-    """One row per top cell and scored neighbour, whether that is a top cell or not.
+    """One row for each of the at most ``k`` cells in ``top`` and each neighbour in ``scores``.
 
     Adds ``neighbor_id``, ``neighbor_score`` and ``neighbor_fraction``, which holds the exact
     ``numerator`` and ``denominator`` of that score.
     """
-    wanted = expand_neighbors(top_cells(scores, k), grid, south_cutoff)
+    wanted = expand_neighbors(top, grid, south_cutoff)
     offered = scores.select(
         F.col("cell_id").alias("neighbor_id"),
         F.col("score").alias("neighbor_score"),
@@ -71,6 +72,14 @@ def neighbor_scores(
     return broadcast_if_small(wanted, max_rows=8 * k).join(offered, "neighbor_id")
 
 
+def hotspot_surroundings(
+    points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = TOP_CELLS
+) -> DataFrame:
+    """The :func:`neighbor_scores` of the hotspots. The map is scored once for both."""
+    scores = materialize(score_cells(cell_counts(points, grid), grid))
+    return neighbor_scores(top_cells(scores, k), scores, grid, k)
+
+
 def collect_neighbors(pairs: DataFrame, score_text: Column | None = None) -> DataFrame:
     """Fold the rows of :func:`neighbor_scores` into one per cell.
 
@@ -91,7 +100,7 @@ def hotspot_neighbors(
     points: DataFrame, grid: Grid = DEFAULT_GRID, k: int = TOP_CELLS, decimals: int = 4
 ) -> DataFrame:
     """One ``report`` line per hotspot with its neighbours' scores, cut to ``decimals`` digits."""
-    pairs = neighbor_scores(score_cells(cell_counts(points, grid), grid), grid, k)
+    pairs = hotspot_surroundings(points, grid, k)
     fraction = F.col("neighbor_fraction")
     score_text = format_fraction(fraction["numerator"], fraction["denominator"], decimals)
     return collect_neighbors(pairs, score_text).select(

@@ -14,7 +14,7 @@ from tallygrid.operators.spatial import (
     sampling,
     timeline,
 )
-from tallygrid.plans.scratch import scratch_folder
+from tallygrid.plans.scratch import kept_or_scratch
 from tallygrid.sources.tables import read_table
 
 _RANKING = ("cell_id", "place", "point_count", "score")
@@ -77,7 +77,7 @@ def hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def neighbor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per hotspot and scored neighbour."""
-    pairs = ranking.neighbor_scores(_scores(spark, data_dir))
+    pairs = ranking.hotspot_surroundings(_points(spark, data_dir))
     return pairs.select("cell_id", "neighbor_id", "neighbor_score")
 
 
@@ -123,9 +123,9 @@ def hotspot_significance(spark: SparkSession, data_dir: str) -> DataFrame:
     return ranking.hotspot_significance(cell_counts(spark, data_dir))
 
 
-def daily_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_hotspots(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Backfill a table with the ranking of every day, and return what it holds."""
-    table = DailyHotspotTable(spark, scratch_folder(spark, "daily-hotspots"))
+    table = DailyHotspotTable(spark, kept_or_scratch(spark, store))
     table.backfill(_points(spark, data_dir))
     return table.read()
 
@@ -135,10 +135,9 @@ def hotspot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.hotspot_persistence(_points(spark, data_dir))
 
 
-def density_pyramid(spark: SparkSession, data_dir: str) -> DataFrame:
+def density_pyramid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the counts at seven zoom levels for a heat map, and return what is stored."""
-    path = f"{scratch_folder(spark, 'density-pyramid')}/counts"
-    return store_density_pyramid(_points(spark, data_dir), path)
+    return store_density_pyramid(_points(spark, data_dir), kept_or_scratch(spark, store))
 
 
 def smoothed_density(spark: SparkSession, data_dir: str) -> DataFrame:

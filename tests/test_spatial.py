@@ -96,7 +96,8 @@ def test_isolated_cells_vanish_and_empty_cells_can_rank(sample_scores):
     ],
 )
 def test_neighbor_reports(sample_scores, cutoff, pair_count, report):
-    pairs = ranking.neighbor_scores(sample_scores, south_cutoff=cutoff)
+    top = ranking.top_cells(sample_scores)
+    pairs = ranking.neighbor_scores(top, sample_scores, south_cutoff=cutoff)
     lines = {row.cell_id: row for row in ranking.collect_neighbors(pairs).collect()}
     assert len(lines) == 38
     assert sum(len(row.neighbors) for row in lines.values()) == pair_count

@@ -5,12 +5,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.operators.text.counts import ranked_vocabulary
+from tallygrid.operators.text.counts import file_summary, ranked_vocabulary
 from tallygrid.operators.text.tokens import tokenize
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize_with
 from tallygrid.sources import filesystem
-from tallygrid.sources.reports import format_line, parse_pairs, write_pairs
-from tallygrid.sources.text import read_lines
+from tallygrid.sources.reports import format_line, parse_pairs, preview, write_pairs
+from tallygrid.sources.text import hidden_files, read_lines
 
 SPACES_AND_COMMAS = " ,"
 
@@ -30,21 +30,35 @@ def run_word_count_job(
     delimiters: str = " ",
     style: str = "tuple",
 ) -> WordRun:
-    """Write a ``(word,count)`` line per distinct token to a new folder, and print both sizes."""
+    """Write a ``(word,count)`` line per distinct token to a new folder.
+
+    Prints the 20 most frequent as ``word:count``, and the numbers of lines and distinct words.
+    """
     filesystem.require_absent(spark, output_path)
     # Every line has a first token or a blank row, so one pass counts the lines too.
     starts_line = F.coalesce("word_no", F.lit(1)) == 1
-    tally = materialize(
+    tally, sizes = materialize_with(
         tokenize(read_lines(spark, input_path), delimiters, keep_blank=True)
         .groupBy("word")
-        .agg(F.count("*").alias("word_count"), F.count_if(starts_line).alias("lines"))
+        .agg(F.count("*").alias("word_count"), F.count_if(starts_line).alias("lines")),
+        F.zeroifnull(F.sum("lines")),
+        F.count("word"),
     )
-    write_pairs(tally.where(F.col("word").isNotNull()).drop("lines"), output_path, style)
-    run = WordRun(*tally.agg(F.zeroifnull(F.sum("lines")), F.count("word")).first())
+    counts, run = tally.where(F.col("word").isNotNull()).drop("lines"), WordRun(*sizes)
+    write_pairs(counts, output_path, style)
+    for word, count in preview(counts, order_by=[F.desc("word_count"), "word"]).collect():
+        print(f"{word}:{count}")
     print(f"Lines: {run.line_count}\nDistinct words: {run.vocabulary_size}")
     return run
 
 
+def check_delivery(spark: SparkSession, folder: str) -> DataFrame:
+    """The :func:`file_summary` of a plain folder. A file that Spark cannot read has null counts."""
+    unread = F.lit(hidden_files(spark, folder)).cast("array<string>")
+    named = spark.range(1).select(F.explode(unread).alias("file_name"))
+    return file_summary(read_lines(spark, folder)).unionByName(named, allowMissingColumns=True)
+
+
 def read_word_counts(spark: SparkSession, path: str, style: str = "tuple") -> DataFrame:
     """Written frequencies as a table of ``word`` and ``word_count``."""
     pairs = parse_pairs(read_lines(spark, path), "word", "word_count", style)

@@ -13,7 +13,7 @@ from tallygrid.jobs.transactions import read_transaction_reports, run_transactio
 from tallygrid.jobs.words import SPACES_AND_COMMAS, read_word_counts, run_word_count_job
 from tallygrid.operators.text.counts import file_summary, word_report
 from tallygrid.operators.transactions.customers import customer_counts
-from tallygrid.plans.scratch import scratch_folder
+from tallygrid.plans.scratch import kept_or_scratch, scratch_folder
 from tallygrid.sources import points, reports, text, transactions
 from tallygrid.sources.tables import read_table
 
@@ -58,18 +58,18 @@ def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text files and count the lines of each, to confirm that a delivery is complete."""
     path = f"{scratch_folder(spark, 'delivery')}/files"
     text.write_files(read_table(spark, data_dir, "text_lines"), path)
-    return file_summary(text.read_lines(spark, path, in_parts=True))
+    return file_summary(text.read_files(spark, path))
 
 
-def ingest_points(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_points(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land the point lines as a typed table, setting unreadable ones aside."""
-    path = f"{scratch_folder(spark, 'ingest')}/points"
+    path = kept_or_scratch(spark, store)
     return land_points(read_table(spark, data_dir, "point_lines"), path).table
 
 
-def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_transactions(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Land the transaction lines as a typed table, setting short ones aside."""
-    path = f"{scratch_folder(spark, 'ingest')}/transactions"
+    path = kept_or_scratch(spark, store)
     return land_transactions(read_table(spark, data_dir, "transaction_lines"), path).table
 
 

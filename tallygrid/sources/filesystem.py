@@ -46,6 +46,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def matching_files(spark: SparkSession, glob: str) -> list[str]:
+    """The sorted names of the files, not folders, that match the pattern."""
+    system, pattern = _resolve(spark, glob)
+    return sorted(s.getPath().getName() for s in system.globStatus(pattern) or () if s.isFile())
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     """The size of a file, or of all files below a folder."""
     system, location = _resolve(spark, path)
@@ -65,6 +71,13 @@ def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, path: str) -> bytes:
+    """The content of a small file."""
+    system, location = _resolve(spark, path)
+    with closing(system.open(location)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def make_temporary_folder(spark: SparkSession, parent: str, prefix: str) -> str:
     """Create a folder of a new, random name. It alone is removed when the application ends."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
@@ -85,6 +98,26 @@ def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> Iterator[
         system.delete(location, True)
 
 
+class OwnPaths:
+    """Paths that did not exist until this object claimed them. It removes no others."""
+
+    def __init__(self, spark: SparkSession) -> None:
+        self._spark = spark
+        self._claimed: set[str] = set()
+
+    def claim(self, path: str) -> str:
+        """Note a path that is about to be written, and return it."""
+        require_absent(self._spark, path)
+        self._claimed.add(path)
+        return path
+
+    def remove(self, path: str) -> None:
+        """Remove a claimed file or folder."""
+        self._claimed.remove(path)
+        system, location = _resolve(self._spark, path)
+        system.delete(location, True)
+
+
 def _resolve(spark: SparkSession, path: str):
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
     return location.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), location

@@ -1,5 +1,7 @@
 """Text files as tables of lines, and back."""
 
+import warnings
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,19 +9,19 @@ from tallygrid.functions.partitions import position_in_partition
 from tallygrid.sources import filesystem
 
 _BYTE_ORDER_MARK = "\ufeff"
+# A code point that Unicode reserves for private use within a program.
+_SHIELD = "\ufdd0"
 _GLOB_CHARACTERS = r"[\\*?\[\]{}]"
 
 
-def read_lines(spark: SparkSession, path: str | list[str], *, in_parts: bool = False) -> DataFrame:
+def read_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
     """One row per line, blank ones included: ``line`` and the ``file_name`` it came from.
 
     Lines may end in a line feed, a carriage return or both, and a byte order mark at the start of
-    a file is dropped. ``in_parts`` reads one folder in the layout of :func:`write_files`.
+    a file is dropped. A folder with :func:`hidden_files` causes a warning.
     """
-    if in_parts and filesystem.any_match(spark, f"{path}/file_name=*"):
-        lines = spark.read.schema("line STRING, file_name STRING").text(path)
-        # Spark reads an empty partition value back as null.
-        return lines.fillna("", "file_name")
+    if isinstance(path, str) and (hidden := hidden_files(spark, path)):
+        warnings.warn(f"{len(hidden)} files in {path} are not read, e.g. {hidden[0]}", stacklevel=2)
     # The name comes percent-encoded, with a plus sign standing for itself and not for a space.
     encoded = F.col("_metadata.file_name")
     decoded = F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B")))
@@ -27,6 +29,15 @@ def read_lines(spark: SparkSession, path: str | list[str], *, in_parts: bool = F
     return spark.read.schema("line STRING").text(path).select("line", name.alias("file_name"))
 
 
+def hidden_files(spark: SparkSession, folder: str) -> list[str]:
+    """The files that Spark will not read, as their names start with ``_`` or ``.``.
+
+    The success markers and checksums that Spark's own writers leave are not among them.
+    """
+    names = filesystem.matching_files(spark, f"{folder}/[_.]*")
+    return [name for name in names if name != "_SUCCESS" and not name.endswith(".crc")]
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Each ``file_name`` of a folder with a ``path`` for :func:`read_lines`. No file is opened."""
     literal_path = F.regexp_replace("path", _GLOB_CHARACTERS, r"\\$0").alias("path")
@@ -44,11 +55,25 @@ def write_lines(lines: DataFrame, path: str) -> None:
 
 
 def write_files(lines: DataFrame, path: str) -> None:
-    """Restore the files of a line table, each as a folder ``file_name=<name>`` of parts.
+    """Write the files of a line table for :func:`read_files`, each as a folder of text parts.
 
-    In name order, the parts hold the file's lines by ``line_id``. Most files have a single part,
-    and a large one is shared among tasks.
+    There is no shuffle: every task writes the lines that it holds, so a large file is no burden.
+    Names are encoded, as Spark gives some folder names a meaning. Any line may start a part, so
+    one that starts with a byte order mark gets a shield that keeps readers from dropping the mark.
     """
-    order = ("file_name", "line_id")
-    ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    ordered.select("line", "file_name").write.partitionBy("file_name").text(path)
+    line = F.col("line")
+    needs_shield = line.startswith(_BYTE_ORDER_MARK) | line.startswith(_SHIELD)
+    shielded = F.when(needs_shield, F.concat(F.lit(_SHIELD), line)).otherwise(line)
+    name = F.translate(F.base64(F.col("file_name").cast("binary")), "+/=\r\n", "-_")
+    parts = lines.select(shielded, F.concat(F.lit("n"), name).alias("file"))
+    parts.write.partitionBy("file").text(path)
+
+
+def read_files(spark: SparkSession, path: str) -> DataFrame:
+    """Exactly the ``line`` and ``file_name`` rows that :func:`write_files` was given."""
+    if not filesystem.any_match(spark, f"{path}/file=*"):
+        return read_lines(spark, path)
+    line, name = F.col("line"), F.translate(F.substr("file", F.lit(2)), "-_", "+/")
+    bare = F.when(line.startswith(_SHIELD), F.substr(line, F.lit(2))).otherwise(line)
+    parts = spark.read.schema("line STRING, file STRING").text(path)
+    return parts.select(bare.alias("line"), F.unbase64(name).cast("string").alias("file_name"))

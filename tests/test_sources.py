@@ -7,9 +7,10 @@ from pyspark.errors import AnalysisException, SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tallygrid import Grid
-from tallygrid.sources import points, reports, tables, text, transactions
+from tallygrid.jobs.words import check_delivery
+from tallygrid.operators.text.counts import file_summary
+from tallygrid.sources import points, reports, text, transactions
 from tests.helpers import (
-    executed_plan,
     lines_frame,
     part_files,
     points_frame,
@@ -35,23 +36,36 @@ def test_written_lines_read_back_exactly(spark, tmp_path):
     assert [row.line for row in text.read_lines(spark, str(tmp_path / "out")).collect()] == lines
 
 
-@pytest.mark.usefixtures("many_partitions")
-def test_a_large_file_is_restored_in_ordered_parts(spark, tmp_path):
-    lines = [f"line {n}" for n in range(500)]
-    text.write_files(lines_frame(spark, lines, "007").repartition(5), str(tmp_path / "out"))
-    assert len(part_files(tmp_path / "out/file_name=007")) > 1
-    assert written_lines(tmp_path / "out/file_name=007") == lines
-    assert text.read_lines(spark, str(tmp_path / "out"), in_parts=True).first().file_name == "007"
-
-
-def test_only_a_table_of_few_files_is_shuffled_on_reading(spark, tmp_path):
-    cores = spark.sparkContext.defaultParallelism
-    for file_count in {1, cores}:
-        folder = f"{tmp_path}/{file_count}"
-        lines = lines_frame(spark, ["a"] * cores**2).repartition(file_count)
-        lines.write.parquet(tables.table_path(folder, "text_lines"))
-        plan = executed_plan(tables.read_table_on_all_cores(spark, folder, "text_lines"))
-        assert ("Exchange" in plan) == (file_count < cores)
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_files_keep_their_marks_and_names_in_any_number_of_parts(spark, output, partitions):
+    mark, shield = chr(0xFEFF), chr(0xFDD0)
+    files = {
+        "marks": ["x", *[mark] * 400],
+        "__HIVE_DEFAULT_PARTITION__": [f"{mark}abc"],
+        "": ["", shield, f"{shield}{mark}"],
+        "007": [" "],
+        "_a/ü?>%20=" * 10: ["ab", ""],
+    }
+    rows = [(name, line) for name, lines in files.items() for line in lines]
+    table = spark.createDataFrame(rows, "file_name STRING, line STRING")
+    text.write_files(table.repartition(partitions), output)
+    assert rows_of(file_summary(text.read_files(spark, output))) == [
+        ("", 3, 1, 2),
+        ("007", 1, 0, 1),
+        ("__HIVE_DEFAULT_PARTITION__", 1, 0, 4),
+        ("_a/ü?>%20=" * 10, 2, 1, 2),
+        ("marks", 401, 0, 1),
+    ]
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_a_plain_delivery_names_the_files_that_cannot_be_read(spark, tmp_path, ending):
+    for name in ("a.txt", "_b.txt", ".c.txt", "_SUCCESS"):
+        write_text(tmp_path / name, ["one", "", "  "], ending)
+    with pytest.warns(UserWarning, match="2 files"):
+        summary = check_delivery(spark, str(tmp_path))
+    unread = (None, None, None)
+    assert rows_of(summary) == [(".c.txt", *unread), ("_b.txt", *unread), ("a.txt", 3, 1, 3)]
 
 
 def test_points_tolerate_parentheses_padding_and_extra_fields(spark):

@@ -3,18 +3,22 @@
 A load becomes visible all at once, so one that was stopped midway can simply be run again.
 """
 
-import uuid
+from collections.abc import Sequence
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallygrid.functions.numbers import int_div
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.cells import cell_or_null
 from tallygrid.operators.transactions.versions import clean_totals, latest_versions
-from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.ranking import number_rows
+from tallygrid.plans.scratch import materialize_with, scratch_folder
+from tallygrid.sources import filesystem
 from tallygrid.sources.points import parse_points
-from tallygrid.sources.store import MergeTable
+from tallygrid.sources.store import MergeTable, PartitionedTable
 from tallygrid.sources.tables import SCHEMAS
 from tallygrid.sources.text import list_files, read_lines
 
@@ -32,32 +36,37 @@ class CellCountTable:
         self._table = MergeTable(spark, path, schema, combine=_sum_counts)
         self._grid = grid
 
-    def merge_folder(self, folder: str) -> int:
-        """Add the files of a folder whose names are new, without opening the others."""
+    def merge_folder(self, folder: str, files_per_load: int = 10_000) -> int:
+        """Add the files of a folder whose names are new, without opening the others.
+
+        They are merged in as many loads as it takes, so the list of a load's paths stays short.
+        """
         unseen = list_files(self._spark, folder).join(self.files(), "file_name", "left_anti")
-        paths = [file.path for file in unseen.collect()]
-        return self.merge(read_lines(self._spark, paths)) if paths else 0
+        unseen, (count,) = materialize_with(unseen, F.count("*"))
+        files = unseen.repartition(count // files_per_load + 1).toLocalIterator()
+        merged = 0
+        while paths := [file.path for file in islice(files, files_per_load)]:
+            merged += self.merge(read_lines(self._spark, paths))
+        return merged
 
     def merge(self, lines: DataFrame) -> int:
-        """Add whole files, given as ``file_name`` and ``line``; return how many were new."""
-        offered = materialize(
-            lines.select("file_name").distinct().join(self.files(), "file_name", "left")
-        )
-        file_count, repeat_count = offered.agg(F.count("*"), F.count("point_count")).first()
-        if file_count == repeat_count:
-            return 0
-        if repeat_count:
-            repeats = offered.where(F.col("point_count").isNotNull())
-            lines = lines.join(broadcast_if_small(repeats, repeat_count), "file_name", "left_anti")
-        tallies = (
+        """Add whole files, given as ``file_name`` and ``line``; return how many were new.
+
+        The lines are read once. The counts of files that turn out to be known are left out.
+        """
+        points = F.sum(F.when(F.col("cell_id").isNotNull(), F.col("count")).otherwise(0))
+        tallies, (new_files,) = materialize_with(
             parse_points(lines)
-            .select(cell_or_null(self._grid), "file_name")
-            .withColumn("on_grid", F.col("cell_id").isNotNull())
+            .groupBy(cell_or_null(self._grid), "file_name")
+            .count()
+            .join(self.files(), "file_name", "left_anti")
             .groupingSets([["cell_id"], ["file_name"]], "cell_id", "file_name")
-            .agg(F.count_if("on_grid").alias("point_count"))
+            .agg(points.alias("point_count")),
+            F.count("file_name"),
         )
-        self._table.merge(tallies, label=uuid.uuid4().hex)
-        return file_count - repeat_count
+        if new_files:
+            self._table.merge(tallies)
+        return new_files
 
     def read(self) -> DataFrame:
         """``cell_id`` and ``point_count`` of the occupied cells."""
@@ -72,33 +81,65 @@ class CellCountTable:
 
 
 class TransactionTable:
-    """The current version of every transaction. The order of the loads does not matter."""
+    """The current version of every transaction. The order of the loads does not matter.
 
-    def __init__(self, spark: SparkSession, path: str) -> None:
+    Transactions are stored in ``buckets`` by a hash of their id, a number that is fixed by the
+    first load. A load rewrites the buckets that it touches, so a read is a plain scan.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, buckets: int = 16) -> None:
+        self._bucket = f"bucket_of_{buckets}"
+        self._bucket_of_id = F.pmod(F.xxhash64("trans_id"), F.lit(buckets))
         schema = (
             "trans_id BIGINT, cust_id BIGINT, trans_total DOUBLE, trans_num_items INT,"
-            " trans_desc STRING, arrived_at TIMESTAMP_NTZ"
+            f" trans_desc STRING, arrived_at TIMESTAMP_NTZ, {self._bucket} BIGINT"
         )
-        self._current = MergeTable(spark, f"{path}/current", schema, combine=latest_versions)
+        self._current = PartitionedTable(spark, f"{path}/current", schema, self._bucket)
         self._without_id = MergeTable(spark, f"{path}/without_id", SCHEMAS["transaction_records"])
 
-    def upsert(self, records: DataFrame, load_name: str) -> None:
-        """Insert new ids, update known ones and set rows without an id aside.
+    def upsert(self, records: DataFrame, load_name: str) -> bool:
+        """Insert new ids, update known ones and set rows without an id aside, reading them once.
 
-        A load whose name is known changes nothing.
+        Returns false, and changes nothing, if a load of this name has been applied before.
         """
-        records, has_id = clean_totals(records), F.col("trans_id").isNotNull()
-        self._without_id.merge(records.where(~has_id), load_name)
-        self._current.merge(latest_versions(records.where(has_id)), load_name)
+        if self._current.has(load_name):
+            return False
+        has_id = F.col("trans_id").isNotNull()
+        typed = clean_totals(records.to(StructType.fromDDL(SCHEMAS["transaction_records"])))
+        load, (touched,) = materialize_with(typed, F.collect_set(F.when(has_id, self._bucket_of_id)))
+        stored = self._current.read(touched).drop(self._bucket)
+        self._without_id.merge(load.where(~has_id), load_name)
+
+        winners = latest_versions(stored.unionByName(load.where(has_id).select(stored.columns)))
+        placed = winners.withColumn(self._bucket, self._bucket_of_id)
+        self._current.replace(placed.hint("rebalance", self._bucket), label=load_name)
+        return True
 
     def read(self) -> DataFrame:
         """The five fields of every transaction's winning version."""
-        return self._current.read().drop("arrived_at")
+        return self._current.read().drop("arrived_at", self._bucket)
 
     def without_id(self) -> DataFrame:
         """The rows that were set aside."""
         return self._without_id.read()
 
 
+def number_loads(df: DataFrame, order: Sequence[str], loads: int) -> DataFrame:
+    """Add a ``load`` that cuts the ordered rows into equal runs. Enough rows leave none empty."""
+    numbered = number_rows(df, order)
+    load = int_div((F.col("place") - 1) * loads, max(1, numbered.count()))
+    return numbered.withColumn("load", load).drop("place")
+
+
+def stage_loads(df: DataFrame) -> list[DataFrame]:
+    """Write the rows of each ``load`` to a folder of their own, so that it reads no others."""
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'loads')}/rows"
+    df.write.partitionBy("load").parquet(path)
+    names = (name for name in filesystem.list_names(spark, path) if name.startswith("load="))
+    reader = spark.read.schema(df.drop("load").schema)
+    return [reader.parquet(f"{path}/{name}") for name in sorted(names, key=len)]
+
+
 def _sum_counts(rows: DataFrame) -> DataFrame:
     return rows.groupBy("cell_id", "file_name").agg(F.sum("point_count").alias("point_count"))

@@ -6,10 +6,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.grid import DEFAULT_GRID, Grid
-from tallygrid.operators.spatial.ranking import TOP_CELLS
 from tallygrid.operators.spatial.maps import density_pyramid
+from tallygrid.operators.spatial.ranking import TOP_CELLS
 from tallygrid.operators.spatial.timeline import daily_hotspots, points_seen_on
-from tallygrid.sources.store import DailyTable
+from tallygrid.sources.store import PartitionedTable
 
 
 class DailyHotspotTable:
@@ -21,7 +21,7 @@ class DailyHotspotTable:
     def __init__(
         self, spark: SparkSession, path: str, grid: Grid = DEFAULT_GRID, k: int = TOP_CELLS
     ) -> None:
-        self._table = DailyTable(spark, path, self._SCHEMA, "seen_on")
+        self._table = PartitionedTable(spark, path, self._SCHEMA, "seen_on")
         self._grid = grid
         self._k = k
 
@@ -30,7 +30,7 @@ class DailyHotspotTable:
         if dates is not None:
             points = points_seen_on(points, dates)
         rankings = daily_hotspots(points, self._grid, self._k).select(*self._COLUMNS)
-        self._table.replace_dates(rankings, dates or ())
+        self._table.replace(rankings, dates or ())
 
     def read(self) -> DataFrame:
         return self._table.read().select(*self._COLUMNS)

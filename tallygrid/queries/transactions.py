@@ -7,7 +7,7 @@ over a third of their qualifying transactions are.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallygrid.jobs.incremental import TransactionTable
+from tallygrid.jobs.incremental import TransactionTable, number_loads, stage_loads
 from tallygrid.operators.transactions import (
     baskets,
     customers,
@@ -17,8 +17,8 @@ from tallygrid.operators.transactions import (
     versions,
     views,
 )
-from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources import reports
+from tallygrid.plans.scratch import kept_or_scratch
+from tallygrid.sources import filesystem, reports
 from tallygrid.sources.tables import read_table
 from tallygrid.sources.transactions import FIELDS
 
@@ -91,7 +91,8 @@ def high_value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who has ever made a high-value transaction."""
-    return customers.distinct_customers(high_value_transactions(spark, data_dir))
+    buyers = rule.known(high_value_transactions(spark, data_dir), "cust_id")
+    return customers.distinct_customers(buyers)
 
 
 def compare_customer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -140,19 +141,16 @@ def repeated_transaction_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     return versions.repeated_transaction_ids(_records(spark, data_dir))
 
 
-def upsert_transactions(spark: SparkSession, data_dir: str, loads: int = 3) -> DataFrame:
-    """Load the deliveries in equal spans of arrival time, and return the current versions."""
-    records = _records(spark, data_dir)
-    table = TransactionTable(spark, scratch_folder(spark, "current-transactions"))
-    first, last = records.agg(F.min("arrived_at"), F.max("arrived_at")).first()
-    if first is None:
-        return table.read()
-    remaining = records
-    for load in range(1, loads):
-        end = F.lit((first + (last - first) * load / loads).isoformat()).cast("timestamp_ntz")
-        table.upsert(remaining.where(F.col("arrived_at") < end), f"load-{load}")
-        remaining = records.where(F.col("arrived_at") >= end)
-    table.upsert(remaining, f"load-{loads}")
+def upsert_transactions(
+    spark: SparkSession, data_dir: str, loads: int = 3, store: str | None = None
+) -> DataFrame:
+    """Load the deliveries in order of arrival, in equal loads, and return the current versions."""
+    path = kept_or_scratch(spark, store)
+    filesystem.require_absent(spark, path)
+    table = TransactionTable(spark, path)
+    staged = stage_loads(number_loads(_records(spark, data_dir), ["arrived_at", "trans_id"], loads))
+    for number, load in enumerate(staged, 1):
+        table.upsert(load, f"load-{number}")
     return table.read()
 
 

@@ -35,7 +35,9 @@ HIGH_VALUE_COUNTS = f"""
     SELECT cust_id, count(*) AS transaction_count FROM ({HIGH_VALUE_TRANSACTIONS}) GROUP BY cust_id
 """
 
-DISTINCT_CUSTOMERS = f"SELECT DISTINCT cust_id FROM ({HIGH_VALUE_TRANSACTIONS})"
+DISTINCT_CUSTOMERS = f"""
+    SELECT DISTINCT cust_id FROM ({HIGH_VALUE_TRANSACTIONS}) WHERE cust_id IS NOT NULL
+"""
 
 HIGH_VALUE_CUSTOMERS = f"""
     SELECT * FROM ({CUSTOMER_COUNTS}) WHERE cust_id IS NOT NULL AND 3 * high_count > base_count

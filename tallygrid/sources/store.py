@@ -1,78 +1,15 @@
 """Parquet tables that jobs can update safely without a table format such as Delta or Iceberg.
 
-Every write goes to a new folder and becomes visible when an empty marker file names it. A job
-that dies midway leaves an unmarked folder that nobody reads, and readers never see half a write.
-Nothing is renamed, overwritten or removed. A table may have one writer at a time.
+Readers never see half a write, and a write with a known label is not applied again.
 """
 
-from __future__ import annotations
-
-import uuid
-from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
-from datetime import date
-from typing import NamedTuple
-from urllib.parse import quote, unquote
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tallygrid.sources import filesystem
-
-
-class Commit(NamedTuple):
-    """One finished write. A snapshot holds the whole table; any other commit holds changes."""
-
-    number: int
-    folder: str
-    is_snapshot: bool
-    size: int
-    label: str
-
-
-class CommitLog:
-    """The finished writes of the table at ``path``."""
-
-    def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
-
-    def commits(self) -> list[Commit]:
-        """All commits, oldest first."""
-        names = filesystem.list_names(self._spark, f"{self._path}/_commits")
-        return [self._parse(marker) for marker in names if marker[0].isdigit()]
-
-    def live_commits(self) -> list[Commit]:
-        """The last snapshot, if any, and the commits after it."""
-        commits = self.commits()
-        return commits[_last_snapshot(commits) :]
-
-    def obsolete_folders(self) -> list[str]:
-        """Folders that new reads no longer need, for a retention job to clear.
-
-        Their markers may go as well once their labels will not be offered again.
-        """
-        commits = self.commits()
-        return [commit.folder for commit in commits[: _last_snapshot(commits)]]
-
-    @contextmanager
-    def commit(self, label: str = "", *, snapshot: bool = False) -> Iterator[str]:
-        """Yield a new folder to write to, and publish it if the block ends without an error."""
-        earlier = self.commits()
-        name = f"{earlier[-1].number + 1 if earlier else 0:09d}-{uuid.uuid4().hex}"
-        folder = f"{self._path}/commit={name}"
-        yield folder
-        if self.commits() != earlier:
-            raise RuntimeError(f"another writer changed {self._path}; run this load again")
-        kind = "snapshot" if snapshot else "changes"
-        size = filesystem.size_in_bytes(self._spark, folder)
-        marker = f"{name}_{kind}_{size}_{quote(label, safe='')}"
-        filesystem.make_empty_file(self._spark, f"{self._path}/_commits/{marker}")
-
-    def _parse(self, marker: str) -> Commit:
-        name, kind, size, label = marker.split("_", 3)
-        number, folder = int(name.partition("-")[0]), f"{self._path}/commit={name}"
-        return Commit(number, folder, kind == "snapshot", int(size), unquote(label))
+from tallygrid.sources.commits import RETENTION_SECONDS, CommitLog, Part
 
 
 class MergeTable:
@@ -80,12 +17,11 @@ class MergeTable:
 
     ``combine`` folds stored rows and changes into the table's rows, for example by summing per
     key. Applying it to its own result plus later changes must equal applying it to all at once.
-    ``schema`` may be ``None`` for a table that has been written to.
+    Without it, changes are appended. ``schema`` may be ``None`` for a table that has been written to.
 
-    A merge writes only its changes. They are folded into a new snapshot once there are
-    ``min_pending`` batches that together outweigh the last snapshot, so the cost of writing follows
-    the size of the changes and not that of the table. At ``max_pending`` batches they are folded
-    however small they are, so that a read never has to open more folders than that.
+    A merge writes only its changes. Every ``fan_in`` batches are joined into one part, as many of
+    those into a larger one, and so on up to ``sealed_bytes``, so a read opens few folders. Changes
+    are folded into a new snapshot only once they outweigh the last; appended rows never are.
     """
 
     def __init__(
@@ -93,91 +29,127 @@ class MergeTable:
         spark: SparkSession,
         path: str,
         schema: StructType | str | None,
-        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        min_pending: int = 8,
-        max_pending: int = 1000,
+        combine: Callable[[DataFrame], DataFrame] | None = None,
+        fan_in: int = 8,
+        sealed_bytes: int = 8 << 30,
+        retention_seconds: float = RETENTION_SECONDS,
     ) -> None:
+        if fan_in < 2:
+            raise ValueError(f"fan_in must be at least 2, got {fan_in}")
         self._spark = spark
-        self._log = CommitLog(spark, path)
+        self._path = path
+        self._log = CommitLog(spark, path, retention_seconds)
         if schema is None:
-            schema = self._stored_schema(path)
+            schema = self._stored_schema()
         declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._schema = declared.toNullable()
         self._combine = combine
-        self._min_pending = min_pending
-        self._max_pending = max_pending
+        self._fan_in = fan_in
+        self._sealed_bytes = sealed_bytes
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned rows."""
-        live = self._log.live_commits()
-        rows = self._rows(live)
-        return rows if all(commit.is_snapshot for commit in live) else self._combine(rows)
+        parts = self._log.latest().parts
+        is_settled = not self._combine or all(part.is_snapshot for part in parts)
+        return self._rows(parts) if is_settled else self._combine(self._rows(parts))
+
+    def merge(self, changes: DataFrame, label: str | int | None = None) -> bool:
+        """Add a batch of changes. Returns false, and does nothing, if its label is known."""
+        latest = self._log.latest()
+        if label is not None and self._log.has(label, latest):
+            return False
+        kept, rows, merges = list(latest.parts), changes.to(self._schema), 0
+        while self._are_joinable(kept[1 - self._fan_in :], merges):
+            del kept[1 - self._fan_in :]
+            merges += 1
+        balance = sum(-part.size if part.is_snapshot else part.size for part in latest.parts)
+        is_snapshot = bool(self._combine and merges and balance >= 0)
+        if is_snapshot:
+            kept, rows = [], self._combine(self._rows(latest.parts).unionByName(rows))
+        elif merges:
+            rows = self._rows(latest.parts[len(kept) :]).unionByName(rows)
+        self._log.commit(
+            latest, label, lambda name: [*kept, self._write(rows, name, merges, is_snapshot)]
+        )
+        return True
+
+    def replace(self, rows: DataFrame, label: str | int | None = None) -> bool:
+        """Make ``rows`` the whole table. Returns false, and does nothing, if the label is known."""
+        latest = self._log.latest()
+        if label is not None and self._log.has(label, latest):
+            return False
+        self._log.commit(latest, label, lambda name: [self._write(rows, name, 0, is_snapshot=True)])
+        return True
+
+    def _are_joinable(self, parts: Sequence[Part], merges: int) -> bool:
+        small = [p for p in parts if not p.is_snapshot and p.size < self._sealed_bytes]
+        return [part.merges for part in small] == [merges] * (self._fan_in - 1)
+
+    def _write(self, rows: DataFrame, name: str, merges: int, is_snapshot: bool) -> Part:
+        folder = f"{self._path}/{name}"
+        rows.to(self._schema).write.parquet(folder)
+        return Part(name, filesystem.size_in_bytes(self._spark, folder), merges, is_snapshot)
+
+    def _stored_schema(self) -> StructType:
+        parts = self._log.latest().parts
+        if not parts:
+            raise FileNotFoundError(f"nothing has been written to {self._path} yet")
+        return self._spark.read.parquet(f"{self._path}/{parts[-1].path}").schema
+
+    def _rows(self, parts: Sequence[Part]) -> DataFrame:
+        folders = (f"{self._path}/{part.path}" for part in parts)
+        return self._spark.read.schema(self._schema).parquet(*folders)
+
+
+class PartitionedTable:
+    """A table divided by a date or integer column, in which single partitions can be replaced."""
 
-    def has(self, label: str) -> bool:
-        """Whether a batch with this label has been written."""
-        return any(commit.label == label for commit in self._log.commits())
-
-    def merge(self, changes: DataFrame, label: str) -> None:
-        """Add a batch of changes, unless its label is known."""
-        if self.has(label):
-            return
-        changes, live = changes.to(self._schema), self._log.live_commits()
-        pending = [commit.size for commit in live if not commit.is_snapshot]
-        settled = sum(commit.size for commit in live if commit.is_snapshot)
-        if len(pending) >= (self._min_pending if sum(pending) >= settled else self._max_pending):
-            self.replace(self._combine(self._rows(live).unionByName(changes)), label)
-        else:
-            with self._log.commit(label) as folder:
-                changes.write.parquet(folder)
-
-    def replace(self, rows: DataFrame, label: str) -> None:
-        """Make ``rows`` the whole table, unless the label is known."""
-        if not self.has(label):
-            with self._log.commit(label, snapshot=True) as folder:
-                rows.to(self._schema).write.parquet(folder)
-
-    def _stored_schema(self, path: str) -> StructType:
-        commits = self._log.commits()
-        if not commits:
-            raise FileNotFoundError(f"nothing has been written to {path} yet")
-        return self._spark.read.parquet(commits[-1].folder).schema
-
-    def _rows(self, commits: list[Commit]) -> DataFrame:
-        return self._spark.read.schema(self._schema).parquet(*(c.folder for c in commits))
-
-
-class DailyTable:
-    """A table divided by a date column, in which single dates can be replaced."""
-
-    def __init__(self, spark: SparkSession, path: str, schema: str, date_column: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        column: str,
+        retention_seconds: float = RETENTION_SECONDS,
+    ) -> None:
         self._spark = spark
         self._path = path
-        self._log = CommitLog(spark, path)
+        self._log = CommitLog(spark, path, retention_seconds)
         self._schema = schema
-        self._date_column = date_column
+        self._column = column
 
-    def read(self) -> DataFrame:
-        """The latest rows of every date. A filter on the date skips the other dates' files."""
-        latest = {
-            name: f"{commit.folder}/{name}"
-            for commit in self._log.commits()
-            for name in filesystem.list_names(self._spark, commit.folder)
-            if name.startswith(f"{self._date_column}=")
-        }
+    def read(self, values: Iterable | None = None) -> DataFrame:
+        """The latest rows of all partitions, or of those with the given values."""
+        parts = self._by_name(self._log.latest().parts)
+        names = parts.keys() if values is None else parts.keys() & self._names(values)
         reader = self._spark.read.schema(self._schema)
-        if latest:
+        if names:
             reader = reader.option("basePath", self._path)
-        return reader.parquet(*latest.values()).drop("commit")
-
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
-        """Replace, all at once, the dates that occur in ``rows`` and those listed in ``dates``."""
-        with self._log.commit() as folder:
-            rows.write.partitionBy(self._date_column).parquet(folder)
-            # A date that is left without rows needs a folder too, to hide its earlier rows.
-            for day in set(dates):
-                marker = f"{folder}/{self._date_column}={day.isoformat()}/_REPLACED"
-                filesystem.make_empty_file(self._spark, marker)
+        return reader.parquet(*(f"{self._path}/{parts[n].path}" for n in names)).drop("commit")
 
-
-def _last_snapshot(commits: list[Commit]) -> int:
-    return max((i for i, commit in enumerate(commits) if commit.is_snapshot), default=0)
+    def has(self, label: str) -> bool:
+        """Whether a write with this label has been made."""
+        return self._log.has(label, self._log.latest())
+
+    def replace(self, rows: DataFrame, values: Iterable = (), label: str | None = None) -> None:
+        """Replace, all at once, the partitions that occur in ``rows`` and those of ``values``."""
+        latest, emptied = self._log.latest(), self._names(values)
+        parts = {n: part for n, part in self._by_name(latest.parts).items() if n not in emptied}
+
+        def write(folder: str) -> Iterable[Part]:
+            rows.write.partitionBy(self._column).parquet(f"{self._path}/{folder}")
+            for name in filesystem.list_names(self._spark, f"{self._path}/{folder}"):
+                if name.startswith(f"{self._column}="):
+                    parts[name] = Part(f"{folder}/{name}")
+            return parts.values()
+
+        self._log.commit(latest, label, write)
+
+    def _names(self, values: Iterable) -> set[str]:
+        return {f"{self._column}={value}" for value in values}
+
+    def _by_name(self, parts: Iterable[Part]) -> dict[str, Part]:
+        named = {part.path.rpartition("/")[2]: part for part in parts}
+        if not all(name.startswith(f"{self._column}=") for name in named):
+            raise ValueError(f"{self._path} is not divided by {self._column}")
+        return named

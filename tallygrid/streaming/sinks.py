@@ -1,6 +1,7 @@
 """Exactly-once delivery of a streaming aggregation into a stored table."""
 
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,6 +41,15 @@ class LiveTable:
         return self.read()
 
 
+def state_partitions(spark: SparkSession, count: int | None = None) -> AbstractContextManager[None]:
+    """Give a stream that first starts in the block ``count`` state stores, by default one per core.
+
+    Spark fixes their number for good then, and adaptive execution does not merge them.
+    """
+    count = count or spark.sparkContext.defaultParallelism
+    return temporary_settings(spark, {"spark.sql.shuffle.partitions": str(count)})
+
+
 def read_live_table(spark: SparkSession, path: str) -> DataFrame:
     """A stream's table as of its last finished batch, for readers in any application."""
     return MergeTable(spark, path, None, _current_rows).read().drop(_BATCH, _PRESENT)
@@ -56,8 +66,8 @@ def publish_to_table(
     spark = state.sparkSession
     table = MergeTable(spark, path, report(spark.createDataFrame([], state.schema)).schema)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.replace(report(batch), str(batch_id))
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        return table.replace(report(batch), batch_id)
 
     return _start(state, "complete", table, write, path, every)
 
@@ -79,8 +89,8 @@ def upsert_into_table(
     def stamped(batch: DataFrame, batch_id: int) -> DataFrame:
         return batch.select(*keys, F.lit(batch_id).cast("long").alias(_BATCH), present, *values)
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(stamped(batch, batch_id), str(batch_id))
+    def write(batch: DataFrame, batch_id: int) -> bool:
+        return table.merge(stamped(batch, batch_id), batch_id)
 
     table = MergeTable(updates.sparkSession, path, stamped(updates, 0).schema, _current_rows)
     return _start(updates, "update", table, write, path, every)
@@ -89,27 +99,21 @@ def upsert_into_table(
 def append_to_table(updates: DataFrame, path: str, every: str | None = None) -> LiveTable:
     """After each batch, append its rows to the table."""
     table = MergeTable(updates.sparkSession, path, updates.schema)
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, str(batch_id))
-
-    return _start(updates, "update", table, write, path, every)
+    return _start(updates, "update", table, table.merge, path, every)
 
 
 def _start(
     stream: DataFrame,
     mode: str,
     table: MergeTable,
-    write: Callable[[DataFrame, int], None],
+    write: Callable[[DataFrame, int], bool],
     path: str,
     every: str | None,
 ) -> LiveTable:
     def write_once(batch: DataFrame, batch_id: int) -> None:
-        if table.has(str(batch_id)):
+        if not write(batch, batch_id):
             # Stored before a crash. The replay must still run for Spark to save the batch's state.
             batch.write.format("noop").mode("append").save()
-        else:
-            write(batch, batch_id)
 
     # The checkpoint lives inside the table, so the batch ids of the two cannot drift apart.
     writer = (

@@ -1,11 +1,20 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tallygrid.jobs.incremental import CellCountTable, TransactionTable
+from tallygrid.jobs.incremental import CellCountTable, TransactionTable, number_loads, stage_loads
 from tallygrid.queries.files_sql import CELL_COUNTS_OF_LINES
+from tallygrid.queries.transactions import upsert_transactions
 from tallygrid.queries.transactions_sql import CURRENT_TRANSACTIONS
+from tallygrid.sources.commits import CommitLog
 from tallygrid.sources.tables import read_table
-from tests.helpers import assert_matches_sql, crash_at_commit, lines_frame, rows_of, write_text
+from tests.helpers import (
+    assert_matches_sql,
+    crash_at_commit,
+    lines_frame,
+    recorded_plans,
+    rows_of,
+    write_text,
+)
 
 
 def test_overlapping_loads_count_every_file_once(spark, data_dir, tmp_path):
@@ -64,3 +73,43 @@ def test_a_stopped_upsert_can_be_run_again(spark, awkward_dir, tmp_path, commit_
     table.upsert(records, "all")
     assert_matches_sql(table.read(), awkward_dir, CURRENT_TRANSACTIONS)
     assert table.without_id().count() == records.where("trans_id IS NULL").count()
+
+
+def test_a_large_folder_is_merged_in_loads_that_read_each_file_once(spark, tmp_path, output):
+    for n in range(5):
+        write_text(tmp_path / f"inbox/{n}.txt", ["1,10000"] * (n + 1))
+    table = CellCountTable(spark, output)
+    with recorded_plans(spark) as plans:
+        assert table.merge_folder(str(tmp_path / "inbox"), files_per_load=2) == 5
+    assert sum("Scan text" in plan for plan in plans) == 3
+    assert rows_of(table.read()) == [(1, 15)]
+
+
+def test_a_reused_load_name_is_reported(spark, awkward_dir, output):
+    records = read_table(spark, awkward_dir, "transaction_records")
+    table, halves = TransactionTable(spark, output), ("trans_id % 2 = 0", "trans_id % 2 <> 0")
+    assert [table.upsert(records.where(half), "monday") for half in halves] == [True, False]
+    assert table.read().where(halves[1]).isEmpty()
+
+
+def test_an_upsert_reads_its_load_once_and_rewrites_only_its_buckets(spark, awkward_dir, output):
+    records = read_table(spark, awkward_dir, "transaction_records")
+    table = TransactionTable(spark, output)
+    with recorded_plans(spark) as plans:
+        table.upsert(records, "all")
+    assert sum("transaction_records.parquet" in plan for plan in plans) == 1
+    before = set(table.read().inputFiles())
+    table.upsert(records.where("trans_id IS NOT NULL").limit(1), "one")
+    assert (len(before), len(before - set(table.read().inputFiles()))) == (16, 1)
+    with pytest.raises(ValueError, match="not divided by"):
+        TransactionTable(spark, output, buckets=4).upsert(records, "other buckets")
+
+
+def test_no_load_is_empty_even_if_all_rows_arrive_at_once(spark):
+    rows = spark.range(4).withColumn("arrived", F.lit(0))
+    assert [load.count() for load in stage_loads(number_loads(rows, ["arrived"], 3))] == [2, 1, 1]
+
+
+def test_the_upsert_query_makes_three_loads_into_a_table_that_is_kept(spark, awkward_dir, output):
+    upsert_transactions(spark, awkward_dir, store=output)
+    assert CommitLog(spark, f"{output}/current").latest()[:2] == (2, "load-3")

@@ -1,12 +1,14 @@
-import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tallygrid.sources.store import CommitLog, DailyTable, MergeTable
-from tests.helpers import rows_of
+from tallygrid.sources import filesystem
+from tallygrid.sources.commits import CommitLog, Part
+from tallygrid.sources.store import MergeTable, PartitionedTable
+from tests.helpers import crash_at_commit, rows_of
 
 SCHEMA = "key STRING, n BIGINT"
 
@@ -24,8 +26,9 @@ def changes(spark, **amounts):
 
 def test_a_label_is_merged_once_even_by_a_later_run(spark, tmp_path):
     assert rows_of(sum_table(spark, tmp_path).read()) == []
-    for label in ["first", "odd_label: a/b%", "first", "odd_label: a/b%"]:
-        sum_table(spark, tmp_path).merge(changes(spark, a=1, b=2), label)
+    labels = ["odd_label: a/b%", "second", "odd_label: a/b%", "second"]
+    applied = [sum_table(spark, tmp_path).merge(changes(spark, a=1, b=2), name) for name in labels]
+    assert applied == [True, True, False, False]
     assert rows_of(sum_table(spark, tmp_path).read()) == [("a", 2), ("b", 4)]
 
 
@@ -37,30 +40,62 @@ def test_a_read_is_not_changed_by_later_writes(spark, tmp_path):
     assert (rows_of(earlier), rows_of(table.read())) == ([("a", 1)], [("b", 5)])
 
 
-def test_changes_are_folded_into_a_snapshot_and_nothing_is_removed(spark, tmp_path):
-    table = sum_table(spark, tmp_path, min_pending=2)
+def test_changes_are_folded_into_a_snapshot_and_kept_for_earlier_readers(spark, tmp_path):
+    table = sum_table(spark, tmp_path, fan_in=3)
     for n in range(1, 8):
-        table.merge(changes(spark, a=n), str(n))
+        table.merge(changes(spark, a=n), n)
         assert rows_of(table.read()) == [("a", n * (n + 1) // 2)]
     assert len(table.read().inputFiles()) == 2
     assert len(CommitLog(spark, str(tmp_path)).obsolete_folders()) == 5
     assert len(list(tmp_path.glob("commit=*"))) == 7
-    assert table.has("1")
+    assert not table.merge(changes(spark, a=1), 1)
 
 
-def test_a_table_outlives_the_clearing_of_its_obsolete_commits(spark, tmp_path):
-    table = sum_table(spark, tmp_path)
-    for n in range(3):
+def test_a_writer_expires_its_own_superseded_commits_and_no_others(spark, tmp_path):
+    sum_table(spark, tmp_path).replace(changes(spark, a=0), "earlier run")
+    [foreign] = tmp_path.glob("commit=*")
+    table = sum_table(spark, tmp_path, retention_seconds=0)
+    for n in range(1, 4):
         table.replace(changes(spark, a=n), str(n))
-    for folder in CommitLog(spark, str(tmp_path)).obsolete_folders():
-        shutil.rmtree(folder)
-        next(tmp_path.glob(f"_commits/{folder.rpartition('=')[2]}_*")).unlink()
-    table.merge(changes(spark, a=10), "later")
-    assert rows_of(table.read()) == [("a", 12)]
+    assert CommitLog(spark, str(tmp_path)).obsolete_folders() == [str(foreign)]
+    assert not table.merge(changes(spark, a=10), "1")
+    assert rows_of(table.read()) == [("a", 3)]
+
+
+def test_a_batch_lists_few_names_after_thousands_of_commits(spark, tmp_path):
+    # The markers of a made-up history, and a branch that a crash has left empty.
+    for number in range(5_000):
+        branch = tmp_path / f"_commits/00/00/00/{number // 100:02d}"
+        branch.mkdir(parents=True, exist_ok=True)
+        (branch / f"commit={number:010d}-0").touch()
+    (tmp_path / "_commits/00/00/00/50").mkdir()
+    (tmp_path / "commit=0000004999-0").mkdir()
+    (tmp_path / "commit=0000004999-0/_commit.json").write_text("[4999, 4999, []]")
+    list_names, listed = filesystem.list_names, []
+
+    def list_and_note(*arguments):
+        listed.extend(names := list_names(*arguments))
+        return names
+
+    table = sum_table(spark, tmp_path)
+    with patch.object(filesystem, "list_names", list_and_note):
+        assert table.merge(changes(spark, a=1), 5_000)
+    assert len(listed) < 400
+    assert CommitLog(spark, str(tmp_path)).latest().number == 5_000
+    assert not table.merge(changes(spark, a=1), 17)
+
+
+@pytest.mark.parametrize(("sealed_bytes", "merges"), [(1 << 30, [2, 1, 0]), (1, [0] * 7)])
+def test_appended_batches_are_joined_only_while_small(spark, tmp_path, sealed_bytes, merges):
+    table = MergeTable(spark, str(tmp_path), SCHEMA, fan_in=2, sealed_bytes=sealed_bytes)
+    for n in range(7):
+        table.merge(changes(spark, a=n), n)
+    assert [part.merges for part in CommitLog(spark, str(tmp_path)).latest().parts] == merges
+    assert rows_of(table.read()) == [("a", n) for n in range(7)]
 
 
 def test_changes_are_fitted_to_the_schema_before_they_are_stored(spark, tmp_path):
-    table = sum_table(spark, tmp_path, min_pending=1)
+    table = sum_table(spark, tmp_path, fan_in=2)
     for label in "ab":
         table.merge(spark.sql("SELECT 1 AS n, 'unused' AS note, 'a' AS key"), label)
     with pytest.raises(AnalysisException):
@@ -68,38 +103,50 @@ def test_changes_are_fitted_to_the_schema_before_they_are_stored(spark, tmp_path
     assert rows_of(table.read()) == [("a", 2)]
 
 
-def test_small_changes_rewrite_a_large_table_only_once_they_are_many(spark, tmp_path):
-    table = sum_table(spark, tmp_path, min_pending=1, max_pending=3)
+def test_small_changes_do_not_rewrite_a_large_table(spark, tmp_path):
+    table, log = sum_table(spark, tmp_path, fan_in=2), CommitLog(spark, str(tmp_path))
     table.replace(spark.range(50_000).selectExpr("string(id) AS key", "id AS n"), "all")
+    [snapshot] = log.latest().parts
     for label in "abcd":
         table.merge(changes(spark, a=1), label)
-    snapshots = [c.label for c in CommitLog(spark, str(tmp_path)).commits() if c.is_snapshot]
-    assert snapshots == ["all", "d"]
+    assert (log.latest().parts[0], len(log.latest().parts)) == (snapshot, 2)
     assert rows_of(table.read().where("key IN ('7', 'a')")) == [("7", 7), ("a", 4)]
 
 
 def test_a_write_that_fails_stays_invisible(spark, tmp_path):
-    with pytest.raises(InterruptedError), CommitLog(spark, str(tmp_path)).commit("1") as folder:
-        changes(spark, a=100).write.parquet(folder)
-        raise InterruptedError
     table = sum_table(spark, tmp_path)
+    with crash_at_commit(1), pytest.raises(InterruptedError):
+        table.merge(changes(spark, a=100), "1")
     table.merge(changes(spark, a=1), "1")
     assert rows_of(table.read()) == [("a", 1)]
 
 
 def test_a_writer_that_was_overtaken_does_not_publish(spark, tmp_path):
-    log = CommitLog(spark, str(tmp_path))
-    with pytest.raises(RuntimeError, match="another writer"), log.commit("slow") as folder:
-        changes(spark, a=100).write.parquet(folder)
+    def write_slowly(name):
+        changes(spark, a=100).write.parquet(f"{tmp_path}/{name}")
         sum_table(spark, tmp_path).merge(changes(spark, a=1), "fast")
-    assert [commit.label for commit in log.commits()] == ["fast"]
+        return [Part(name)]
+
+    log = CommitLog(spark, str(tmp_path))
+    with pytest.raises(RuntimeError, match="another writer"):
+        log.commit(log.latest(), "slow", write_slowly)
+    assert log.latest()[:2] == (0, "fast")
 
 
 def test_dates_are_replaced_and_emptied_one_by_one(spark, tmp_path):
     schema = "n BIGINT, day DATE"
     first, second, third = (date(2025, 3, day) for day in (1, 2, 3))
-    table = DailyTable(spark, str(tmp_path / "table"), schema, "day")
+    table = PartitionedTable(spark, str(tmp_path / "table"), schema, "day")
     assert rows_of(table.read()) == []
-    table.replace_dates(spark.createDataFrame([(1, first), (2, second), (3, third)], schema))
-    table.replace_dates(spark.createDataFrame([(20, second)], schema), dates=[second, third])
+    table.replace(spark.createDataFrame([(1, first), (2, second), (3, third)], schema))
+    table.replace(spark.createDataFrame([(20, second)], schema), values=[second, third])
     assert rows_of(table.read()) == [(1, first), (20, second)]
+
+
+def test_a_commit_expires_once_all_its_partitions_are_replaced(spark, tmp_path):
+    table = PartitionedTable(spark, str(tmp_path), SCHEMA, "n", retention_seconds=0)
+    folders = []
+    for rows in ({"a": 1, "b": 2}, {"c": 1}, {"d": 2}):
+        table.replace(changes(spark, **rows))
+        folders.append(len(list(tmp_path.glob("commit=*"))))
+    assert (folders, rows_of(table.read())) == ([1, 2, 2], [("c", 1), ("d", 2)])

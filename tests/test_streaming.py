@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallygrid.queries import files_sql, spatial_sql, text_sql, transactions_sql
-from tallygrid.sources.store import CommitLog
+from tallygrid.sources.commits import CommitLog
 from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 from tallygrid.streaming import jobs
 from tallygrid.streaming.sinks import read_live_table
@@ -31,13 +31,13 @@ def test_crashes_around_a_write_lose_and_repeat_nothing(spark, awkward_dir, tmp_
             job(stream, path).result()
     assert_matches_sql(job(stream, path).result(), awkward_dir, sql)
     assert_matches_sql(read_live_table(spark.newSession(), path), awkward_dir, sql)
-    assert len(list(tmp_path.glob("_commits/[0-9]*"))) == 4
+    assert len(list(tmp_path.glob("_commits/**/commit=*"))) == 4
 
 
 @pytest.mark.parametrize(
     "job", [jobs.stream_high_value_customers, jobs.stream_distinct_transactions]
 )
-def test_a_long_stream_is_folded_into_snapshots(spark, awkward_dir, tmp_path, job):
+def test_a_long_stream_is_compacted(spark, awkward_dir, tmp_path, job):
     table, sql = JOBS[job]
     live = job(replay_table(spark, awkward_dir, table, batches=11), str(tmp_path))
     assert_matches_sql(live.result(), awkward_dir, sql)

@@ -6,7 +6,8 @@ import pytest
 
 from tallygrid import ValueRule
 from tallygrid.operators.transactions import baskets, customers, history, rule, views
-from tallygrid.sources.tables import SCHEMAS, read_table
+from tallygrid.queries.transactions import distinct_customers
+from tallygrid.sources.tables import SCHEMAS, read_table, table_path
 from tallygrid.sources.transactions import ingest_transactions
 from tests.helpers import lines_frame, rows_of
 from tests.samples import TRANSACTION_LINES
@@ -136,3 +137,16 @@ def test_a_line_needs_two_item_counts(spark):
     assert rows_of(baskets.total_by_items_fit(purchases(spark, one_count))) == [(2, *[None] * 3)]
     fit = baskets.total_by_items_fit(purchases(spark, [*one_count, (1, 400, 5, 0), (1, 600, 5, 0)]))
     assert tuple(fit.first()) == pytest.approx((4, 250, 50, 100))
+
+
+def test_one_extreme_row_does_not_drown_the_residuals_of_the_fit(spark):
+    rows = [(300.0 + 50 * items + error, items) for items in (1, 2, 3) for error in (-1, 1)] * 50
+    rows.append((300.0 + 50 * 10**8, 10**8))
+    sales = spark.createDataFrame(rows, "trans_total DOUBLE, trans_num_items INT")
+    assert baskets.total_by_items_fit(sales).first() == pytest.approx((301, 300, 50, 0.99834), 1e-5)
+
+
+def test_a_missing_customer_is_not_listed_as_one(spark, tmp_path):
+    sales = spark.createDataFrame([(None, 700.0), (5, 700.0)], "cust_id LONG, trans_total DOUBLE")
+    sales.write.parquet(table_path(str(tmp_path), "transaction_records"))
+    assert rows_of(distinct_customers(spark, str(tmp_path))) == [(5,)]

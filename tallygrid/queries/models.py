@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.learning import centers, classifier, segments, topics
-from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources.tables import read_table, read_table_on_all_cores
+from tallygrid.plans.scratch import kept_or_scratch
+from tallygrid.sources.tables import read_table
 
 
 def point_centers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,13 +17,15 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     return segments.customer_segments(read_table(spark, data_dir, "transaction_records"))
 
 
-def high_value_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+def high_value_classifier(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """The last week's transactions, scored by a saved model trained on all earlier ones."""
     records = read_table(spark, data_dir, "transaction_records")
-    scored = classifier.backtest_classifier(records, f"{scratch_folder(spark, 'classifier')}/model")
+    scored = classifier.backtest_classifier(records, kept_or_scratch(spark, store))
     return scored.select("trans_id", "trans_num_items", "trans_desc", "is_high", "probability")
 
 
 def text_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each file's share of the topics found, with every topic's ten leading words."""
-    return topics.learn_topics(read_table_on_all_cores(spark, data_dir, "text_lines")).report()
+    return topics.learn_topics(read_table(spark, data_dir, "text_lines")).report()

@@ -5,16 +5,10 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.plans.scratch import scratch_folder
-from tallygrid.session import temporary_settings
-from tallygrid.sources import filesystem
-from tallygrid.sources.tables import table_path
 from tallygrid.streaming import jobs
-from tallygrid.streaming.sinks import LiveTable
+from tallygrid.streaming.sinks import LiveTable, state_partitions
 from tallygrid.streaming.sources import replay_table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_INPUT_BYTES_PER_STORE = 16 << 20
-
 
 def stream_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 100 cells once all point lines have streamed in."""
@@ -50,11 +44,6 @@ def _replay(
     spark: SparkSession, data_dir: str, table: str, job: Callable[[DataFrame, str], LiveTable]
 ) -> DataFrame:
     stream = replay_table(spark, data_dir, table)
-    # Adaptive execution is off in stateful streams, so nothing else would keep a small table from
-    # being spread over hundreds of state stores.
-    size = filesystem.size_in_bytes(spark, table_path(data_dir, table))
-    needed = max(spark.sparkContext.defaultParallelism, size // _INPUT_BYTES_PER_STORE)
-    stores = min(needed, int(spark.conf.get(_PARTITIONS)))
-    with temporary_settings(spark, {_PARTITIONS: str(stores)}):
+    with state_partitions(spark):
         live = job(stream, scratch_folder(spark, "stream"))
     return live.result()

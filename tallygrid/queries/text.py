@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallygrid.jobs.words import publish_listing
 from tallygrid.operators.text import counts, sketches, tokens
-from tallygrid.plans.scratch import scratch_folder
-from tallygrid.sources.tables import read_table, read_table_on_all_cores
+from tallygrid.plans.scratch import kept_or_scratch
+from tallygrid.sources.tables import read_table
 
 
 def line_count(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,9 +28,9 @@ def word_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.word_report(_lines(spark, data_dir))
 
 
-def word_count_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+def word_count_listing(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Publish the whole vocabulary as ``word:count`` lines, most frequent first."""
-    return publish_listing(_lines(spark, data_dir), f"{scratch_folder(spark, 'listing')}/words")
+    return publish_listing(_lines(spark, data_dir), kept_or_scratch(spark, store))
 
 
 def vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,12 +60,14 @@ def folded_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word and document counts per language."""
-    return counts.document_word_counts(read_table_on_all_cores(spark, data_dir, "documents"))
+    return counts.document_word_counts(read_table(spark, data_dir, "documents"))
 
 
-def approx_vocabulary_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_vocabulary_size(
+    spark: SparkSession, data_dir: str, store: str | None = None
+) -> DataFrame:
     """Store a sketch per file, and estimate the vocabularies from the stored sketches alone."""
-    path = f"{scratch_folder(spark, 'vocabulary')}/sketches"
+    path = kept_or_scratch(spark, store)
     per_file = sketches.vocabulary_sketches(_lines(spark, data_dir))
     per_file.write.parquet(path)
     return sketches.approx_vocabulary_size(spark.read.schema(per_file.schema).parquet(path))
@@ -77,4 +79,4 @@ def approx_frequent_words(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table_on_all_cores(spark, data_dir, "text_lines")
+    return read_table(spark, data_dir, "text_lines")

@@ -2,9 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallygrid.sources import filesystem
-
-_BYTES_PER_TASK = 128 << 20
 _LINES = "line_id BIGINT, file_name STRING, line STRING"
 
 SCHEMAS = {
@@ -28,16 +25,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table under its declared schema, so that no file is opened before the query runs."""
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
-
-
-def read_table_on_all_cores(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table with a unique first column, for work that costs far more per row than reading it.
-
-    Parquet splits only between row groups, so a small table in a few files would keep most cores
-    idle. Such a table is shuffled; one large enough to occupy all cores is left as it is.
-    """
-    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
-    is_small = filesystem.size_in_bytes(spark, table_path(data_dir, name)) < cores * _BYTES_PER_TASK
-    if is_small and len(table.inputFiles()) < cores:
-        return table.repartition(cores, table.columns[0])
-    return table

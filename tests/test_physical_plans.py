@@ -3,17 +3,21 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
+from tallygrid.jobs.hotspots import run_hotspot_job
+from tallygrid.jobs.transactions import run_transaction_job
 from tallygrid.operators.spatial.cells import cell_counts
+from tallygrid.plans.running import running_totals
 from tallygrid.queries import files, spatial, text, transactions
 from tallygrid.sources.points import ingest_points
 from tallygrid.sources.tables import read_table
-from tests.helpers import executed_plan
+from tests.helpers import executed_plan, recorded_plans, write_text
+from tests.samples import POINT_LINES, TRANSACTION_LINES
 
 pytestmark = pytest.mark.usefixtures("no_automatic_broadcast")
 
 UNWANTED = "Python|InPandas|InArrow|CartesianProduct|NestedLoop"
-# The text queries include one shuffle that spreads the small sample table over the cores.
 SHUFFLES = {
     spatial.assign_cells: 0,
     spatial.cell_counts: 1,
@@ -21,14 +25,12 @@ SHUFFLES = {
     spatial.hotspots_fine_grid: 2,
     spatial.hotspots_wide_neighborhood: 2,
     spatial.smoothed_density: 2,
-    spatial.hotspot_neighbors: 3,
     spatial.hotspots_per_block: 3,
     spatial.hotspots_by_cell_size: 4,
     spatial.hotspot_persistence: 4,
     transactions.basket_report: 1,
     transactions.high_value_customers: 1,
     transactions.description_word_stats: 1,
-    transactions.total_by_items_fit: 1,
     transactions.basket_report_by_day: 2,
     transactions.high_value_threshold_sweep: 2,
     transactions.approx_active_customers: 2,
@@ -38,11 +40,11 @@ SHUFFLES = {
     files.validate_point_files: 1,
     files.validate_transaction_files: 1,
     text.tokenize: 0,
-    text.word_report: 2,
-    text.document_word_counts: 2,
-    text.folded_word_counts: 3,
-    text.approx_frequent_words: 3,
-    text.vocabulary_size: 5,
+    text.word_report: 1,
+    text.document_word_counts: 1,
+    text.folded_word_counts: 2,
+    text.approx_frequent_words: 2,
+    text.vocabulary_size: 4,
 }
 
 
@@ -58,9 +60,11 @@ def test_one_scan_few_shuffles_and_no_python_or_cross_join(spark, sample_dir, qu
     "query",
     [
         spatial.expand_neighbors,
+        spatial.hotspot_neighbors,
         spatial.location_density,
         spatial.hotspot_significance,
         transactions.top_customers,
+        transactions.total_by_items_fit,
         text.word_pair_counts,
     ],
 )
@@ -86,3 +90,29 @@ def test_groups_are_cut_to_their_best_rows_before_the_shuffle(spark, sample_dir,
 def test_a_point_line_is_parsed_once_whatever_filters_follow(spark, sample_dir):
     plan = executed_plan(cell_counts(ingest_points(read_table(spark, sample_dir, "point_lines"))))
     assert (plan.count("split("), plan.count("RLIKE")) == (1, 2)
+
+
+def test_the_neighbour_report_scores_the_map_once(spark, sample_dir):
+    with recorded_plans(spark) as plans:
+        spatial.hotspot_neighbors(spark, sample_dir).collect()
+    assert ["sum(" in plan for plan in plans] == [True, False]
+
+
+def test_the_hotspot_job_ranks_once(spark, tmp_path, output):
+    with recorded_plans(spark) as plans:
+        run_hotspot_job(spark, write_text(tmp_path / "points.txt", POINT_LINES), output)
+    assert sum("TakeOrderedAndProject" in plan for plan in plans) == 1
+
+
+def test_the_transaction_job_reads_all_its_text_once(spark, tmp_path, output):
+    with recorded_plans(spark) as plans:
+        run_transaction_job(spark, write_text(tmp_path / "sales.txt", TRANSACTION_LINES), output)
+    assert sum("Scan text" in plan and "CollectLimit" not in plan for plan in plans) == 1
+
+
+def test_running_totals_shuffle_the_rows_once(spark):
+    with recorded_plans(spark) as plans:
+        totals = running_totals(spark.range(1000), {"sum": F.col("id")}, ["id"])
+    assert not any("Exchange" in plan for plan in plans)
+    # The other shuffle carries one partial sum per slice.
+    assert executed_plan(totals).count("- Exchange ") == 2

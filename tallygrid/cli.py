@@ -9,18 +9,21 @@ from collections.abc import Callable, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from tallygrid.functions.numbers import is_finite
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.jobs.errors import BadLinesError
 from tallygrid.jobs.hotspots import run_hotspot_job
-from tallygrid.jobs.incremental import CellCountTable
+from tallygrid.jobs.incremental import CellCountTable, TransactionTable
 from tallygrid.jobs.transactions import run_transaction_job
-from tallygrid.jobs.words import SPACES_AND_COMMAS, run_word_count_job
+from tallygrid.jobs.words import SPACES_AND_COMMAS, check_delivery, run_word_count_job
+from tallygrid.learning.classifier import score_transactions, train_classifier
 from tallygrid.operators.spatial.ranking import TOP_CELLS
 from tallygrid.operators.transactions.rule import DEFAULT_RULE, ValueRule
 from tallygrid.queries import files, models, spatial, streams, text, transactions
 from tallygrid.session import session_builder
 from tallygrid.sources.points import generate_points, write_points
 from tallygrid.streaming import jobs as stream_jobs
+from tallygrid.streaming.sinks import state_partitions
 from tallygrid.streaming.sources import stream_lines, stream_rows
 
 # Each streaming job with the table whose schema its Parquet input has, or None if it reads text.
@@ -38,11 +41,15 @@ _QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     for name, function in inspect.getmembers(module, inspect.isfunction)
     if function.__module__ == module.__name__ and not name.startswith("_")
 }
+_STORING = [name for name, run in _QUERIES.items() if "store" in inspect.signature(run).parameters]
 
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status. Bad arguments end in a usage message."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if args.command == "query" and args.store and args.name not in _STORING:
+        parser.error(f"{args.name} stores nothing; --store is for {', '.join(_STORING)}")
     try:
         args.run(session_builder(f"tallygrid {args.command}").getOrCreate(), args)
     except (AnalysisException, BadLinesError, FileExistsError) as error:
@@ -65,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
     word_jobs = [command("words", _words), command("vocabulary", _vocabulary)]
     generate = command("generate-points", _generate_points)
     merge = command("merge-points", _merge_points)
+    upsert = command("upsert-transactions", _upsert_transactions)
+    delivery = command("check-delivery", _check_delivery)
+    train = command("train-classifier", _train_classifier)
+    score = command("score-transactions", _score_transactions)
     stream = command("stream", _stream)
     query = command(
         "query",
@@ -94,12 +105,22 @@ def _parser() -> argparse.ArgumentParser:
     generate.add_argument("--seed", type=int, help="default: a new one for each run")
     stream.add_argument("job", choices=_STREAMS, help="the first two read text, the rest Parquet")
     stream.add_argument("--every", help='keep running and look for input, e.g. every "1 minute"')
+    stream.add_argument("--state-partitions", type=_positive, help="default: one per core")
     for job in (merge, stream):
         job.add_argument("input", help="folder in which files arrive")
         job.add_argument("table", help="folder of the stored table")
     query.add_argument("name", choices=_QUERIES, metavar="name", help="one of the queries below")
     query.add_argument("data_dir", help="folder that holds the tables")
-    query.add_argument("--output", help="write the result there as Parquet instead of showing it")
+    query.add_argument("--store", help=f"keep there what these store: {', '.join(_STORING)}")
+    for job in (upsert, train, score):
+        job.add_argument("input", help="Parquet file or folder of transaction records")
+    upsert.add_argument("table", help="folder of the stored table")
+    upsert.add_argument("name", help="name of this load; a known name is refused")
+    for job in (train, score):
+        job.add_argument("model", help="folder of the model")
+    delivery.add_argument("input", help="folder of text files")
+    for job in (query, delivery, score):
+        job.add_argument("--output", help="write the result there as Parquet instead of showing it")
     return parser
 
 
@@ -165,17 +186,45 @@ def _merge_points(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"New files: {CellCountTable(spark, args.table, args.grid).merge_folder(args.input)}")
 
 
+def _upsert_transactions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Apply a load of records to a stored table of each transaction's current version."""
+    if not TransactionTable(spark, args.table).upsert(spark.read.parquet(args.input), args.name):
+        raise FileExistsError(f"a load named {args.name!r} has been applied before")
+
+
+def _check_delivery(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Count the lines of each file in a folder, and name the files that cannot be read."""
+    _deliver(check_delivery(spark, args.input), args.output)
+
+
+def _train_classifier(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Learn to tell high-value transactions by item count and description, and save the model."""
+    records = spark.read.parquet(args.input)
+    train_classifier(records.where(is_finite(records["trans_total"])), args.model)
+
+
+def _score_transactions(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Add to each transaction the probability, by a saved model, that it is high-value."""
+    _deliver(score_transactions(spark.read.parquet(args.input), args.model), args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
     """Bring a stored table up to date with a folder, resuming where the last run stopped."""
     job, table = _STREAMS[args.job]
     arrivals = stream_rows(spark, args.input, table) if table else stream_lines(spark, args.input)
-    job(arrivals, args.table, every=args.every).result().show()
+    with state_partitions(spark, args.state_partitions):
+        live = job(arrivals, args.table, every=args.every)
+    live.result().show()
 
 
 def _query(spark: SparkSession, args: argparse.Namespace) -> None:
     """Run a ready-made query on a folder of Parquet tables."""
-    result = _QUERIES[args.name](spark, args.data_dir)
-    if args.output:
-        result.write.parquet(args.output)
+    options = {"store": args.store} if args.store else {}
+    _deliver(_QUERIES[args.name](spark, args.data_dir, **options), args.output)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show()

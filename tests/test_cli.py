@@ -6,7 +6,7 @@ import pytest
 
 from tallygrid.cli import main
 from tallygrid.queries.transactions_sql import HIGH_VALUE_CUSTOMERS
-from tallygrid.sources.tables import read_table
+from tallygrid.sources.tables import read_table, table_path
 from tallygrid.streaming.sinks import read_live_table
 from tests.helpers import assert_matches_sql, rows_of, write_text, written_lines
 from tests.samples import POINT_LINES, TRANSACTION_LINES
@@ -69,3 +69,24 @@ def test_the_stream_command_reads_parquet(spark, awkward_dir, tmp_path, output):
     read_table(spark, awkward_dir, "transaction_records").write.parquet(inbox)
     assert main(["stream", "high-value-customers", inbox, output]) == 0
     assert_matches_sql(read_live_table(spark, output), awkward_dir, HIGH_VALUE_CUSTOMERS)
+
+
+def test_one_command_trains_a_model_and_another_scores_with_it(spark, awkward_dir, tmp_path, output):
+    records, model = table_path(awkward_dir, "transaction_records"), str(tmp_path / "model")
+    assert main(["train-classifier", records, model]) == 0
+    assert main(["score-transactions", records, model, "--output", output]) == 0
+    scored = spark.read.parquet(output).where("probability BETWEEN 0 AND 1")
+    assert scored.count() == spark.read.parquet(records).count()
+
+
+def test_a_query_keeps_what_it_stores(spark, awkward_dir, output):
+    assert main(["query", "ingest_points", awkward_dir, "--store", output]) == 0
+    assert spark.read.parquet(output).count() == read_table(spark, awkward_dir, "point_lines").count()
+    with pytest.raises(SystemExit):
+        main(["query", "hotspots", awkward_dir, "--store", output])
+
+
+@pytest.mark.usefixtures("spark")
+def test_the_upsert_command_refuses_a_known_name(awkward_dir, output):
+    records = table_path(awkward_dir, "transaction_records")
+    assert [main(["upsert-transactions", records, output, "monday"]) for _ in range(2)] == [0, 1]

@@ -2,8 +2,8 @@
 
 Documents with equal sets are tied to the lowest of them, which alone takes part in the search. The
 search verifies a few likely links per document, forms components, and then verifies every remaining
-candidate pair between different components. The components are thus exactly those of all true links
-among the pairs that share a table key, although most links inside a group are never looked at.
+candidate pair between different components. So every true link between sets that share a table key
+ends up within a component, although most links inside a group are never looked at.
 
 Joins on a key that may be hot have a stored table on their other side and no aggregate on that key
 above them. That is the shape in which adaptive execution splits a hot key over many tasks.
@@ -88,11 +88,15 @@ def drop_near_duplicates(
     Of several rows with the kept id, the one whose text hashes lowest stays. All rows with a null
     id stay.
     """
-    kept = near_duplicates(docs, similarity, banding).where("kept").select("doc_id")
+    verdicts = near_duplicates(docs, similarity, banding).groupBy("doc_id", "kept").count()
+    affected = write_table(verdicts.where("doc_id IS NOT NULL AND (NOT kept OR count > 1)"))
+    count = affected.count()
     rows = docs.select(F.col("doc_id").cast("long"), F.struct("*").alias("row"))
+    untouched = rows.join(broadcast_if_small(affected, count), "doc_id", "anti")
+    repeated = rows.join(broadcast_if_small(affected.where("kept"), count), "doc_id", "semi")
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("row.text")))
-    named = rows.where("doc_id IS NOT NULL").withColumn("place", place).where("place = 1")
-    return named.join(kept, "doc_id", "semi").select("row.*").union(docs.where("doc_id IS NULL"))
+    first = repeated.withColumn("place", place).where("place = 1").drop("place")
+    return untouched.union(first).select("row.*")
 
 
 def _sketch(similarity: Similarity, banding: Banding, texts: pa.Array) -> Columns:

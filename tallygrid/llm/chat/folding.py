@@ -42,7 +42,7 @@ def _fold_statement(statement: tree.Statement, known: dict[str, Any]) -> Iterato
                 return
             after_then, unknown = dict(known), object()
             branches = fold_block(then, after_then), fold_block(otherwise, known)
-            for name in [n for n, value in known.items() if after_then.get(n, unknown) is not value]:
+            for name in [n for n in known if after_then.get(n, unknown) is not known[n]]:
                 del known[name]
             yield tree.If(test, *branches)
         case tree.For(name, items, body):

@@ -5,7 +5,7 @@ Statements: ``{{ value }}``, ``{% if %}`` with ``elif`` and ``else``, ``{% for x
 ``{# comments #}``. A ``-`` just inside a tag removes the white space on that side of it.
 
 Expressions: texts, integers, ``true``, ``false``, ``none``, lists, ``a.b``, ``a[i]``, ``+ - % ~``,
-comparisons, ``in``, ``and``, ``or``, ``not``, ``a if test else b`` and ``value | filter(argument)``.
+comparisons, ``in``, ``and``, ``or``, ``not``, ``a if test else b`` and ``value | filter(a, b)``.
 """
 
 import re
@@ -38,7 +38,7 @@ class Apply:
 
 @dataclass(frozen=True)
 class Choice:
-    """Evaluates one side only. A missing side stands for the test's value, as in ``and``, ``or``."""
+    """Evaluates one side only. A missing side is the test's value, as in ``and`` and ``or``."""
 
     test: "Expression"
     then: "Expression | None"

@@ -39,7 +39,7 @@ class IndexSettings:
 
     There are as many cells as the square root of the distinct vectors, up to ``max_cells``. Their
     centroids are fitted on at most ``sample_rows`` vectors and broadcast; every vector is indexed.
-    More ``probes`` raise the recall, and a higher ``confidence`` sends more pairs to the exact test.
+    More ``probes`` raise the recall, and a higher ``confidence`` has more pairs recomputed.
     ``tile_rows`` bounds a task's memory and has no effect on the result.
     """
 

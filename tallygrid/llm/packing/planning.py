@@ -107,7 +107,7 @@ def _fill_rooms(plan: Counter[Configuration], remaining: np.ndarray) -> None:
 def _reweighted(
     prices: np.ndarray, amounts: Counter[Configuration], demand: np.ndarray
 ) -> np.ndarray:
-    """Multiply each price by a power of what its pieces cost in sequences, relative to the price."""
+    """Multiply each price by a power of what its pieces cost in sequences, relative to it."""
     cost = np.zeros(len(demand))
     for configuration, amount in amounts.items():
         for length, copies in configuration:

@@ -84,7 +84,7 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
 
 
 def join_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id, token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
+    """Each ``sequence_id`` with its ``token_ids`` and its pieces' ``doc_ids`` and ``offsets``."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "token_ids")))
     sequences = placed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     joined = F.aggregate("pieces.token_ids", F.lit(b""), lambda head, ids: F.concat(head, ids))

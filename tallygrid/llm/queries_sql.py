@@ -4,10 +4,13 @@ _WORD = r"'[^\x20\x09-\x0D]+'"
 _LOWER = "translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 
 NEAR_DUPLICATE_GROUPS = f"""
-    WITH RECURSIVE texts AS (SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w FROM documents),
+    WITH RECURSIVE texts AS (
+        SELECT doc_id, regexp_extract_all({_LOWER}, {_WORD}) AS w FROM documents
+    ),
     shingles AS (
-        SELECT DISTINCT doc_id,
-            unnest([array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))]) AS s
+        SELECT DISTINCT doc_id, unnest([
+            array_to_string(w[i:i + 3], ' ') FOR i IN range(1, greatest(len(w) - 2, 2))
+        ]) AS s
         FROM texts WHERE len(w) > 0
     ),
     sizes AS (SELECT doc_id, count(s) AS n FROM texts LEFT JOIN shingles USING (doc_id) GROUP BY 1),
@@ -46,7 +49,8 @@ QUALITY_COUNTS = f"""
     ),
     words AS (SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place FROM texts),
     triples AS (
-        SELECT doc_id, place, word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS s
+        SELECT doc_id, place,
+            word || ' ' || lead(word) OVER text || ' ' || lead(word, 2) OVER text AS s
         FROM words WINDOW text AS (PARTITION BY doc_id ORDER BY place)
     ),
     repeated AS (

@@ -20,8 +20,8 @@ TOKEN = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_LENGTH = 40
-# Latin-1 letters are normalised one by one and split from the marks after them, so a run of them can
-# go straight to the tokenizer's model.
+# Latin-1 letters are normalised one by one and split from the marks after them, so a run of them
+# can go straight to the tokenizer's model.
 _PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([.,;:!?]*)")
 
 # Normalisers that never look across white space, and a split pattern that never matches any.

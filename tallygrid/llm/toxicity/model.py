@@ -19,7 +19,7 @@ from tallygrid.plans.scratch import write_table
 
 THRESHOLD = 0.3
 
-# Without labels, one aimed insult or threat is toxic, as are two bare insults, but not a single one.
+# Without labels, one aimed insult or threat is toxic, as are two bare insults, but not one alone.
 _PRIOR_COEFFICIENTS = (-2.0, 4.0, 0.0)
 _PRIOR_STRENGTH = 1.0
 _PRIOR_LEAK, _PRIOR_DOCUMENTS = 0.01, 20
@@ -47,8 +47,8 @@ class ToxicityModel:
     ) -> "ToxicityModel":
         """Learn insults and the curve from a sample of at most ``max_labelled`` labelled documents.
 
-        ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored. Equal texts
-        count once, as toxic if any of their labels says so. No labels give the default model.
+        ``labels`` has ``doc_id`` and ``toxic``, 0 or 1. Null ids and labels are ignored. Equal
+        texts count once, as toxic if any label says so. No labels give the default model.
         """
         labelled = _labelled_sample(docs, labels, max_labelled)
         model = cls(learn_insults(labelled, max_terms))

@@ -2,7 +2,7 @@
 
 The word counts and link densities of a block and its two neighbours are those of Kohlschütter et
 al., "Boilerplate Detection using Shallow Text Features" (2010). They cannot tell a one-word
-paragraph from a button or a long comment from the article, so a few hints from the markup are added.
+paragraph from a button or a long comment from the article, so hints from the markup are added.
 """
 
 import re

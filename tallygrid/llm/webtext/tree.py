@@ -36,9 +36,8 @@ def fit_tree(features: np.ndarray, labels: np.ndarray, max_depth: int, min_leaf:
         return majority
     threshold = float(values[cut : cut + 2, feature].mean())
     is_low = features[:, feature] <= threshold
-    low, high = (
-        fit_tree(features[side], labels[side], max_depth - 1, min_leaf) for side in (is_low, ~is_low)
-    )
+    low = fit_tree(features[is_low], labels[is_low], max_depth - 1, min_leaf)
+    high = fit_tree(features[~is_low], labels[~is_low], max_depth - 1, min_leaf)
     return low if low == high else Split(feature, threshold, low, high)
 
 

@@ -15,8 +15,8 @@ from tests.helpers import rows_of
 
 SCHEMA = "conv_id LONG, turn LONG, role STRING, text STRING"
 MESSAGES = [{"role": "user", "text": " hi "}, {"role": "assistant", "text": "yes"}]
-FRAGMENTS = st.sampled_from([*INSTRUCT.control_strings, "\\", "<", "[", "/s>", "INST]", " ", "\n", "é"])
-HOSTILE = st.lists(FRAGMENTS).map("".join)
+FRAGMENTS = [*INSTRUCT.control_strings, "\\", "<", "[", "/s>", "INST]", " ", "\n", "é"]
+HOSTILE = st.lists(st.sampled_from(FRAGMENTS)).map("".join)
 
 
 @pytest.mark.parametrize(
@@ -84,7 +84,8 @@ def test_no_text_or_role_can_forge_a_turn(turns):
 
 def test_only_a_template_with_one_loop_can_be_rendered_in_parts():
     template = Template("({% for m in messages %}{{ loop.index }}/{{ loop.length }} {% endfor %})")
-    assert [template.render(MESSAGES, first, 4).text for first in (0, 2)] == ["(1/4 2/4 ", "3/4 4/4 )"]
+    parts = [template.render(MESSAGES, first, 4).text for first in (0, 2)]
+    assert parts == ["(1/4 2/4 ", "3/4 4/4 )"]
     with pytest.raises(TemplateError, match="at once"):
         Template("{{ messages[0] }}{% for m in messages %}{% endfor %}").render(MESSAGES, 0, 4)
 

@@ -56,10 +56,11 @@ def test_dense_groups_copies_and_chains_match_brute_force_in_small_tiles(spark):
 def test_few_probes_find_nearly_all_borderline_links_and_none_below(spark):
     chance = np.random.default_rng(2)
     originals = to_unit(chance.normal(size=(2000, 64)))
-    vectors = np.vstack([originals, at_cosine(originals, chance.uniform(0.89, 0.92, (2000, 1)), chance)])
+    partners = at_cosine(originals, chance.uniform(0.89, 0.92, (2000, 1)), chance)
+    vectors = np.vstack([originals, partners])
     table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
     result = near_duplicate_vectors(table, settings=IndexSettings(probes=4, sample_rows=500))
-    found, true = (np.array([row[1] for row in rows]) for rows in (rows_of(result), brute_force(vectors)))
+    found, true = (np.array(rows)[:, 1] for rows in (rows_of(result), brute_force(vectors)))
     assert (found <= true).all()
     assert found.sum() >= 0.93 * true.sum()
 

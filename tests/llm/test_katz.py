@@ -86,7 +86,8 @@ def test_a_stored_model_is_exactly_normalised_and_scores_new_texts(spark, output
     KatzModel.fit(index_corpus(documents(spark, skewed_rows())), order=3, path=output)
     model = KatzModel.load(spark, output)
     plain = PlainKatz([text for _, text in skewed_rows()], order=3)
-    words = [UNKNOWN, *(row.word.encode() for row in model.vocabulary.words.sort("word_id").collect())]
+    vocabulary = model.vocabulary.words.sort("word_id").collect()
+    words = [UNKNOWN, *(row.word.encode() for row in vocabulary)]
     distributions = {(): np.array([plain.probability((), word) for word in words])}
     for level in model.levels:
         totals = {}
@@ -124,9 +125,9 @@ def test_the_query_learns_from_all_but_one_fold(spark, sample_dir):
     learnt = [row for row in rows if not row.held_out]
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in learnt)}
     assert all(row.n_known == row.n_tokens for row in learnt)
-    texts = dict(rows_of(queries.read_table(spark, sample_dir, "documents").select("doc_id", "text")))
+    texts = {r.doc_id: r.text for r in queries.read_table(spark, sample_dir, "documents").collect()}
     plain = PlainKatz([texts[row.doc_id] for row in learnt], order=2)
-    assert [row.score for row in rows] == pytest.approx([plain.score(texts[r.doc_id]) for r in rows])
+    assert [r.score for r in rows] == pytest.approx([plain.score(texts[r.doc_id]) for r in rows])
 
 
 def test_discounts_follow_katz_and_free_the_mass_of_the_singletons():

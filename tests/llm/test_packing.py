@@ -93,7 +93,8 @@ def test_odd_rows_and_a_frequent_length_end_up_whole_in_their_sequences(spark):
     rows = [*odd_rows(), (60, "a " * 63), (61, "a " * 64), *((n, "a b c") for n in range(100, 900))]
     placed = pack_documents(documents(spark, rows, "length", "offset"), PATH, end_id=0, capacity=64)
     pieces = placed.collect()
-    assert Counter((*p[:4], bytes(p.token_ids)) for p in pieces) == Counter(expected_pieces(rows, 64))
+    found = Counter((*piece[:4], bytes(piece.token_ids)) for piece in pieces)
+    assert found == Counter(expected_pieces(rows, 64))
     sequences = gapless_sequences(pieces, 64)
     joined = {row.sequence_id: row.token_ids for row in join_sequences(placed).collect()}
     assert joined == {n: b"".join(p.token_ids for p in own) for n, own in sequences.items()}

@@ -23,7 +23,8 @@ def junk(seed):
 def test_the_counts_of_odd_texts_match_their_sql(spark, tmp_path):
     texts = [*ODD_TEXTS, "x x x", "x x x x", "a b", "c a b", "c", prose(0, 49), prose(0, 50)]
     texts += [prose(0, 30_000), "\n".join([prose(1, 25), prose(2, 50), prose(1, 25)])]
-    pq.write_table(pa.table({"doc_id": range(len(texts)), "text": texts}), tmp_path / "documents.parquet")
+    table = pa.table({"doc_id": range(len(texts)), "text": texts})
+    pq.write_table(table, tmp_path / "documents.parquet")
     verdicts = score_quality(documents(spark, enumerate(texts), "n_words", "votes", "kept"))
     assert_matches_sql(verdicts.select("doc_id", *COUNTS), str(tmp_path), QUALITY_COUNTS)
 
@@ -61,7 +62,8 @@ def test_one_objection_is_outvoted_but_junk_goes_row_by_row(spark):
 @pytest.mark.parametrize("is_good", [True, False])
 def test_a_corpus_of_one_class_is_not_split_in_two(spark, is_good):
     texts = [text for n in range(20) for text in ([prose(n, 60 + n)] if is_good else junk(n))]
-    assert {row.kept for row in score_quality(documents(spark, enumerate(texts))).collect()} == {is_good}
+    verdicts = score_quality(documents(spark, enumerate(texts))).collect()
+    assert {row.kept for row in verdicts} == {is_good}
 
 
 def test_an_empty_table_and_too_many_rules(spark):

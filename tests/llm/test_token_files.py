@@ -87,7 +87,8 @@ def test_odd_rows_are_stored_in_order_over_many_files(spark, tmp_path):
     manifest = write_token_files(docs, path, PATH, end_id=1, tokens_per_file=300)
     stored = read_token_files(spark, path).orderBy("start").collect()
     assert [row.doc_id for row in stored] == [*sorted(i for i, _ in rows if i is not None), None]
-    assert {(r.doc_id, bytes(r.token_ids)) for r in stored} == {(i, library_bytes(t)) for i, t in rows}
+    expected = {(doc_id, library_bytes(text)) for doc_id, text in rows}
+    assert {(row.doc_id, bytes(row.token_ids)) for row in stored} == expected
     assert [row.start for row in stored] == [0, *accumulate(row.n_tokens for row in stored[:-1])]
     assert manifest.count() == len(list(Path(path).glob("*.zst"))) > 3
 

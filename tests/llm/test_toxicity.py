@@ -92,7 +92,8 @@ def test_new_insults_are_learnt_but_not_the_other_words_of_a_copied_document(spa
         return f"{prose(seed)} {'. '.join(insults)}"
 
     texts = [prose(n) for n in range(200)] + [toxic_text(n) for n in range(200, 220)]
-    texts += [f"{toxic_text(220)} bystander" for _ in range(6)] + [prose(n) + " blarg" for n in range(9)]
+    texts += [f"{toxic_text(220)} bystander" for _ in range(6)]
+    texts += [prose(n) + " blarg" for n in range(9)]
     labels = spark.createDataFrame([(n, int(n >= 200)) for n in range(len(texts))] * 2, LABELS)
     model = ToxicityModel.fit(documents(spark, enumerate(texts)), labels)
     assert set(model.insults) - set(ToxicityModel().insults) == {"zorg*", "blarg"}

@@ -24,6 +24,7 @@ from tests.helpers import executed_plan, rows_of
 from tests.llm.samples import prose
 
 SCHEMA = "page_id LONG, url STRING, html STRING"
+SOUP = [*"<>/!&#;=\"' [a1\0", "<p>", "</p>", "<td>", "<h1>", "<svg>", "<br>"]
 PARAGRAPHS = [prose(1, 39), "Yes.", prose(2, 30), prose(3, 8)]
 PARTS = {
     "title": "<h1>A title</h1>",
@@ -43,13 +44,14 @@ LAYOUTS = [
     "{unclosed}</div><div id=sideBar>{long}</div></div></form>",
     "<div role=dialog>{long}</div><div role=main>{title}<div class=advert>{long}</div>{boxes}"
     "<form>{short}<input></form></div><div>{short}</div>",
-    "<div class=a1>{menu}</div><div class=b2>{title}{story}</div><div class=c3><div><a href=/>Kim</a>"
-    "<p>{long}</p></div><div><a href=/>Alex</a><p>{long}</p></div></div><div class=d4>{short}</div>",
-    "<div class=a1>{short}</div>{menu}<div class=b2>{title}{boxes}</div><div class=d4>{short}</div>",
+    "<div class=a1>{menu}</div><div class=b2>{title}{story}</div><div class=c3>"
+    "<div><a href=/>Kim</a><p>{long}</p></div><div><a href=/>Alex</a><p>{long}</p></div></div>"
+    "<div class=d4>{short}</div>",
+    "<div class=a1>{short}</div>{menu}<div class=b2>{title}{boxes}</div><div>{short}</div>",
     "<div><div>{menu}</div><div>{title}{sections}</div><div><p>{short}</p>{menu}</div></div>",
     "<table><tr><td>{menu}<td>{title}{breaks}<tr><td>{short}</table>",
     "<main>{title}{story}</main><aside><article><p>{long}</p></article></aside>",
-    "<div>{title}{story}</div><div><article><h2><a href=/>Next</a></h2><p>{short}</p></article></div>",
+    "<div>{title}{story}</div><article><h2><a href=/>Next</a></h2><p>{short}</p></article>",
     "<div><h1>The site</h1>{menu}</div><article>{title}{story}</article>",
     "<div class=layout-sidebar><article><h2>A title</h2>{story}</article></div><p>{short}",
     "<article><header>{title}<p>{short}</p></header>{story}<p hidden>{long}</p>"
@@ -59,7 +61,8 @@ LAYOUTS = [
 
 @pytest.mark.parametrize("layout", LAYOUTS, ids=range(len(LAYOUTS)))
 def test_the_article_is_found_in_unseen_layouts(layout):
-    assert main_text(layout.format(**PARTS), default_tree()).split("\n\n") == ["A title", *PARAGRAPHS]
+    text = main_text(layout.format(**PARTS), default_tree())
+    assert text.split("\n\n") == ["A title", *PARAGRAPHS]
 
 
 def test_references_are_decoded_once_and_markup_leaves_no_trace():
@@ -76,7 +79,7 @@ def test_a_block_knows_its_neighbours():
 
 
 @settings(max_examples=300, deadline=None, database=None)
-@given(st.lists(st.sampled_from([*"<>/!&#;=\"' [a1\0", "<p>", "</p>", "<td>", "<h1>", "<svg>", "<br>"])))
+@given(st.lists(st.sampled_from(SOUP)))
 def test_any_soup_gives_tidy_blocks(soup):
     text = main_text("".join(soup), tree=True)
     assert not text or all(block == " ".join(block.split()) != "" for block in text.split("\n\n"))

@@ -106,7 +106,8 @@ class TransactionTable:
             return False
         has_id = F.col("trans_id").isNotNull()
         typed = clean_totals(records.to(StructType.fromDDL(SCHEMAS["transaction_records"])))
-        load, (touched,) = materialize_with(typed, F.collect_set(F.when(has_id, self._bucket_of_id)))
+        buckets = F.collect_set(F.when(has_id, self._bucket_of_id))
+        load, (touched,) = materialize_with(typed, buckets)
         stored = self._current.read(touched).drop(self._bucket)
         self._without_id.merge(load.where(~has_id), load_name)
 

@@ -77,8 +77,9 @@ def learn_topics(
     """Learn topics from all lower-cased words of all files, and give every file its mix.
 
     Set ``max_topics`` well above the number expected. Each topic starts from one file. After
-    ``passes`` passes, topics with much the same words are joined, and a faint one joins its nearest;
-    no weight is lost. A file without words gets equal shares, and text without any is one topic.
+    ``passes`` passes, topics with much the same words are joined, and a faint one joins its
+    nearest, so no weight is lost. A file without words gets equal shares, and text without any is
+    one topic.
     """
     cells, smoothing = _weighted_cells(lines)
     seeds = _draw_seed_files(cells, max_topics, seed)

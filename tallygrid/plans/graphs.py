@@ -76,7 +76,7 @@ def follow_to_roots(pointers: DataFrame, node: str, parent: str) -> DataFrame:
 
 
 def _followers(links: DataFrame) -> DataFrame:
-    """Each node that has a lower neighbour as ``high``, the lowest as ``low``, and its ``degree``."""
+    """Each node with a lower neighbour as ``high``, the lowest as ``low``, and its ``degree``."""
     ends = links.select(F.explode(F.array("low", "high")).alias("high"), "low")
     return (
         ends.groupBy("high")

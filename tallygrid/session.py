@@ -1,4 +1,4 @@
-"""Session settings. The library works with any session and leaves its settings as it found them."""
+"""Session settings. The library needs a classic session and leaves its settings as they were."""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager

@@ -17,7 +17,7 @@ class MergeTable:
 
     ``combine`` folds stored rows and changes into the table's rows, for example by summing per
     key. Applying it to its own result plus later changes must equal applying it to all at once.
-    Without it, changes are appended. ``schema`` may be ``None`` for a table that has been written to.
+    Without it, changes are appended. ``schema`` may be ``None`` for an existing table.
 
     A merge writes only its changes. Every ``fan_in`` batches are joined into one part, as many of
     those into a larger one, and so on up to ``sealed_bytes``, so a read opens few folders. Changes

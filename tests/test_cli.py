@@ -71,7 +71,7 @@ def test_the_stream_command_reads_parquet(spark, awkward_dir, tmp_path, output):
     assert_matches_sql(read_live_table(spark, output), awkward_dir, HIGH_VALUE_CUSTOMERS)
 
 
-def test_one_command_trains_a_model_and_another_scores_with_it(spark, awkward_dir, tmp_path, output):
+def test_one_command_trains_a_model_and_another_scores(spark, awkward_dir, tmp_path, output):
     records, model = table_path(awkward_dir, "transaction_records"), str(tmp_path / "model")
     assert main(["train-classifier", records, model]) == 0
     assert main(["score-transactions", records, model, "--output", output]) == 0
@@ -81,7 +81,8 @@ def test_one_command_trains_a_model_and_another_scores_with_it(spark, awkward_di
 
 def test_a_query_keeps_what_it_stores(spark, awkward_dir, output):
     assert main(["query", "ingest_points", awkward_dir, "--store", output]) == 0
-    assert spark.read.parquet(output).count() == read_table(spark, awkward_dir, "point_lines").count()
+    lines = read_table(spark, awkward_dir, "point_lines")
+    assert spark.read.parquet(output).count() == lines.count()
     with pytest.raises(SystemExit):
         main(["query", "hotspots", awkward_dir, "--store", output])
 

@@ -176,7 +176,8 @@ def test_a_theme_of_the_rarest_words_is_found_with_salted_joins(spark, monkeypat
     monkeypatch.setattr("tallygrid.learning.topics._CELLS_PER_SALT", 10_000)
     common = " ".join(f"common{n}" for n in range(51_000))
     rare = " ".join(f"rare{n}" for n in range(2_000))
-    rows = [("common-1", common), ("common-2", common)] * 3 + [("rare-1", rare), ("rare-2", rare)] * 2
+    rows = [("common-1", common), ("common-2", common)] * 3
+    rows += [("rare-1", rare), ("rare-2", rare)] * 2
     topics = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]), passes=2)
     assert topics.words.count() == 53_000
     assert leading_theme_of_each_file(topics) == {name: {name[:-2]} for name, _ in rows}

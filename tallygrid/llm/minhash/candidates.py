@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns
-from tallygrid.llm.minhash.sketches import Similarity, least_differences
+from tallygrid.llm.minhash.sketches import MAX_COLLECTIONS, Similarity, least_differences
 from tallygrid.llm.tiles import Tile, block_count, deal_to_tiles, map_tiles, sides
 from tallygrid.plans.scratch import write_table
 
@@ -23,12 +23,13 @@ def bucket_members(sets: DataFrame) -> DataFrame:
     """``bucket, doc_id, size, table`` for all table keys that several of the distinct sets have.
 
     A table key can only be shared if both its halves are, so the pairs are formed from shared half
-    keys alone. Of the buckets that have exactly the same members, that of the first table is kept.
+    keys alone. Copies meet in nearly every table, so the buckets that have the same first half key
+    are searched as one where that means fewer pairs; a half key paired with itself stands for them.
+    Of the buckets that have exactly the same members, that of the first table is kept.
     """
     # The variant tells apart the sets of an id that has several texts.
-    halves = sets.select(
-        "doc_id", F.hash("fingerprint").alias("variant"), F.posexplode("half_keys").alias("n", "key")
-    )
+    variant = F.hash("fingerprint").alias("variant")
+    halves = sets.select("doc_id", variant, F.posexplode("half_keys").alias("n", "key"))
     shared = write_table(halves.groupBy("key").count().where("count > 1").select("key"))
     table_keys = write_table(
         halves.join(shared, "key", "semi")
@@ -36,8 +37,9 @@ def bucket_members(sets: DataFrame) -> DataFrame:
         .agg(F.collect_list(F.struct("n", "key")).alias("halves"))
         .withColumn("first", F.explode("halves"))
         .withColumn("second", F.explode("halves"))
-        .where(F.col("first.n") < F.col("second.n"))
+        .where(F.col("first.n") <= F.col("second.n"))
         .select(
+            F.xxhash64("first.key", "first.key").alias("family"),
             F.xxhash64("first.key", "second.key").alias("bucket"),
             _table_number(F.col("first.n"), F.col("second.n")).alias("table"),
             "doc_id",
@@ -45,10 +47,16 @@ def bucket_members(sets: DataFrame) -> DataFrame:
         )
     )
     roster = F.sum(F.xxhash64("doc_id", "variant").cast("decimal(28, 0)")).alias("roster")
-    buckets = write_table(
-        table_keys.groupBy("bucket", "table")
+    sizes = write_table(
+        table_keys.groupBy("family", "bucket", "table")
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest"), roster)
         .where("size > 1")
+        .withColumn("is_whole", F.col("bucket") == F.col("family"))
+    )
+    saving = F.sum(F.when(F.col("is_whole"), -1.0).otherwise(1.0) * F.col("size") ** 2)
+    choices = write_table(sizes.groupBy("family").agg((saving >= 0).alias("is_whole")))
+    buckets = write_table(
+        sizes.join(choices, ["family", "is_whole"])
         .groupBy("size", "lowest", "roster")
         .agg(F.min_by("bucket", "table").alias("bucket"), F.min("table").alias("table"))
         .select("bucket", "size", "table")
@@ -111,8 +119,8 @@ def pairs_across_components(
 
 
 def _table_number(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
-    """Orders the tables by their later collection, and then by their earlier one."""
-    return second * second + first
+    """Orders the tables by their first collection, and then by their second."""
+    return first * MAX_COLLECTIONS + second
 
 
 def _distinct_pairs(pairs: DataFrame) -> DataFrame:
@@ -142,5 +150,6 @@ def _across_in_tile(similarity: Similarity, tile: Tile) -> Columns:
     rows, columns = np.nonzero(is_across & (_distances(similarity, left, right) < np.inf))
     halves = np.stack(tile["half_keys"])
     agreed = (halves[tile["is_left"]][rows] == halves[~tile["is_left"]][columns]).cumsum(axis=1)
-    is_first = _table_number(*((agreed < n).sum(axis=1) for n in (1, 2))) == tile["table"][0]
+    (first, second), table = ((agreed < n).sum(axis=1) for n in (1, 2)), tile["table"][0]
+    is_first = (_table_number(first, second) == table) | (_table_number(first, first) == table)
     return left["doc_id"][rows[is_first]], right["doc_id"][columns[is_first]]

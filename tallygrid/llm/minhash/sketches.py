@@ -14,6 +14,8 @@ from tallygrid.llm.batches import list_array, offsets_of, run_starts, spread
 from tallygrid.llm.hashing import hash_rows
 from tallygrid.llm.words import split_words
 
+MAX_COLLECTIONS = 1024
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -77,8 +79,8 @@ class Banding:
     seed: int = 0
 
     def __post_init__(self):
-        if self.collections < 2 or self.hashes_per_collection < 1:
-            raise ValueError(f"two collections of at least one hash are needed, got {self}")
+        if not 2 <= self.collections <= MAX_COLLECTIONS or self.hashes_per_collection < 1:
+            raise ValueError(f"2 to {MAX_COLLECTIONS} non-empty collections are needed, got {self}")
 
     def miss_probability(self, similarity: float) -> float:
         """The chance that two such sets share no table key; by default 6e-5 at 0.8."""

@@ -5,6 +5,7 @@ from itertools import combinations
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallygrid.llm import queries, queries_sql
 from tallygrid.llm.minhash import candidates
@@ -48,9 +49,10 @@ def numbers(start, stop):
 def test_groups_chains_and_odd_texts_match_brute_force(spark, monkeypatch):
     monkeypatch.setattr("tallygrid.plans.joins.BROADCAST_ROW_LIMIT", 0)
     chain = [numbers(start, start + 100) for start in range(0, 100, 10)]
-    at_and_below_threshold = [numbers(500, 509), numbers(500, 508), numbers(600, 608), numbers(600, 607)]
+    at_threshold = [numbers(500, 509), numbers(500, 508)]
+    just_below = [numbers(600, 608), numbers(600, 607)]
     long_pair = [prose(9, 20_000), prose(9, 19_000).upper()]
-    texts = [*variants(0, 150), *variants(1, 8), *chain, *at_and_below_threshold, *long_pair]
+    texts = [*variants(0, 150), *variants(1, 8), *chain, *at_threshold, *just_below, *long_pair]
     texts += ODD_TEXTS * 2 + [prose(2)] * 60
     random.Random(0).shuffle(texts)
     docs = documents(spark, enumerate(texts, -5), "kept", "bucket", "root")
@@ -88,7 +90,8 @@ def test_pairs_share_a_table_key_as_often_as_theory_says(shared):
     keys = np.array(keys.to_pylist())
     missed = np.mean((keys[0::2] == keys[1::2]).sum(axis=1) < 2)
     expected = Banding().miss_probability(shared / 100)
-    assert missed == pytest.approx(expected, abs=0.001 + 4 * np.sqrt(expected * (1 - expected) / 2000))
+    deviation = np.sqrt(expected * (1 - expected) / len(starts))
+    assert missed == pytest.approx(expected, abs=0.001 + 4 * deviation)
 
 
 def test_parity_maps_never_overstate_a_difference():
@@ -103,3 +106,12 @@ def test_parity_maps_rule_out_a_pair_just_below_the_threshold():
     offsets, hashes = Similarity(1).hashed_sets(pa.array([numbers(0, 400), numbers(0, 300)]))
     maps = np.array([parity_map(one) for one in np.split(hashes, offsets[1:-1])], object)
     assert not Similarity().allows(least_differences(maps, maps)[0, 1], 700)
+
+
+def test_sets_that_share_just_one_half_key_meet_only_in_their_tables(spark):
+    rows = [(n, bytes([n]), [7, 100 + n // 2, 200 + n]) for n in range(10)]
+    rows += [(n, bytes([n]), [8, 9, 10]) for n in range(10, 15)]
+    sets = spark.createDataFrame(rows, "doc_id LONG, fingerprint BINARY, half_keys ARRAY<LONG>")
+    buckets = candidates.bucket_members(sets).groupBy("bucket").agg(F.collect_list("doc_id"))
+    expected = [*([n, n + 1] for n in range(0, 10, 2)), [10, 11, 12, 13, 14]]
+    assert sorted(sorted(ids) for _, ids in buckets.collect()) == expected

@@ -48,7 +48,7 @@ def learn_insults(labelled: DataFrame, max_terms: int) -> dict[str, float]:
         leaning = _candidates(words, all_toxic / (all_toxic + all_clean)).limit(max_terms)
         counts = {term: rest for term, *rest in leaning.collect() if term not in seeds}
         learnt = {term: counts[term] for term in _explaining_terms(labelled, seeds, counts)}
-    has_learnt_stem = F.arrays_overlap(_terms(), F.lit(list(learnt)).cast("array<string>"))
+    has_learnt_stem = F.exists(_terms(), lambda term: term.isin(list(learnt)))
     ambiguous = words.where("clean > 0").where(F.col("word").isin(seeds) | has_learnt_stem)
     ambiguous = ambiguous.orderBy(F.desc("clean"), "word").limit(max_terms)
     learnt |= {word: rest for word, *rest in ambiguous.collect()}

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns, run_starts
+from tallygrid.llm.hashing import hash_rows
 from tallygrid.llm.katz.corpus import Corpus, Vocabulary, WordCounts, index_corpus
 from tallygrid.llm.katz.discounts import LARGEST_DISCOUNTED, Discounts
 from tallygrid.llm.katz.placement import Placement
@@ -100,9 +101,8 @@ class KatzModel:
         """Like :meth:`score`, for a corpus that is indexed by this model's vocabulary."""
         placement = self._placement(corpus, shard_tokens)
         evaluated = self._evaluate(corpus.windows(self.order), self.order, placement)
-        add_up = partial(_sum_per_document, self.vocabulary.counts, self.order)
-        parts = evaluated.to_rows(add_up, "serial LONG, score DOUBLE")
-        scores = parts.groupBy("serial").agg(F.sum("score").alias("score"))
+        parts = evaluated.map(partial(_log_probabilities, self.vocabulary.counts, self.order))
+        scores = _total_per_document(parts, placement.n_shards)
         train_tokens = F.lit(self.vocabulary.counts.n_tokens).cast("long").alias("train_tokens")
         scored = corpus.documents().join(scores, "serial")
         return scored.select(
@@ -258,6 +258,21 @@ def _merge_counts(width: int, records: np.ndarray) -> np.ndarray:
     return merged
 
 
-def _sum_per_document(word_counts: WordCounts, width: int, windows: np.ndarray) -> Columns:
-    owners, serials = pd.factorize(windows[width])
-    return serials, np.bincount(owners, np.log10(_probability(word_counts, width, windows)))
+def _log_probabilities(word_counts: WordCounts, width: int, windows: np.ndarray) -> np.ndarray:
+    logarithms = np.log10(_probability(word_counts, width, windows))
+    return np.stack([windows[width], logarithms.view(np.int64)])
+
+
+def _total_per_document(parts: Records, n_shards: int) -> DataFrame:
+    """``serial, score``. Any shard may hold a part of a score, so the parts travel in packs."""
+
+    def add_up(records: np.ndarray) -> np.ndarray:
+        owners, serials = pd.factorize(records[0])
+        return np.stack([serials, np.bincount(owners, records[1].view(np.float64)).view(np.int64)])
+
+    def add_up_shard(kinds: Iterator[tuple[int, Iterator[np.ndarray]]]) -> list[np.ndarray]:
+        return [add_up(np.hstack(list(matrices))) for _, matrices in kinds]
+
+    packs = parts.map(add_up).send(lambda r: (hash_rows(r[0]).view(np.int64) % n_shards, r))
+    totals = gather([packs], n_shards, add_up_shard)
+    return totals.to_rows(lambda r: (r[0], r[1].view(np.float64)), "serial LONG, score DOUBLE")

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallygrid.functions.numbers import is_finite
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.jobs.errors import BadLinesError
+from tallygrid.jobs.generation import BATCH_POINTS, FOLDER_BYTES, fill_point_folder
 from tallygrid.jobs.hotspots import run_hotspot_job
 from tallygrid.jobs.incremental import CellCountTable, TransactionTable
 from tallygrid.jobs.transactions import run_transaction_job
@@ -71,6 +72,7 @@ def _parser() -> argparse.ArgumentParser:
     reports = command("transactions", _transactions)
     word_jobs = [command("words", _words), command("vocabulary", _vocabulary)]
     generate = command("generate-points", _generate_points)
+    fill = command("fill-points", _fill_points)
     merge = command("merge-points", _merge_points)
     upsert = command("upsert-transactions", _upsert_transactions)
     delivery = command("check-delivery", _check_delivery)
@@ -92,7 +94,7 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--as-written", action="store_true", help="reproduce legacy reports")
     for job in word_jobs:
         job.add_argument("--style", choices=["tuple", "colon"], default="tuple", help="line format")
-    for job in (hotspots, generate, merge):
+    for job in (hotspots, generate, fill, merge):
         job.add_argument("--grid", type=_grid, default=DEFAULT_GRID, metavar="WIDTH,HEIGHT,CELL")
 
     hotspots.add_argument("-k", type=_positive, default=TOP_CELLS, help="number of hotspots")
@@ -100,9 +102,12 @@ def _parser() -> argparse.ArgumentParser:
     reports.add_argument("--high-total", type=float, default=DEFAULT_RULE.high_total)
     reports.add_argument("--factor", type=_positive, default=DEFAULT_RULE.factor)
     reports.add_argument("--many-files", action="store_true", help="write customers in parallel")
-    generate.add_argument("output", help="folder to append to")
+    for job in (generate, fill):
+        job.add_argument("output", help="folder to append to")
+        job.add_argument("--seed", type=int, help="default: a new one for each run")
     generate.add_argument("--count", type=_positive, default=11_000_000, help="default: 100 MiB")
-    generate.add_argument("--seed", type=int, help="default: a new one for each run")
+    fill.add_argument("--min-bytes", type=_positive, default=FOLDER_BYTES, help="default: 100 MiB")
+    fill.add_argument("--batch-points", type=_positive, default=BATCH_POINTS)
     stream.add_argument("job", choices=_STREAMS, help="the first two read text, the rest Parquet")
     stream.add_argument("--every", help='keep running and look for input, e.g. every "1 minute"')
     stream.add_argument("--state-partitions", type=_positive, help="default: one per core")
@@ -181,6 +186,13 @@ def _generate_points(spark: SparkSession, args: argparse.Namespace) -> None:
     print(f"Wrote {args.count} points with seed {seed}")
 
 
+def _fill_points(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Append batches of uniform random points until a folder holds enough text."""
+    sizes = args.min_bytes, args.batch_points
+    batches = fill_point_folder(spark, args.output, *sizes, args.grid, args.seed)
+    batches.orderBy("batch_no", ascending=False).show()
+
+
 def _merge_points(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add new point files to a stored table of cell counts."""
     print(f"New files: {CellCountTable(spark, args.table, args.grid).merge_folder(args.input)}")

@@ -2,31 +2,26 @@
 
 The input is a table of distinct whole-number locations with ``x``, ``y`` and ``point_count``, as
 made by ``location_counts``. However many points there are, only so many locations fit in a circle.
-
-Nearby locations meet in an equi-join on square blocks as wide as the circle. A location is at home
-in one block and visits the four that its circle touches, so the radius fixes the size of a block.
 """
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.functions.numbers import int_div
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.cells import total_points
+from tallygrid.operators.spatial.nearby import at_home, join_nearby, squared_distance, visiting
 from tallygrid.plans.graphs import connected_components
 from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import materialize
 
-# Blocks are numbered row by row, with room in a row for any 32-bit coordinate.
-_BLOCK_ROW = 1 << 31
-
 
 def location_density(locations: DataFrame, radius: int = 5) -> DataFrame:
     """Add ``nearby_count``: the points within ``radius`` of the location, its own included."""
     locations = materialize(locations)
-    return _count_nearby(_homes(locations, radius), _visitors(locations, radius), radius)
+    return _count_nearby(at_home(locations, radius), visiting(locations, radius), radius)
 
 
 def location_clusters(
@@ -47,12 +42,12 @@ def location_clusters(
     cores = _cluster_cores(_find_cores(locations, radius, min_points, one_in), grid, radius)
     cluster_id = F.min("near_cluster_id")
     kind = (
-        F.when(F.min(_squared_distance()) == 0, "core")
+        F.when(F.min(squared_distance()) == 0, "core")
         .when(cluster_id.isNotNull(), "border")
         .otherwise("noise")
     )
     return (
-        _join_nearby(_homes(locations, radius), _visitors(cores, radius), radius, "left")
+        join_nearby(at_home(locations, radius), visiting(cores, radius), radius, "left")
         .groupBy("block", "x", "y", "point_count")
         .agg(kind.alias("kind"), cluster_id.alias("cluster_id"))
         .drop("block")
@@ -70,15 +65,15 @@ def _find_cores(locations: DataFrame, radius: int, min_points: int, one_in: int)
     tiles = materialize(locations.groupBy(corner).agg(F.sum("point_count").alias("point_count")))
     threshold = max(min_points, total_points(tiles) / one_in)
     crowded = broadcast_if_small(
-        _visitors(tiles, radius)
+        visiting(tiles, radius)
         .groupBy(F.col("near_block").alias("id"))
         .agg(F.sum("near_point_count").alias("points"))
         .where(F.col("points") >= threshold),
         max_rows=4 * one_in,
     )
     densities = _count_nearby(
-        _homes(locations, radius).join(crowded, F.col("block") == F.col("id"), "semi"),
-        _visitors(locations, radius).join(crowded, F.col("near_block") == F.col("id"), "semi"),
+        at_home(locations, radius).join(crowded, F.col("block") == F.col("id"), "semi"),
+        visiting(locations, radius).join(crowded, F.col("near_block") == F.col("id"), "semi"),
         radius,
     )
     return densities.where(F.col("nearby_count") >= threshold).select("x", "y")
@@ -95,7 +90,7 @@ def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
     patch = Window.partitionBy(int_div(x, side), int_div(y, side))
     node = F.min(grid.with_cell_size(1).cell_at(x, y)).over(patch)
     cores = materialize(cores.withColumn("node", node))
-    contacts = _join_nearby(_homes(cores, radius), _visitors(cores, radius), radius)
+    contacts = join_nearby(at_home(cores, radius), visiting(cores, radius), radius)
     edges = contacts.where(F.col("near_node") < F.col("node"))
     return cores.join(connected_components(edges, "node", "near_node"), "node", "left").select(
         x, y, F.coalesce("root", "node").alias("cluster_id")
@@ -105,43 +100,8 @@ def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
 def _count_nearby(homes: DataFrame, visitors: DataFrame, radius: int) -> DataFrame:
     # The join leaves its rows partitioned by block, so grouping by that too saves a shuffle.
     return (
-        _join_nearby(homes, visitors, radius)
+        join_nearby(homes, visitors, radius)
         .groupBy("block", "x", "y", "point_count")
         .agg(F.sum("near_point_count").alias("nearby_count"))
         .drop("block")
     )
-
-
-def _join_nearby(
-    homes: DataFrame, visitors: DataFrame, radius: int, how: str = "inner"
-) -> DataFrame:
-    is_near = (F.col("block") == F.col("near_block")) & (_squared_distance() <= radius * radius)
-    # Spark's size estimates miss the fourfold copies, and would have it broadcast millions of rows.
-    return homes.join(visitors.hint("merge"), is_near, how)
-
-
-def _homes(locations: DataFrame, radius: int) -> DataFrame:
-    """Add each location's own ``block``."""
-    return locations.withColumn("block", _block(F.col("x"), F.col("y"), radius))
-
-
-def _visitors(locations: DataFrame, radius: int) -> DataFrame:
-    """Repeat each location for every ``near_block`` it visits, prefixing its columns likewise."""
-    lower_left = _block(F.col("x") - radius, F.col("y") - radius, radius)
-    steps = F.lit([0, 1, _BLOCK_ROW, _BLOCK_ROW + 1])
-    return locations.withColumn("step", F.explode(steps)).select(
-        (lower_left + F.col("step")).alias("near_block"),
-        *(F.col(name).alias(f"near_{name}") for name in locations.columns),
-    )
-
-
-def _block(x: Column, y: Column, radius: int) -> Column:
-    """The block of a position that lies on the grid or up to ``radius`` outside it."""
-    if radius < 1:
-        raise ValueError(f"radius must be positive, got {radius}")
-    return int_div(y + radius, 2 * radius) * _BLOCK_ROW + int_div(x + radius, 2 * radius)
-
-
-def _squared_distance() -> Column:
-    dx, dy = F.col("x") - F.col("near_x"), F.col("y") - F.col("near_y")
-    return dx * dx + dy * dy

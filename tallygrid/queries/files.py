@@ -7,6 +7,7 @@ unchanged, as a folder of text, and its result is read back from the reports tha
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallygrid.jobs.generation import fill_point_folder
 from tallygrid.jobs.hotspots import read_hotspot_reports, run_hotspot_job
 from tallygrid.jobs.ingest import land_points, land_transactions
 from tallygrid.jobs.transactions import read_transaction_reports, run_transaction_job
@@ -54,6 +55,13 @@ def vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return word_count_job(spark, data_dir, SPACES_AND_COMMAS)
 
 
+def point_file_job(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Top the point files up to 100 MiB with uniform points, and describe each stored batch."""
+    path = kept_or_scratch(spark, store)
+    read_table(spark, data_dir, "point_lines").select("line").write.text(path)
+    return fill_point_folder(spark, path, seed=0)
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the text files and count the lines of each, to confirm that a delivery is complete."""
     path = f"{scratch_folder(spark, 'delivery')}/files"

@@ -9,9 +9,11 @@ from tallygrid.operators.spatial import (
     locations,
     maps,
     neighbors,
+    outliers,
     ranking,
     regions,
     sampling,
+    surges,
     timeline,
 )
 from tallygrid.plans.scratch import kept_or_scratch
@@ -135,6 +137,11 @@ def hotspot_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.hotspot_persistence(_points(spark, data_dir))
 
 
+def cell_surges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cells that were unusually busy for a while, and when each surge began and ended."""
+    return surges.cell_surges(_points(spark, data_dir))
+
+
 def density_pyramid(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Store the counts at seven zoom levels for a heat map, and return what is stored."""
     return store_density_pyramid(_points(spark, data_dir), kept_or_scratch(spark, store))
@@ -165,6 +172,11 @@ def location_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return locations.location_clusters(_locations(spark, data_dir))
 
 
+def location_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every location's density against that of its five nearest neighbours, to find strays."""
+    return outliers.location_outliers(_locations(spark, data_dir))
+
+
 def sampled_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview map of 100 by 100 cells from a tenth of the points."""
     return sampling.sampled_cell_counts(_points(spark, data_dir), Grid(cell_size=100))

@@ -304,3 +304,34 @@ LOCATION_CLUSTERS = f"""{_LOCATIONS},
         cluster_id
     FROM locations LEFT JOIN labels USING (id)
 """
+
+CELL_SURGES = f"""
+    WITH days AS (
+        SELECT (500 * ((10000 - y) // 20) + (x - 1) // 20 + 1)::BIGINT AS cell_id, seen_on,
+            count(*) AS own
+        FROM ({KEPT_POINTS})
+        WHERE seen_on IS NOT NULL
+        GROUP BY ALL
+    ),
+    sums AS (
+        SELECT *, sum(own) OVER (PARTITION BY cell_id ORDER BY seen_on) AS own_so_far,
+            sum(own) OVER (PARTITION BY cell_id) AS c,
+            sum(own) OVER (PARTITION BY seen_on) AS on_date,
+            sum(own) OVER (ORDER BY seen_on) AS all_so_far,
+            sum(own) OVER () AS n
+        FROM days
+    ),
+    periods AS (
+        SELECT cell_id, a.seen_on AS first_day, b.seen_on AS last_day, a.c,
+            (b.own_so_far - a.own_so_far + a.own)::BIGINT AS o,
+            a.c * (b.all_so_far - a.all_so_far + a.on_date) / a.n AS e
+        FROM sums a JOIN sums b USING (cell_id)
+        WHERE a.seen_on <= b.seen_on
+    )
+    SELECT cell_id, first_day, last_day, o AS point_count, e AS expected_count,
+        o * ln(o / e) + if(o = c, 0, (c - o) * ln((c - o) / (c - e))) AS score
+    FROM periods
+    WHERE o > e
+    QUALIFY score > 12
+        AND row_number() OVER (PARTITION BY cell_id ORDER BY score DESC, first_day, last_day) = 1
+"""

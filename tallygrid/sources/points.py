@@ -78,12 +78,19 @@ def generate_points(
 
 
 def write_points(
-    points: DataFrame, path: str, grid: Grid = DEFAULT_GRID, *, append: bool = True
+    points: DataFrame,
+    path: str,
+    grid: Grid = DEFAULT_GRID,
+    *,
+    append: bool = True,
+    file_prefix: str = "part",
 ) -> None:
     """Write the points that lie on the grid as ``x,y`` lines of whole numbers.
 
-    Lines already in the folder are kept; without ``append`` the folder must be new.
+    Lines already in the folder are kept; without ``append`` the folder must be new. The names of
+    the new files start with ``file_prefix`` and a hyphen.
     """
     x, y = F.col("x"), F.col("y")
     lines = points.where(grid.contains(x, y)).select(F.concat_ws(",", truncate(x), truncate(y)))
-    lines.write.mode("append" if append else "errorifexists").text(path)
+    writer = lines.write.option("mapreduce.output.basename", file_prefix)
+    writer.mode("append" if append else "errorifexists").text(path)

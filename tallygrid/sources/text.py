@@ -45,6 +45,13 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(F.substring_index("path", "/", -1).alias("file_name"), literal_path)
 
 
+def file_sizes(spark: SparkSession, folder: str) -> DataFrame:
+    """``file_name`` and ``byte_count`` of a folder's readable files. No file is opened."""
+    name = F.substring_index("path", "/", -1).alias("file_name")
+    files = spark.read.format("binaryFile").load(folder)
+    return files.select(name, F.col("length").alias("byte_count"))
+
+
 def write_lines(lines: DataFrame, path: str) -> None:
     """Write the ``line`` column to a new folder of text files that read back exactly."""
     line = F.col("line")

@@ -32,6 +32,13 @@ def test_generated_points_feed_the_hotspot_command(tmp_path, output):
     assert len(written_lines(run / "P2_B")) == 60
 
 
+@pytest.mark.usefixtures("spark")
+def test_the_fill_command_stops_at_the_size(output):
+    sizes = ["--min-bytes", "100", "--batch-points", "10"]
+    assert main(["fill-points", output, *sizes, "--grid", "9,9,3"]) == 0
+    assert len(written_lines(output)) == 30
+
+
 @pytest.mark.usefixtures("spark")
 def test_commands_pass_their_options_on_and_report_failures(tmp_path, output, capsys):
     sales = write_text(tmp_path / "sales.txt", [*TRANSACTION_LINES, "short", "10,5,700,1,a"])

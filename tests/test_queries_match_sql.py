@@ -37,6 +37,7 @@ EXPECTED = {
     spatial.hotspot_significance: spatial_sql.HOTSPOT_SIGNIFICANCE,
     spatial.daily_hotspots: spatial_sql.DAILY_HOTSPOTS,
     spatial.hotspot_persistence: spatial_sql.HOTSPOT_PERSISTENCE,
+    spatial.cell_surges: spatial_sql.CELL_SURGES,
     spatial.density_pyramid: spatial_sql.DENSITY_PYRAMID,
     spatial.smoothed_density: spatial_sql.SMOOTHED_DENSITY,
     spatial.dense_regions: spatial_sql.DENSE_REGIONS,

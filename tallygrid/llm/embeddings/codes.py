@@ -1,9 +1,10 @@
 """One bit per dimension, after Gao and Long, "RaBitQ" (2024).
 
-A unit vector is filed under its nearest centroid. Its offset from there is rotated at random, and
-the signs of the result are its code. The cosine between code and offset is stored as a correction
-factor: an inner product with the code, divided by it, is an unbiased estimate of the inner product
-with the offset's direction, and the factor also tells how far off that estimate can be.
+A unit vector is filed under its nearest centroid. Its component along the centroid is stored as it
+is. The rest, its offset, is rotated at random, and the signs of the result are its code. The cosine
+between code and offset is stored as a correction factor: an inner product with the code, divided by
+it, is an unbiased estimate of the inner product with the offset's direction, and the factor also
+tells how far off that estimate can be. Queries are rounded, also without bias, to four bits.
 """
 
 import math
@@ -15,6 +16,7 @@ import numpy as np
 
 _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 1024
+_TOP_LEVEL = 15
 
 
 class Codes(NamedTuple):
@@ -26,6 +28,13 @@ class Codes(NamedTuple):
     centroid_product: np.ndarray
 
 
+class RoundedQueries(NamedTuple):
+    """What travels of queries: the levels of their components, two to a byte, and their spacing."""
+
+    code: np.ndarray
+    step: np.ndarray
+
+
 @dataclass(frozen=True)
 class Quantizer:
     """The centroids for vectors of one length, and the seed of their rotation."""
@@ -55,32 +64,46 @@ class Quantizer:
     def encode(self, units: np.ndarray, cells: np.ndarray) -> Codes:
         """The codes of unit vectors, relative to the centroids of the given cells."""
         centroids = self.centroids[cells]
-        offsets = units - centroids
-        rotated = self._rotate(offsets)
+        products = np.einsum("ij,ij->i", units, centroids)
+        rotated = self._rotate(units - products[:, None] * centroids)
         norms = np.linalg.norm(rotated, axis=1)
         aligned = np.abs(rotated).sum(axis=1) / math.sqrt(units.shape[1])
         correction = np.divide(aligned, norms, out=np.ones_like(norms), where=norms > 0)
-        products = np.einsum("ij,ij->i", offsets, centroids)
         return Codes(np.packbits(rotated > 0, axis=1), np.minimum(correction, 1), norms, products)
 
+    def round_queries(self, units: np.ndarray) -> RoundedQueries:
+        """Unit vectors as queries for any cell. Dither makes the rounding errors cancel."""
+        rotated = self._rotate(units)
+        step = (2 * np.abs(rotated).max(axis=1) / _TOP_LEVEL).astype(np.float32)
+        levels = np.rint(rotated / step[:, None] + self._zero_levels()).clip(0, _TOP_LEVEL)
+        levels = np.pad(levels.astype(np.uint8), [(0, 0), (0, units.shape[1] % 2)])
+        return RoundedQueries(levels[:, ::2] << 4 | levels[:, 1::2], step)
+
     def estimate(
-        self, queries: np.ndarray, cell: int, codes: Codes, confidence: float
+        self, queries: RoundedQueries, cell: int, codes: Codes, confidence: float
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The estimated cosines of unit queries with one cell's codes, and their error bounds.
+        """The estimated cosines of queries with one cell's codes, and their error bounds.
 
-        The bound is ``confidence`` standard deviations of the error for an unrelated pair. The
-        error shrinks with the sine of the angle between two offsets, so close pairs keep within it
-        more surely still.
+        The bound is at least ``confidence`` standard deviations of the error for an unrelated pair.
+        The error shrinks with the sine of the angle between two offsets, so close pairs keep within
+        it more surely still.
         """
-        centroid, length = self.centroids[cell], queries.shape[1]
-        rotated = self._rotate(queries - centroid)
+        [centroid], length = self._rotate(self.centroids[[cell]]), self.centroids.shape[1]
+        levels = np.dstack([queries.code >> 4, queries.code & 15]).reshape(len(queries.code), -1)
+        rotated = (levels[:, :length] - self._zero_levels()) * queries.step[:, None]
+        products = rotated @ centroid
+        offsets = rotated - np.outer(products, centroid)
         signs = (2.0 * np.unpackbits(codes.code, axis=1, count=length) - 1) / math.sqrt(length)
         scale = codes.offset_norm / codes.correction
-        cosines = rotated @ (signs * scale[:, None]).T
-        cosines += (queries @ centroid)[:, None]
-        cosines += codes.centroid_product
-        deviation = scale * np.sqrt((1 - codes.correction**2) / max(1, length - 1))
-        return cosines, np.outer(confidence * np.linalg.norm(rotated, axis=1), deviation)
+        cosines = offsets @ (signs * scale[:, None]).T + np.outer(products, codes.centroid_product)
+        of_code = scale**2 * (1 - codes.correction**2) / max(1, length - 1)
+        variance = np.outer((offsets**2).sum(axis=1), of_code) + queries.step[:, None] ** 2 / 4
+        return cosines, confidence * np.sqrt(variance)
+
+    def _zero_levels(self) -> np.ndarray:
+        """Where zero lies on each component's scale: within half a level of the middle."""
+        dither = np.random.default_rng([self.seed, 1]).uniform(-0.5, 0.5, self.centroids.shape[1])
+        return _TOP_LEVEL / 2 + dither
 
     def _rotate(self, vectors: np.ndarray) -> np.ndarray:
         return vectors @ _rotation(vectors.shape[1], self.seed)

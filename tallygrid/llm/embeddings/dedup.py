@@ -1,9 +1,10 @@
 """Groups of vectors that point nearly the same way.
 
 Equal vectors are merged into one of greater weight. Each distinct vector is coded in its nearest
-cell and asks several of the nearest cells for partners. A pair is recomputed exactly only if the
-upper confidence bound of its estimate reaches the threshold. A tile reports how many links each
-vector has and one link per vector that preserves the components, never the pairs themselves.
+cell and asks several of the nearest cells for partners. Only codes travel for that. A pair is
+recomputed exactly, and its vectors fetched, only if the upper confidence bound of its estimate
+reaches the threshold. Pairs never become rows: a tile notes its possible ones as a bit mask per
+query, and reports how many links each vector has and one link that preserves the components.
 """
 
 import math
@@ -21,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns, map_column
-from tallygrid.llm.embeddings.codes import Codes, Quantizer, exact_cosines, to_unit
+from tallygrid.llm.embeddings.codes import Codes, Quantizer, RoundedQueries, exact_cosines, to_unit
 from tallygrid.llm.sampling import bounded_sample
 from tallygrid.llm.tiles import Tile, block_count, deal_to_tiles, map_tiles, select, sides
 from tallygrid.plans.graphs import connected_components
@@ -104,21 +105,38 @@ def near_duplicate_vectors(
 
 def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
     """For each vector and tile with links: the weight of its ``partners`` and one ``other_id``."""
+    suspects = write_table(_screen(distinct, threshold, settings))
+    wanted = broadcast_if_small(suspects.select("serial"), suspects.count())
+    # Masks compress so well that Spark would take far too many of them for a small table.
+    fetched = suspects.hint("merge").join(distinct.join(wanted, "serial", "semi"), "serial")
+    schema = "serial LONG, partners LONG, vec_id LONG, other_id LONG"
+    return map_tiles(fetched, partial(_link_tile, threshold), schema)
+
+
+def _screen(distinct: DataFrame, threshold: float, settings: IndexSettings) -> DataFrame:
+    """The vectors that may have a link in each tile, with their ``slot`` on their side of it.
+
+    A query's ``mask`` has a bit for the slot of each stored vector that it may be linked with.
+    """
     quantizers = distinct.sparkSession.sparkContext.broadcast(_fit_quantizers(distinct, settings))
     index = write_table(
         map_column(
-            distinct.withColumn("copy", F.col("vector")),
-            "copy",
+            distinct.select("serial", "vec_id", "vector"),
+            "vector",
             partial(_encode, quantizers, settings),
-            "probes ARRAY<LONG>, code BINARY, correction DOUBLE, offset_norm DOUBLE,"
-            " centroid_product DOUBLE",
+            "probes ARRAY<LONG>, query_code BINARY, step FLOAT, code BINARY, correction DOUBLE,"
+            " offset_norm DOUBLE, centroid_product DOUBLE",
         )
     )
-    stored = index.withColumns({"bucket": F.col("probes")[0], "is_left": F.lit(False)})
+    home = F.col("probes")[0]
+    stored = index.drop("query_code", "step").withColumns({"bucket": home, "is_left": F.lit(False)})
     # A query needs only its own cell, which comes first, to tell whether a partner also asks it.
     queries = index.select(
-        *distinct.columns,
-        F.slice("probes", 1, 1).alias("probes"),
+        "serial",
+        "vec_id",
+        F.col("query_code").alias("code"),
+        "step",
+        F.array(home).alias("probes"),
         F.explode("probes").alias("bucket"),
         F.lit(True).alias("is_left"),
     )
@@ -131,8 +149,8 @@ def _search(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
     )
     return map_tiles(
         deal_to_tiles(both.join(broadcast_if_small(blocks, blocks.count()), "bucket"), "serial"),
-        partial(_search_tile, quantizers, threshold, settings),
-        "serial LONG, partners LONG, vec_id LONG, other_id LONG",
+        partial(_screen_tile, quantizers, threshold, settings),
+        "bucket LONG, tile LONG, is_left BOOLEAN, serial LONG, slot LONG, mask BINARY",
     )
 
 
@@ -172,43 +190,57 @@ def _encode(quantizers: Broadcast, settings: IndexSettings, vectors: pa.ListArra
         units = to_unit(np.stack(values[chosen]))
         cells = quantizer.nearest_cells(units, settings.probes)
         code, *factors = quantizer.encode(units, cells[:, 0])
-        for row, *fields in zip(chosen, length * _CELL_LIMIT + cells, map(bytes, code), *factors):
+        rounded = quantizer.round_queries(units)
+        as_query = length * _CELL_LIMIT + cells, map(bytes, rounded.code), rounded.step
+        for row, *fields in zip(chosen, *as_query, map(bytes, code), *factors):
             encoded[row] = fields
     return list(zip(*encoded))
 
 
-def _search_tile(
+def _screen_tile(
     quantizers: Broadcast, threshold: float, settings: IndexSettings, tile: Tile
 ) -> Columns:
     queries, stored = sides(tile)
-    if not len(queries["serial"]) or not len(stored["serial"]):
-        return [np.empty(0, np.int64)] * 4
-    for side in (queries, stored):
-        side.update(vector=np.stack(side["vector"]), probes=np.stack(side["probes"]))
-    stored["code"] = np.stack([np.frombuffer(code, np.uint8) for code in stored["code"]])
-    length, cell = divmod(int(tile["bucket"][0]), _CELL_LIMIT)
-    estimates, errors = _quantizer_for(length, quantizers.value, settings.seed).estimate(
-        to_unit(queries["vector"]),
-        cell,
-        Codes(*(stored[name] for name in Codes._fields)),
-        settings.confidence,
-    )
-    is_possible = estimates + errors >= threshold - _ROUNDING_MARGIN
-    is_possible &= queries["serial"][:, None] != stored["serial"]
+    is_possible = _is_counted_here(queries, stored)
+    if is_possible.any():
+        length, cell = divmod(int(tile["bucket"][0]), _CELL_LIMIT)
+        for side in (queries, stored):
+            side["code"] = _byte_matrix(side["code"])
+        estimates, errors = _quantizer_for(length, quantizers.value, settings.seed).estimate(
+            RoundedQueries(*(queries[name] for name in RoundedQueries._fields)),
+            cell,
+            Codes(*(stored[name] for name in Codes._fields)),
+            settings.confidence,
+        )
+        is_possible &= estimates + errors >= threshold - _ROUNDING_MARGIN
 
     rows, columns = is_possible.any(axis=1), is_possible.any(axis=0)
     queries, stored = select(queries, rows), select(stored, columns)
-    is_linked = is_possible[np.ix_(rows, columns)]
-    is_linked &= exact_cosines(queries["vector"], stored["vector"]) >= threshold
-    # Two vectors that ask each other's cells meet twice; the lower id's query counts the link.
-    homes, home_of = np.unique(queries["probes"][:, 0], return_inverse=True)
-    meets_twice = (homes[:, None, None] == stored["probes"]).any(axis=2)[home_of]
+    masks = np.packbits(is_possible[np.ix_(rows, columns)], axis=1)
+    queries.update(slot=np.arange(rows.sum()), mask=np.fromiter(map(bytes, masks), object))
+    stored.update(slot=np.arange(columns.sum()), mask=np.full(columns.sum(), None))
+    names = ("bucket", "tile", "is_left", "serial", "slot", "mask")
+    return [np.concatenate([queries[name], stored[name]]) for name in names]
+
+
+def _is_counted_here(queries: Tile, stored: Tile) -> np.ndarray:
+    """Two vectors that ask each other's cells meet twice; the lower id's query counts the link."""
+    if not len(queries["serial"]) or not len(stored["serial"]):
+        return np.zeros((len(queries["serial"]), len(stored["serial"])), bool)
+    homes, home_of = np.unique(np.concatenate(queries["probes"]), return_inverse=True)
+    meets_twice = (homes[:, None, None] == np.stack(stored["probes"])).any(axis=2)[home_of]
     own_id, own_serial = queries["vec_id"][:, None], queries["serial"][:, None]
     is_lower = np.where(
         own_id == stored["vec_id"], own_serial < stored["serial"], own_id < stored["vec_id"]
     )
-    is_linked &= is_lower | ~meets_twice
+    return is_lower | ~meets_twice
 
+
+def _link_tile(threshold: float, tile: Tile) -> Columns:
+    queries, stored = sides(select(tile, tile["slot"].argsort()))
+    is_possible = np.unpackbits(_byte_matrix(queries["mask"]), axis=1, count=len(stored["slot"]))
+    cosines = exact_cosines(np.stack(queries["vector"]), np.stack(stored["vector"]))
+    is_linked = is_possible.astype(bool) & (cosines >= threshold)
     partners = np.concatenate([is_linked @ stored["weight"], queries["weight"] @ is_linked])
     serials, ids = (np.concatenate([queries[name], stored[name]]) for name in ("serial", "vec_id"))
     left, right = np.nonzero(is_linked)
@@ -216,6 +248,11 @@ def _search_tile(
     return [column[partners > 0] for column in (serials, partners, ids, lowest)]
 
 
+def _byte_matrix(values: np.ndarray) -> np.ndarray:
+    """Byte strings of one length as the rows of a matrix."""
+    return np.frombuffer(b"".join(values), np.uint8).reshape(len(values), -1)
+
+
 def _lowest_reachable(ids: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """For each position of ``ids``, the lowest id that the links between positions lead to."""
     distinct, nodes = np.unique(ids, return_inverse=True)

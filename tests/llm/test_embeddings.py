@@ -32,13 +32,26 @@ def test_estimates_are_unbiased_over_rotations_and_keep_their_bounds():
     stored = at_cosine(np.repeat(query, 3, axis=0), cosines, chance)
     errors, bounds = [], []
     for quantizer in (Quantizer(centroid, seed) for seed in range(400)):
-        estimate, bound = quantizer.estimate(query, 0, quantizer.encode(stored, [0, 0, 0]), 3.0)
+        rounded, codes = quantizer.round_queries(query), quantizer.encode(stored, [0, 0, 0])
+        estimate, bound = quantizer.estimate(rounded, 0, codes, 3.0)
         errors.append(estimate[0] - cosines[:, 0])
         bounds.append(bound[0])
     assert (abs(np.mean(errors, axis=0)) < 4 * np.std(errors, axis=0) / math.sqrt(400)).all()
     assert np.mean(np.abs(errors) > bounds) < 0.005
 
 
+@pytest.mark.parametrize("length", [63, 64, 256])
+def test_the_bounds_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones(length):
+    chance = np.random.default_rng(3)
+    originals = to_unit(chance.normal(size=(1000, length)))
+    quantizer = Quantizer.fit(originals, n_cells=1)
+    codes = quantizer.encode(at_cosine(originals, 0.9, chance), np.zeros(1000, int))
+    estimates, bounds = quantizer.estimate(quantizer.round_queries(originals), 0, codes, 3.0)
+    is_possible = estimates + bounds >= 0.9
+    assert is_possible.diagonal().all()
+    assert is_possible.sum() < 1100
+
+
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_dense_groups_copies_and_chains_match_brute_force_in_small_tiles(spark):
     chance = np.random.default_rng(1)

@@ -23,12 +23,12 @@ _ROWS_PER_BATCH = 256
 def format_conversations(
     turns: DataFrame, chat_format: ChatFormat = INSTRUCT, turns_per_part: int = 1000
 ) -> DataFrame:
-    """Render rows of ``conv_id, turn, role, text`` as ``conv_id, part, text, loss_spans``.
+    """Render ``conv_id, turn, role, text`` as ``conv_id, part, text, loss_spans, is_whole``.
 
     The template gets each message's ``role`` and ``text`` with control strings escaped.
     ``loss_spans`` are the ``start`` and ``stop``, in code points, of its generation blocks. A
-    conversation is one row, with part 0, unless it has more than ``turns_per_part`` turns. It is
-    then rendered by several tasks, in parts whose texts add up to the whole.
+    conversation is one row, with part 0 and ``is_whole``, unless it has more than
+    ``turns_per_part`` turns. It is then rendered by several tasks, in parts whose texts add up.
 
     A null role or text is empty. Turns are ordered by ``turn``, nulls last, then by role and text,
     and repeated rows are each a turn. Rows with a null ``conv_id`` form one conversation. An empty
@@ -43,7 +43,7 @@ def format_conversations(
         for conv_id, part, total, roles, texts in rows(batches):
             messages = [{"role": escape(r), "text": escape(t)} for r, t in zip(roles, texts)]
             rendering = template.render(messages, part * turns_per_part, total)
-            yield conv_id, part, rendering.text, rendering.spans
+            yield conv_id, part, rendering.text, rendering.spans, total is None
 
     parts = (
         _cut_into_parts(turns, turns_per_part)
@@ -52,7 +52,7 @@ def format_conversations(
         .select("conv_id", "part", "total", "turns.role", "turns.text")
     )
     spans = "ARRAY<STRUCT<start: LONG, stop: LONG>>"
-    schema = f"conv_id LONG, part LONG, text STRING, loss_spans {spans}"
+    schema = f"conv_id LONG, part LONG, text STRING, loss_spans {spans}, is_whole BOOLEAN"
     return map_batches(parts, lambda batches: _as_columns(render(batches)), schema)
 
 
@@ -60,8 +60,10 @@ def audit_instruct(formatted: DataFrame) -> DataFrame:
     """Read conversations in the default format back, and report digests of what they hold.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_sha256``
-    and ``loss_chars`` cover the unescaped text of the loss spans. A digest has to see the parts of
-    a conversation in order, so they stream through one task, one at a time.
+    and ``loss_chars`` cover the unescaped text of the loss spans.
+
+    ``formatted`` is read twice. Whole conversations are audited where they lie, without a shuffle.
+    A digest has to see the parts of a longer one in order, so they stream through one task.
     """
 
     def audit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -78,7 +80,8 @@ def audit_instruct(formatted: DataFrame) -> DataFrame:
                 all_chars += len(text)
             yield conv_id, n_turns, of_turns.hexdigest(), loss_chars, of_loss.hexdigest(), all_chars
 
-    ordered = formatted.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    cut = formatted.where("NOT is_whole").repartition("conv_id")
+    ordered = formatted.where("is_whole").union(cut.sortWithinPartitions("conv_id", "part"))
     return map_batches(
         ordered.select("conv_id", "text", "loss_spans"),
         lambda batches: _as_columns(audit(batches)),

@@ -98,6 +98,7 @@ def test_a_long_conversation_is_cut_into_parts_that_add_up(spark):
     parts = rows_of(cut)
     assert [row[:2] for row in parts] == [*((1, part) for part in range(8)), (2, 0)]
     assert "".join(row[2] for row in parts[:-1]) == rows_of(whole)[0][2]
+    assert [row[-1] for row in parts] == [False] * 8 + [True]
     assert rows_of(audit_instruct(cut)) == rows_of(audit_instruct(whole))
 
 

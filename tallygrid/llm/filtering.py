@@ -2,19 +2,38 @@
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.batches import text_or_empty
+from tallygrid.llm.batches import chunks, ship_library, text_or_empty
 from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import write_table
 
 
+def where_text(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows of ``docs``, with all their columns untouched, whose texts ``accept`` is true for.
+
+    This takes one pass and no shuffle. ``accept`` gets non-null texts, about a megabyte at a time.
+    """
+    ship_library(docs.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def is_accepted(texts: pa.Array) -> pa.Array:
+        pieces = chunks(pa.table({"text": texts}).to_batches(), "text")
+        verdicts = [accept(piece["text"]) for piece in pieces]
+        return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
+
+    return docs.where(is_accepted(text_or_empty()))
+
+
 def without_rejected(docs: DataFrame, reject: Callable[[DataFrame], DataFrame]) -> DataFrame:
     """The rows of ``docs``, with all their columns untouched, that ``reject`` does not return.
 
-    ``reject`` gets ``key, text`` and returns the rows to drop. The key includes a hash of the text,
-    so each row is judged by its own text, also where ids are null or repeated.
+    This is for verdicts that depend on the whole corpus. ``reject`` gets ``key, text`` and returns
+    the rows to drop. The key includes a hash of the text, so each row is judged by its own text,
+    also where ids are null or repeated.
     """
     key = F.struct(F.col("doc_id").cast("long").alias("id"), F.xxhash64(text_or_empty()).alias("h"))
     judged = reject(docs.select(key.alias("key"), text_or_empty()))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns, document_texts, map_column
-from tallygrid.llm.filtering import without_rejected
+from tallygrid.llm.filtering import where_text
 from tallygrid.llm.sampling import bounded_sample
 from tallygrid.llm.toxicity.learning import learn_insults
 from tallygrid.llm.toxicity.lexicon import SEED_INSULTS, ClauseScorer
@@ -74,23 +74,23 @@ class ToxicityModel:
 
     def keep_clean(self, docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
         """The rows of ``docs``, with all their columns, that score below ``threshold``."""
-        return without_rejected(docs, lambda rows: self._score(rows).where(f"score >= {threshold}"))
+        return where_text(docs, lambda chunk: self._score_chunk(chunk)[0] < threshold)
 
     def _score(self, texts: DataFrame) -> DataFrame:
-        def score_chunk(chunk: pa.Array) -> Columns:
-            scorer, texts = ClauseScorer(self.insults), chunk.to_pylist()
-            matches = [list(scorer.matches(text)) for text in texts]
-            weight = np.array([sum(weight for _, weight in found) for found in matches], float)
-            n_words = np.array([text.count(" ") + text.count("\n") + 1 for text in texts])
-            curve, has_match = np.zeros(len(texts)), weight > 0
-            features = _features(weight[has_match], n_words[has_match])
-            curve[has_match] = _logistic(features @ self.coefficients)
-            worst = [max(found, key=itemgetter(1))[0] if found else None for found in matches]
-            score = 1 - (1 - self.leak) * (1 - curve)
-            return score, list(map(len, matches)), weight, n_words, worst
-
         schema = "score DOUBLE, n_clauses LONG, weight DOUBLE, n_words LONG, worst_clause STRING"
-        return map_column(texts, "text", score_chunk, schema)
+        return map_column(texts, "text", self._score_chunk, schema)
+
+    def _score_chunk(self, chunk: pa.Array) -> Columns:
+        scorer, texts = ClauseScorer(self.insults), chunk.to_pylist()
+        matches = [list(scorer.matches(text)) for text in texts]
+        weight = np.array([sum(weight for _, weight in found) for found in matches], float)
+        n_words = np.array([text.count(" ") + text.count("\n") + 1 for text in texts])
+        curve, has_match = np.zeros(len(texts)), weight > 0
+        features = _features(weight[has_match], n_words[has_match])
+        curve[has_match] = _logistic(features @ self.coefficients)
+        worst = [max(found, key=itemgetter(1))[0] if found else None for found in matches]
+        score = 1 - (1 - self.leak) * (1 - curve)
+        return score, list(map(len, matches)), weight, n_words, worst
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:

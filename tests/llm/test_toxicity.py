@@ -11,7 +11,7 @@ from tallygrid.llm.toxicity import grammar
 from tallygrid.llm.toxicity.grammar import Tag
 from tallygrid.llm.toxicity.lexicon import ClauseScorer
 from tallygrid.llm.toxicity.model import ToxicityModel
-from tests.helpers import rows_of
+from tests.helpers import executed_plan, rows_of
 from tests.llm.samples import SYLLABLES, documents, odd_rows, prose
 
 LABELS = "doc_id LONG, toxic INT"
@@ -84,6 +84,13 @@ def test_without_labels_the_grammar_tells_abuse_from_mentions(spark):
     assert model.score(documents(spark, [])).isEmpty()
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_toxic_documents_are_dropped_in_one_scan_without_a_join(spark, sample_dir):
+    plan = executed_plan(ToxicityModel().keep_clean(read_table(spark, sample_dir, "documents")))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (1, 0, 0)
+    assert ToxicityModel().keep_clean(documents(spark, [])).isEmpty()
+
+
 def test_new_insults_are_learnt_but_not_the_other_words_of_a_copied_document(spark):
     chance = random.Random(0)
 

@@ -46,11 +46,11 @@ def map_batches(
     fields = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in work(batch for batch in batches if batch.num_rows):
+        for columns in work(_filled_batches(batches)):
             arrays = [_as_arrow(c, field.type) for c, field in zip(columns, fields, strict=True)]
             yield pa.record_batch(arrays, schema=fields)
         # Workers outlive their tasks, and an idle one should not sit on freed buffers.
-        pa.default_memory_pool().release_unused()
+        release_freed_memory()
 
     return df.mapInArrow(run, schema)
 
@@ -127,6 +127,12 @@ def binary_array(offsets: np.ndarray, values: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
 
 
+def release_freed_memory() -> None:
+    """Hand back what Arrow's allocator and the C library's, which NumPy uses, keep for reuse."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, present and future, once per application."""
     context = spark.sparkContext
@@ -144,5 +150,14 @@ def ship_library(spark: SparkSession) -> None:
     _contexts_with_library.add(context)
 
 
+def _filled_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches that have rows. What the work on a large one freed is released after it."""
+    for batch in batches:
+        if batch.num_rows:
+            yield batch
+        if batch.nbytes >= CHUNK_BYTES:
+            release_freed_memory()
+
+
 def _as_arrow(column: pa.Array | np.ndarray | Sequence, data_type: pa.DataType) -> pa.Array:
     return column.cast(data_type) if isinstance(column, pa.Array) else pa.array(column, data_type)

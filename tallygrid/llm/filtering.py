@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.batches import chunks, ship_library, text_or_empty
+from tallygrid.llm.batches import chunks, release_freed_memory, ship_library, text_or_empty
 from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import write_table
 
@@ -23,6 +23,7 @@ def where_text(docs: DataFrame, accept: Callable[[pa.Array], np.ndarray]) -> Dat
     def is_accepted(texts: pa.Array) -> pa.Array:
         pieces = chunks(pa.table({"text": texts}).to_batches(), "text")
         verdicts = [accept(piece["text"]) for piece in pieces]
+        release_freed_memory()
         return pa.chunked_array(verdicts, pa.bool_()).combine_chunks()
 
     return docs.where(is_accepted(text_or_empty()))

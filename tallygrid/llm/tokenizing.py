@@ -18,7 +18,8 @@ from tallygrid.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 1_000_000
+# About 50 MB in every worker.
+_REMEMBERED_WORDS = 340_000
 _REMEMBERED_WORD_LENGTH = 40
 # Latin-1 letters are normalised one by one and split from the marks after them, so a run of them
 # can go straight to the tokenizer's model.

@@ -29,7 +29,8 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of every document its place in a training sequence."""
-    return queries.packed_digests(docs)
+    # The earlier stages have grown the executors' heaps, which leaves less room for a word cache.
+    return queries.packed_digests(docs, remembered_words=340_000)
 
 
 STAGES = [

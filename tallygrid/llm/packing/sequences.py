@@ -20,7 +20,7 @@ from tallygrid.llm.batches import (
     spread,
 )
 from tallygrid.llm.packing.planning import Configuration, plan_sequences
-from tallygrid.llm.tokenizing import share_encoder
+from tallygrid.llm.tokenizing import REMEMBERED_WORDS, share_encoder
 from tallygrid.plans.ranking import number_rows
 from tallygrid.plans.scratch import write_table
 
@@ -32,7 +32,13 @@ def pack_documents(
     return place_pieces(cut_pieces(docs, tokenizer_path, end_id, capacity), capacity)
 
 
-def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int) -> DataFrame:
+def cut_pieces(
+    docs: DataFrame,
+    tokenizer_path: str,
+    end_id: int,
+    capacity: int,
+    remembered_words: int = REMEMBERED_WORDS,
+) -> DataFrame:
     """``doc_id, piece, start, length, token_ids``: each text's ids and ``end_id``, in pieces.
 
     Only a document longer than ``capacity`` is cut, into full pieces and a last one. ``token_ids``
@@ -41,10 +47,10 @@ def cut_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, capacity: int)
     """
     if capacity < 1:
         raise ValueError(f"capacity must be positive, got {capacity}")
-    load_encoder = share_encoder(docs.sparkSession, tokenizer_path)
+    load_encoder = share_encoder(docs.sparkSession, tokenizer_path, remembered_words)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
-        for chunk in chunks(batches, "text"):
+        for chunk in chunks(batches, "text", 4 << 20):
             offsets, ids = load_encoder().encode(chunk["text"], end_id)
             owners, numbers = spread(-(-np.diff(offsets) // capacity))
             bounds = np.append(offsets[owners] + numbers * capacity, len(ids))

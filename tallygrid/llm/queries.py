@@ -11,7 +11,7 @@ from tallygrid.llm.minhash.sketches import Similarity
 from tallygrid.llm.packing.sequences import cut_pieces, place_pieces
 from tallygrid.llm.quality.rules import score_quality
 from tallygrid.llm.token_files import read_token_files, write_token_files
-from tallygrid.llm.tokenizing import tokenizer_file
+from tallygrid.llm.tokenizing import REMEMBERED_WORDS, tokenizer_file
 from tallygrid.llm.toxicity.model import ToxicityModel
 from tallygrid.llm.webtext.extraction import extract_main_text
 from tallygrid.plans.scratch import scratch_folder
@@ -86,9 +86,12 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return scores.select("doc_id", held_out, "score", "predicted", "n_clauses", "worst_clause")
 
 
-def packed_digests(docs: DataFrame) -> DataFrame:
+def packed_digests(docs: DataFrame, remembered_words: int = REMEMBERED_WORDS) -> DataFrame:
     """Pack documents, and report each piece's place with a checksum instead of its ids."""
-    pieces = cut_pieces(docs, tokenizer_file(WORD_TOKENIZER), end_id=0, capacity=SEQUENCE_TOKENS)
+    tokenizer = tokenizer_file(WORD_TOKENIZER)
+    pieces = cut_pieces(
+        docs, tokenizer, end_id=0, capacity=SEQUENCE_TOKENS, remembered_words=remembered_words
+    )
     digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
     return place_pieces(digests, SEQUENCE_TOKENS)
 

@@ -18,8 +18,8 @@ from tallygrid.llm.words import split_words
 
 TOKEN = np.dtype("<u4")
 
-# About 50 MB in every worker.
-_REMEMBERED_WORDS = 340_000
+# Each takes a worker some 100 bytes. Fewer cost time, and never change the ids.
+REMEMBERED_WORDS = 1_000_000
 _REMEMBERED_WORD_LENGTH = 40
 # Latin-1 letters are normalised one by one and split from the marks after them, so a run of them
 # can go straight to the tokenizer's model.
@@ -51,11 +51,12 @@ class Encoder:
     words. The library is then asked once per distinct word, which is several times faster.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, remembered_words: int = REMEMBERED_WORDS):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = _WordIds(self._tokenizer) if _is_word_local(json.loads(definition)) else None
+        is_word_local = _is_word_local(json.loads(definition))
+        self._words = _WordIds(self._tokenizer, remembered_words) if is_word_local else None
         self.vocabulary_size = self._tokenizer.get_vocab_size()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
@@ -75,8 +76,8 @@ class Encoder:
 class _WordIds(dict[str, bytes]):
     """The ids of single words, remembered up to a fixed number of them."""
 
-    def __init__(self, tokenizer: Tokenizer):
-        self._tokenizer, self._model = tokenizer, tokenizer.model
+    def __init__(self, tokenizer: Tokenizer, limit: int):
+        self._tokenizer, self._model, self._limit = tokenizer, tokenizer.model, limit
         normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self._spelling = {
             ord(letter): tokenizer.pre_tokenizer.pre_tokenize_str(normalize(letter))[0][0]
@@ -89,24 +90,26 @@ class _WordIds(dict[str, bytes]):
             ids = array("I", [token.id for token in tokens]).tobytes() + self[plain[2]]
         else:
             ids = _library_ids(self._tokenizer, word)
-        if len(self) >= _REMEMBERED_WORDS:
+        if len(self) >= self._limit:
             self.clear()
         if len(word) <= _REMEMBERED_WORD_LENGTH:
             self[word] = ids
         return ids
 
 
-def share_encoder(spark: SparkSession, tokenizer_path: str) -> Callable[[], Encoder]:
+def share_encoder(
+    spark: SparkSession, tokenizer_path: str, remembered_words: int = REMEMBERED_WORDS
+) -> Callable[[], Encoder]:
     """Read a tokenizer file here, and return a function that gives tasks its encoder."""
     definition = spark.sparkContext.broadcast(Path(tokenizer_path).read_text("utf-8"))
-    return lambda: _worker_encoder(definition.value)
+    return lambda: _worker_encoder(definition.value, remembered_words)
 
 
 @lru_cache(maxsize=1)
-def _worker_encoder(definition: str) -> Encoder:
+def _worker_encoder(definition: str, remembered_words: int) -> Encoder:
     # A task has one core; the library's own threads would compete with the other tasks.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(definition)
+    return Encoder(definition, remembered_words)
 
 
 def _library_ids(tokenizer: Tokenizer, text: str) -> bytes:

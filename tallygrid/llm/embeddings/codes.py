@@ -8,12 +8,15 @@ tells how far off that estimate can be. Queries are rounded, also without bias,
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
 
+ROUNDING_MARGIN = 1e-6
+
 _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 1024
 _TOP_LEVEL = 15
@@ -56,11 +59,41 @@ class Quantizer:
     def nearest_cells(self, units: np.ndarray, count: int) -> np.ndarray:
         """Up to ``count`` cells for each vector, the nearest first."""
         count, nearest = min(count, len(self.centroids)), []
-        for start in range(0, len(units), _ROWS_AT_ONCE):
-            distances = -(units[start : start + _ROWS_AT_ONCE] @ self.centroids.T)
-            nearest.append(distances.argpartition([0, count - 1], axis=1)[:, :count].copy())
+        for products in self._centroid_products(units):
+            nearest.append((-products).argpartition([0, count - 1], axis=1)[:, :count].copy())
         return np.concatenate(nearest)
 
+    def radii(self, units: np.ndarray) -> np.ndarray:
+        """Each cell's widest angle to one of its vectors. One on a border counts on both sides."""
+        lowest = np.ones(len(self.centroids))
+        for products in self._centroid_products(units):
+            is_member = products >= products.max(axis=1, keepdims=True) - ROUNDING_MARGIN
+            lowest = np.minimum(lowest, products.min(axis=0, where=is_member, initial=1))
+        return np.arccos(np.maximum(lowest, -1))
+
+    def cells_to_ask(
+        self, units: np.ndarray, radii: np.ndarray, threshold: float, at_least: int
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Each vector's own cell, and a row of flags for the cells that it asks for partners.
+
+        Of two vectors with a cosine of ``threshold`` or more, one always asks the other's cell. The
+        plane midway between their centroids separates them, so one lies within half the length of a
+        link from it. A vector asks across every plane that near, unless the cell's radius leaves
+        all its members out of reach. It asks the ``at_least`` nearest cells in any case.
+        """
+        count, homes, flags = min(at_least, len(self.centroids)), [], []
+        reach = np.cos(np.minimum(radii + math.acos(threshold), math.pi))
+        for products in self._centroid_products(units):
+            nearest = (-products).argpartition([0, count - 1], axis=1)[:, :count]
+            apart = np.maximum(1 - self.centroids[nearest[:, 0]] @ self.centroids.T, 0)
+            lead = products.max(axis=1, keepdims=True) - products
+            is_asked = lead <= np.sqrt((1 - threshold) * apart) + ROUNDING_MARGIN
+            is_asked &= products >= reach - ROUNDING_MARGIN
+            np.put_along_axis(is_asked, nearest, True, axis=1)
+            homes.append(nearest[:, 0].copy())
+            flags.append(is_asked)
+        return np.concatenate(homes), np.concatenate(flags)
+
     def encode(self, units: np.ndarray, cells: np.ndarray) -> Codes:
         """The codes of unit vectors, relative to the centroids of the given cells."""
         centroids = self.centroids[cells]
@@ -100,6 +133,10 @@ class Quantizer:
         variance = np.outer((offsets**2).sum(axis=1), of_code) + queries.step[:, None] ** 2 / 4
         return cosines, confidence * np.sqrt(variance)
 
+    def _centroid_products(self, units: np.ndarray) -> Iterator[np.ndarray]:
+        for start in range(0, len(units), _ROWS_AT_ONCE):
+            yield units[start : start + _ROWS_AT_ONCE] @ self.centroids.T
+
     def _zero_levels(self) -> np.ndarray:
         """Where zero lies on each component's scale: within half a level of the middle."""
         dither = np.random.default_rng([self.seed, 1]).uniform(-0.5, 0.5, self.centroids.shape[1])

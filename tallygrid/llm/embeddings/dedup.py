@@ -1,15 +1,16 @@
 """Groups of vectors that point nearly the same way.
 
 Equal vectors are merged into one of greater weight. Each distinct vector is coded in its nearest
-cell and asks several of the nearest cells for partners. Only codes travel for that. A pair is
-recomputed exactly, and its vectors fetched, only if the upper confidence bound of its estimate
-reaches the threshold. Pairs never become rows: a tile notes its possible ones as a bit mask per
-query, and reports how many links each vector has and one link that preserves the components.
+cell and asks as many cells for partners as it takes for every close pair to meet. Only codes travel
+for that. A pair is recomputed exactly, and its vectors fetched, only if the upper confidence bound
+of its estimate reaches the threshold. Pairs never become rows: a tile notes its possible ones as a
+bit mask per query, and reports how many links each vector has and one link that preserves the
+components.
 """
 
 import math
 from collections import defaultdict
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,8 +22,15 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallygrid.llm.batches import Columns, map_column
-from tallygrid.llm.embeddings.codes import Codes, Quantizer, RoundedQueries, exact_cosines, to_unit
+from tallygrid.llm.batches import Columns, chunks, map_batches, map_column
+from tallygrid.llm.embeddings.codes import (
+    ROUNDING_MARGIN,
+    Codes,
+    Quantizer,
+    RoundedQueries,
+    exact_cosines,
+    to_unit,
+)
 from tallygrid.llm.sampling import bounded_sample
 from tallygrid.llm.tiles import Tile, block_count, deal_to_tiles, map_tiles, select, sides
 from tallygrid.plans.graphs import connected_components
@@ -31,7 +39,6 @@ from tallygrid.plans.scratch import write_table
 
 # A bucket is a cell of one quantizer: the length of its vectors times this, plus the cell.
 _CELL_LIMIT = 1 << 32
-_ROUNDING_MARGIN = 1e-6
 
 
 @dataclass(frozen=True)
@@ -40,7 +47,8 @@ class IndexSettings:
 
     There are as many cells as the square root of the distinct vectors, up to ``max_cells``. Their
     centroids are fitted on at most ``sample_rows`` vectors and broadcast; every vector is indexed.
-    More ``probes`` raise the recall, and a higher ``confidence`` has more pairs recomputed.
+    A vector asks its ``probes`` nearest cells and every further one that a link may need, so close
+    pairs meet at any setting. A higher ``confidence`` has more of them recomputed.
     ``tile_rows`` bounds a task's memory and has no effect on the result.
     """
 
@@ -119,25 +127,28 @@ def _screen(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
     A query's ``mask`` has a bit for the slot of each stored vector that it may be linked with.
     """
     quantizers = distinct.sparkSession.sparkContext.broadcast(_fit_quantizers(distinct, settings))
+    radii = _measure_radii(distinct, quantizers)
     index = write_table(
         map_column(
             distinct.select("serial", "vec_id", "vector"),
             "vector",
-            partial(_encode, quantizers, settings),
-            "probes ARRAY<LONG>, query_code BINARY, step FLOAT, code BINARY, correction DOUBLE,"
-            " offset_norm DOUBLE, centroid_product DOUBLE",
+            partial(_encode, quantizers, radii, threshold, settings),
+            "bucket LONG, asked BINARY, probes ARRAY<INT>, query_code BINARY, step FLOAT,"
+            " code BINARY, correction DOUBLE, offset_norm DOUBLE, centroid_product DOUBLE",
         )
     )
-    home = F.col("probes")[0]
-    stored = index.drop("query_code", "step").withColumns({"bucket": home, "is_left": F.lit(False)})
-    # A query needs only its own cell, which comes first, to tell whether a partner also asks it.
+    home = F.col("bucket") % _CELL_LIMIT
+    stored = index.drop("probes", "query_code", "step")
+    stored = stored.withColumns({"home": home, "is_left": F.lit(False)})
+    buckets = F.transform("probes", lambda cell: F.col("bucket") - home + cell)
+    # A query needs only its own cell to tell whether a partner also asks it: ``asked`` has its bit.
     queries = index.select(
         "serial",
         "vec_id",
         F.col("query_code").alias("code"),
         "step",
-        F.array(home).alias("probes"),
-        F.explode("probes").alias("bucket"),
+        home.alias("home"),
+        F.explode(buckets).alias("bucket"),
         F.lit(True).alias("is_left"),
     )
     both = stored.unionByName(queries, allowMissingColumns=True)
@@ -169,6 +180,24 @@ def _fit_quantizers(distinct: DataFrame, settings: IndexSettings) -> dict[int, Q
     }
 
 
+def _measure_radii(distinct: DataFrame, quantizers: Broadcast) -> dict[int, np.ndarray]:
+    """The radii of each fitted quantizer's cells, over all vectors: a sample understates them."""
+
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for chunk in chunks(batches, "vector"):
+            for length, _, units in _units_by_length(chunk["vector"]):
+                if length in quantizers.value:
+                    widest = quantizers.value[length].radii(units)
+                    yield [length * _CELL_LIMIT + np.arange(len(widest)), widest]
+
+    measured = map_batches(distinct.select("vector"), measure, "bucket LONG, radius DOUBLE")
+    radii = {length: np.zeros(len(fitted.centroids)) for length, fitted in quantizers.value.items()}
+    for bucket, radius in measured.groupBy("bucket").max("radius").collect():
+        length, cell = divmod(bucket, _CELL_LIMIT)
+        radii[length][cell] = radius
+    return radii
+
+
 def _quantizer_for(length: int, fitted: Mapping[int, Quantizer], seed: int) -> Quantizer:
     """A length too rare for the sample gets a single cell around the origin."""
     return fitted.get(length) or Quantizer(np.zeros((1, length)), seed)
@@ -181,18 +210,32 @@ def _fingerprint(vectors: pa.ListArray) -> Columns:
     return [[xxhash.xxh3_128_digest(v) if ok else None for v, ok in zip(values, has_direction)]]
 
 
-def _encode(quantizers: Broadcast, settings: IndexSettings, vectors: pa.ListArray) -> Columns:
+def _units_by_length(vectors: pa.ListArray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each length that occurs, the rows that have it, and their unit vectors."""
     values, lengths = vectors.to_numpy(False), pc.list_value_length(vectors).to_numpy()
-    encoded = [None] * len(values)
     for length in np.unique(lengths).tolist():
         chosen = np.flatnonzero(lengths == length)
+        yield length, chosen, to_unit(np.stack(values[chosen]))
+
+
+def _encode(
+    quantizers: Broadcast,
+    radii: Mapping[int, np.ndarray],
+    threshold: float,
+    settings: IndexSettings,
+    vectors: pa.ListArray,
+) -> Columns:
+    encoded = [None] * len(vectors)
+    for length, chosen, units in _units_by_length(vectors):
         quantizer = _quantizer_for(length, quantizers.value, settings.seed)
-        units = to_unit(np.stack(values[chosen]))
-        cells = quantizer.nearest_cells(units, settings.probes)
-        code, *factors = quantizer.encode(units, cells[:, 0])
+        widest = radii.get(length, np.array([math.pi]))
+        homes, is_asked = quantizer.cells_to_ask(units, widest, threshold, settings.probes)
+        code, *factors = quantizer.encode(units, homes)
         rounded = quantizer.round_queries(units)
-        as_query = length * _CELL_LIMIT + cells, map(bytes, rounded.code), rounded.step
-        for row, *fields in zip(chosen, *as_query, map(bytes, code), *factors):
+        place = length * _CELL_LIMIT + homes, map(bytes, np.packbits(is_asked, axis=1))
+        probes = (np.flatnonzero(flags).astype(np.int32) for flags in is_asked)
+        as_query = probes, map(bytes, rounded.code), rounded.step
+        for row, *fields in zip(chosen, *place, *as_query, map(bytes, code), *factors):
             encoded[row] = fields
     return list(zip(*encoded))
 
@@ -212,7 +255,7 @@ def _screen_tile(
             Codes(*(stored[name] for name in Codes._fields)),
             settings.confidence,
         )
-        is_possible &= estimates + errors >= threshold - _ROUNDING_MARGIN
+        is_possible &= estimates + errors >= threshold - ROUNDING_MARGIN
 
     rows, columns = is_possible.any(axis=1), is_possible.any(axis=0)
     queries, stored = select(queries, rows), select(stored, columns)
@@ -227,8 +270,7 @@ def _is_counted_here(queries: Tile, stored: Tile) -> np.ndarray:
     """Two vectors that ask each other's cells meet twice; the lower id's query counts the link."""
     if not len(queries["serial"]) or not len(stored["serial"]):
         return np.zeros((len(queries["serial"]), len(stored["serial"])), bool)
-    homes, home_of = np.unique(np.concatenate(queries["probes"]), return_inverse=True)
-    meets_twice = (homes[:, None, None] == np.stack(stored["probes"])).any(axis=2)[home_of]
+    meets_twice = np.unpackbits(_byte_matrix(stored["asked"]), axis=1).view(bool).T[queries["home"]]
     own_id, own_serial = queries["vec_id"][:, None], queries["serial"][:, None]
     is_lower = np.where(
         own_id == stored["vec_id"], own_serial < stored["serial"], own_id < stored["vec_id"]

@@ -78,6 +78,37 @@ def test_few_probes_find_nearly_all_borderline_links_and_none_below(spark):
     assert found.sum() >= 0.93 * true.sum()
 
 
+def test_a_group_of_near_copies_that_spans_many_cells_keeps_all_its_links(spark):
+    chance = np.random.default_rng(4)
+    lone = to_unit(chance.normal(size=(3, 64)))
+    group = at_cosine(np.repeat(lone[:1], 1300, axis=0), 0.999, chance)
+    vectors = chance.permutation(np.vstack([lone, group]))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    assert rows_of(near_duplicate_vectors(table)) == brute_force(vectors)
+
+
+def test_borderline_links_cross_cells_beyond_the_probes_and_the_sample(spark):
+    chance = np.random.default_rng(5)
+    originals = to_unit(chance.normal(size=(500, 64)))
+    vectors = np.vstack([originals, at_cosine(originals, 0.9001, chance)])
+    table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    result = near_duplicate_vectors(table, settings=IndexSettings(probes=1, sample_rows=40))
+    assert rows_of(result) == brute_force(vectors)
+
+
+@pytest.mark.parametrize("length", [2, 3, 8, 64])
+@pytest.mark.parametrize("threshold", [0.1, 0.9, 0.999])
+def test_one_vector_of_every_close_pair_asks_the_cell_of_the_other(length, threshold):
+    chance = np.random.default_rng(6)
+    originals = to_unit(chance.normal(size=(600, length)))
+    units = np.vstack([originals, at_cosine(originals, threshold, chance)])
+    quantizer = Quantizer.fit(originals[:200], n_cells=40)
+    homes, is_asked = quantizer.cells_to_ask(units, quantizer.radii(units), threshold, 1)
+    asks = is_asked[:, homes]
+    assert (asks | asks.T)[units @ units.T >= threshold - 1e-12].all()
+    assert not is_asked.all() or threshold < 0.9
+
+
 def test_odd_vectors_and_ids_have_their_stated_results(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, math.inf]] * 2
     rows = [*enumerate(unusable, 10), (1, [3e300, 4e300]), (2, [3e-300, 4e-300]), (2, [3.0, 4.0])]

@@ -60,8 +60,9 @@ def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Each document's log10 probability under a Katz model of six sevenths of the corpus."""
-    scores = score_documents(read_table(spark, sf_dir, "documents"), ~is_held_out(folds=7))
+    """Each document's log10 probability under Katz trigrams from six sevenths of the corpus."""
+    docs = read_table(spark, sf_dir, "documents")
+    scores = score_documents(docs, ~is_held_out(folds=7), order=3)
     held_out = (~F.col("is_training")).alias("held_out")
     return scores.select(
         "doc_id", held_out, "n_tokens", "n_known", "train_tokens", "base_score", "score"

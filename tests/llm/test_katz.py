@@ -126,10 +126,21 @@ def test_the_query_learns_from_all_but_one_fold(spark, sample_dir):
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in learnt)}
     assert all(row.n_known == row.n_tokens for row in learnt)
     texts = {r.doc_id: r.text for r in queries.read_table(spark, sample_dir, "documents").collect()}
-    plain = PlainKatz([texts[row.doc_id] for row in learnt], order=2)
+    plain = PlainKatz([texts[row.doc_id] for row in learnt], order=3)
     assert [r.score for r in rows] == pytest.approx([plain.score(texts[r.doc_id]) for r in rows])
 
 
+def test_the_query_sees_two_words_of_context(spark, tmp_path):
+    held_out = [i for i in range(100) if zlib.crc32(str(i).encode()) % 7 == 2]
+    learnt = [i for i in range(100) if i not in held_out]
+    # Every word pair of the two held-out texts is equally frequent in the learnt ones.
+    rows = [*zip(learnt, ["a x b", "c x d"] * 10), *zip(held_out, ["a x b", "a x d"])]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    scores = queries.language_model_scores(spark, str(tmp_path))
+    seen, crossed = scores.where("held_out").sort("doc_id").collect()
+    assert seen.score > crossed.score + 0.5
+
+
 def test_discounts_follow_katz_and_free_the_mass_of_the_singletons():
     n = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 42}
     losses = Discounts.estimate(n).losses

@@ -2,7 +2,10 @@
 
 The input is a table of distinct whole-number locations, as made by ``location_counts``.
 
-The search widens its circle pass by pass, for just the locations that still lack neighbours. Those
+Most factors depend only on what lies close by. So the map is cut into tiles with a copied margin,
+and after that one shuffle each tile scores the locations for which it has all that matters.
+
+For the rest, a search widens its circle pass by pass, while they still lack neighbours. Those
 are sparse at the scale of the last circle, so any location lies in the circles of only a few, and a
 pass makes a number of pairs that is linear in the locations. Where circles are wide enough to hold
 much of the map, so few still search that they are broadcast, and no large block is shuffled.
@@ -10,12 +13,17 @@ much of the map, so few still search that they are broadcast, and no large block
 
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallygrid.operators.spatial.nearby import at_home, join_nearby, squared_distance, visiting
-from tallygrid.plans.scratch import materialize, materialize_with
+from tallygrid.plans.joins import broadcast_if_small
+from tallygrid.plans.scratch import materialize, materialize_with, write_table
 
+_TILE_SIDE = 512
+_TILE_MARGIN = 48
 _FIRST_RADIUS = 2
 _RADIUS_GROWTH = 4
 
@@ -28,18 +36,25 @@ def location_outliers(locations: DataFrame, k: int = 5) -> DataFrame:
     over its own: about 1 within an even crowd and far more for a stray. ``point_count`` has no
     influence. There are no rows unless there are more than ``k`` locations.
     """
-    found = nearest_neighbors(locations, k)
+    _check_k(k)
+    scored = write_table(_score_in_tiles(locations.select("x", "y", "point_count"), k))
+    settled = scored.where("outlier_factor IS NOT NULL")
+    found = nearest_neighbors(scored, k, searching=scored.where("outlier_factor IS NULL"))
+    wanted = found.select(F.inline("neighbors")).selectExpr("near_x AS x", "near_y AS y")
+    known = materialize(
+        settled.join(broadcast_if_small(wanted, wanted.count()), ["x", "y"], "semi")
+    )
     mean_reach = F.avg(F.greatest("distance", "near_k_distance"))
     densities = materialize(
-        _with_neighbors_value(found, "k_distance")
+        _with_neighbors_value(found, known, "k_distance")
         .groupBy("x", "y", "point_count", "k_distance")
         .agg(
             (1 / mean_reach).alias("density"),
             F.collect_list(F.struct("near_x", "near_y")).alias("neighbors"),
         )
     )
-    return (
-        _with_neighbors_value(densities, "density")
+    return settled.drop("density").unionByName(
+        _with_neighbors_value(densities, known, "density")
         .groupBy("x", "y", "point_count", "k_distance")
         .agg(
             F.count("*").cast("int").alias("neighbor_count"),
@@ -48,17 +63,24 @@ def location_outliers(locations: DataFrame, k: int = 5) -> DataFrame:
     )
 
 
-def nearest_neighbors(locations: DataFrame, k: int) -> DataFrame:
+def nearest_neighbors(
+    locations: DataFrame, k: int, searching: DataFrame | None = None
+) -> DataFrame:
     """Add ``k_distance``, that to the ``k``-th nearest other location, and ``neighbors``.
 
     These are the ``near_x``, ``near_y`` and ``distance`` of all others within ``k_distance``, so
     ties make more than ``k``. There are no rows unless there are more than ``k`` locations.
+
+    ``searching`` limits the result to some of the locations. Both tables are then read repeatedly,
+    so they should be stored.
     """
-    if k < 1:
-        raise ValueError(f"k must be positive, got {k}")
-    locations, [count] = materialize_with(locations.select("x", "y", "point_count"), F.count("*"))
-    searching, radius, found = locations, _FIRST_RADIUS, []
-    is_complete, can_complete = F.size("neighbors") >= k, count > k
+    _check_k(k)
+    columns = ["x", "y", "point_count"]
+    if searching is None:
+        searching = locations = materialize(locations.select(columns))
+    searching, radius, found = searching.select(columns), _FIRST_RADIUS, []
+    count = searching.count()
+    is_complete, can_complete = F.size("neighbors") >= k, count > k or locations.count() > k
     while True:
         nearest = _nearest_within(locations, searching, count, radius, k)
         nearest, [count] = materialize_with(
@@ -67,10 +89,75 @@ def nearest_neighbors(locations: DataFrame, k: int) -> DataFrame:
         found.append(nearest.where(is_complete))
         if not (count and can_complete):
             return reduce(DataFrame.union, found)
-        searching = nearest.where(~is_complete).select(*locations.columns)
+        searching = nearest.where(~is_complete).select(columns)
         radius *= _RADIUS_GROWTH
 
 
+def _check_k(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be positive, got {k}")
+
+
+def _score_in_tiles(locations: DataFrame, k: int) -> DataFrame:
+    """Add ``k_distance``, ``neighbor_count``, ``density`` and ``outlier_factor``.
+
+    The factor is null where anything beyond the tile's margin could change it. A tile holds at most
+    one row per whole-number position, however the points are distributed.
+    """
+    side, margin = _TILE_SIDE, _TILE_MARGIN
+    # A second, empty margin keeps every step from a location on the raster.
+    width = side + 4 * margin
+    dx, dy = np.mgrid[-margin : margin + 1, -margin : margin + 1]
+    squares, steps = dx * dx + dy * dy, dx * width + dy
+    rings = [(np.sqrt(n), steps[squares == n]) for n in np.unique(squares)[1:] if n <= margin**2]
+
+    def score(tile: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
+        rows = rows.select(["x", "y", "point_count"])
+        rows = rows.sort_by([("x", "ascending"), ("y", "ascending")])
+        corner = np.array([[number.as_py() * side - 2 * margin] for number in tile])
+        places = np.stack([rows["x"].to_numpy(), rows["y"].to_numpy()]) - corner
+        # How far around each location the tile knows the map.
+        sight = np.minimum(places, width - 1 - places).min(axis=0) - margin
+        spots, size = places[0] * width + places[1], len(rows)
+        raster, searching = np.full(width * width, -1, np.int32), np.arange(size)
+        raster[spots] = searching
+
+        k_distance, counts, links = np.full(size, np.nan), np.zeros(size, np.int32), []
+        for distance, ring in rings:
+            met = raster[spots[searching, None] + ring]
+            n_met = (met >= 0).sum(axis=1)
+            links.append((searching.repeat(n_met), met[met >= 0], np.full(n_met.sum(), distance)))
+            counts[searching] += n_met
+            is_complete = counts[searching] >= k
+            k_distance[searching[is_complete]] = distance
+            searching = searching[~is_complete]
+            if size <= k or not len(searching):
+                break
+
+        # NaN marks what is unknown, and carries over to all that depends on it.
+        k_distance[k_distance > sight] = np.nan
+        divisor = np.where(np.isnan(k_distance), np.nan, counts)
+        own, near, distances = map(np.concatenate, zip(*links))
+        density = 1 / (np.bincount(own, np.maximum(distances, k_distance[near]), size) / divisor)
+        factor = np.bincount(own, density[near] / density[own], size) / divisor
+        figures = [pa.array(v, from_pandas=True) for v in (k_distance, counts, density, factor)]
+        return pa.table([*rows.columns, *figures], schema.names).filter(sight >= margin)
+
+    unknown = F.lit(None).cast("double")
+    schema = locations.withColumns(
+        {
+            "k_distance": unknown,
+            "neighbor_count": unknown.cast("int"),
+            "density": unknown,
+            "outlier_factor": unknown,
+        }
+    ).schema
+    for axis in "xy":
+        first, last = (F.floor((F.col(axis).cast("long") + m) / side) for m in (-margin, margin))
+        locations = locations.withColumn(f"tile_{axis}", F.explode(F.sequence(first, last)))
+    return locations.groupBy("tile_x", "tile_y").applyInArrow(score, schema)
+
+
 def _nearest_within(
     locations: DataFrame, searching: DataFrame, count: int, radius: int, k: int
 ) -> DataFrame:
@@ -93,11 +180,13 @@ def _nearest_within(
     )
 
 
-def _with_neighbors_value(locations: DataFrame, name: str) -> DataFrame:
+def _with_neighbors_value(locations: DataFrame, others: DataFrame, name: str) -> DataFrame:
     """One row per location and neighbour, with the neighbour's ``name`` as ``near_<name>``.
 
-    In the plane a location is a neighbour of at most ``6 * k`` others, so no key is frequent.
+    A neighbour is among the ``locations`` or the ``others``. In the plane a location is a neighbour
+    of at most ``6 * k`` others, so no key is frequent.
     """
-    values = locations.select(*(F.col(c).alias(f"near_{c}") for c in ("x", "y", name)))
+    as_near = [F.col(c).alias(f"near_{c}") for c in ("x", "y", name)]
+    values = locations.select(as_near).union(others.select(as_near))
     edges = locations.select("*", F.inline("neighbors")).drop("neighbors")
     return edges.join(values.hint("merge"), ["near_x", "near_y"])

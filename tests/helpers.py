@@ -43,6 +43,13 @@ def recorded_plans(spark):
         plans.append(store.execution(execution_id).get().physicalPlanDescription())
 
 
+def shuffled_bytes(spark):
+    """All that the session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorList(True).head().totalShuffleWrite()
+
+
 def points_frame(spark, points):
     return spark.createDataFrame([(float(x), float(y)) for x, y in points], "x FLOAT, y FLOAT")
 

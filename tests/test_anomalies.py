@@ -13,7 +13,7 @@ from tallygrid.operators.spatial import nearby
 from tallygrid.operators.spatial.cells import location_counts
 from tallygrid.operators.spatial.outliers import location_outliers
 from tallygrid.operators.spatial.surges import cell_surges
-from tests.helpers import points_frame, rows_of
+from tests.helpers import points_frame, rows_of, shuffled_bytes
 
 
 def outliers_by_brute_force(points, k):
@@ -45,6 +45,19 @@ def test_outlier_factors_equal_brute_force_on_a_very_uneven_map(spark, monkeypat
     np.testing.assert_allclose(outliers_of(spark, points), outliers_by_brute_force(points, 5))
 
 
+def test_a_crowd_across_four_tiles_is_scored_without_shuffling_its_neighbours(spark):
+    points = random.Random(5).sample(list(product(range(440, 590), repeat=2)), 4000)
+    before = shuffled_bytes(spark)
+    np.testing.assert_allclose(outliers_of(spark, points), outliers_by_brute_force(points, 5))
+    assert shuffled_bytes(spark) - before < 150 * len(points)
+
+
+def test_factors_that_depend_on_more_than_a_tile_margin_equal_brute_force(spark):
+    rng = random.Random(7)
+    points = [(rng.randint(200, 1200), rng.randint(200, 1200)) for _ in range(2000)]
+    np.testing.assert_allclose(outliers_of(spark, points), outliers_by_brute_force(points, 5))
+
+
 def test_tied_neighbours_all_count(spark):
     cross = [(5, 5), (4, 5), (6, 5), (5, 4), (5, 6)]
     assert (5, 5, 1, 1.0, 4, 1.0) in outliers_of(spark, cross, k=1)

@@ -3,9 +3,13 @@
 This is probabilistic latent semantic analysis: each pass shares every (file, word) cell among the
 topics, and sums the shares per file and per word. Both sums are rows of one DataFrame, the model.
 Only figures per topic or per pair of topics are ever collected.
+
+There are far more cells than model rows, so the cells are dealt into tiles once and stay there. A
+pass sends each model row to the tiles that hold its cells, and gets one partial sum back from each.
 """
 
 import itertools
+import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -17,8 +21,15 @@ from tallygrid.operators.text.counts import word_counts
 from tallygrid.plans.joins import broadcast_if_small, salted_join
 from tallygrid.plans.ranking import top_k
 from tallygrid.plans.scratch import materialize, materialize_with
+from tallygrid.session import temporary_settings
 
 _CELLS_PER_SALT = 100_000
+_CELLS_PER_TILE = 2_000_000
+_FILES_PER_TILE = 100_000
+_WORD_GROUPS = 12
+# A checkpoint remembers how it is partitioned only if its plan was not adaptive.
+_KEEP_PARTITIONING = {"spark.sql.adaptive.enabled": "false"}
+_JOIN_WITHIN_TILES = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 # The weight of a word that is spread over the files as if by chance.
 _LEAST_WORD_WEIGHT = 0.002
 # What lets a file take up a topic in which it has no share yet.
@@ -50,7 +61,10 @@ class Topics:
 
 @dataclass(frozen=True)
 class _Model:
-    """A row per file and a row per word, each with its weight in the topics ``t0``, ``t1``, ..."""
+    """A row per file and a row per word, each with its weight in the topics ``t0``, ``t1``, ...
+
+    A row also lists the ``tiles`` that hold its cells.
+    """
 
     rows: DataFrame
     totals: list[float]
@@ -64,11 +78,11 @@ class _Model:
     @property
     def files(self) -> DataFrame:
         size = f"{' + '.join(self.topics)} AS size"
-        return self.rows.where("word IS NULL").drop("word", "word_salts").selectExpr("*", size)
+        return self.rows.where("word IS NULL").drop("word").selectExpr("*", size)
 
     @property
     def words(self) -> DataFrame:
-        return self.rows.where("word IS NOT NULL").drop("file_name", "file_name_salts")
+        return self.rows.where("word IS NOT NULL").drop("file_name")
 
 
 def learn_topics(
@@ -81,8 +95,9 @@ def learn_topics(
     nearest, so no weight is lost. A file without words gets equal shares, and text without any is
     one topic.
     """
-    cells, smoothing = _weighted_cells(lines)
+    cells, smoothing, n_file_groups = _weighted_cells(lines)
     seeds = _draw_seed_files(cells, max_topics, seed)
+    cells, n_tiles = _deal_into_tiles(cells, n_file_groups)
     starts = (F.when(F.col("file_name") == name, 1.0).otherwise(1e-12) for name in seeds or [None])
     first_shares = {f"t{i}": F.col("weight") * start for i, start in enumerate(starts)}
     model = _sum_shares(cells.withColumns(first_shares), list(first_shares), pass_no=1)
@@ -90,7 +105,9 @@ def learn_topics(
     for n_passes in (passes, _SETTLING_PASSES):
         if len(model.totals) > 1:
             for pass_no in itertools.islice(pass_numbers, n_passes):
-                model = _sum_shares(_share_out(cells, model, smoothing), model.topics, pass_no)
+                with temporary_settings(lines.sparkSession, _JOIN_WITHIN_TILES):
+                    shared = _share_out(cells, n_tiles, model, smoothing)
+                    model = _sum_shares(shared, model.topics, pass_no)
             model = _join_alike(model)
 
     shares = F.array(*(F.col(topic) / F.col("size") for topic in model.topics))
@@ -102,20 +119,22 @@ def learn_topics(
     return Topics(leaders, files.select("file_name", mix), words)
 
 
-def _weighted_cells(lines: DataFrame) -> tuple[DataFrame, float]:
-    """Each file's words with their ``weight`` and salts, and the mean weight of a token.
+def _weighted_cells(lines: DataFrame) -> tuple[DataFrame, float, int]:
+    """The cells with ``weight`` and salts, a token's mean weight, and the number of file groups.
 
     A word weighs by how much likelier than by chance two of its occurrences share a file, and less
     if only one file has it. Common words thus weigh little, but no word is left out.
     """
     spellings = lines.withColumn("word", F.explode(split_spellings(F.col("line"))))
     count, salts = F.col("word_count"), F.ceil(F.count("*") / _CELLS_PER_SALT)
-    counts, (n_tokens,) = materialize_with(
+    counts, (n_tokens, n_cells) = materialize_with(
         word_counts(spellings.withColumn("word", lower_case(F.col("word"))), "file_name"),
         F.zeroifnull(F.sum(count)),
+        F.count("*"),
     )
-    files = materialize(
-        counts.groupBy("file_name").agg(F.sum(count).alias("size"), salts.alias("file_name_salts"))
+    files, (n_files,) = materialize_with(
+        counts.groupBy("file_name").agg(F.sum(count).alias("size"), salts.alias("file_name_salts")),
+        F.count("*"),
     )
     counts = materialize(salted_join(counts, files, "file_name", _CELLS_PER_SALT))
 
@@ -128,7 +147,24 @@ def _weighted_cells(lines: DataFrame) -> tuple[DataFrame, float]:
         "file_name", "word", "file_name_salts", "word_salts", "word_count * factor AS weight"
     )
     cells, (weight,) = materialize_with(cells, F.zeroifnull(F.sum("weight")))
-    return cells, weight / max(1, n_tokens)
+    n_file_groups = max(1, n_cells / _WORD_GROUPS / _CELLS_PER_TILE, n_files / _FILES_PER_TILE)
+    return cells, weight / max(1, n_tokens), math.ceil(n_file_groups)
+
+
+def _deal_into_tiles(cells: DataFrame, n_file_groups: int) -> tuple[DataFrame, int]:
+    """The cells, stored with a partition per ``tile``, and the number of tiles.
+
+    A tile is a group of files by a group of words. A common word is thus spread over the file
+    groups, and a large file over the word groups and, by its salts, over several file groups.
+    """
+    salt = F.pmod(F.xxhash64("word", "file_name"), F.col("file_name_salts"))
+    file_group = F.pmod(F.xxhash64("file_name", salt), F.lit(n_file_groups))
+    tile = file_group * _WORD_GROUPS + F.pmod(F.xxhash64("word"), F.lit(_WORD_GROUPS))
+    n_tiles = n_file_groups * _WORD_GROUPS
+    tiled = cells.select(tile.cast("int").alias("tile"), "file_name", "word", "weight")
+    with temporary_settings(cells.sparkSession, _KEEP_PARTITIONING):
+        dealt = tiled.repartitionById(n_tiles, "tile").sortWithinPartitions("tile", "word")
+        return materialize(dealt), n_tiles
 
 
 def _draw_seed_files(cells: DataFrame, count: int, seed: int) -> list:
@@ -150,24 +186,25 @@ def _draw_seed_files(cells: DataFrame, count: int, seed: int) -> list:
     return first + draw(others, novel**3 / F.sum("weight") ** 2, count // 2, half=2)
 
 
-def _share_out(cells: DataFrame, model: _Model, smoothing: float) -> DataFrame:
+def _share_out(cells: DataFrame, n_tiles: int, model: _Model, smoothing: float) -> DataFrame:
     """The expectation step: divide each cell's weight among the topics.
 
     A file's own part is taken out of a topic before the topic is asked about the file's words, or
     every file would cling to the topic that has memorised it. Squared shares keep mixes sparse.
     """
     topics, all_smoothing = model.topics, smoothing * model.n_words
-    files = model.files.withColumn("peak", F.greatest(*topics)).selectExpr(
+    files, words = (_send_to_tiles(side, n_tiles) for side in (model.files, model.words))
+    files = files.withColumn("peak", F.greatest(*topics)).selectExpr(
+        "tile",
         "file_name",
-        "file_name_salts",
         *(f"{t} / size AS share_{t}" for t in topics),
         *(
             f"(pow({t} / peak, 2) + {_OPENNESS}D) / ({total + all_smoothing}D - {t}) AS pull_{t}"
             for t, total in zip(topics, model.totals)
         ),
     )
-    joined = _attach(cells, files, model.n_files, "file_name", salt_by="word")
-    joined = _attach(joined, model.words, model.n_words, "word", salt_by="file_name")
+    joined = cells.join(words.hint("merge"), ["tile", "word"])
+    joined = joined.join(files.hint("shuffle_hash"), ["tile", "file_name"])
     claims = (
         f"pull_{t} * (greatest({t} - weight * share_{t}, 0) + {smoothing}D) AS {t}" for t in topics
     )
@@ -178,8 +215,13 @@ def _share_out(cells: DataFrame, model: _Model, smoothing: float) -> DataFrame:
     )
 
 
+def _send_to_tiles(side: DataFrame, n_tiles: int) -> DataFrame:
+    copies = side.withColumn("tile", F.explode("tiles")).drop("tiles")
+    return copies.repartitionById(n_tiles, "tile")
+
+
 def _attach(cells: DataFrame, side: DataFrame, n_rows: int, key: str, salt_by: str) -> DataFrame:
-    """Join one side of the model, whose row for a large file or a common word is repeated."""
+    """Join a table of files or words, whose row for a large file or a common word is repeated."""
     salts, salt = F.col(f"{key}_salts"), f"{key}_salt"
     repeated = side.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1))).drop(salts)
     salted = cells.withColumn(salt, F.pmod(F.xxhash64(salt_by), salts))
@@ -188,10 +230,16 @@ def _attach(cells: DataFrame, side: DataFrame, n_rows: int, key: str, salt_by: s
 
 def _sum_shares(shares: DataFrame, topics: list[str], pass_no: int) -> _Model:
     """The maximisation step."""
-    by_file, by_word = ["file_name", "file_name_salts"], ["word", "word_salts"]
-    sums = shares.groupingSets([by_file, by_word], *by_file, *by_word).agg(
-        *(F.sum(topic).alias(topic) for topic in topics)
+    keys, added = ["file_name", "word"], [F.sum(topic).alias(topic) for topic in topics]
+    # Grouping sets would make Spark forget that the rows lie in their tiles.
+    twice = shares.withColumn("by_file", F.explode(F.lit([True, False]))).selectExpr(
+        "tile",
+        "if(by_file, file_name, NULL) AS file_name",
+        "if(by_file, NULL, word) AS word",
+        *topics,
     )
+    parts = twice.groupBy("tile", *keys).agg(*added)
+    sums = parts.groupBy(*keys).agg(F.collect_list("tile").alias("tiles"), *added)
     # Every share is in one file's row and in one word's.
     halves = (F.expr(f"coalesce(sum({topic}), 0) / 2") for topic in topics)
     rows, (n_files, n_words, *totals) = materialize_with(

@@ -13,7 +13,14 @@ from tallygrid.learning.topics import learn_topics
 from tallygrid.queries import models, spatial_sql, text_sql
 from tallygrid.queries.models_sql import LAST_WEEK, SEGMENTED_CUSTOMERS
 from tallygrid.sources.tables import read_table
-from tests.helpers import assert_matches_sql, lines_frame, points_frame, rows_of, sql_rows
+from tests.helpers import (
+    assert_matches_sql,
+    lines_frame,
+    points_frame,
+    rows_of,
+    shuffled_bytes,
+    sql_rows,
+)
 
 
 def squared_distances(rows, centers):
@@ -183,6 +190,30 @@ def test_a_theme_of_the_rarest_words_is_found_with_salted_joins(spark, monkeypat
     assert leading_theme_of_each_file(topics) == {name: {name[:-2]} for name, _ in rows}
 
 
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_passes_shuffle_the_model_and_leave_the_cells_in_their_tiles(spark, monkeypatch):
+    monkeypatch.setattr("tallygrid.plans.joins.BROADCAST_ROW_LIMIT", 0)
+    names = [f"{theme}-{n}" for theme in ("sea", "farm", "city") for n in range(60)]
+    rows = themed_lines(names, 100, n_words=500)
+    n_cells = len({(name, word) for name, line in rows for word in line.split()})
+    before = shuffled_bytes(spark)
+    topics = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]))
+    assert shuffled_bytes(spark) - before < 400 * n_cells
+    assert leading_theme_of_each_file(topics) == {name: {name.split("-")[0]} for name in names}
+
+
+def test_topics_do_not_depend_on_the_number_of_tiles(spark, monkeypatch):
+    rows = themed_lines([f"{theme}-{n}" for theme in ("sea", "farm") for n in range(4)], 5)
+    lines = spark.createDataFrame(rows, ["file_name", "line"])
+    monkeypatch.setattr("tallygrid.learning.topics._WORD_GROUPS", 1)
+    whole = learn_topics(lines, max_topics=4, passes=1)
+    for name, value in {"_WORD_GROUPS": 2, "_FILES_PER_TILE": 3, "_CELLS_PER_SALT": 10}.items():
+        monkeypatch.setattr(f"tallygrid.learning.topics.{name}", value)
+    tiled = learn_topics(lines, max_topics=4, passes=1)
+    for actual, expected in ((tiled.mixes, whole.mixes), (tiled.words, whole.words)):
+        assert rows_of(actual) == [(key, pytest.approx(row)) for key, row in rows_of(expected)]
+
+
 def test_a_file_without_words_gets_equal_shares(spark):
     texts = ["sea " * 50, "sea " * 50, "farm " * 50, "farm " * 50, "... !"]
     topics = learn_topics(spark.createDataFrame(enumerate(texts), ["file_name", "line"]), passes=1)

@@ -21,9 +21,9 @@ from tallygrid.llm.batches import (
     list_array,
     map_batches,
     offsets_of,
-    spread,
     text_or_empty,
 )
+from tallygrid.llm.katz.discounts import Discounts
 from tallygrid.llm.katz.shards import Records, pack, unpack
 from tallygrid.llm.words import split_words
 from tallygrid.plans.ranking import number_rows
@@ -33,6 +33,7 @@ from tallygrid.plans.scratch import working_folder, write_table
 END = ""
 
 _BLOCK_BYTES = 8 << 20
+_LISTED_WORDS = 1 << 16
 _BLOCK = "block LONG, doc_ids ARRAY<LONG>, is_training ARRAY<BOOLEAN>, lengths ARRAY<LONG>"
 
 
@@ -64,7 +65,19 @@ class WordCounts:
     def of(self, ids: np.ndarray) -> np.ndarray:
         """The training count of each word."""
         last_ids, counts = self._steps
-        return counts[last_ids.searchsorted(ids)]
+        # Most tokens are among the first words, for which a list is far faster than a search.
+        listed = counts[last_ids.searchsorted(np.arange(min(_LISTED_WORDS, last_ids[-1] + 1)))]
+        found, rare = listed.take(ids, mode="clip"), np.nonzero(ids >= len(listed))
+        found[rare] = counts[last_ids.searchsorted(ids[rare])]
+        return found
+
+    def probability(self, ids: np.ndarray) -> np.ndarray:
+        """The unigram probability of each word. The unknown one gets what the discounts free."""
+        discounts = Discounts.estimate(dict(zip(self.counts.tolist(), self.n_words.tolist())))
+        freed = discounts.loss(self.counts) @ self.n_words
+        counts = self.of(ids)
+        mass = np.where(counts > 0, counts - discounts.loss(counts), freed or 1)
+        return mass / (self.n_tokens + (freed == 0))
 
 
 @dataclass(frozen=True)
@@ -95,20 +108,33 @@ class Corpus:
         lengths = self.blocks.select(F.explode("lengths").alias("length"))
         return lengths.agg(F.sum("length")).first()[0] or 0
 
-    def windows(self, order: int, training_only: bool = False) -> Records:
-        """For every token, the ``order`` words that end in it and its document's serial number."""
+    def windows(
+        self, order: int, training_only: bool = False, anchors: range | None = None
+    ) -> Records:
+        """For every token, the ``order`` words that end in it and its document's serial number.
+
+        With ``anchors``, only for the tokens that follow one of these word ids.
+        """
         end_id = self.vocabulary.counts.end_id
 
         def read(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for block in _each_block(batches):
-                ids, (owners, positions) = block["ids"], spread(block["lengths"].to_numpy())
-                windows = np.empty((order + 1, len(ids)), np.int64)
+                ids, lengths = block["ids"], block["lengths"].to_numpy()
+                is_read = block["is_training"].to_numpy(False) | (not training_only)
+                is_wanted = np.repeat(is_read, lengths)
+                if anchors is not None:
+                    # Every text ends in the token that pads the start of the next.
+                    is_wanted &= np.roll((ids >= anchors.start) & (ids < anchors.stop), 1)
+                wanted, offsets = np.flatnonzero(is_wanted), offsets_of(lengths)
+                owners = np.repeat(np.arange(len(lengths)), np.diff(wanted.searchsorted(offsets)))
+                positions = wanted - offsets[owners]
+                windows = np.empty((order + 1, len(wanted)), np.int64)
                 for back in range(order):
-                    windows[-2 - back] = np.where(positions < back, end_id, np.roll(ids, back))
+                    ids.take(wanted - back, mode="clip", out=windows[-2 - back])
+                    windows[-2 - back, positions < back] = end_id
                 windows[-1] = block["block"] + owners
-                if training_only:
-                    windows = windows.compress(block["is_training"].to_numpy(False)[owners], axis=1)
-                yield windows
+                if len(wanted):
+                    yield windows
 
         return Records(self.blocks, read)
 

@@ -8,14 +8,19 @@ the words not seen after ``h``. Every distribution thus sums to one over the voc
 unknown word, which receives what the unigram discounts free. Where the discounts free nothing, one
 more token is added to the total, so no probability is ever zero. No n-gram is pruned.
 
-A model is a folder of Parquet tables: ``vocabulary``, and for each order from 2 ``ngrams/order=k``
-and ``contexts/order=k``, each written in as many parts as the data need.
+Most contexts end in a word that fits one shard, and are kept in packed sections that answer for all
+orders at once. Those that end in a more frequent word are kept as rows, which are spread over the
+shards and asked order by order.
+
+A stored model is a folder of Parquet tables that hold both: ``vocabulary``, and for each order from
+2 ``ngrams/order=k`` and ``contexts/order=k``, each written in as many parts as the data need.
 """
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pandas as pd
@@ -26,9 +31,10 @@ from tallygrid.llm.batches import Columns, run_starts
 from tallygrid.llm.hashing import hash_rows
 from tallygrid.llm.katz.corpus import Corpus, Vocabulary, WordCounts, index_corpus
 from tallygrid.llm.katz.discounts import LARGEST_DISCOUNTED, Discounts
+from tallygrid.llm.katz.packed import Section, count_sections
 from tallygrid.llm.katz.placement import Placement
 from tallygrid.llm.katz.shards import Records, gather, in_slices, look_up, row_keys
-from tallygrid.plans.scratch import scratch_folder, write_table
+from tallygrid.plans.scratch import write_table
 from tallygrid.sources import filesystem
 
 SHARD_TOKENS = 2_000_000
@@ -53,10 +59,14 @@ class Level:
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A vocabulary, which holds the unigram counts, and the levels above it."""
+    """A vocabulary, which holds the unigram counts, and the levels above it.
+
+    Every context lies either in ``row_levels`` or in one of the ``sections``.
+    """
 
     vocabulary: Vocabulary
-    levels: tuple[Level, ...] = ()
+    row_levels: tuple[Level, ...] = ()
+    sections: tuple[Section, ...] = ()
 
     @classmethod
     def fit(
@@ -65,14 +75,19 @@ class KatzModel:
         """Learn from the training rows of a corpus, and store the tables at a new ``path``."""
         if order < 1:
             raise ValueError(f"order must be positive, got {order}")
-        path = path or scratch_folder(corpus.blocks.sparkSession, "katz")
-        write_table(corpus.vocabulary.words, f"{path}/vocabulary")
+        if path:
+            write_table(corpus.vocabulary.words, f"{path}/vocabulary")
         model = cls(corpus.vocabulary)
         placement = model._placement(corpus, shard_tokens)
+        model = replace(model, sections=count_sections(corpus, order, placement.n_shards))
         while model.order < order:
-            level = model._fit_next_level(corpus, placement, path)
-            model = replace(model, levels=(*model.levels, level))
-        filesystem.make_empty_file(corpus.blocks.sparkSession, f"{path}/_SUCCESS")
+            level = model._fit_next_level(corpus, placement)
+            model = replace(model, row_levels=(*model.row_levels, level))
+        if path:
+            for level in model.levels:
+                write_table(level.ngrams, f"{path}/ngrams/order={level.order}")
+                write_table(level.contexts, f"{path}/contexts/order={level.order}")
+            filesystem.make_empty_file(corpus.blocks.sparkSession, f"{path}/_SUCCESS")
         return model
 
     @classmethod
@@ -90,7 +105,18 @@ class KatzModel:
     @property
     def order(self) -> int:
         """The length of the longest n-grams."""
-        return len(self.levels) + 1
+        return len(self.row_levels) + 1
+
+    @property
+    def levels(self) -> tuple[Level, ...]:
+        """The whole tables of each order from 2."""
+        levels, discounts = [], []
+        for level in self.row_levels:
+            discounts = [*discounts, level.discounts]
+            parts = [(level.ngrams, level.contexts), *(s.tables(discounts) for s in self.sections)]
+            ngrams, contexts = (reduce(DataFrame.union, tables) for tables in zip(*parts))
+            levels.append(replace(level, ngrams=ngrams, contexts=contexts))
+        return tuple(levels)
 
     def score(self, docs: DataFrame, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
         """``doc_id, n_tokens, n_known, train_tokens, base_score, score`` for any documents."""
@@ -100,15 +126,27 @@ class KatzModel:
     def score_corpus(self, corpus: Corpus, shard_tokens: int = SHARD_TOKENS) -> DataFrame:
         """Like :meth:`score`, for a corpus that is indexed by this model's vocabulary."""
         placement = self._placement(corpus, shard_tokens)
-        evaluated = self._evaluate(corpus.windows(self.order), self.order, placement)
+        windows = corpus.windows(self.order, anchors=self._row_anchors)
+        evaluated = self._evaluate(windows, self.order, placement)
         parts = evaluated.map(partial(_log_probabilities, self.vocabulary.counts, self.order))
-        scores = _total_per_document(parts, placement.n_shards)
+        totals = [write_table(_total_per_document(parts, placement.n_shards))]
+        discounts = [level.discounts for level in self.row_levels]
+        for section in self.sections:
+            parts = section.log_probabilities(corpus, discounts)
+            totals.append(write_table(_total_per_document(parts, section.n_shards)))
+        score = F.sum("score").alias("score")
+        scores = reduce(DataFrame.union, totals).groupBy("serial").agg(score)
         train_tokens = F.lit(self.vocabulary.counts.n_tokens).cast("long").alias("train_tokens")
         scored = corpus.documents().join(scores, "serial")
         return scored.select(
             "doc_id", "is_training", "n_tokens", "n_known", train_tokens, "base_score", "score"
         )
 
+    @property
+    def _row_anchors(self) -> range | None:
+        """The last words of the contexts in no section: the unknown one and the most frequent."""
+        return range(self.sections[0].bounds[0]) if self.sections else None
+
     def _placement(self, corpus: Corpus, shard_tokens: int) -> Placement:
         counts, context = self.vocabulary.counts, corpus.blocks.sparkSession.sparkContext
         needed = math.ceil(max(corpus.n_tokens, counts.n_tokens) / shard_tokens)
@@ -120,7 +158,7 @@ class KatzModel:
         Each level is one step of the recursion: a window goes to the shard that knows its last
         words, and leaves with its probability at that order as a further field.
         """
-        for level in self.levels:
+        for level in self.row_levels:
             k = level.order
             packs = [
                 Records.of_table(level.ngrams.drop("lower")).send(
@@ -135,7 +173,7 @@ class KatzModel:
             windows = gather(packs, placement.n_shards, step)
         return windows
 
-    def _fit_next_level(self, corpus: Corpus, placement: Placement, path: str) -> Level:
+    def _fit_next_level(self, corpus: Corpus, placement: Placement) -> Level:
         k, word_counts = self.order + 1, self.vocabulary.counts
         words = [f"w{i + 1}" for i in range(k)]
 
@@ -145,14 +183,15 @@ class KatzModel:
         def as_columns(records: np.ndarray) -> Columns:
             return [*records[: k + 1], _probability(word_counts, k, records)]
 
-        counted = corpus.windows(k, training_only=True).map(_count_windows)
+        windows = corpus.windows(k, training_only=True, anchors=self._row_anchors)
+        counted = windows.map(_count_windows)
         packs = self._evaluate(counted, k, placement).send(lambda r: (placement.home(r[:k]), r))
         schema = ", ".join([*(f"{word} LONG" for word in words), "count LONG", "lower DOUBLE"])
         merged = gather([packs], placement.n_shards, merge_shard).to_rows(as_columns, schema)
-        ngrams = write_table(merged, f"{path}/ngrams/order={k}")
-        discounts = _discounts_of(ngrams)
+        ngrams = write_table(merged)
+        discounts = _discounts_of(ngrams, *(section.spectrum(k) for section in self.sections))
         contexts = _backoff_weights(ngrams, words[:-1], discounts)
-        return Level(k, ngrams, write_table(contexts, f"{path}/contexts/order={k}"), discounts)
+        return Level(k, ngrams, write_table(contexts), discounts)
 
 
 def score_documents(
@@ -176,9 +215,10 @@ def score_documents(
     return model.score_corpus(corpus, shard_tokens)
 
 
-def _discounts_of(ngrams: DataFrame) -> Discounts:
+def _discounts_of(ngrams: DataFrame, *other_spectra: dict[int, int]) -> Discounts:
     rare = ngrams.where(F.col("count") <= LARGEST_DISCOUNTED + 1)
-    return Discounts.estimate(dict(rare.groupBy("count").agg(F.count("*")).collect()))
+    spectrum = dict(rare.groupBy("count").agg(F.count("*")).collect())
+    return Discounts.estimate(sum(map(Counter, other_spectra), Counter(spectrum)))
 
 
 def _backoff_weights(ngrams: DataFrame, context: list[str], discounts: Discounts) -> DataFrame:
@@ -199,12 +239,7 @@ def _probability(word_counts: WordCounts, width: int, windows: np.ndarray) -> np
     """The probability that windows carry, or at the base of the recursion that of the last word."""
     if len(windows) > width + 1:
         return windows[-1].view(np.float64)
-    spectrum = zip(word_counts.counts.tolist(), word_counts.n_words.tolist())
-    discounts = Discounts.estimate(dict(spectrum))
-    freed = discounts.loss(word_counts.counts) @ word_counts.n_words
-    counts = word_counts.of(windows[width - 1])
-    mass = np.where(counts > 0, counts - discounts.loss(counts), freed or 1)
-    return mass / (word_counts.n_tokens + (freed == 0))
+    return word_counts.probability(windows[width - 1])
 
 
 def _back_off(

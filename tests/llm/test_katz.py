@@ -14,7 +14,7 @@ from tallygrid.llm.katz.discounts import Discounts
 from tallygrid.llm.katz.model import KatzModel, score_documents
 from tallygrid.llm.katz.placement import Placement
 from tallygrid.llm.katz.shards import pack, row_keys, unpack
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, rows_of, shuffled_bytes
 from tests.llm.samples import documents, odd_rows
 
 END, UNKNOWN = b"", b" "
@@ -107,6 +107,17 @@ def test_a_stored_model_is_exactly_normalised_and_scores_new_texts(spark, output
     assert [row.score for row in scores] == pytest.approx(list(map(plain.score, texts)))
 
 
+def test_trigram_scores_take_few_shuffled_bytes_a_token(spark):
+    chance, words = random.Random(1), [f"w{n}" for n in range(500)]
+    rows = [(i, " ".join(chance.choices(words, k=1000))) for i in range(100)]
+    before = shuffled_bytes(spark)
+    scores = score_documents(documents(spark, rows), F.col("doc_id") < 90, order=3).collect()
+    assert shuffled_bytes(spark) - before < 25 * sum(row.n_tokens for row in scores)
+    plain = PlainKatz([text for _, text in rows[:90]], order=3)
+    expected = {i: plain.score(text) for i, text in rows}
+    assert {row.doc_id: row.score for row in scores} == pytest.approx(expected, rel=1e-9)
+
+
 def test_no_training_rows_and_no_rows_at_all(spark):
     result = score_documents(documents(spark, [(1, "a b")]), is_training=False)
     assert rows_of(result) == [(1, False, 3, 0, 0, 0.0, 0.0)]

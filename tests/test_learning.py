@@ -198,7 +198,7 @@ def test_passes_shuffle_the_model_and_leave_the_cells_in_their_tiles(spark, monk
     n_cells = len({(name, word) for name, line in rows for word in line.split()})
     before = shuffled_bytes(spark)
     topics = learn_topics(spark.createDataFrame(rows, ["file_name", "line"]))
-    assert shuffled_bytes(spark) - before < 400 * n_cells
+    assert shuffled_bytes(spark) - before < 250 * n_cells
     assert leading_theme_of_each_file(topics) == {name: {name.split("-")[0]} for name in names}
 
 

embedding_groups: screen sixteen cells with one copy of a query

Symptom: Finding near-duplicate vectors took 2,438 CPU seconds per input GB on 51,282 vectors.
Evidence: A query became a row for every cell it asked: 4,770,706 rows were shuffled, sorted and handed to Python, where every pair got a full error bound. Those two stages took 32 task seconds.
Fix: A query travels once per bucket of 16 cells. In the task, one matrix product per cell shortlists the queries that can reach the threshold, and only those get the unchanged estimate and bound.
Effect, together with 2 more commits on this code: at 0.6 GB of input CPU 518 -> 193 s, shuffle 0.65 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.14 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 168 -> 68 MB; at 6 GB of input CPU 7356 -> 1455 s, shuffle 27.59 -> 9.98 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.53 GB, longest task 38 -> 10 s, peak JVM execution memory of a task 403 -> 275 MB; with hot keys, at 0.6 GB of input CPU 440 -> 329 s, shuffle 0.51 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 7 -> 5 s, peak JVM execution memory of a task 117 -> 68 MB.

@@ -20,6 +20,7 @@ ROUNDING_MARGIN = 1e-6
 _LLOYD_STEPS = 8
 _ROWS_AT_ONCE = 1024
 _TOP_LEVEL = 15
+_LEVELS_OF_BYTE = np.array([divmod(byte, _TOP_LEVEL + 1) for byte in range(256)], np.float32)
 
 
 class Codes(NamedTuple):
@@ -122,17 +123,36 @@ class Quantizer:
         it more surely still.
         """
         [centroid], length = self._rotate(self.centroids[[cell]]), self.centroids.shape[1]
-        levels = np.dstack([queries.code >> 4, queries.code & 15]).reshape(len(queries.code), -1)
-        rotated = (levels[:, :length] - self._zero_levels()) * queries.step[:, None]
+        rotated = _decode_queries(queries, self._zero_levels())
         products = rotated @ centroid
         offsets = rotated - np.outer(products, centroid)
-        signs = (2.0 * np.unpackbits(codes.code, axis=1, count=length) - 1) / math.sqrt(length)
-        scale = codes.offset_norm / codes.correction
-        cosines = offsets @ (signs * scale[:, None]).T + np.outer(products, codes.centroid_product)
-        of_code = scale**2 * (1 - codes.correction**2) / max(1, length - 1)
+        stored_offsets, of_code = _decode_offsets(codes, length)
+        cosines = offsets @ stored_offsets.T + np.outer(products, codes.centroid_product)
         variance = np.outer((offsets**2).sum(axis=1), of_code) + queries.step[:, None] ** 2 / 4
         return cosines, confidence * np.sqrt(variance)
 
+    def shortlist(
+        self, queries: RoundedQueries, cell: int, codes: Codes, confidence: float, threshold: float
+    ) -> np.ndarray:
+        """Flags every query for which an estimate and its bound add up to ``threshold``.
+
+        A few more are flagged, as each code is given its widest bound for any of the queries. In
+        return a pair takes just one single-precision product and one comparison.
+        """
+        [centroid], length = self._rotate(self.centroids[[cell]]), self.centroids.shape[1]
+        offsets, of_code = _decode_offsets(codes, length)
+        along_centroid = codes.centroid_product - offsets @ centroid
+        stored = (offsets + np.outer(along_centroid, centroid)).astype(np.float32)
+        zero_levels, flags = self._zero_levels().astype(np.float32), []
+        for start in range(0, len(queries.step), _ROWS_AT_ONCE):
+            some = RoundedQueries(*(field[start : start + _ROWS_AT_ONCE] for field in queries))
+            rotated = _decode_queries(some, zero_levels)
+            variance = np.vecdot(rotated, rotated).max() * of_code + some.step.max() ** 2 / 4
+            # Every term of a product adds a rounding error.
+            least = threshold - confidence * np.sqrt(variance) - length * ROUNDING_MARGIN
+            flags.append((rotated @ stored.T >= least.astype(np.float32)).any(axis=1))
+        return np.concatenate(flags)
+
     def _centroid_products(self, units: np.ndarray) -> Iterator[np.ndarray]:
         for start in range(0, len(units), _ROWS_AT_ONCE):
             yield units[start : start + _ROWS_AT_ONCE] @ self.centroids.T
@@ -164,6 +184,19 @@ def exact_cosines(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return left @ right.T / np.outer(np.linalg.norm(left, axis=1), np.linalg.norm(right, axis=1))
 
 
+def _decode_queries(queries: RoundedQueries, zero_levels: np.ndarray) -> np.ndarray:
+    """The rotated vectors that the queries stand for, in the precision of ``zero_levels``."""
+    levels = _LEVELS_OF_BYTE.take(queries.code, axis=0).reshape(len(queries.code), -1)
+    return (levels[:, : len(zero_levels)] - zero_levels) * queries.step[:, None]
+
+
+def _decode_offsets(codes: Codes, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rotated offsets that the codes stand for, and the variance of each in any direction."""
+    signs = (2.0 * np.unpackbits(codes.code, axis=1, count=length) - 1) / math.sqrt(length)
+    scale = codes.offset_norm / codes.correction
+    return signs * scale[:, None], scale**2 * (1 - codes.correction**2) / max(1, length - 1)
+
+
 @lru_cache(maxsize=4)
 def _rotation(length: int, seed: int) -> np.ndarray:
     """A uniformly random orthogonal matrix."""

@@ -2,10 +2,10 @@
 
 Equal vectors are merged into one of greater weight. Each distinct vector is coded in its nearest
 cell and asks as many cells for partners as it takes for every close pair to meet. Only codes travel
-for that. A pair is recomputed exactly, and its vectors fetched, only if the upper confidence bound
-of its estimate reaches the threshold. Pairs never become rows: a tile notes its possible ones as a
-bit mask per query, and reports how many links each vector has and one link that preserves the
-components.
+for that, once for each bucket of cells. A pair is recomputed exactly, and its vectors fetched, only
+if the upper confidence bound of its estimate reaches the threshold. Pairs never become rows: a tile
+notes its possible ones as a bit mask per query, and reports how many links each vector has and one
+link that preserves the components.
 """
 
 import math
@@ -37,8 +37,12 @@ from tallygrid.plans.graphs import connected_components
 from tallygrid.plans.joins import broadcast_if_small
 from tallygrid.plans.scratch import write_table
 
-# A bucket is a cell of one quantizer: the length of its vectors times this, plus the cell.
+# A bucket holds cells of one quantizer: the length of its vectors times this, plus the first cell.
 _CELL_LIMIT = 1 << 32
+# A multiple of 8, so that a bucket's flags are whole bytes of ``asked``.
+_BUCKET_CELLS = 16
+# The parts of a screened tile become tiles themselves: its number times this, plus the part.
+_PART_LIMIT = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -139,23 +143,27 @@ def _screen(distinct: DataFrame, threshold: float, settings: IndexSettings) -> D
     )
     home = F.col("bucket") % _CELL_LIMIT
     stored = index.drop("probes", "query_code", "step")
-    stored = stored.withColumns({"home": home, "is_left": F.lit(False)})
-    buckets = F.transform("probes", lambda cell: F.col("bucket") - home + cell)
+    stored = stored.withColumns(
+        {"home": home, "bucket": F.col("bucket") - home % _BUCKET_CELLS, "is_left": F.lit(False)}
+    )
+    first_cell = F.col("first_cell")
     # A query needs only its own cell to tell whether a partner also asks it: ``asked`` has its bit.
-    queries = index.select(
+    queries = index.withColumn("first_cell", F.explode("probes")).select(
         "serial",
         "vec_id",
         F.col("query_code").alias("code"),
         "step",
         home.alias("home"),
-        F.explode(buckets).alias("bucket"),
+        (F.col("bucket") - home + first_cell).alias("bucket"),
+        F.substring("asked", (first_cell / 8).cast("int") + 1, _BUCKET_CELLS // 8).alias("asked"),
         F.lit(True).alias("is_left"),
     )
     both = stored.unionByName(queries, allowMissingColumns=True)
+    block_rows = _BUCKET_CELLS * settings.tile_rows
     blocks = write_table(
         both.groupBy("bucket").agg(
-            block_count(F.count_if("is_left"), settings.tile_rows).alias("left_blocks"),
-            block_count(F.count_if(~F.col("is_left")), settings.tile_rows).alias("right_blocks"),
+            block_count(F.count_if("is_left"), block_rows).alias("left_blocks"),
+            block_count(F.count_if(~F.col("is_left")), block_rows).alias("right_blocks"),
         )
     )
     return map_tiles(
@@ -233,7 +241,8 @@ def _encode(
         code, *factors = quantizer.encode(units, homes)
         rounded = quantizer.round_queries(units)
         place = length * _CELL_LIMIT + homes, map(bytes, np.packbits(is_asked, axis=1))
-        probes = (np.flatnonzero(flags).astype(np.int32) for flags in is_asked)
+        first_cells = np.arange(0, is_asked.shape[1], _BUCKET_CELLS, dtype=np.int32)
+        probes = (first_cells[flags] for flags in np.logical_or.reduceat(is_asked, first_cells, 1))
         as_query = probes, map(bytes, rounded.code), rounded.step
         for row, *fields in zip(chosen, *place, *as_query, map(bytes, code), *factors):
             encoded[row] = fields
@@ -243,33 +252,63 @@ def _encode(
 def _screen_tile(
     quantizers: Broadcast, threshold: float, settings: IndexSettings, tile: Tile
 ) -> Columns:
+    length, least = int(tile["bucket"][0]) // _CELL_LIMIT, threshold - ROUNDING_MARGIN
+    quantizer = _quantizer_for(length, quantizers.value, settings.seed)
+    # A tile without suspects still returns columns of the right types.
+    found = [_as_suspects(select(tile, slice(0)), 0, np.empty(0, object))]
+    for part, (queries, stored) in enumerate(_shortlisted_parts(quantizer, least, settings, tile)):
+        estimates, errors = quantizer.estimate(*_operands(queries, stored), settings.confidence)
+        is_possible = _is_counted_here(queries, stored) & (estimates + errors >= least)
+        rows, columns = is_possible.any(axis=1), is_possible.any(axis=0)
+        masks = map(bytes, np.packbits(is_possible[np.ix_(rows, columns)], axis=1))
+        found.append(_as_suspects(select(queries, rows), part, np.fromiter(masks, object)))
+        found.append(_as_suspects(select(stored, columns), part, np.full(columns.sum(), None)))
+    return [np.concatenate(column) for column in zip(*found)]
+
+
+def _shortlisted_parts(
+    quantizer: Quantizer, threshold: float, settings: IndexSettings, tile: Tile
+) -> Iterator[tuple[Tile, Tile]]:
+    """Queries and the stored vectors of one cell that they come near, up to ``tile_rows`` each."""
     queries, stored = sides(tile)
-    is_possible = _is_counted_here(queries, stored)
-    if is_possible.any():
-        length, cell = divmod(int(tile["bucket"][0]), _CELL_LIMIT)
-        for side in (queries, stored):
-            side["code"] = _byte_matrix(side["code"])
-        estimates, errors = _quantizer_for(length, quantizers.value, settings.seed).estimate(
-            RoundedQueries(*(queries[name] for name in RoundedQueries._fields)),
-            cell,
-            Codes(*(stored[name] for name in Codes._fields)),
-            settings.confidence,
-        )
-        is_possible &= estimates + errors >= threshold - ROUNDING_MARGIN
+    if not len(queries["serial"]) or not len(stored["serial"]):
+        return
+    for side in (queries, stored):
+        side["code"] = _byte_matrix(side["code"])
+    is_asked = np.unpackbits(_byte_matrix(queries.pop("asked")), axis=1)
+    rounded = {name: queries[name] for name in RoundedQueries._fields}
+    for cell in np.unique(stored["home"]):
+        asking = np.flatnonzero(is_asked[:, cell % _BUCKET_CELLS])
+        if not len(asking):
+            continue
+        for columns in _cut(np.flatnonzero(stored["home"] == cell), settings.tile_rows):
+            members = select(stored, columns)
+            operands = _operands(select(rounded, asking), members)
+            near = asking[quantizer.shortlist(*operands, settings.confidence, threshold)]
+            # Parts shrink with the shortlist, down to a quarter, which spreads a crowd over tasks.
+            share = max(len(near) / len(asking), 0.25)
+            for rows in _cut(near, math.ceil(share * settings.tile_rows)):
+                yield select(queries, rows), members
+
+
+def _operands(queries: Tile, stored: Tile) -> tuple[RoundedQueries, int, Codes]:
+    """The queries, and the cell and codes of stored vectors that share a cell."""
+    rounded = RoundedQueries(*(queries[name] for name in RoundedQueries._fields))
+    return rounded, stored["home"][0], Codes(*(stored[name] for name in Codes._fields))
 
-    rows, columns = is_possible.any(axis=1), is_possible.any(axis=0)
-    queries, stored = select(queries, rows), select(stored, columns)
-    masks = np.packbits(is_possible[np.ix_(rows, columns)], axis=1)
-    queries.update(slot=np.arange(rows.sum()), mask=np.fromiter(map(bytes, masks), object))
-    stored.update(slot=np.arange(columns.sum()), mask=np.full(columns.sum(), None))
-    names = ("bucket", "tile", "is_left", "serial", "slot", "mask")
-    return [np.concatenate([queries[name], stored[name]]) for name in names]
+
+def _cut(rows: np.ndarray, most: int) -> list[np.ndarray]:
+    """As few even pieces as have at most that many rows each."""
+    return np.array_split(rows, math.ceil(len(rows) / most)) if len(rows) else []
+
+
+def _as_suspects(side: Tile, part: int, masks: np.ndarray) -> Columns:
+    tile, slots = side["tile"] * _PART_LIMIT + part, np.arange(len(masks))
+    return side["bucket"], tile, side["is_left"], side["serial"], slots, masks
 
 
 def _is_counted_here(queries: Tile, stored: Tile) -> np.ndarray:
     """Two vectors that ask each other's cells meet twice; the lower id's query counts the link."""
-    if not len(queries["serial"]) or not len(stored["serial"]):
-        return np.zeros((len(queries["serial"]), len(stored["serial"])), bool)
     meets_twice = np.unpackbits(_byte_matrix(stored["asked"]), axis=1).view(bool).T[queries["home"]]
     own_id, own_serial = queries["vec_id"][:, None], queries["serial"][:, None]
     is_lower = np.where(

@@ -1,9 +1,11 @@
 import math
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tallygrid.llm import queries, queries_sql
+from tallygrid.llm.embeddings import dedup
 from tallygrid.llm.embeddings.codes import Quantizer, to_unit
 from tallygrid.llm.embeddings.dedup import IndexSettings, near_duplicate_vectors
 from tests.helpers import assert_matches_sql, rows_of
@@ -52,6 +54,34 @@ def test_the_bounds_keep_pairs_at_the_threshold_and_rule_out_unrelated_ones(leng
     assert is_possible.sum() < 1100
 
 
+@pytest.mark.parametrize("length", [2, 63, 64, 768])
+@pytest.mark.parametrize("confidence", [0.0, 3.0])
+def test_the_shortlist_holds_every_query_that_the_bounds_keep(length, confidence):
+    chance = np.random.default_rng(7)
+    originals = to_unit(chance.normal(size=(1500, length)))
+    quantizer = Quantizer.fit(originals, n_cells=1)
+    stored = at_cosine(originals[::10], chance.uniform(0.5, 1, (150, 1)), chance)
+    operands = quantizer.round_queries(originals), 0, quantizer.encode(stored, np.zeros(150, int))
+    reached = np.add(*quantizer.estimate(*operands, confidence)).max(axis=1)
+    for threshold in reached[::70]:
+        assert quantizer.shortlist(*operands, confidence, threshold)[reached >= threshold].all()
+    assert quantizer.shortlist(*operands, confidence, 0.9).sum() < 200 or length == 2
+
+
+def test_a_query_travels_once_for_all_the_cells_of_a_bucket(spark):
+    chance = np.random.default_rng(8)
+    originals = to_unit(chance.normal(size=(800, 64)))
+    vectors = np.vstack([originals, at_cosine(originals, 0.95, chance)])
+    odd_rows = [(None, vectors[0].tolist()), (1600, None), (1600, [])]
+    table = spark.createDataFrame([*enumerate(vectors.tolist()), *odd_rows], SCHEMA)
+    with patch.object(dedup, "map_tiles", wraps=dedup.map_tiles) as map_tiles:
+        result = near_duplicate_vectors(table, settings=IndexSettings(probes=40))
+    unlinked = [(1600, 0, 1600, True)] * 2
+    assert rows_of(result) == [(None, 0, None, True), *brute_force(vectors), *unlinked]
+    # Each vector is stored once and asks all 40 cells, which make three buckets.
+    assert map_tiles.call_args_list[0].args[0].count() == 4 * len(vectors)
+
+
 @pytest.mark.usefixtures("no_automatic_broadcast")
 def test_dense_groups_copies_and_chains_match_brute_force_in_small_tiles(spark):
     chance = np.random.default_rng(1)
@@ -66,6 +96,13 @@ def test_dense_groups_copies_and_chains_match_brute_force_in_small_tiles(spark):
     assert rows_of(result) == brute_force(vectors)
 
 
+def test_buckets_cut_on_both_sides_count_every_link_once(spark):
+    vectors = np.random.default_rng(9).normal(size=(400, 5))
+    table = spark.createDataFrame(enumerate(vectors.tolist()), SCHEMA)
+    result = near_duplicate_vectors(table, settings=IndexSettings(probes=1, tile_rows=2))
+    assert rows_of(result) == brute_force(vectors)
+
+
 def test_few_probes_find_nearly_all_borderline_links_and_none_below(spark):
     chance = np.random.default_rng(2)
     originals = to_unit(chance.normal(size=(2000, 64)))

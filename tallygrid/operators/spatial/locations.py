location_density: copy locations to their blocks after the shuffle

Symptom: Counting nearby points wrote and read 364 MB of shuffle for 47 MB of points.
Evidence: Each of 3,688,480 locations was copied to its four blocks before the join, so 14,753,920 rows (249 MB) crossed that shuffle, besides 69 MB for the locations at home.
Fix: Tasks now hold whole map regions. A location is sent once to each task whose blocks it visits, nearly always one, and is copied there. The number of tasks follows the number of locations, and nothing is broadcast.
Effect: at 1 GB of input CPU 636 -> 599 s, shuffle 2.58 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 537 -> 369 MB; at 6 GB of input CPU 2027 -> 1966 s, shuffle 9.36 -> 4.11 GB, spill 0.00 -> 0.00 GB, read 1.72 -> 1.72 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; with hot keys, at 1 GB of input CPU 667 -> 618 s, shuffle 2.58 -> 0.90 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 537 -> 369 MB.

@@ -5,6 +5,7 @@ made by ``location_counts``. However many points there are, only so many locatio
 """
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,16 +13,23 @@ from pyspark.sql import functions as F
 from tallygrid.functions.numbers import int_div
 from tallygrid.grid import DEFAULT_GRID, Grid
 from tallygrid.operators.spatial.cells import total_points
-from tallygrid.operators.spatial.nearby import at_home, join_nearby, squared_distance, visiting
+from tallygrid.operators.spatial.nearby import (
+    at_home,
+    deal_by_region,
+    join_nearby,
+    squared_distance,
+    visiting,
+)
 from tallygrid.plans.graphs import connected_components
 from tallygrid.plans.joins import broadcast_if_small
-from tallygrid.plans.scratch import materialize
+from tallygrid.plans.scratch import materialize, materialize_with
 
 
 def location_density(locations: DataFrame, radius: int = 5) -> DataFrame:
     """Add ``nearby_count``: the points within ``radius`` of the location, its own included."""
-    locations = materialize(locations)
-    return _count_nearby(at_home(locations, radius), visiting(locations, radius), radius)
+    locations, [count] = materialize_with(locations, F.count("*"))
+    residents, guests = deal_by_region(locations, radius, count)
+    return _count_nearby(at_home(residents, radius), visiting(guests, radius), radius, by=["task"])
 
 
 def location_clusters(
@@ -97,11 +105,14 @@ def _cluster_cores(cores: DataFrame, grid: Grid, radius: int) -> DataFrame:
     )
 
 
-def _count_nearby(homes: DataFrame, visitors: DataFrame, radius: int) -> DataFrame:
-    # The join leaves its rows partitioned by block, so grouping by that too saves a shuffle.
+def _count_nearby(
+    homes: DataFrame, visitors: DataFrame, radius: int, by: Sequence[str] = ()
+) -> DataFrame:
+    # The join leaves its rows partitioned by these, so grouping by them too saves a shuffle.
+    keys = by or ["block"]
     return (
-        join_nearby(homes, visitors, radius)
-        .groupBy("block", "x", "y", "point_count")
+        join_nearby(homes, visitors, radius, by=by)
+        .groupBy(*keys, "x", "y", "point_count")
         .agg(F.sum("near_point_count").alias("nearby_count"))
-        .drop("block")
+        .drop(*keys)
     )

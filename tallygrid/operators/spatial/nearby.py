@@ -4,6 +4,9 @@ Nearby locations meet in an equi-join on square blocks as wide as the circle. A
 in one block and visits the four that its circle touches, so the radius fixes the size of a block.
 """
 
+import math
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +16,32 @@ from tallygrid.plans.joins import BROADCAST_ROW_LIMIT
 # Blocks are numbered row by row, with room in a row for any 32-bit coordinate.
 _BLOCK_ROW = 1 << 31
 _VISITED_BLOCKS = [0, 1, _BLOCK_ROW, _BLOCK_ROW + 1]
+_LOCATIONS_PER_TASK = 100_000
+# Even a fully occupied region is only a quarter of a task.
+_REGION_SIDE = 160
+
+
+def deal_by_region(locations: DataFrame, radius: int, count: int) -> tuple[DataFrame, DataFrame]:
+    """The ``count`` locations sent to the ``task`` of their own block, and to each that they visit.
+
+    A task holds whole square regions of blocks, so most locations visit just one task. Their
+    fourfold copies can be made there, and a join that also matches ``task`` needs no shuffle.
+    """
+    partitions = int(locations.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(partitions, math.ceil(count / _LOCATIONS_PER_TASK))
+
+    def task_of(block: Column) -> Column:
+        side = max(1, _REGION_SIDE // (2 * radius))
+        region = int_div(block, side * _BLOCK_ROW), int_div(block % _BLOCK_ROW, side)
+        return F.pmod(F.hash(*region), F.lit(tasks))
+
+    x, y = F.col("x"), F.col("y")
+    home, lower_left = _block(x, y, radius), _block(x - radius, y - radius, radius)
+    visited = F.array_distinct(F.array(*(task_of(lower_left + step) for step in _VISITED_BLOCKS)))
+    residents = locations.withColumn("task", task_of(home))
+    # Guests in the order of their blocks compress better, and the join sorts their copies faster.
+    guests = locations.sortWithinPartitions(lower_left).withColumn("task", F.explode(visited))
+    return residents.repartitionById(tasks, "task"), guests.repartitionById(tasks, "task")
 
 
 def at_home(locations: DataFrame, radius: int) -> DataFrame:
@@ -35,16 +64,18 @@ def join_nearby(
     radius: int,
     how: str = "inner",
     visitor_count: int | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Pair each location at home with the visitors within ``radius`` of it.
+    """Pair each location at home with the visitors of its ``by`` group within ``radius`` of it.
 
     The visitors are broadcast only if ``visitor_count``, their number of locations, is low enough.
     """
     is_near = (F.col("block") == F.col("near_block")) & (squared_distance() <= radius * radius)
+    is_same = [F.col(name) == F.col(f"near_{name}") for name in by]
     limit = BROADCAST_ROW_LIMIT // len(_VISITED_BLOCKS)
     # Spark's size estimates miss the fourfold copies, and would have it broadcast millions of rows.
     strategy = "broadcast" if visitor_count is not None and visitor_count <= limit else "merge"
-    return homes.join(visitors.hint(strategy), is_near, how)
+    return homes.join(visitors.hint(strategy), [is_near, *is_same], how)
 
 
 def squared_distance() -> Column:

@@ -12,7 +12,7 @@ from tallygrid import Grid
 from tallygrid.operators.spatial import cells, locations, maps, neighbors, ranking, regions
 from tallygrid.queries import spatial as spatial_queries
 from tallygrid.queries.spatial_sql import NEIGHBOR_SCORES
-from tests.helpers import points_frame, rows_of, sql_rows
+from tests.helpers import points_frame, rows_of, shuffled_bytes, sql_rows
 from tests.samples import POINTS
 
 # Tall grids span several bands; the last two are a single column and a single row.
@@ -181,6 +181,39 @@ def test_a_plateau_drains_to_its_lowest_cell(spark):
     assert rows_of(basins) == [*plateau, (41, 42, 1, 4), (42, 42, 0, 4)]
 
 
+@pytest.mark.parametrize("radius", [1, 5, 7, 100])
+def test_density_matches_brute_force_across_regions(spark, monkeypatch, radius):
+    monkeypatch.setattr("tallygrid.operators.spatial.nearby._LOCATIONS_PER_TASK", 100)
+    rng = random.Random(radius)
+    axis = [*range(-8, 8), *range(140, 168), *range(295, 325)]
+    counts = Counter((rng.choice(axis), rng.choice(axis)) for _ in range(1500))
+    places, weights = np.array(list(counts)), np.array(list(counts.values()))
+    nearby = (((places[:, None] - places) ** 2).sum(axis=2) <= radius**2) @ weights
+    rows = [(*place, count) for place, count in counts.items()]
+    table = spark.createDataFrame(rows, "x INT, y INT, point_count BIGINT")
+    expected = sorted((*row, total) for row, total in zip(rows, nearby.tolist()))
+    assert rows_of(locations.location_density(table, radius)) == expected
+
+
+def test_density_skips_null_places_and_counts_repeated_rows(spark):
+    rows = [(None, 1, 9), (1, None, 9), (154, 1, 2), (154, 1, 2), (156, 1, None), (900, 9, None)]
+    table = spark.createDataFrame(rows, "x INT, y INT, point_count BIGINT")
+    expected = [(154, 1, 2, 8), (156, 1, None, 4), (900, 9, None, None)]
+    assert rows_of(locations.location_density(table.withColumn("task", F.lit("extra")))) == expected
+    assert locations.location_density(table.limit(0)).isEmpty()
+
+
+def test_density_does_not_shuffle_a_location_for_every_block_it_visits(spark):
+    table = spark.range(100_000).selectExpr(
+        "int(id % 10000 + 1) AS x", "int(pmod(hash(id), 10000) + 1) AS y", "1L AS point_count"
+    )
+    before = shuffled_bytes(spark)
+    table.repartition("x", "y").write.format("noop").mode("append").save()
+    one_shuffle = shuffled_bytes(spark) - before
+    locations.location_density(table).write.format("noop").mode("append").save()
+    assert shuffled_bytes(spark) - before - one_shuffle < 3 * one_shuffle
+
+
 @pytest.mark.parametrize("radius", [1, 3, 5])
 def test_clusters_match_brute_force(spark, radius):
     rng, side = random.Random(radius), 18 * radius

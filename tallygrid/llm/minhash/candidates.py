@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from tallygrid.llm.batches import Columns
 from tallygrid.llm.minhash.sketches import MAX_COLLECTIONS, Similarity, least_differences
+from tallygrid.llm.sampling import bounded_sample
 from tallygrid.llm.tiles import Tile, block_count, deal_to_tiles, map_tiles, sides
 from tallygrid.plans.scratch import write_table
 
 _PARTNERS_PER_DIRECTION = 2
+_SKEW_SAMPLE_SETS = 2_000
 
 
 def bucket_members(sets: DataFrame) -> DataFrame:
@@ -27,12 +29,8 @@ def bucket_members(sets: DataFrame) -> DataFrame:
     are searched as one where that means fewer pairs; a half key paired with itself stands for them.
     Of the buckets that have exactly the same members, that of the first table is kept.
     """
-    # The variant tells apart the sets of an id that has several texts.
-    variant = F.hash("fingerprint").alias("variant")
-    halves = sets.select("doc_id", variant, F.posexplode("half_keys").alias("n", "key"))
-    shared = write_table(halves.groupBy("key").count().where("count > 1").select("key"))
     table_keys = write_table(
-        halves.join(shared, "key", "semi")
+        _shared_halves(sets)
         .groupBy("doc_id", "variant")
         .agg(F.collect_list(F.struct("n", "key")).alias("halves"))
         .withColumn("first", F.explode("halves"))
@@ -118,6 +116,29 @@ def pairs_across_components(
     return _distinct_pairs(pairs)
 
 
+def _shared_halves(sets: DataFrame) -> DataFrame:
+    """``doc_id, variant, n, key`` for each half key of a set that another set has too.
+
+    Equal keys meet in a single shuffle. A key that could swamp a task is all but sure to repeat in
+    a sample of fixed size. That proves it shared, so its rows need not meet and are spread out.
+    The sample only decides where rows go, never which are returned.
+    """
+    sample = bounded_sample(sets, "fingerprint", _SKEW_SAMPLE_SETS)
+    seen = sample.select(F.explode("half_keys").alias("key")).groupBy("key").count()
+    frequent = seen.where("count > 1").select("key", F.lit(True).alias("is_frequent"))
+    # The variant tells apart the sets of an id that has several texts.
+    variant = F.hash("fingerprint").alias("variant")
+    same_key = Window.partitionBy("key", "salt")
+    return (
+        sets.select("doc_id", variant, F.posexplode("half_keys").alias("n", "key"))
+        .join(F.broadcast(frequent), "key", "left")
+        .withColumn("salt", F.when(F.col("is_frequent"), F.col("variant")))
+        .withColumn("met", F.count("*").over(same_key))
+        .where("salt IS NOT NULL OR met > 1")
+        .select("doc_id", "variant", "n", "key")
+    )
+
+
 def _table_number(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
     """Orders the tables by their first collection, and then by their second."""
     return first * MAX_COLLECTIONS + second

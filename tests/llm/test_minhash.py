@@ -11,7 +11,7 @@ from tallygrid.llm import queries, queries_sql
 from tallygrid.llm.minhash import candidates
 from tallygrid.llm.minhash.dedup import drop_near_duplicates, near_duplicates
 from tallygrid.llm.minhash.sketches import Banding, Similarity, least_differences, parity_map
-from tests.helpers import assert_matches_sql, rows_of
+from tests.helpers import assert_matches_sql, recorded_plans, rows_of
 from tests.llm.samples import ODD_TEXTS, components, documents, prose, word
 
 
@@ -73,6 +73,20 @@ def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     assert rows_of(kept) == [(*row, "extra", "extra") for row in expected]
 
 
+@pytest.mark.parametrize("sample_sets", [1, 10])
+def test_groups_and_odd_rows_do_not_depend_on_the_skew_sample(spark, monkeypatch, sample_sets):
+    monkeypatch.setattr(candidates, "_SKEW_SAMPLE_SETS", sample_sets)
+    rows = [*enumerate([*variants(4, 30), None, ""])]
+    odd_rows = [(None, rows[0][1]), (40, numbers(0, 50)), (40, numbers(100, 150))]
+    odd_rows += [(41, numbers(100, 151))] * 2
+    assert rows_of(near_duplicates(documents(spark, rows + odd_rows))) == [
+        (None, len(shingles(rows[0][1])), None, True),
+        *brute_force(rows),
+        *[(40, 46, 40, True)] * 2,
+        *[(41, 47, 40, False)] * 2,
+    ]
+
+
 def test_an_empty_table_has_no_groups(spark):
     assert near_duplicates(documents(spark, [])).isEmpty()
 
@@ -115,3 +129,14 @@ def test_sets_that_share_just_one_half_key_meet_only_in_their_tables(spark):
     buckets = candidates.bucket_members(sets).groupBy("bucket").agg(F.collect_list("doc_id"))
     expected = [*([n, n + 1] for n in range(0, 10, 2)), [10, 11, 12, 13, 14]]
     assert sorted(sorted(ids) for _, ids in buckets.collect()) == expected
+
+
+@pytest.mark.usefixtures("no_automatic_broadcast")
+def test_the_half_keys_of_all_sets_are_listed_and_shuffled_once(spark):
+    rows = [(n, bytes([n]), [7, 100 + n // 2, 200 + n]) for n in range(10)]
+    sets = spark.createDataFrame(rows, "doc_id LONG, fingerprint BINARY, half_keys ARRAY<LONG>")
+    with recorded_plans(spark) as plans:
+        candidates.bucket_members(sets)
+    [plan] = [plan for plan in plans if "posexplode(half_keys" in plan]
+    assert "SortMergeJoin" not in plan
+    assert re.search(r"hashpartitioning\(key#\w+, salt", plan)

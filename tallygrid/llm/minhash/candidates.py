@@ -28,14 +28,22 @@ def bucket_members(sets: DataFrame) -> DataFrame:
     keys alone. Copies meet in nearly every table, so the buckets that have the same first half key
     are searched as one where that means fewer pairs; a half key paired with itself stands for them.
     Of the buckets that have exactly the same members, that of the first table is kept.
+
+    Half keys that exactly the same sets have are twins. The first of them is always searched as
+    one, which its table with the next shows, and that covers all other tables that they begin.
     """
+    twins = Window.partitionBy("doc_id", "variant", "holders").orderBy("n")
     table_keys = write_table(
         _shared_halves(sets)
+        .repartition("doc_id", "variant")
+        .withColumns({"place": F.row_number().over(twins), "twin": F.lead("n").over(twins)})
         .groupBy("doc_id", "variant")
-        .agg(F.collect_list(F.struct("n", "key")).alias("halves"))
+        .agg(F.collect_list(F.struct("n", "key", "place", "twin")).alias("halves"))
         .withColumn("first", F.explode("halves"))
+        .where("first.place = 1")
         .withColumn("second", F.explode("halves"))
         .where(F.col("first.n") <= F.col("second.n"))
+        .where("first.twin IS NULL OR second.n IN (first.n, first.twin)")
         .select(
             F.xxhash64("first.key", "first.key").alias("family"),
             F.xxhash64("first.key", "second.key").alias("bucket"),
@@ -44,7 +52,7 @@ def bucket_members(sets: DataFrame) -> DataFrame:
             "variant",
         )
     )
-    roster = F.sum(F.xxhash64("doc_id", "variant").cast("decimal(28, 0)")).alias("roster")
+    roster = _roster().alias("roster")
     sizes = write_table(
         table_keys.groupBy("family", "bucket", "table")
         .agg(F.count("*").alias("size"), F.min("doc_id").alias("lowest"), roster)
@@ -122,6 +130,8 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
     Equal keys meet in a single shuffle. A key that could swamp a task is all but sure to repeat in
     a sample of fixed size. That proves it shared, so its rows need not meet and are spread out.
     The sample only decides where rows go, never which are returned.
+
+    Two keys have equal ``holders`` only if the same sets have them.
     """
     sample = bounded_sample(sets, "fingerprint", _SKEW_SAMPLE_SETS)
     seen = sample.select(F.explode("half_keys").alias("key")).groupBy("key").count()
@@ -129,16 +139,22 @@ def _shared_halves(sets: DataFrame) -> DataFrame:
     # The variant tells apart the sets of an id that has several texts.
     variant = F.hash("fingerprint").alias("variant")
     same_key = Window.partitionBy("key", "salt")
+    holders = F.when(F.col("salt").isNull(), _roster().over(same_key)).otherwise(F.col("key"))
     return (
         sets.select("doc_id", variant, F.posexplode("half_keys").alias("n", "key"))
         .join(F.broadcast(frequent), "key", "left")
         .withColumn("salt", F.when(F.col("is_frequent"), F.col("variant")))
         .withColumn("met", F.count("*").over(same_key))
         .where("salt IS NOT NULL OR met > 1")
-        .select("doc_id", "variant", "n", "key")
+        .select("doc_id", "variant", "n", "key", holders.alias("holders"))
     )
 
 
+def _roster() -> Column:
+    """A hash of the sets in a group, whatever their order."""
+    return F.sum(F.xxhash64("doc_id", "variant").cast("decimal(28, 0)"))
+
+
 def _table_number(first: Column | np.ndarray, second: Column | np.ndarray) -> Column | np.ndarray:
     """Orders the tables by their first collection, and then by their second."""
     return first * MAX_COLLECTIONS + second

@@ -1,6 +1,7 @@
 import random
 import re
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -140,3 +141,20 @@ def test_the_half_keys_of_all_sets_are_listed_and_shuffled_once(spark):
     [plan] = [plan for plan in plans if "posexplode(half_keys" in plan]
     assert "SortMergeJoin" not in plan
     assert re.search(r"hashpartitioning\(key#\w+, salt", plan)
+
+
+def test_twin_half_keys_make_few_table_keys_and_the_same_pairs_meet(spark, monkeypatch):
+    rows = [(n, bytes([n]), [n // 3, *range(10 + n // 2, 60, 10), 70 + n % 4]) for n in range(12)]
+    sets = spark.createDataFrame(rows, "doc_id LONG, fingerprint BINARY, half_keys ARRAY<LONG>")
+
+    def search(sample_sets):
+        monkeypatch.setattr(candidates, "_SKEW_SAMPLE_SETS", sample_sets)
+        with patch.object(candidates, "write_table", wraps=candidates.write_table) as write_table:
+            members = candidates.bucket_members(sets).collect()
+        pairs = {(a.doc_id, b.doc_id) for a in members for b in members if a.bucket == b.bucket}
+        return pairs, write_table.call_args_list[0].args[0].count()
+
+    # Keys that repeat in the sample are never taken for twins, so all their tables are formed.
+    pairs, all_table_keys = search(sample_sets=len(rows))
+    assert all_table_keys == 28 * len(rows)
+    assert search(sample_sets=1) == (pairs, 10 * len(rows))
